@@ -1,0 +1,52 @@
+"""Read and write whole files from inside a task, on any file system that Arrow knows."""
+
+from __future__ import annotations
+
+import os
+import posixpath
+import re
+import uuid
+
+from pyarrow import fs
+
+
+class Folder:
+    """The files below one qualified location. Each task connects to its file system once."""
+
+    def __init__(self, location: str) -> None:
+        store, self._folder = re.fullmatch(r"([^:]+:(?://[^/]*)?)/?(.*)", location).groups()
+        self._store = store.replace("s3a:", "s3:") + "/"
+        self._filesystem: fs.FileSystem | None = None
+        self._last_parent: str | None = None
+
+    def read(self, name: str) -> bytes | None:
+        """The bytes of a file; None if it is not there."""
+        source = self._locate(name)
+        try:
+            with self._filesystem.open_input_file(source) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    def write(self, name: str, content: bytes, modified_micros: int | None = None) -> None:
+        """Write under a hidden name and then rename, so that no reader sees half a file."""
+        target = self._locate(name)
+        parent = posixpath.dirname(target)
+        if parent != self._last_parent:
+            self._filesystem.create_dir(parent)
+            self._last_parent = parent
+        hidden = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        with self._filesystem.open_output_stream(hidden) as stream:
+            stream.write(content)
+        if modified_micros is not None and self._filesystem.type_name == "local":
+            os.utime(hidden, ns=(modified_micros * 1000, modified_micros * 1000))
+        self._filesystem.move(hidden, target)
+
+    def _locate(self, name: str) -> str:
+        if self._filesystem is None:
+            self._filesystem, top = fs.FileSystem.from_uri(self._store)
+            self._folder = posixpath.join(top, self._folder)
+        relative = posixpath.normpath(name.lstrip("/"))
+        if relative.split("/")[0] == "..":
+            raise ValueError(f"{name} lies outside {self._folder}")
+        return posixpath.join(self._folder, relative)

@@ -23,12 +23,13 @@ ENCODING = "cp1252"
 _ROOM = PAGE_HEIGHT - 2 * MARGIN
 _ROW_LINES = (_ROOM - TITLE_LEADING - TITLE_GAP - 2 * PADDING) // BODY_LEADING
 _TITLE_LINES = (_ROOM - TITLE_GAP) // TITLE_LEADING
-_BODY_FONT = f"/F1 {BODY_SIZE} Tf {BODY_LEADING} TL"
-_TITLE_FONT = f"/F2 {TITLE_SIZE} Tf {TITLE_LEADING} TL"
+_BODY_START = f"/F1 {BODY_SIZE} Tf {BODY_LEADING} TL {PADDING} -{BODY_LEADING} Td"
+_TITLE_START = f"/F2 {TITLE_SIZE} Tf {TITLE_LEADING} TL 0 -{TITLE_LEADING + TITLE_GAP // 2} Td"
 
 _STREAM_START = re.compile(rb"<< /Length (\d+) /Filter /FlateDecode >>\nstream\n")
-_SHOWN_TEXT = re.compile(r"\(([^\\)]*(?:\\.[^\\)]*)*)\) Tj (T\*|ET\n|ET)")
-_SEPARATORS = {"T*": "", "ET": "\t", "ET\n": "\n"}
+# A shown string is followed by a move to the next line, a move to the next cell, or the row's end.
+_SHOWN_TEXT = re.compile(r"\(([^\\)]*(?:\\.[^\\)]*)*)\) Tj (T\*|ET|)")
+_SEPARATORS = {"T*": "", "": "\t", "ET": "\n"}
 
 
 def write_pdf(blocks: Iterable[dict]) -> tuple[bytes, int]:
@@ -45,7 +46,7 @@ def write_pdf(blocks: Iterable[dict]) -> tuple[bytes, int]:
     ]
     pages = []
     for width, drawing in _pages(blocks):
-        stream = zlib.compress(drawing.encode(ENCODING))
+        stream = zlib.compress(drawing.encode(ENCODING), level=3)
         pages.append(b"%d 0 R" % (len(objects) + 1))
         objects += [
             b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 %d %d] /Contents %d 0 R /Resources"
@@ -78,7 +79,7 @@ def page_texts(pdf: bytes) -> list[str] | None:
             drawing = zlib.decompress(pdf[start.end() : position]).decode(ENCODING)
         except (zlib.error, UnicodeDecodeError):
             return None
-        shown = "".join(text + _SEPARATORS[end] for text, end in _SHOWN_TEXT.findall(drawing))
+        shown = "".join([text + _SEPARATORS[end] for text, end in _SHOWN_TEXT.findall(drawing)])
         texts.append(re.sub(r"\\(.)", r"\1", shown).removesuffix("\n"))
     return texts or None
 
@@ -87,14 +88,15 @@ def _pages(blocks: Iterable[dict]) -> Iterator[tuple[int, str]]:
     """Stack strips from the top margin down. A page is as wide as its widest table needs."""
     used, width, drawn = 0, PAGE_WIDTH, []
     for block in blocks:
-        strips = list(_strips(block))
-        # Asking for room for the first two strips keeps a heading with the row below it.
-        needed = _ROOM if block["starts_page"] else sum(strip[0] for strip in strips[:2])
+        strips, needed = list(_strips(block)), 0
+        if block["title"] is not None:
+            # Asking for room for the first two strips keeps a heading with the row below it.
+            needed = _ROOM if block["starts_page"] else sum(strip[0] for strip in strips[:2])
         for height, strip_width, drawing in strips:
-            if drawn and used + max(height, needed if block["title"] is not None else 0) > _ROOM:
+            if drawn and used + max(height, needed) > _ROOM:
                 yield width, "".join(drawn)
                 used, width, drawn = 0, PAGE_WIDTH, []
-            drawn.append(f"q 1 0 0 1 {MARGIN} {PAGE_HEIGHT - MARGIN - used} cm {drawing}\nQ\n")
+            drawn.append(f"q 1 0 0 1 {MARGIN} {PAGE_HEIGHT - MARGIN - used} cm {drawing} Q\n")
             used, width, needed = used + height, max(width, strip_width + 2 * MARGIN), 0
     yield width, "".join(drawn)
 
@@ -102,38 +104,48 @@ def _pages(blocks: Iterable[dict]) -> Iterator[tuple[int, str]]:
 def _strips(block: dict) -> Iterator[tuple[int, int, str]]:
     """A block as strips that each fit a page: height, width and drawing below the origin."""
     if block["title"] is not None:
-        for (text,) in _split_tall_row([_escaped(block["title"])], _TITLE_LINES):
-            height = (text.count("\n") + 1) * TITLE_LEADING + TITLE_GAP
-            yield height, 0, _show(_TITLE_FONT, [0], TITLE_LEADING + TITLE_GAP // 2, [text])
+        for title, n_lines in _page_sized(_escaped(block["title"]), _TITLE_LINES):
+            yield n_lines * TITLE_LEADING + TITLE_GAP, 0, _show(_TITLE_START, title)
     if block["note"]:
-        yield BODY_LEADING + 2 * PADDING, 0, _show(_BODY_FONT, [0], BODY_LEADING, [block["note"]])
+        yield BODY_LEADING + 2 * PADDING, 0, _show(_BODY_START, _escaped(block["note"]))
+    if not block["rows"]:
+        return
     step = block["column_width"]
-    for row in block["rows"]:
-        for cells in _split_tall_row(_escaped(row).split("\t"), _ROW_LINES):
-            n_lines = max(text.count("\n") for text in cells) + 1 if "\n" in row else 1
-            height, width = n_lines * BODY_LEADING + 2 * PADDING, step * len(cells)
-            borders = "".join([f"{x} 0 {step} -{height} re " for x in range(0, width, step)])
-            texts = _show(_BODY_FONT, range(PADDING, width, step), BODY_LEADING, cells)
-            yield height, width, f"{borders}S {texts}"
-
-
-def _split_tall_row(cells: list[str], max_lines: int) -> Iterator[list[str]]:
-    """Cut a row that is taller than a page. A cell starts where the one before it ends, so that
-    reading page after page still meets every cell whole."""
-    strip = [""] * len(cells)
-    for column, text in enumerate(cells):
-        while text.count("\n") >= max_lines:
-            *lines, text = text.split("\n", max_lines)
-            strip[column] = "\n".join(lines)
-            yield strip
-            strip = [""] * len(cells)
-        strip[column] = text
-    yield strip
-
-
-def _show(font: str, lefts: Iterable[int], baseline: int, texts: list[str]) -> str:
-    shown = [f"BT {font} {left} -{baseline} Td ({text}) Tj ET" for left, text in zip(lefts, texts)]
-    return " ".join(shown).replace("\n", ") Tj T* (")
+    width = step * (block["rows"][0].count("\t") + 1)
+    borders: dict[int, str] = {}
+    for whole_row in block["rows"]:
+        for row, n_lines in _page_sized(_escaped(whole_row), _ROW_LINES):
+            height = n_lines * BODY_LEADING + 2 * PADDING
+            if height not in borders:
+                borders[height] = "".join(f"{x} 0 {step} -{height} re " for x in range(0, width, step))
+            yield height, width, f"{borders[height]}S {_show(_BODY_START, row, step)}"
+
+
+def _page_sized(row: str, max_lines: int) -> list[tuple[str, int]]:
+    """A row and its number of lines, in several parts if it is taller than a page.
+
+    A cell starts where the one before it ends, so reading page after page meets every cell whole.
+    """
+    if "\n" not in row:
+        return [(row, 1)]
+    cells = [text.split("\n") for text in row.split("\t")]
+    parts = [[[]] * len(cells)]
+    for column, lines in enumerate(cells):
+        for first in range(0, len(lines), max_lines):
+            if first:
+                parts.append([[]] * len(cells))
+            parts[-1][column] = lines[first : first + max_lines]
+    return [("\t".join(map("\n".join, part)), max(map(len, part))) for part in parts]
+
+
+def _show(start: str, row: str, step: int = 0) -> str:
+    """Draw a row's cells ``step`` apart, going back up after each by the lines that it took."""
+    if "\n" in row:
+        *cells, last = row.split("\t")
+        rises = [text.count("\n") * BODY_LEADING for text in cells]
+        row = "".join(f"{text}) Tj {step} {rise} Td (" for text, rise in zip(cells, rises)) + last
+    shown = row.replace("\t", f") Tj {step} 0 Td (").replace("\n", ") Tj T* (")
+    return f"BT {start} ({shown}) Tj ET"
 
 
 def _escaped(text: str) -> str:

@@ -12,6 +12,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -33,7 +34,7 @@ UNREADABLE = (
 
 _CHUNK_BYTES = 256 * 1024
 _MAX_INDEX = 2**31 - 1
-WHOLE_SHEET = (1, _MAX_INDEX, 1, _MAX_INDEX)
+_WHOLE_SHEET = (1, _MAX_INDEX, 1, _MAX_INDEX)
 
 
 class Sheet(NamedTuple):
@@ -43,9 +44,12 @@ class Sheet(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """Some consecutive rows of a sheet, with the sheet's extent as far as it has been read."""
+    """Some consecutive rows of a sheet, with the sheet's extent as far as it has been read.
 
-    cells: list[tuple]
+    ``cells`` maps each position to ``(row, column, type, stored text, number, style, formula)``.
+    """
+
+    cells: dict[tuple[int, int], tuple]
     last_row: int
     last_col: int
     merged: list[str]
@@ -79,6 +83,7 @@ class Workbook:
             options.get("date1904") in ("1", "true") for options in root.iter(space + "workbookPr")
         )
         self.formats = self._number_formats(parts["styles"]) if "styles" in parts else []
+        self._styles = {str(style): style for style in range(len(self.formats))}
         self._strings = []
         if "sharedStrings" in parts:
             for _, items in self._parse_in_steps(parts["sharedStrings"], "."):
@@ -91,42 +96,46 @@ class Workbook:
             parser.Parse(chunk, False)
         parser.Parse(b"", True)
 
-    def pieces(self, sheet: Sheet, bounds: tuple = WHOLE_SHEET) -> Iterator[Piece]:
-        """The cells within ``bounds`` that hold a value or a formula, in at least one piece.
+    def pieces(
+        self, sheet: Sheet, bounds: tuple = _WHOLE_SHEET, formulas: bool = False
+    ) -> Iterator[Piece]:
+        """The cells within ``bounds`` that hold a value, in at least one piece.
 
-        A cell is ``(row, column, type, stored text, style, has formula)``. The last piece has the
-        extent and the merged ranges of the whole sheet.
+        With ``formulas``, those are flagged, and listed even if they have no result. The last piece
+        has the extent and the merged ranges of the whole sheet.
         """
         min_row, max_row, min_col, max_col = bounds
         row_no = last_row = last_col = 0
-        columns: dict[str, int] = {}
+        column_of = cache(column_number)
         for root, rows in self._parse_in_steps(sheet.part, "{*}sheetData"):
-            space, cells = _namespace(root), []
+            space, cells = _namespace(root), {}
             cell_tag, value_tag, formula_tag = space + "c", space + "v", space + "f"
             for row in rows:
                 row_no, col_no = int(row.get("r") or row_no + 1), 0
                 if not 1 <= row_no <= _MAX_INDEX:
                     raise ValueError(f"not a row number: {row_no}")
                 for cell in row.findall(cell_tag):
-                    letters = cell.get("r", "").rstrip("0123456789")
-                    if letters and letters not in columns:
-                        columns[letters] = column_number(letters)
-                    col_no = columns[letters] if letters else col_no + 1
+                    address = cell.get("r")
+                    col_no = column_of(address.rstrip("0123456789")) if address else col_no + 1
                     if col_no > last_col:
                         last_col = col_no
-                    if not (min_row <= row_no <= max_row and min_col <= col_no <= max_col):
+                    if not (min_col <= col_no <= max_col and min_row <= row_no <= max_row):
                         continue
-                    stored_type, stored = cell.get("t", "n"), cell.findtext(value_tag) or None
-                    if stored_type == "s" and stored:
+                    cell_type, stored = cell.get("t", "n"), cell.findtext(value_tag) or None
+                    number = style = None
+                    if cell_type == "s" and stored:
                         stored = self._strings[int(stored)]
-                    elif stored_type == "inlineStr":
+                    elif cell_type == "n" and stored:
+                        number, style = _number(stored), self._styles.get(cell.get("s", "0"))
+                    elif cell_type == "inlineStr":
                         stored = _joined_runs(cell.find(space + "is"), space)
-                    formula = cell.find(formula_tag) is not None
+                    formula = formulas and cell.find(formula_tag) is not None
                     if formula or stored is not None:
-                        cells.append((row_no, col_no, stored_type, stored, cell.get("s"), formula))
+                        found = (row_no, col_no, cell_type, stored, number, style, formula)
+                        cells[row_no, col_no] = found
                 if col_no and row_no > last_row:
                     last_row = row_no
-            merged = [entry.get("ref") for entry in root.iter(space + "mergeCell")]
+            merged = [entry.get("ref") for entry in root.iterfind(f"{space}mergeCells/*")]
             yield Piece(cells, last_row, last_col, merged)
 
     def _relationships(self, part: str) -> dict[str, tuple[str, str]]:
@@ -176,6 +185,13 @@ class Workbook:
         yield holder[0], holder.findall(f"*/{parent_path}/*")
 
 
+def _number(stored: str) -> float | None:
+    try:
+        return float(stored)
+    except ValueError:
+        return None
+
+
 def _namespace(element: ElementTree.Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 

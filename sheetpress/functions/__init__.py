@@ -1,5 +1,7 @@
 """Column expressions, all built from Spark's own functions.
 
-Functions whose name ends in ``_sql`` take and return Spark SQL text rather than columns. They are
-the deeply nested ones, which are easier to read as SQL and much faster to build that way.
+A function whose name ends in ``_sql`` takes and returns Spark SQL text instead of columns. These
+are the formulas used inside array lambdas: as text they reach the JVM in one call, where the column
+API would need thousands. Only column names and this package's own constants are put into that
+text. Whatever a user or a table supplies, such as a title or a sheet name, stays a column.
 """

@@ -1,19 +1,16 @@
-"""Cell values: how they print, and what can be read from them.
+"""What can be read from a cell.
 
-A cell table has a ``kind`` and one value column per type. A *printed cell* is the compact struct
-``(row_no, col_no, kind, cell_text)``. Printing loses nothing, so the typed value of a printed cell
-can be had back exactly.
+A *cell table* has one row per position, with a ``kind`` and one value column per type. A *printed
+cell* is the compact struct ``(row_no, col_no, kind, cell_text)``. Printing loses nothing, so the
+typed value of a printed cell can be had back exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetpress.functions.binding import let_sql
-from sheetpress.functions.times import EPOCH, MICROS_PER_DAY
+from sheetpress.functions.printing import printed_sql
 
 # The column of a cell table that holds the value of each kind.
 VALUE_COLUMNS = {
@@ -30,8 +27,14 @@ VALUE_COLUMNS = {
 
 def has_value() -> Column:
     """Whether a row of a cell table is not blank. An empty string is a value."""
-    cases = " ".join(f"WHEN '{k}' THEN {column} IS NOT NULL" for k, column in VALUE_COLUMNS.items())
-    return F.expr(f"CASE kind {cases} ELSE false END")
+    cases = [f"WHEN '{kind}' THEN {column} IS NOT NULL" for kind, column in VALUE_COLUMNS.items()]
+    return F.expr(f"CASE kind {' '.join(cases)} ELSE false END")
+
+
+def cell_text() -> Column:
+    """The value in a row of a cell table as a document shows it; null for a blank."""
+    cases = [f"WHEN '{k}' THEN {printed_sql(k, column)}" for k, column in VALUE_COLUMNS.items()]
+    return F.expr(f"CASE kind {' '.join(cases)} END")
 
 
 def cell_number() -> Column:
@@ -42,25 +45,6 @@ def cell_number() -> Column:
     )
 
 
-def cell_text() -> Column:
-    """The value in a row of a cell table as Python prints it; null for a blank."""
-    return F.expr(text_sql("kind", VALUE_COLUMNS))
-
-
-def text_sql(kind: str, values: Mapping[str, str]) -> str:
-    """Print a value as Python does. ``values`` says where to find the value of each kind."""
-    return f"""CASE {kind}
-        WHEN 'string' THEN {values["string"]}
-        WHEN 'float' THEN {_float_sql(values["float"])}
-        WHEN 'datetime' THEN {_timestamp_sql(values["datetime"])}
-        WHEN 'int' THEN string({values["int"]})
-        WHEN 'bool' THEN CASE {values["bool"]} WHEN true THEN 'True' WHEN false THEN 'False' END
-        WHEN 'time' THEN {_clock_sql(values["time"])}
-        WHEN 'duration' THEN {_duration_sql(values["duration"])}
-        WHEN 'error' THEN {values["error"]}
-    END"""
-
-
 def label_sql(text: str) -> str:
     """A text as a label: without outer spaces and colons, in lower case; empty for null."""
     return f"lower(btrim(coalesce({text}, ''), ' :'))"
@@ -69,7 +53,7 @@ def label_sql(text: str) -> str:
 def number_sql(cell: str) -> str:
     """The value of a printed cell that holds a finite number. Strings are never parsed."""
     return f"""CASE WHEN {cell}.kind IN ('int', 'float')
-        AND abs(double({cell}.cell_text)) < double('inf') THEN double({cell}.cell_text) END"""
+        AND {cell}.cell_text NOT IN ('nan', 'inf', '-inf') THEN double({cell}.cell_text) END"""
 
 
 def datetime_sql(cell: str) -> str:
@@ -80,62 +64,3 @@ def datetime_sql(cell: str) -> str:
 def bool_sql(cell: str) -> str:
     """The value of a printed cell that holds a truth value."""
     return f"CASE {cell}.kind WHEN 'bool' THEN {cell}.cell_text = 'True' END"
-
-
-def _timestamp_sql(time: str) -> str:
-    padded = "IF(contains(stamp, '.'), rpad(stamp, instr(stamp, '.') + 6, '0'), stamp)"
-    return let_sql(padded, stamp=f"string({time})")
-
-
-def _clock_sql(micros: str) -> str:
-    time = f"timestampadd(MICROSECOND, pmod({micros}, {MICROS_PER_DAY}), {EPOCH})"
-    return f"substr({_timestamp_sql(time)}, 12)"
-
-
-def _duration_sql(micros: str) -> str:
-    return let_sql(
-        f"""CASE abs(n_days) WHEN 0 THEN '' WHEN 1 THEN n_days || ' day, '
-            ELSE n_days || ' days, ' END || regexp_replace({_clock_sql("span")}, '^0', '')""",
-        span=micros,
-        n_days=f"span DIV {MICROS_PER_DAY} - IF(span % {MICROS_PER_DAY} < 0, 1, 0)",
-    )
-
-
-def _float_sql(value: str) -> str:
-    """Between 1e-4 and 1e16 the JVM finds the same digits as Python and only the notation can
-    differ; a decimal holds those digits without an exponent."""
-    return let_sql(
-        rf"""CASE
-            WHEN x = 0 OR abs(x) >= 1e-3 AND abs(x) < 1e7 THEN string(x)
-            WHEN abs(x) >= 1e-4 AND abs(x) < 1e16
-                THEN regexp_replace(string(CAST(x AS decimal(38, 21))), r'(?<!\.)0+$', '')
-            WHEN isnan(x) THEN 'nan'
-            WHEN abs(x) = double('inf') THEN IF(x < 0, '-inf', 'inf')
-            WHEN x IS NOT NULL THEN IF(x < 0, '-', '') || {_scientific_sql("abs(x)")}
-        END""",
-        x=value,
-    )
-
-
-def _scientific_sql(magnitude: str) -> str:
-    """The shortest digits that read back as the same double, with a signed exponent.
-
-    Before Java 19 the JVM prints too many digits here, and for some large whole numbers a wrong
-    last one. So whole numbers are expanded exactly, in two 62-bit halves, and the digits are cut
-    ever later, trying the nearer neighbour first, until they read back.
-    """
-    half = 2**62
-    exact = f"""CAST(bigint(y / {half}) AS decimal(17, 0)) * CAST({half} AS decimal(19, 0))
-        + bigint(y % {half})"""
-    candidates = """flatten(transform(sequence(IF(y < 1e-307, 1, 15), 17), n ->
-        transform(IF(substr(digits, n + 1, 1) >= '5', array(1, 0), array(0, 1)), step ->
-            named_struct('head', string(bigint(left(digits, n)) + step), 'shift', power + 1 - n))))"""
-    return let_sql(
-        r"""regexp_replace(trim(TRAILING '0' FROM best.head), r'^(\d)(?=\d)', '$1.')
-            || format_string('e%+03d', best.shift + length(best.head) - 1)""",
-        y=magnitude,
-        whole=f"IF(y >= 1 AND y < 1e35, string({exact}), NULL)",
-        digits="rpad(coalesce(whole, replace(split_part(string(y), 'E', 1), '.')), 18, '0')",
-        power="coalesce(length(whole) - 1, int(split_part(string(y), 'E', 2)))",
-        best=f"get(filter({candidates}, cut -> double(cut.head || 'e' || cut.shift) = y), 0)",
-    )

@@ -1,14 +1,23 @@
-"""Give meaning to stored cells: their kind, their value and their printed text.
+"""Give meaning to the cells stored in a workbook file: their kind, value and printed text.
 
-A workbook stores dates, times and durations as counts of days that only the cell's number format
-tells apart from plain numbers. The expressions here read the columns that the workbook source
-unpacks: ``stored_cells``, ``formats`` and ``date1904``.
+A workbook stores dates, times and durations as counts of days, which only the cell's number format
+tells apart from plain numbers. The formulas here read the columns that the workbook source unpacks:
+``stored_cells``, ``formats`` and ``date1904``.
 """
 
 from __future__ import annotations
 
 from sheetpress.functions.binding import let_sql
-from sheetpress.functions.cells import text_sql
+from sheetpress.functions.cells import VALUE_COLUMNS
+from sheetpress.functions.printing import printed_sql
+
+TYPED_COLUMNS = {
+    "int_value": "bigint",
+    "float_value": "double",
+    "bool_value": "boolean",
+    "ts_value": "timestamp_ntz",
+    "span_micros": "bigint",
+}
 
 # Quoted text and escaped, padding or filling characters in a number format; then also brackets.
 _LITERALS = r'"[^"]*"|[\\_*].'
@@ -16,73 +25,73 @@ _LITERALS_AND_BRACKETS = _LITERALS + r"|\[[^\]]*\]"
 
 # What a format makes of a number. The ids are the built-in formats of ECMA-376.
 _FORMAT_MEANING = rf"""CASE
-    WHEN entry.code IS NULL THEN CASE
-        WHEN entry.id = '46' THEN 'duration'
-        WHEN try_cast(entry.id AS int) BETWEEN 14 AND 22 OR entry.id IN ('45', '47') THEN 'date'
-        WHEN entry.id IN ('9', '10') THEN 'percent' END
-    WHEN regexp_replace(entry.code, r'{_LITERALS}', '') RLIKE r'(?i)\[(h+|m+|s+)\]' THEN 'duration'
-    WHEN regexp_replace(entry.code, r'{_LITERALS_AND_BRACKETS}', '') RLIKE '(?i)[dmyhs]' THEN 'date'
-    WHEN contains(regexp_replace(entry.code, r'{_LITERALS_AND_BRACKETS}', ''), '%') THEN 'percent'
+    WHEN format.code IS NULL THEN CASE
+        WHEN format.id = '46' THEN 'duration'
+        WHEN format.id IN ('14', '15', '16', '17', '18', '19', '20', '21', '22', '45', '47')
+            THEN 'date'
+        WHEN format.id IN ('9', '10') THEN 'percent' END
+    WHEN regexp_replace(format.code, r'{_LITERALS}', '') RLIKE r'(?i)\[(h+|m+|s+)\]' THEN 'duration'
+    WHEN regexp_replace(format.code, r'{_LITERALS_AND_BRACKETS}', '') RLIKE '(?i)[dmyhs]' THEN 'date'
+    WHEN contains(regexp_replace(format.code, r'{_LITERALS_AND_BRACKETS}', ''), '%') THEN 'percent'
 END"""
+_MEANING = "get(meanings, cell.style)"
 
-# A value that its kind cannot hold, such as a date outside the years 1 to 9999, is an error.
-_NUMBER_KIND = r"""CASE
-    WHEN serial IS NULL THEN 'error'
-    WHEN meaning = 'duration' THEN IF(abs(serial) < 1e8, 'duration', 'error')
-    WHEN meaning = 'date' THEN CASE
-        WHEN serial >= 0 AND serial < 1 THEN 'time'
-        WHEN serial >= -693594 AND serial + IF(date1904, 1462, 0) < 2958466 THEN 'datetime'
-        ELSE 'error' END
-    WHEN NOT contains(raw.stored, '.') AND raw.stored RLIKE r'^\s*[+-]?\d+\s*$' THEN 'int'
-    ELSE 'float'
-END"""
+# A count of days in microseconds, to the nearest millisecond.
+_MICROS = "(bigint(cell.number) * 86400000L + bigint(rint(cell.number % 1D * 864e5))) * 1000L"
+# The 1900 system counts a 29 February 1900 that never was, as day 60.
+_DAY_ZERO = """CASE WHEN date1904 THEN TIMESTAMP_NTZ '1904-01-01'
+    WHEN cell.number < 60D THEN TIMESTAMP_NTZ '1899-12-31' ELSE TIMESTAMP_NTZ '1899-12-30' END"""
+_IN_YEARS_1_TO_9999 = "cell.number >= -693594D AND cell.number < IF(date1904, 2957004D, 2958466D)"
+_ISO_TIME = "try_cast(cell.stored AS timestamp_ntz)"
+_IS_WHOLE = r"cell.number = rint(cell.number) AND cell.stored RLIKE r'^\s*[+-]?\d+\s*$'"
+# Integers stay text, so that those beyond 64 bits keep all their digits.
+_DIGITS = r"""coalesce(string(try_cast(cell.stored AS bigint)),
+    regexp_replace(cell.stored, r'^\s*\+?(-?)0*(\d+)\s*$', '$1$2'))"""
+_BAD_VALUE = "'#VALUE!'"
 
+# Condition, kind and value of a stored cell. The first condition that holds decides.
+_READINGS = (
+    ("cell.stored IS NULL", None, "NULL"),
+    ("cell.type IN ('s', 'inlineStr', 'str')", "string", "cell.stored"),
+    ("cell.type = 'b'", "bool", "trim(cell.stored) NOT IN ('0', 'false')"),
+    ("cell.type = 'e'", "error", "cell.stored"),
+    (f"cell.type = 'd' AND {_ISO_TIME} IS NOT NULL", "datetime", _ISO_TIME),
+    ("cell.number IS NULL", "error", _BAD_VALUE),
+    (f"{_MEANING} <=> 'duration' AND abs(cell.number) < 1e8", "duration", _MICROS),
+    (f"{_MEANING} <=> 'date' AND cell.number >= 0D AND cell.number < 1D", "time", _MICROS),
+    (
+        f"{_MEANING} <=> 'date' AND {_IN_YEARS_1_TO_9999}",
+        "datetime",
+        f"timestampadd(MICROSECOND, {_MICROS}, {_DAY_ZERO})",
+    ),
+    (f"{_MEANING} IN ('date', 'duration')", "error", _BAD_VALUE),
+    (_IS_WHOLE, "int", _DIGITS),
+    ("true", "float", "cell.number"),
+)
 
-def classified_cells_sql() -> str:
-    """The stored cells, each with its ``kind`` (null for a blank) and ``is_percent``."""
-    meaning = "get(meanings, coalesce(try_cast(raw.style AS int), 0))"
-    number_kind = let_sql(_NUMBER_KIND, serial="try_cast(raw.stored AS double)", meaning=meaning)
-    kind = f"""CASE
-        WHEN raw.stored IS NULL THEN NULL
-        WHEN raw.type = 'n' THEN {number_kind}
-        WHEN raw.type = 'b' THEN 'bool'
-        WHEN raw.type = 'e' THEN 'error'
-        WHEN raw.type = 'd'
-            THEN IF(try_cast(raw.stored AS timestamp_ntz) IS NULL, 'error', 'datetime')
-        ELSE 'string'
-    END"""
-    return let_sql(
-        f"""transform(stored_cells, raw -> struct(
-            raw.row_no AS row_no, raw.col_no AS col_no, {kind} AS kind, raw.type AS type,
-            raw.stored AS stored, raw.has_formula AS has_formula,
-            {meaning} <=> 'percent' AS is_percent))""",
-        meanings=f"transform(formats, entry -> {_FORMAT_MEANING})",
-    )
 
+def decoded_cells_sql(typed: bool = False) -> str:
+    """The stored cells as printed cells. A formula without a result has a null kind and text.
 
-def stored_values_sql(cell: str) -> dict[str, str]:
-    """For each kind, the value of a classified cell of that kind."""
-    days = f"double({cell}.stored)"
-    micros = f"(floor({days}) * 86400000 + bigint(rint(({days} - floor({days})) * 864e5))) * 1000"
-    # The 1900 system counts a 29 February 1900 that never was, as day 60.
-    day_zero = f"""CASE WHEN date1904 THEN TIMESTAMP_NTZ '1904-01-01'
-        WHEN {days} < 60 THEN TIMESTAMP_NTZ '1899-12-31' ELSE TIMESTAMP_NTZ '1899-12-30' END"""
-    return {
-        "string": f"{cell}.stored",
-        "float": days,
-        "datetime": f"""IF({cell}.type = 'd', CAST({cell}.stored AS timestamp_ntz),
-            timestampadd(MICROSECOND, {micros}, {day_zero}))""",
-        "int": f"try_cast({cell}.stored AS bigint)",
-        "bool": f"trim({cell}.stored) NOT IN ('0', 'false')",
-        "time": micros,
-        "duration": micros,
-        "error": f"IF({cell}.type = 'e', {cell}.stored, '#VALUE!')",
-    }
+    Each also tells ``has_formula`` and ``is_percent``, or with ``typed`` has the ``TYPED_COLUMNS``.
+    """
 
+    def decoded(kind: str | None, value: str) -> str:
+        fields = {"row_no": "cell.row_no", "col_no": "cell.col_no"}
+        fields["kind"] = f"'{kind}'" if kind else "string(NULL)"
+        fields["cell_text"] = printed_sql(kind, value)
+        if typed:
+            for column, data_type in TYPED_COLUMNS.items():
+                held = value if VALUE_COLUMNS.get(kind) == column else "NULL"
+                fields[column] = f"try_cast({held} AS {data_type})"
+        else:
+            fields["has_formula"] = "cell.has_formula"
+            is_number = kind in ("int", "float")
+            fields["is_percent"] = f"{_MEANING} <=> 'percent'" if is_number else "false"
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
 
-def stored_text_sql(cell: str) -> str:
-    """The printed text of a classified cell. Integers beyond 64 bits keep all their digits."""
-    values = stored_values_sql(cell)
-    all_digits = rf"regexp_replace({cell}.stored, r'^\s*\+?(-?)0*(\d+)\s*$', '$1$2')"
-    values["int"] = f"coalesce(string({values['int']}), {all_digits})"
-    return text_sql(f"{cell}.kind", values)
+    cases = [f"WHEN {condition} THEN {decoded(kind, value)}" for condition, kind, value in _READINGS]
+    return let_sql(
+        f"transform(stored_cells, cell -> CASE {' '.join(cases)} END)",
+        meanings=f"transform(formats, format -> {_FORMAT_MEANING})",
+    )

@@ -1,65 +1,14 @@
-"""Cut rectangles from a sheet that is held in one row, as ``cells`` and ``last_row``.
+"""Cut grids from a sheet that is held in one row, as ``cells`` and ``last_row``.
 
-``cells`` lists the sheet's printed cells in row-major order, and ``last_row`` is its highest row
-with a stored cell, blank or not. The *grid* of a range is an array of rows, each with all the
-range's columns and null where a cell is blank. It ends with the sheet, so it may have no rows.
+``cells`` lists printed cells, one per position and in any order, and ``last_row`` is the sheet's
+highest row with a stored cell, blank or not. The *grid* of a range is an array of rows, each with
+all the range's columns and null where a cell is blank. It ends with the sheet, so it may be empty.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-from dataclasses import asdict
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from sheetpress.functions.binding import let_sql
-from sheetpress.layouts import FALLBACK_LAYOUT, CellRange, Layout
-
-LAYOUT_TYPE = """array<struct<section_no int, title string, page_break boolean,
-    min_row int, max_row int, min_col int, max_col int>>"""
-
-
-def layout_column(layout: Layout | None) -> Column:
-    """A layout as a constant column. None stands for the fallback layout."""
-    sections = [
-        {"section_no": n, "title": s.title, "page_break": s.page_break, **asdict(s.bounds)}
-        for n, s in enumerate(FALLBACK_LAYOUT if layout is None else layout, 1)
-    ]
-    return F.from_json(F.lit(json.dumps(sections)), LAYOUT_TYPE)
-
-
-def bounds_sql(bounds: CellRange) -> str:
-    """A range as a constant struct."""
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in asdict(bounds).items())})"
-
-
-def ranges_column(ranges: Iterable[CellRange]) -> Column:
-    """Ranges as a constant array of structs."""
-    return F.from_json(F.lit(json.dumps([asdict(bounds) for bounds in ranges])), LAYOUT_TYPE)
-
-
-def inside_sql(cell: str, bounds: str) -> str:
-    """Whether a cell lies in a rectangle."""
-    return f"""({cell}.row_no >= {bounds}.min_row AND {cell}.row_no <= {bounds}.max_row
-        AND {cell}.col_no >= {bounds}.min_col AND {cell}.col_no <= {bounds}.max_col)"""
-
-
-def inside_any_sql(cell: str, ranges: Iterable[CellRange]) -> str:
-    """Whether a cell lies in at least one of some fixed ranges."""
-    return f"({' OR '.join(inside_sql(cell, bounds_sql(bounds)) for bounds in ranges) or 'false'})"
-
-
-def inside_any(ranges: Iterable[CellRange]) -> Column:
-    """Whether a row's ``row_no`` and ``col_no`` lie in at least one of some fixed ranges."""
-    return F.expr(inside_any_sql("struct(row_no, col_no)", ranges))
-
-
-def overlap_sql(one: str, other: str) -> str:
-    """Whether two rectangles share a position."""
-    return f"""({one}.min_row <= {other}.max_row AND {other}.min_row <= {one}.max_row
-        AND {one}.min_col <= {other}.max_col AND {other}.min_col <= {one}.max_col)"""
+from sheetpress.functions.ranges import inside_sql
 
 
 def grid_height_sql(bounds: str) -> str:
@@ -67,53 +16,52 @@ def grid_height_sql(bounds: str) -> str:
     return f"greatest(least({bounds}.max_row, last_row) - {bounds}.min_row + 1, 0)"
 
 
-def grid_sql(bounds: str, value: str = "cell.cell_text") -> str:
-    """The grid of a rectangle, holding ``value`` for each ``cell``.
-
-    Each cell is preceded by as many nulls as positions were skipped, and the resulting flat list
-    is folded into rows. That is linear in the size of the grid; Spark's map lookups are not.
-    """
-    gap = "array_repeat(NULL, places[i] - coalesce(get(places, i - 1), -1) - 1)"
-    return let_sql(
-        f"""transform(array_repeat(0, {grid_height_sql(bounds)}), (unused, r) ->
-            transform(sequence(r * width, (r + 1) * width - 1), place -> get(padded, place)))""",
-        width=f"{bounds}.max_col - {bounds}.min_col + 1",
-        chosen=f"filter(cells, cell -> {inside_sql('cell', bounds)})",
-        places=f"""transform(chosen, cell ->
-            (cell.row_no - {bounds}.min_row) * width + (cell.col_no - {bounds}.min_col))""",
-        padded=f"""flatten(transform(chosen, (cell, i) ->
-            IF(places[i] <=> get(places, i - 1), array(), concat({gap}, array({value})))))""",
+def grid_sql(bounds: str, field: str | None = "cell_text") -> str:
+    """The grid of a rectangle, holding one field of each cell, or for None the whole cells."""
+    height, width = grid_height_sql(bounds), f"({bounds}.max_col - {bounds}.min_col + 1)"
+    place = f"(cell.row_no - {bounds}.min_row) * {width} + (cell.col_no - {bounds}.min_col)"
+    padded = _padded_sql(
+        values=f"chosen.{field}" if field else "chosen",
+        places=f"transform(chosen, cell -> {place})",
+        all_places=f"sequence(0, {height} * {width})",
     )
+    chosen = f"filter(cells, cell -> {inside_sql('cell', bounds)})"
+    return _folded_sql(let_sql(padded, chosen=chosen), height, width)
 
 
-def sections_sql(layout: str) -> str:
-    """Every section of a layout, in order, with the grid of its cell texts."""
-    return f"""transform({layout}, section -> struct(
-        section.section_no AS section_no, section.title AS title,
-        section.page_break AS page_break, {grid_sql("section")} AS grid))"""
+def closed_up_grid_sql(columns: str) -> str:
+    """The grid of all ``cells`` without its empty rows, in a sorted array of column numbers."""
+    padded = _padded_sql(
+        values="cells.cell_text",
+        places="transform(cells, cell -> shiftleft(bigint(cell.row_no), 32) + cell.col_no)",
+        all_places=f"""flatten(transform(array_distinct(cells.row_no), down ->
+            transform({columns}, across -> shiftleft(bigint(down), 32) + across)))""",
+    )
+    return _folded_sql(padded, "size(array_distinct(cells.row_no))", f"size({columns})")
 
 
 def starts_page_sql(section: str) -> str:
-    """Whether a cut section starts a new page: an empty one ignores its flag."""
-    return f"(coalesce({section}.page_break, false) AND size({section}.grid) > 0)"
+    """Whether a section of a layout starts a new page: one without rows ignores its flag."""
+    return f"({section}.page_break IS TRUE AND {section}.min_row <= last_row)"
 
 
-def address_bounds_sql(address: str) -> str:
-    """The rectangle that an address such as ``A1:B2`` names; null bounds if it names none."""
+def sections_sql(layout: str) -> str:
+    """A layout's *cut sections*, in order: ``section_no``, ``title``, ``starts_page``, ``grid``."""
+    return f"""transform({layout}, section -> struct(
+        section.section_no AS section_no, section.title AS title,
+        {starts_page_sql("section")} AS starts_page, {grid_sql("section")} AS grid))"""
 
-    def row(corner: str) -> str:
-        return f"try_cast(regexp_substr({corner}, '[0-9]+') AS int)"
 
-    def column(corner: str) -> str:
-        return f"""aggregate(split(regexp_substr({corner}, '[A-Z]{{1,3}}'), ''), 0,
-            (total, letter) -> total * 26 + ascii(letter) - 64)"""
+def _padded_sql(values: str, places: str, all_places: str) -> str:
+    """``values`` in the order of their ``places``, with null at the rest of ``all_places``.
 
-    first, last = f"substring_index({address}, ':', 1)", f"substring_index({address}, ':', -1)"
-    return f"""struct({row(first)} AS min_row, {row(last)} AS max_row,
-        {column(first)} AS min_col, {column(last)} AS max_col)"""
+    The union lists the missing places last, where zipping pairs them with null. That takes one
+    sort, whereas looking each place up in a map would scan the map every time.
+    """
+    pairs = f"arrays_zip(array_union({places}, {all_places}), {values})"
+    return f"sort_array({pairs}).{values.rpartition('.')[2]}"
 
 
-def column_letters_sql(number: str) -> str:
-    """The letters of a column number, from ``A`` to ``ZZZ``."""
-    return f"""concat(IF({number} > 702, chr(65 + ({number} - 703) DIV 676 % 26), ''),
-        IF({number} > 26, chr(65 + ({number} - 27) DIV 26 % 26), ''), chr(65 + ({number} - 1) % 26))"""
+def _folded_sql(values: str, height: str, width: str) -> str:
+    rows = f"transform(array_repeat({width}, {height}), (n, down) -> slice(flat, down * n + 1, n))"
+    return let_sql(rows, flat=values)

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetpress.functions.binding import let_sql
-from sheetpress.functions.grids import starts_page_sql
-
 # The width of every table in pixels, and the line that stands in for a table without rows.
 TABLE_WIDTH = 600
 EMPTY_SECTION_NOTE = "No data"
@@ -20,7 +17,8 @@ _PAGE_END = "</body></html>\n"
 _TABLE_START = (
     f'<table border="1" style="width:{TABLE_WIDTH}px;table-layout:fixed;border-collapse:collapse">'
 )
-_CELL_START = '<td style="width:%dpx;vertical-align:top;overflow-wrap:break-word">'
+_COLUMN = '<col style="width:%dpx"/>'
+_BODY_START = '<tbody style="vertical-align:top;overflow-wrap:break-word">\n'
 
 
 def column_width_sql(grid: str) -> str:
@@ -30,32 +28,28 @@ def column_width_sql(grid: str) -> str:
 
 def section_html_sql(section: str) -> str:
     """A heading, followed by the section's table or by a note that it has no rows."""
-    table_rows = let_sql(
-        rf"""concat_ws('', transform({section}.grid, texts -> concat('<tr>', cell_start,
-            array_join(transform(texts, text -> {_escaped_sql("text")}), between_cells, ''),
-            '</td></tr>\n')))""",
-        cell_start=f"format_string('{_CELL_START}', {column_width_sql(f'{section}.grid')})",
-        between_cells="'</td>' || cell_start",
-    )
+    grid = f"{section}.grid"
+    columns = f"repeat(format_string('{_COLUMN}', {column_width_sql(grid)}), size(get({grid}, 0)))"
+    cells = f"array_join(transform(texts, text -> {_escaped_sql('text')}), '</td><td>', '')"
+    rows = rf"concat_ws('', transform({grid}, texts -> concat('<tr><td>', {cells}, '</td></tr>\n')))"
     return rf"""concat(
-        IF({starts_page_sql(section)}, '<h2 style="page-break-before:always">', '<h2>'),
+        IF({section}.starts_page, '<h2 style="page-break-before:always">', '<h2>'),
         {_escaped_sql(f"{section}.title")}, '</h2>\n',
-        IF(size({section}.grid) = 0, '<p>{EMPTY_SECTION_NOTE}</p>\n',
-            concat('{_TABLE_START}\n', {table_rows}, '</table>\n')))"""
+        IF(size({grid}) = 0, '<p>{EMPTY_SECTION_NOTE}</p>\n', concat(
+            '{_TABLE_START}<colgroup>', {columns}, '</colgroup>{_BODY_START}',
+            {rows}, '</tbody></table>\n')))"""
 
 
 def page_html(sections: str = "sections") -> Column:
-    """One complete page that shows an array of sections in order; null for null."""
-    body = F.expr(f"array_join(transform({sections}, part -> {section_html_sql('part')}), '')")
-    return F.concat(F.lit(_PAGE_START), body, F.lit(_PAGE_END))
+    """One complete page that shows an array of cut sections in order; null for null."""
+    body = f"array_join(transform({sections}, part -> {section_html_sql('part')}), '')"
+    return F.expr(f"concat('{_PAGE_START}', {body}, '{_PAGE_END}')")
 
 
-def visible_text(html: Column | str = "html") -> Column:
+def visible_text(html: str = "html") -> Column:
     """What a reader sees of a page or section made here, without any white space."""
-    text = F.regexp_replace(html, r"<style>[^<]*|<[^>]*>|[ \t\n\r]+", "")
-    for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    text = rf"regexp_replace({html}, r'<style>[^<]*|<[^>]*>|[ \t\n\r]+', '')"
+    return F.expr(f"replace(replace(replace({text}, '&lt;', '<'), '&gt;', '>'), '&amp;', '&')")
 
 
 def _escaped_sql(text: str) -> str:

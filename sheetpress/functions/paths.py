@@ -1,10 +1,7 @@
-"""What a file's path and time say about it. Case matters, and nothing is URL-decoded."""
+"""What a row's ``path`` says about its file. Case matters, and nothing is URL-decoded."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,29 +9,24 @@ from pyspark.sql import functions as F
 WORKBOOK_ENDINGS = (".xlsx", ".xlsm", ".xls")
 
 
-def has_workbook_ending(path: Column | str = "path") -> Column:
+def has_workbook_ending(path: str = "path") -> Column:
     """Whether the path ends in an accepted ending, in lower case and with nothing after it."""
-    return reduce(or_, [F.endswith(path, F.lit(ending)) for ending in WORKBOOK_ENDINGS])
+    return F.expr(" OR ".join(f"endswith({path}, '{ending}')" for ending in WORKBOOK_ENDINGS))
 
 
-def is_hidden(path: Column | str = "path") -> Column:
+def is_hidden(path: str = "path") -> Column:
     """Whether the file or one of its folders has a name that starts with ``.`` or ``_``."""
-    return F.regexp_like(path, F.lit("(^|/)[._]"))
+    return F.expr(f"{path} RLIKE '(^|/)[._]'")
 
 
 def is_workbook_file() -> Column:
     """Whether a row's ``path`` and ``length`` describe a file that a folder job picks up."""
-    return has_workbook_ending() & (F.col("length") > 0) & ~is_hidden()
-
-
-def file_name(path: Column | str = "path") -> Column:
-    """The text after the last slash."""
-    return F.substring_index(path, "/", -1)
+    return has_workbook_ending() & F.expr("length > 0") & ~is_hidden()
 
 
-def volume(path: Column | str = "path") -> Column:
+def volume(path: str = "path") -> Column:
     """The volume in ``file:/Volumes/<catalog>/<schema>/<volume>/...``; empty for shorter paths."""
-    return F.split_part(path, F.lit("/"), F.lit(5))
+    return F.expr(f"substring_index(substring_index({path} || '////', '/', 5), '/', -1)")
 
 
 def local_path(path: Column | str = "path") -> Column:
@@ -42,16 +34,16 @@ def local_path(path: Column | str = "path") -> Column:
     return F.regexp_replace(path, "^file:/*", "/")
 
 
-def flat_pdf_name(path: Column | str = "path") -> Column:
+def flat_pdf_name(path: str = "path") -> Column:
     """``sub/a.b.xlsx`` gives ``a.b.pdf``, so equal names in different folders share one PDF."""
-    return F.concat(F.regexp_replace(file_name(path), r"\.[^.]*\z", ""), F.lit(".pdf"))
+    return F.expr(rf"regexp_replace(substring_index({path}, '/', -1), r'\.[^.]*\z', '') || '.pdf'")
 
 
-def mirrored_pdf_name(path: Column | str = "path") -> Column:
+def mirrored_pdf_name(path: str = "path") -> Column:
     """``file:/sub/a.xlsx`` gives ``sub/a.xlsx.pdf``, so no two files share a PDF."""
-    return F.concat(F.regexp_replace(path, "^(file:|[a-z][a-z0-9+.-]*:/)?/*", ""), F.lit(".pdf"))
+    return F.expr(f"regexp_replace({path}, '^(file:|[a-z][a-z0-9+.-]*:/)?/*', '') || '.pdf'")
 
 
 def file_id() -> Column:
     """The id of a row's file version: the MD5 of ``modification_time``, a bar and ``path``."""
-    return F.md5(F.concat_ws("|", F.col("modification_time").cast("string"), "path"))
+    return F.expr("md5(string(modification_time) || '|' || path)")

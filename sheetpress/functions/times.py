@@ -13,21 +13,21 @@ EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def utc_time(instant: Column | str) -> Column:
+def utc_time(instant: str) -> Column:
     """What a UTC clock shows at a zoned timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH))
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {EPOCH})")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """The exact seconds from ``start`` to ``end``, as a decimal with six fraction digits."""
-    return (end - start).cast("decimal(18, 6)")
+    return F.expr(f"CAST({end} - {start} AS decimal(18, 6))")
 
 
-def epoch_micros(time: Column) -> Column:
+def epoch_micros(time: str) -> Column:
     """Microseconds since the start of 1970."""
-    return (seconds_between(F.expr(EPOCH), time) * 1_000_000).cast("bigint")
+    return (seconds_between(EPOCH, time) * 1_000_000).cast("bigint")
 
 
-def epoch_hour(time: Column) -> Column:
+def epoch_hour(time: str) -> Column:
     """Whole hours since the start of 1970: a coarse key that keeps the order of times."""
-    return F.floor(epoch_micros(time) / 3_600_000_000)
+    return F.expr(f"bigint({time} - {EPOCH}) DIV 3600")

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from sheetpress.formats import pdf
 from sheetpress.functions.binding import let_sql
-from sheetpress.functions.grids import starts_page_sql
 from sheetpress.functions.markup import EMPTY_SECTION_NOTE
 
 MISSING_GLYPH = "?"
@@ -18,39 +17,38 @@ _UNDRAWABLE = rf"[^ -~\t\n\r\xA0-\xFF{_EXTRA_GLYPHS}]"
 _TITLE_CHARACTERS = int(pdf.TABLE_WIDTH / (pdf.TITLE_SIZE * pdf.GLYPH_WIDTH))
 
 
-def block_sql(section: str) -> str:
-    """A cut section as a block for ``write_pdf``. A null title continues the table before it."""
-    # Most texts are short and plain ASCII, and skip the three replacements.
-    text = f"""IF(length(text) <= per_line AND text RLIKE r'^[ -~]*\\z', text,
-        {_wrapped_sql("text", "wrap")})"""
-    return let_sql(
-        rf"""struct(
-            {_wrapped_sql(f"{section}.title", _wrap_pattern_sql(_TITLE_CHARACTERS))} AS title,
-            {starts_page_sql(section)} AS starts_page,
-            IF(size({section}.grid) = 0, '{EMPTY_SECTION_NOTE}', NULL) AS note,
-            step AS column_width,
-            transform({section}.grid, texts ->
-                array_join(transform(texts, text -> {text}), '\t', '')) AS rows)""",
-        step=f"""greatest({pdf.TABLE_WIDTH} DIV array_size(get({section}.grid, 0)),
-            {pdf.MIN_COLUMN_WIDTH})""",
-        per_line=f"int((step - {2 * pdf.PADDING}) / {pdf.BODY_SIZE * pdf.GLYPH_WIDTH})",
-        wrap=_wrap_pattern_sql("per_line"),
+def block_sql(title: str, starts_page: str, grid: str) -> str:
+    """A titled grid as a block for ``write_pdf``. A null title continues the table before it."""
+    # Most texts are short and plain ASCII, and skip the replacements.
+    text = rf"""IF(text IS NULL OR octet_length(text) <= per_line AND text NOT RLIKE '[^ -~]',
+        text, {_wrapped_sql("text", "too_long")})"""
+    step = f"greatest({pdf.TABLE_WIDTH} DIV array_size(get({grid}, 0)), {pdf.MIN_COLUMN_WIDTH})"
+    rows = let_sql(
+        rf"transform({grid}, texts -> array_join(transform(texts, text -> {text}), '\t', ''))",
+        per_line=f"int(({step} - {2 * pdf.PADDING}) / {pdf.BODY_SIZE * pdf.GLYPH_WIDTH}D)",
+        too_long=_long_line_pattern_sql("per_line"),
     )
+    return f"""struct(
+        {_wrapped_sql(title, _long_line_pattern_sql(_TITLE_CHARACTERS))} AS title,
+        {starts_page} AS starts_page,
+        IF(size({grid}) = 0, '{EMPTY_SECTION_NOTE}', NULL) AS note,
+        {step} AS column_width,
+        {rows} AS rows)"""
 
 
-def undrawn_count_sql(section: str) -> str:
-    """How many characters of a cut section the font lacks and shows as ``MISSING_GLYPH``."""
-    text = f"concat_ws('', {section}.title, flatten({section}.grid))"
-    return f"bigint(regexp_count({text}, r'{_UNDRAWABLE}'))"
+def undrawn_count_sql(title: str, grid: str) -> str:
+    """How many characters of a titled grid the font lacks and shows as ``MISSING_GLYPH``."""
+    beyond_ascii = f"regexp_replace(concat_ws('', {title}, flatten({grid})), '[ -~]+', '')"
+    return f"regexp_count({beyond_ascii}, r'{_UNDRAWABLE}')"
 
 
-def _wrap_pattern_sql(per_line: int | str) -> str:
+def _long_line_pattern_sql(per_line: int | str) -> str:
     """Matches the start of a line that is too long: up to its last space, else all that fits."""
     return f"replace('(?=.{{N}}.)(?:.{{1,N}} |.{{N}})', 'N', string({per_line}))"
 
 
-def _wrapped_sql(text: str, pattern: str) -> str:
+def _wrapped_sql(text: str, too_long: str) -> str:
     """A line keeps the space at which it ends, so joining a cell's lines keeps its words apart."""
     drawable = f"regexp_replace({text}, r'{_UNDRAWABLE}', '{MISSING_GLYPH}')"
     spaced = rf"regexp_replace(replace({drawable}, '\t', ' '), r'\r\n?|\n', ' \n')"
-    return rf"regexp_replace({spaced}, {pattern}, '$0\n')"
+    return rf"regexp_replace({spaced}, {too_long}, '$0\n')"

@@ -158,7 +158,7 @@ def traceable_outputs(ledger: DataFrame, listing: DataFrame, source: list[str])
 def waiting_times(arrivals: DataFrame, ledger: DataFrame, listing: DataFrame) -> DataFrame:
     """Per volume, exact percentiles of the seconds from a version's first listing to its PDF."""
     first_seen = arrivals.groupBy(VERSION).agg(F.min("seen_at").alias("seen_at"))
-    seconds = seconds_between(F.col("seen_at"), F.col("written_at")).cast("double")
+    seconds = seconds_between("seen_at", "written_at").cast("double")
     waits = (
         traceable_outputs(ledger, listing, VERSION)
         .join(first_seen, VERSION)

@@ -16,10 +16,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.grids import inside_any_sql, layout_column, sections_sql
+from sheetpress.functions.grids import sections_sql
 from sheetpress.functions.paths import flat_pdf_name, local_path, mirrored_pdf_name
+from sheetpress.functions.ranges import inside_any_sql, layout_column
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout, ranges_of
-from sheetpress.operators.documents import render_documents
+from sheetpress.operators.documents import measure_sections, render_documents
 from sheetpress.operators.settings import assign_files, with_layout
 from sheetpress.sinks.files import write_files
 from sheetpress.sources.workbooks import read_sheet
@@ -80,13 +81,9 @@ def convert_files(files: DataFrame, conversion: Conversion, keep_pdf: bool = Fal
 
 def cut_files(files: DataFrame, layout: Column, sheet: str | Column = DEFAULT_SHEET) -> DataFrame:
     """Decode each file and add its ``sections``, which are null if it has a ``cause`` to fail."""
-    sections = F.when(F.col("cause").isNull(), F.expr(sections_sql("layout")))
-    return (
-        read_sheet(files, layout, sheet)
-        .withColumn("layout", layout)
-        .withColumn("sections", sections)
-        .drop("layout", "last_row", "last_col", "merged")
-    )
+    sheets = read_sheet(files, layout, sheet).withColumn("layout", layout)
+    sections = F.expr(f"IF(cause IS NULL, {sections_sql('layout')}, NULL)")
+    return sheets.withColumn("sections", sections).drop("layout", "last_row", "merged")
 
 
 def write_pdfs(rendered: DataFrame, conversion: Conversion, keep_pdf: bool = False) -> DataFrame:
@@ -110,11 +107,9 @@ def convert_for_jobs(
         "job_id", "source_folder", "output_folder", "ledger_table", "worksheet_name", "layout"
     )
     documents = cut_files(assign_files(files, jobs), F.col("layout"), F.col("worksheet_name"))
-    measured = documents.drop("cells").withColumns(
-        {
-            "n_sections": F.array_size("sections"),
-            "n_grid_rows": F.expr("aggregate(sections, 0L, (n, part) -> n + size(part.grid))"),
-        }
+    measured = measure_sections(documents).selectExpr(
+        *["job_id", "ledger_table", "output_folder", "path", "modification_time", "length"],
+        *["sections", "n_sections", "bigint(n_table_rows) AS n_grid_rows"],
     )
     dest_path = F.concat_ws("/", "output_folder", flat_pdf_name())
     written = write_files(render_documents(measured), root, dest_path, "pdf")

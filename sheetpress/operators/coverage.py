@@ -11,41 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import has_value
-from sheetpress.functions.grids import inside_sql, overlap_sql
+from sheetpress.functions.ranges import inside_sql, overlap_sql
 from sheetpress.operators.settings import all_bounds, is_usable, job_sheets, with_layout
-
-_SHEET = ["workbook_id", "sheet_name"]
+from sheetpress.operators.sheets import SHEET
 
 
 def count_covered_values(
     workbooks: DataFrame, cells: DataFrame, jobs: DataFrame, sections: DataFrame
 ) -> DataFrame:
     """Per workbook, the values that its job's layout prints, cuts off below, or misses."""
-    sheets = with_layout(job_sheets(workbooks, jobs), sections)
     zones = _zones(cells, sections).withColumnRenamed("sheet_name", "zone_sheet")
-    below = "zone.col_no BETWEEN part.min_col AND part.max_col AND zone.row_no > part.max_row"
+    sheets = with_layout(job_sheets(workbooks, jobs), sections)
+    below = "zone.col_no >= part.min_col AND zone.col_no <= part.max_col AND zone.row_no > part.max_row"
     fate = f"""CASE
         WHEN zone_sheet != sheet_name THEN 'other_sheets'
         WHEN exists(layout, part -> {inside_sql("zone", "part")}) THEN 'covered'
         WHEN exists(layout, part -> {below}) THEN 'cut_below'
         ELSE 'elsewhere' END"""
-    conditions = {
-        "n_values": "fate != 'other_sheets'",
-        "n_covered": "fate = 'covered'",
-        "n_cut_below": "fate = 'cut_below'",
-        "n_elsewhere": "fate = 'elsewhere'",
-        "n_other_sheets": "fate = 'other_sheets'",
-    }
     return (
         sheets.join(zones, "workbook_id", "left")
-        .withColumn("zone", F.explode_outer("zones"))
-        .withColumn("fate", F.expr(fate))
+        .selectExpr("workbook_id", f"{fate} AS fate", "zeroifnull(n_values) AS n")
         .groupBy("workbook_id")
         .agg(
-            *[
-                F.expr(f"coalesce(sum(zone.n_values) FILTER (WHERE {condition}), 0) AS {name}")
-                for name, condition in conditions.items()
-            ]
+            F.expr("sum(IF(fate != 'other_sheets', n, 0)) AS n_values"),
+            F.expr("sum(IF(fate = 'covered', n, 0)) AS n_covered"),
+            F.expr("sum(IF(fate = 'cut_below', n, 0)) AS n_cut_below"),
+            F.expr("sum(IF(fate = 'elsewhere', n, 0)) AS n_elsewhere"),
+            F.expr("sum(IF(fate = 'other_sheets', n, 0)) AS n_other_sheets"),
         )
     )
 
@@ -54,54 +46,67 @@ def check_sections(
     workbooks: DataFrame, cells: DataFrame, jobs: DataFrame, sections: DataFrame
 ) -> DataFrame:
     """Per job and configured section: its ``problem``, and in how many workbooks it is empty."""
-    has_rows = "exists(zones, zone -> zone.row_no >= section.min_row) IS TRUE"
-    has_values = f"exists(zones, zone -> zone.n_values > 0 AND {inside_sql('zone', 'section')})"
-    tallies = {
-        "n_workbooks": F.count("*"),
-        "n_no_rows": F.expr(f"count_if(NOT ({has_rows}))"),
-        "n_all_blank": F.expr(f"count_if({has_rows} AND NOT {has_values})"),
-    }
-    sheets = job_sheets(workbooks, jobs).join(_zones(cells, sections), _SHEET, "left")
-    counts = (
-        with_layout(sheets, sections)
-        .withColumn("section", F.explode("layout"))
-        .groupBy("job_id", "section.section_no")
-        .agg(*[tally.alias(name) for name, tally in tallies.items()])
-    )
     overlaps = overlap_sql("other", "struct(min_row, max_row, min_col, max_col)")
     problem = f"""CASE
-        WHEN size(array_compact(array(min_row, max_row, min_col, max_col))) < 4 THEN 'missing_bound'
+        WHEN min_row IS NULL OR max_row IS NULL OR min_col IS NULL OR max_col IS NULL
+            THEN 'missing_bound'
         WHEN NOT usable THEN 'bad_bounds'
         WHEN exists(layout, other -> other.section_no != section_no AND {overlaps}) THEN 'overlap'
     END"""
     checked = with_layout(sections, sections).withColumn("usable", is_usable())
     return (
         jobs.join(checked, "layout_id")
-        .join(counts, ["job_id", "section_no"], "left")
-        .select(
+        .join(_count_empty_grids(workbooks, cells, jobs, sections), ["job_id", "section_no"], "left")
+        .selectExpr(
             "job_id",
             "section_no",
-            F.expr(problem).alias("problem"),
-            *[F.when(F.col("usable"), F.zeroifnull(name)).alias(name) for name in tallies],
+            f"{problem} AS problem",
+            "IF(usable, zeroifnull(n_workbooks), NULL) AS n_workbooks",
+            "IF(usable, zeroifnull(n_no_rows), NULL) AS n_no_rows",
+            "IF(usable, zeroifnull(n_all_blank), NULL) AS n_all_blank",
+        )
+    )
+
+
+def _count_empty_grids(
+    workbooks: DataFrame, cells: DataFrame, jobs: DataFrame, sections: DataFrame
+) -> DataFrame:
+    zones = _zones(cells, sections).groupBy(SHEET).agg(
+        F.expr("max(zone.row_no) AS last_row"),
+        F.expr("collect_list(zone) FILTER (WHERE n_values > 0) AS filled"),
+    )
+    sheets = job_sheets(workbooks, jobs).join(zones, SHEET, "left")
+    has_rows = "(last_row >= section.min_row) IS TRUE"
+    has_values = f"exists(filled, zone -> {inside_sql('zone', 'section')})"
+    return (
+        with_layout(sheets, sections)
+        .withColumn("section", F.explode("layout"))
+        .groupBy("job_id", "section.section_no")
+        .agg(
+            F.expr("count(*) AS n_workbooks"),
+            F.expr(f"count_if(NOT {has_rows}) AS n_no_rows"),
+            F.expr(f"count_if({has_rows} AND NOT {has_values}) AS n_all_blank"),
         )
     )
 
 
 def _zones(cells: DataFrame, sections: DataFrame) -> DataFrame:
-    """One row per sheet with its ``zones`` that hold a stored cell: top left corner, values."""
+    """One row per sheet and zone with a stored cell: ``zone``, its last position, and ``n_values``."""
     edges = all_bounds(sections).selectExpr(
-        """struct(array_union(collect_set(bigint(min_row)), collect_set(max_row + 1L)) AS rows,
-                  array_union(collect_set(bigint(min_col)), collect_set(max_col + 1L)) AS cols)"""
+        """struct(sort_array(array_union(collect_set(min_row - 1), collect_set(max_row))) AS rows,
+                  sort_array(array_union(collect_set(min_col - 1), collect_set(max_col))) AS cols)"""
     )
-    corner = {
-        position: F.expr(f"coalesce(array_max(filter({starts}, edge -> edge <= {position})), 0)")
-        for position, starts in (("row_no", "edges.rows"), ("col_no", "edges.cols"))
-    }
+    # A zone is known by the number of edges that lie above it and to its left.
     return (
         cells.withColumns({"edges": edges.scalar(), "filled": has_value()})
-        .withColumns(corner)
-        .groupBy(*_SHEET, "row_no", "col_no")
-        .agg(F.count_if("filled").alias("n_values"))
-        .groupBy(_SHEET)
-        .agg(F.collect_list(F.struct("row_no", "col_no", "n_values")).alias("zones"))
+        .groupBy(
+            *SHEET,
+            F.expr("array_position(sort_array(concat(edges.rows, array(row_no))), row_no) AS down"),
+            F.expr("array_position(sort_array(concat(edges.cols, array(col_no))), col_no) AS across"),
+        )
+        .agg(
+            F.expr("struct(max(row_no) AS row_no, max(col_no) AS col_no) AS zone"),
+            F.expr("count_if(filled) AS n_values"),
+        )
+        .drop("down", "across")
     )

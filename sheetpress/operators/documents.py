@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.formats.pdf import write_pdf
-from sheetpress.functions.binding import let_sql
-from sheetpress.functions.grids import grid_sql, starts_page_sql
+from sheetpress.functions.grids import closed_up_grid_sql
 from sheetpress.functions.markup import column_width_sql, page_html, section_html_sql, visible_text
 from sheetpress.functions.typesetting import block_sql, undrawn_count_sql
+from sheetpress.sources.workbooks import read_pieces
 from sheetpress.tasks import flat_map_rows, fold_runs
 
 _PDF = "pdf binary, n_pages int"
@@ -20,14 +20,14 @@ _PDF = "pdf binary, n_pages int"
 def html_sections(documents: DataFrame, key: str) -> DataFrame:
     """One row per element of ``sections``, with its ``html``, its shape and its visible text."""
     return (
-        documents.select(key, F.explode_outer("sections").alias("section"))
+        documents.selectExpr(key, "explode_outer(sections) AS section")
         .where("section IS NOT NULL")
         .selectExpr(
             key,
             "section.section_no",
             "size(section.grid) AS n_rows",
             f"{column_width_sql('section.grid')} AS col_width",
-            f"{starts_page_sql('section')} AS starts_page",
+            "section.starts_page",
             f"{section_html_sql('section')} AS html",
         )
         .withColumn("visible_text", visible_text())
@@ -36,100 +36,92 @@ def html_sections(documents: DataFrame, key: str) -> DataFrame:
 
 def html_pages(documents: DataFrame) -> DataFrame:
     """Replace ``sections`` by one ``html`` page, its ``visible_text`` and counts of its parts."""
-    tags = {
-        "n_sections": "<h2",
-        "n_tables": "<table",
-        "n_page_breaks": '<h2 style="page-break',
-        "n_table_rows": "<tr",
-        "n_table_cells": "<td",
-    }
-    counts = {name: F.array_size(F.split("html", tag)) - 1 for name, tag in tags.items()}
-    return (
-        documents.withColumn("html", page_html())
-        .drop("sections")
-        .withColumns({**counts, "visible_text": visible_text()})
+    pages = measure_sections(documents).withColumn("html", page_html()).drop("sections")
+    return pages.withColumn("visible_text", visible_text())
+
+
+def measure_sections(documents: DataFrame) -> DataFrame:
+    """Count the ``sections`` of each row, and their tables, page breaks, rows and cells."""
+    return documents.selectExpr(
+        "*",
+        "array_size(sections) AS n_sections",
+        "array_size(filter(sections, part -> size(part.grid) > 0)) AS n_tables",
+        "array_size(filter(sections, part -> part.starts_page)) AS n_page_breaks",
+        "array_size(flatten(sections.grid)) AS n_table_rows",
+        "array_size(flatten(flatten(sections.grid))) AS n_table_cells",
     )
 
 
 def render_documents(documents: DataFrame) -> DataFrame:
     """Replace ``sections`` by ``pdf`` and ``n_pages``, row by row; null sections give nulls."""
-    blocks = F.expr(f"transform(sections, part -> {block_sql('part')})")
-    return flat_map_rows(documents, _pack_document, [blocks], _PDF, drops=["sections"])
+    block = block_sql("part.title", "part.starts_page", "part.grid")
+    typeset = documents.withColumn("sections", F.expr(f"transform(sections, part -> {block})"))
+    return flat_map_rows(typeset, _pack_document, ["sections"], _PDF)
 
 
 def render_bands(bands: DataFrame) -> DataFrame:
-    """One PDF per workbook from its section bands.
+    """One PDF per workbook from its section bands, which are typeset wherever they lie.
 
     Also gives ``min_pages``, the pages that the page breaks alone call for, and ``undrawn_chars``,
     the characters that the font lacks.
     """
-    section = """IF(place IS NULL, NULL, struct(IF(rows_before = 0, title, NULL) AS title,
-        page_break AND rows_before = 0 AND place > 0 AS page_break, grid))"""
-    totals = {
-        "n_breaks": F.expr(f"int({starts_page_sql('section')})"),
-        "undrawn_chars": F.expr(undrawn_count_sql("section")),
-    }
-    parts = bands.withColumn("section", F.expr(section))
-    rendered = _render_parts(parts, "workbook_id", ["place", "rows_before"], totals)
-    return rendered.withColumn("min_pages", F.expr("int(n_breaks + 1)")).drop("n_breaks")
-
-
-def render_visible_sheets(pieces: DataFrame) -> DataFrame:
-    """One PDF per ``path`` that shows every visible sheet whole, from the pieces of decoded files.
-
-    Each sheet with a value starts a page under its name, without its empty rows and columns.
-    Also gives ``n_sections`` and ``n_table_rows``.
+    title, starts_page = "IF(rows_before = 0, title, NULL)", "starts_page AND rows_before = 0"
+    order = ["workbook_id", "place", "rows_before"]
+    parts = bands.selectExpr(
+        *order,
+        f"IF(grid IS NULL, NULL, {block_sql(title, starts_page, 'grid')}) AS block",
+        f"IF({starts_page} AND place > 0, 1, 0) AS n_breaks",
+        f"{undrawn_count_sql(title, 'grid')} AS undrawn_chars",
+    )
+    in_order = parts.repartition("workbook_id").sortWithinPartitions(order)
+    rendered = _pack_runs(in_order, "workbook_id", {"n_breaks": "int", "undrawn_chars": "bigint"})
+    return rendered.withColumn("min_pages", F.expr("n_breaks + 1")).drop("n_breaks")
+
+
+def render_visible_sheets(files: DataFrame) -> DataFrame:
+    """One PDF per readable file, by ``path``, that shows every visible sheet whole.
+
+    Each sheet with a value starts a page under its name, without its empty rows and columns. Also
+    gives ``n_sections`` and ``n_table_rows``. A file flows through in pieces, and without a shuffle.
     """
-    sheet = Window.partitionBy("path", "sheet_no")
-    used_columns = F.flatten(F.collect_set(F.array_distinct("cells.col_no")).over(sheet))
-    first_piece = F.min(F.when(F.size("cells") > 0, F.col("piece_no"))).over(sheet)
-    closed_up = let_sql(
-        """flatten(transform(starts, (start, r) -> transform(
-            slice(cells, start + 1, coalesce(get(starts, r + 1), size(cells)) - start),
-            cell -> struct(r + 1 AS row_no, int(array_position(columns, cell.col_no)) AS col_no,
-                           cell.cell_text AS cell_text))))""",
-        starts="""array_compact(transform(cells, (cell, i) ->
-            IF(cell.row_no <=> get(cells, i - 1).row_no, NULL, i)))""",
+    shown = "visibility = 'visible' AND n_values > 0"
+    block = block_sql("IF(opens_sheet, sheet_name, NULL)", "opens_sheet", "grid")
+    grids = read_pieces(files.select("path", "content")).selectExpr(
+        "path",
+        "sheet_name",
+        f"{shown} AND n_values_before = 0 AS opens_sheet",
+        f"IF({shown}, {closed_up_grid_sql('used_columns')}, NULL) AS grid",
     )
-    everything = "struct(1 AS min_row, last_row AS max_row, 1 AS min_col, size(columns) AS max_col)"
-    section = f"""IF(size(cells) = 0, NULL, struct(IF(opens_sheet, sheet_name, NULL) AS title,
-        opens_sheet AS page_break, {grid_sql(everything)} AS grid))"""
-    shown = "filter(cells, cell -> cell.kind IS NOT NULL AND visibility = 'visible')"
-    parts = (
-        pieces.withColumn("cells", F.expr(shown))
-        .repartition("path")
-        .withColumn("columns", F.sort_array(F.array_distinct(used_columns)))
-        .withColumn("opens_sheet", F.col("piece_no").eqNullSafe(first_piece))
-        .withColumn("cells", F.expr(closed_up))
-        .withColumn("last_row", F.zeroifnull(F.array_max("cells.row_no")))
-        .withColumn("section", F.expr(section))
+    parts = grids.selectExpr(
+        "path",
+        f"IF(grid IS NULL, NULL, {block}) AS block",
+        "int(opens_sheet) AS n_sections",
+        "zeroifnull(array_size(grid)) AS n_table_rows",
     )
-    totals = {"n_sections": F.col("opens_sheet").cast("int"), "n_table_rows": F.col("last_row")}
-    rendered = _render_parts(parts, "path", ["sheet_no", "piece_no"], totals)
-    return rendered.withColumn("n_sections", F.col("n_sections").cast("int"))
+    return _pack_runs(parts, "path", {"n_sections": "int", "n_table_rows": "bigint"})
 
 
-def _render_parts(
-    parts: DataFrame, key: str, order: Sequence[str], totals: Mapping[str, Column]
-) -> DataFrame:
-    """Render documents that come as many rows, each with a part of a ``section``.
+def _pack_runs(parts: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
+    """One PDF per run of rows with a ``block``, and the sums of the typed columns in ``counts``.
 
-    Spark sorts the parts and the task streams through them, holding only the compressed pages.
-    ``totals`` are summed per document.
+    The task streams through the blocks and holds only the compressed pages.
     """
-    block = F.when(F.col("section").isNotNull(), F.expr(block_sql("section")))
-    typeset = parts.select(
-        key, *order, block.alias("block"), *[value.alias(name) for name, value in totals.items()]
-    )
-    document = Window.partitionBy(key)
-    summed = typeset.withColumns({name: F.sum(name).over(document) for name in totals})
-    ordered = summed.sortWithinPartitions(key, *order).drop(*order)
-    return fold_runs(ordered, _pack_parts, "block", _PDF)
+    totals = ", ".join(f"{name} {data_type}" for name, data_type in counts.items())
+    return fold_runs(parts, key, _pack_parts, ["block", *counts], f"{_PDF}, {totals}")
+
+
+def _pack_document(blocks: list[dict] | None) -> list[tuple]:
+    return [(None, None) if blocks is None else write_pdf(blocks)]
 
 
-def _pack_document(blocks: list[dict] | None) -> Iterator[tuple]:
-    yield (None, None) if blocks is None else write_pdf(blocks)
+def _pack_parts(parts: Iterator[Sequence]) -> tuple:
+    tallies = []
 
+    def blocks() -> Iterator[dict]:
+        for block, *counts in parts:
+            tallies.append(counts)
+            if block:
+                yield block
 
-def _pack_parts(blocks: Iterator[dict | None]) -> tuple:
-    return write_pdf(filter(None, blocks))
+    pdf, n_pages = write_pdf(blocks())
+    return pdf, n_pages, *map(sum, zip(*tallies))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.paths import (
     file_id,
-    file_name,
     flat_pdf_name,
     has_workbook_ending,
     is_workbook_file,
@@ -25,8 +24,8 @@ _QUANTILE_ACCURACY = 10_000
 
 def screen_paths(listing: DataFrame) -> DataFrame:
     """Per distinct path: its ``ending``, whether it is ``accepted``, and any ``warning``."""
-    name, accepted = file_name(), has_workbook_ending()
-    lowered = F.translate(name, ascii_uppercase, ascii_lowercase)
+    name, accepted = F.substring_index("path", "/", -1), has_workbook_ending()
+    lowered = f"translate(right(path, 5), '{ascii_uppercase}', '{ascii_lowercase}')"
     warning = (
         F.when(accepted & name.startswith("~$"), "lock_file")
         .when(name.endswith(".xls"), "legacy_format")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.binding import let_sql
 from sheetpress.functions.cells import bool_sql, datetime_sql, label_sql, number_sql
-from sheetpress.functions.grids import bounds_sql, grid_sql, inside_sql
+from sheetpress.functions.grids import grid_sql
+from sheetpress.functions.ranges import bounds_sql, inside_sql
 from sheetpress.layouts import DATA_RANGE, DEFAULT_SHEET, INFO_RANGE
 from sheetpress.storage import checkpointed
 
@@ -80,7 +81,7 @@ def headed_values(sheets: DataFrame, key: str) -> DataFrame:
 
 def measurements(sheets: DataFrame, *keys: str) -> DataFrame:
     """One typed row per filled row of the data table, with a ``status`` that tells if it fits."""
-    typed = f"""transform({grid_sql(bounds_sql(_BODY_RANGE), "cell")}, (line, n) ->
+    typed = f"""transform({grid_sql(bounds_sql(_BODY_RANGE), None)}, (line, n) ->
         IF(exists(line, item -> item.kind IS NOT NULL), struct(
             n + {_BODY_RANGE.min_row} AS row_no,
             get(line, found[0]).cell_text AS sample_name,
@@ -148,7 +149,7 @@ def _with_info_sql(body: str) -> str:
     """``body`` with ``pairs``, the rows of the information range, and their ``labels``."""
     return let_sql(
         body,
-        pairs=grid_sql(bounds_sql(INFO_RANGE), "cell"),
+        pairs=grid_sql(bounds_sql(INFO_RANGE), None),
         labels=f"transform(pairs, pair -> {label_sql('pair[0].cell_text')})",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import cell_text, has_value
-from sheetpress.functions.grids import inside_any
+from sheetpress.functions.ranges import inside_any
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout, ranges_of
 from sheetpress.operators.skew import salted_join, with_earlier_max
 

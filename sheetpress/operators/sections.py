@@ -6,16 +6,14 @@ rows and matched band by band. No task needs more of a sheet than one band.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.binding import let_sql
-from sheetpress.functions.cells import has_value
-from sheetpress.functions.grids import grid_height_sql, grid_sql
+from sheetpress.functions.cells import cell_text, has_value
+from sheetpress.functions.grids import grid_height_sql, grid_sql, starts_page_sql
 from sheetpress.operators.settings import all_bounds, job_sheets, with_layout
-from sheetpress.operators.sheets import printed_cell
+from sheetpress.operators.sheets import SHEET
 
-_SHEET = ["workbook_id", "sheet_name"]
 _BAND_ROWS = 512
 
 
@@ -25,35 +23,31 @@ def section_bands(
     """Every workbook that has its job's sheet, cut by its job's layout.
 
     One row per band of each section: ``workbook_id``, ``section_no``, ``place`` in the layout from
-    0, ``title``, ``page_break``, the band's ``grid`` of texts and the ``rows_before`` it. A section
+    0, ``title``, ``starts_page``, the band's ``grid`` of texts and the ``rows_before`` it. A section
     without rows has one band with an empty grid, and a layout without sections one row of nulls.
     """
-    last_rows = cells.groupBy(_SHEET).agg(F.max("row_no").alias("last_row"))
-    sheets = job_sheets(workbooks, jobs).join(last_rows, _SHEET, "left").fillna({"last_row": 0})
+    ends = cells.groupBy(SHEET).agg(F.expr("max(row_no) AS last_row"))
+    sheets = job_sheets(workbooks, jobs).join(ends, SHEET, "left").fillna({"last_row": 0})
     bottom = f"section.min_row + greatest({grid_height_sql('section')} - 1, 0)"
-    wanted = (
-        with_layout(sheets, sections)
-        .select(*_SHEET, "last_row", F.posexplode_outer("layout").alias("place", "section"))
-        .withColumn("band", F.explode_outer(F.sequence(_band("section.min_row"), _band(bottom))))
-    )
-    top = f"int(greatest(section.min_row, band * {_BAND_ROWS}))"
-    grid = let_sql(
-        grid_sql("part"),
-        part=f"""struct({top} AS min_row,
-            int(least(section.max_row, (band + 1) * {_BAND_ROWS} - 1)) AS max_row,
-            section.min_col AS min_col, section.max_col AS max_col)""",
-    )
+    bands = f"sequence(section.min_row DIV {_BAND_ROWS}, ({bottom}) DIV {_BAND_ROWS})"
+    part = f"""struct(
+        int(greatest(section.min_row, band * {_BAND_ROWS})) AS min_row,
+        int(least(section.max_row, (band + 1) * {_BAND_ROWS} - 1)) AS max_row,
+        section.min_col AS min_col, section.max_col AS max_col)"""
     return (
-        wanted.join(_banded_values(cells, sections), [*_SHEET, "band"], "left")
-        .withColumn("cells", F.coalesce("cells", F.array()))
-        .select(
+        with_layout(sheets, sections)
+        .selectExpr(*SHEET, "last_row", "posexplode_outer(layout) AS (place, section)")
+        .selectExpr("*", f"explode_outer({bands}) AS band")
+        .join(_banded_values(cells, sections), [*SHEET, "band"], "left")
+        .withColumns({"cells": F.expr("coalesce(cells, array())"), "part": F.expr(part)})
+        .selectExpr(
             "workbook_id",
             "section.section_no",
             "place",
             "section.title",
-            "section.page_break",
-            F.expr(f"{top} - section.min_row AS rows_before"),
-            F.expr(f"IF(section IS NULL, NULL, {grid}) AS grid"),
+            f"{starts_page_sql('section')} AS starts_page",
+            "part.min_row - section.min_row AS rows_before",
+            f"IF(section IS NULL, NULL, {grid_sql('part')}) AS grid",
         )
     )
 
@@ -62,8 +56,8 @@ def section_positions(bands: DataFrame) -> DataFrame:
     """One row per position of each section's grid, counted from 1 within the section."""
     section = ["workbook_id", "section_no", "title", "rows_before"]
     return (
-        bands.select(*section, F.posexplode_outer("grid").alias("down", "texts"))
-        .select(*section, "down", F.posexplode("texts").alias("across", "text"))
+        bands.selectExpr(*section, "posexplode_outer(grid) AS (down, texts)")
+        .selectExpr(*section, "down", "posexplode(texts) AS (across, text)")
         .selectExpr(
             "workbook_id",
             "section_no",
@@ -76,16 +70,16 @@ def section_positions(bands: DataFrame) -> DataFrame:
 
 
 def whole_documents(bands: DataFrame) -> DataFrame:
-    """One row per workbook with the array of its ``sections``, each with its whole grid.
+    """One row per workbook with the array of its cut ``sections``, each with its whole grid.
 
     For results that are one value per section or page. The layout's area bounds a row's size.
     """
-    band = F.struct("section_no", "rows_before", "title", "page_break", "grid")
-    gathered = bands.groupBy("workbook_id").agg(F.sort_array(F.collect_list(band)).alias("bands"))
+    band = "struct(section_no, rows_before, title, starts_page, grid)"
+    gathered = bands.groupBy("workbook_id").agg(F.expr(f"sort_array(collect_list({band})) bands"))
     return gathered.selectExpr(
         "workbook_id",
         """transform(filter(bands, band -> band.rows_before = 0), head -> struct(
-            head.section_no AS section_no, head.title AS title, head.page_break AS page_break,
+            head.section_no AS section_no, head.title AS title, head.starts_page AS starts_page,
             flatten(filter(bands, band -> band.section_no = head.section_no).grid) AS grid)
         ) AS sections""",
     )
@@ -93,15 +87,12 @@ def whole_documents(bands: DataFrame) -> DataFrame:
 
 def _banded_values(cells: DataFrame, sections: DataFrame) -> DataFrame:
     """The printed cells of each band, as far down and to the right as any layout reaches."""
-    reach = all_bounds(sections).select(F.array(F.max("max_row"), F.max("max_col"))).scalar()
-    within = (F.col("row_no") <= reach[0]) & (F.col("col_no") <= reach[1])
+    bounds = all_bounds(sections)
+    reach = bounds.selectExpr("struct(max(max_row) AS row_no, max(max_col) AS col_no)").scalar()
+    within = (F.col("row_no") <= reach["row_no"]) & (F.col("col_no") <= reach["col_no"])
     return (
         cells.where(within & has_value())
-        .select(*_SHEET, _band("row_no").alias("band"), printed_cell().alias("cell"))
-        .groupBy(*_SHEET, "band")
-        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        .withColumns({"band": F.expr(f"row_no DIV {_BAND_ROWS}"), "cell_text": cell_text()})
+        .groupBy(*SHEET, "band")
+        .agg(F.expr("collect_list(struct(row_no, col_no, cell_text)) AS cells"))
     )
-
-
-def _band(row_no: str) -> Column:
-    return F.expr(f"({row_no}) DIV {_BAND_ROWS}")

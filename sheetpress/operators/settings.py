@@ -10,8 +10,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.grids import layout_column
 from sheetpress.functions.paths import has_workbook_ending
+from sheetpress.functions.ranges import layout_column
 from sheetpress.layouts import DEFAULT_SHEET
 
 log = logging.getLogger(__name__)

@@ -8,25 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import cell_text, has_value
-from sheetpress.functions.grids import (
-    address_bounds_sql,
+from sheetpress.functions.grids import grid_sql
+from sheetpress.functions.ranges import (
     bounds_sql,
-    grid_sql,
     inside_any,
     inside_any_sql,
     layout_column,
     overlap_sql,
+    parse_address_sql,
 )
 from sheetpress.layouts import DEFAULT_SHEET, CellRange, Layout
 
-
-def printed_cell() -> Column:
-    """A row of a cell table as a printed cell."""
-    return F.struct("row_no", "col_no", "kind", cell_text().alias("cell_text"))
+# The columns that identify a sheet in a cell table.
+SHEET = ["workbook_id", "sheet_name"]
 
 
 def gather_sheets(
@@ -39,10 +37,11 @@ def gather_sheets(
     """
     if sheet is not None:
         cells = cells.where(F.col("sheet_name") == sheet)
+    printed = F.struct("row_no", "col_no", "kind", cell_text().alias("cell_text"))
     return (
-        cells.withColumn("cell", F.when(inside_any(ranges) & has_value(), printed_cell()))
-        .groupBy("workbook_id", "sheet_name")
-        .agg(F.max("row_no").alias("last_row"), F.sort_array(F.collect_list("cell")).alias("cells"))
+        cells.withColumn("cell", F.when(inside_any(ranges) & has_value(), printed))
+        .groupBy(SHEET)
+        .agg(F.expr("max(row_no) AS last_row"), F.expr("collect_list(cell) AS cells"))
     )
 
 
@@ -55,16 +54,15 @@ def gather_values(
 
 def range_positions(sheets: DataFrame, key: str, bounds: CellRange) -> DataFrame:
     """One row per position of a range's grid. Blanks have a null ``kind`` and an empty text."""
-    grid = grid_sql(bounds_sql(bounds), "struct(cell.kind AS kind, cell.cell_text AS cell_text)")
     return (
-        sheets.select(key, F.posexplode(F.expr(grid)).alias("down", "grid_row"))
-        .select(key, "down", F.posexplode("grid_row").alias("across", "cell"))
-        .select(
+        sheets.selectExpr(key, f"posexplode({grid_sql(bounds_sql(bounds), None)}) AS (down, line)")
+        .selectExpr(key, "down", "posexplode(line) AS (across, cell)")
+        .selectExpr(
             key,
-            (F.col("down") + bounds.min_row).alias("row_no"),
-            (F.col("across") + bounds.min_col).alias("col_no"),
+            f"down + {bounds.min_row} AS row_no",
+            f"across + {bounds.min_col} AS col_no",
             "cell.kind",
-            F.coalesce("cell.cell_text", F.lit("")).alias("cell_text"),
+            "coalesce(cell.cell_text, '') AS cell_text",
         )
     )
 
@@ -72,10 +70,10 @@ def range_positions(sheets: DataFrame, key: str, bounds: CellRange) -> DataFrame
 def section_rows(sheets: DataFrame, keys: Sequence[str], layout: Layout | None = None) -> DataFrame:
     """One row per grid row of each section: ``section_no``, ``row_no`` and the array ``texts``,
     which holds null for blanks. Without a layout, the fallback layout applies."""
-    sections = sheets.withColumn("section", F.explode(layout_column(layout)))
-    rows = F.posexplode(F.expr(grid_sql("section"))).alias("down", "texts")
-    return sections.select(*keys, "section", rows).select(
-        *keys, "section.section_no", F.expr("section.min_row + down AS row_no"), "texts"
+    return (
+        sheets.withColumn("section", F.explode(layout_column(layout)))
+        .selectExpr(*keys, "section", f"posexplode({grid_sql('section')}) AS (down, texts)")
+        .selectExpr(*keys, "section.section_no", "section.min_row + down AS row_no", "texts")
     )
 
 
@@ -86,11 +84,11 @@ def count_misleading_cells(sheets: DataFrame, key: str, ranges: Sequence[CellRan
         "n_formulas": "cell.has_formula",
         "n_without_result": "cell.has_formula AND cell.kind IS NULL",
         "n_errors": "cell.kind = 'error'",
-        "n_percentages": "cell.is_percent AND cell.kind IN ('int', 'float')",
+        "n_percentages": "cell.is_percent",
     }
     printed = inside_any_sql("cell", ranges)
     touches = " OR ".join(overlap_sql("area", bounds_sql(bounds)) for bounds in ranges)
-    areas = f"transform(merged, address -> {address_bounds_sql('address')})"
+    areas = f"transform(merged, address -> {parse_address_sql('address')})"
     return sheets.selectExpr(
         key,
         *[
@@ -106,5 +104,5 @@ def sheet_inventory(pieces: DataFrame, key: str) -> DataFrame:
     return pieces.groupBy(key, "sheet_no", "sheet_name", "visibility").agg(
         F.max("last_row").alias("last_row"),
         F.max("last_col").alias("last_col"),
-        F.expr("sum(size(array_compact(cells.kind))) AS n_values"),
+        F.sum("n_values").alias("n_values"),
     )

@@ -61,7 +61,7 @@ def with_earlier_max(
     ``order`` starts with a time. Rows are sorted hour by hour, and a key's hours are then chained
     through one summary row each, so no sort covers the whole history of a key.
     """
-    hourly = rows.withColumns({"_hour": epoch_hour(F.col(order[0])), "_value": value})
+    hourly = rows.withColumns({"_hour": epoch_hour(order[0]), "_value": value})
     earlier_hours = _earlier(Window.partitionBy(key).orderBy("_hour"))
     carried = (
         hourly.groupBy(key, "_hour")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import has_value
-from sheetpress.functions.grids import column_letters_sql, inside_sql
+from sheetpress.functions.ranges import address, inside_sql
 from sheetpress.operators.settings import job_sheets
+from sheetpress.operators.sheets import SHEET
 from sheetpress.sinks.tables import staged
 from sheetpress.storage import checkpointed
 
-_SHEET = ["workbook_id", "sheet_name"]
 _BOUNDS = ["min_row", "max_row", "min_col", "max_col"]
 _MAX_TITLE_LENGTH = 60
 
@@ -37,16 +37,15 @@ def propose_layouts(
     common = usage.join(sizes, "job_id").where(F.col("n") >= F.col("n_workbooks") * min_support)
     ranges = staged(_fullest_ranges(common, max_sections))
 
-    address = f"""concat({column_letters_sql("min_col")}, min_row, ':',
-        {column_letters_sql("max_col")}, max_row)"""
     return (
         ranges.join(_captured_values(usage, ranges), ["job_id", "section_no"], "left")
         .join(_corner_texts(cells, sheets, ranges), ["job_id", "section_no"], "left")
+        .withColumn("cell_range", address())
         .selectExpr(
             "job_id",
             "section_no",
-            f"coalesce(corner_text, 'Range ' || {address}) AS title",
-            f"{address} AS cell_range",
+            "coalesce(corner_text, 'Range ' || cell_range) AS title",
+            "cell_range",
             *_BOUNDS,
             "section_no > 1 AS page_break",
             "coalesce(n_values, 0) AS n_values",
@@ -59,12 +58,12 @@ def _position_counts(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """How many of a job's workbooks fill each position. Cells travel as bit masks of 64 rows."""
     masks = (
         cells.where(has_value())
-        .groupBy(*_SHEET, "col_no", F.shiftright("row_no", 6).alias("band"))
+        .groupBy(*SHEET, "col_no", F.shiftright("row_no", 6).alias("band"))
         .agg(F.expr("bit_or(shiftleft(1L, row_no & 63)) AS mask"))
     )
     filled_rows = "filter(sequence(band * 64, band * 64 + 63), row -> getbit(mask, row & 63) = 1)"
     return (
-        masks.join(sheets, _SHEET)
+        masks.join(sheets, SHEET)
         .withColumn("row_no", F.explode(F.expr(filled_rows)))
         .groupBy("job_id", "row_no", "col_no")
         .agg(F.count("*").alias("n"))
@@ -123,7 +122,7 @@ def _corner_texts(cells: DataFrame, sheets: DataFrame, ranges: DataFrame) -> Dat
         .where(F.length("text").between(1, _MAX_TITLE_LENGTH))
     )
     return (
-        texts.join(sheets, _SHEET)
+        texts.join(sheets, SHEET)
         .join(corners, ["job_id", "row_no", "col_no"])
         .groupBy("job_id", "section_no", "text")
         .count()

@@ -30,7 +30,7 @@ from sheetpress.sinks.tables import save_table, staged
 from sheetpress.sources.folders import scan_files, small_file_settings
 from sheetpress.sources.pdfs import letters_and_digits, read_pages
 from sheetpress.sources.tables import file_table, read_table, read_tables, workbook_files
-from sheetpress.sources.workbooks import read_pieces, read_sheet
+from sheetpress.sources.workbooks import read_sheet
 from sheetpress.storage import make_folder, work_folder
 from sheetpress.streaming.conversion import convert_stream
 
@@ -72,8 +72,8 @@ def pdf_page_text(spark: SparkSession, data_dir: str, work_dir: str = "") -> Dat
 def convert_all_sheets(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Print every visible sheet whole, for workbooks that fit no layout."""
     conversion = _standard_conversion(spark, work_dir)
-    pieces = read_pieces(workbook_files(spark, data_dir).select("path", "content"))
-    written = read_pages(write_pdfs(render_visible_sheets(pieces), conversion, keep_pdf=True))
+    rendered = render_visible_sheets(workbook_files(spark, data_dir))
+    written = read_pages(write_pdfs(rendered, conversion, keep_pdf=True))
     drawn = F.length(letters_and_digits()).cast("bigint").alias("drawn_chars")
     report = written.select("path", "dest_path", "n_sections", "n_table_rows", drawn, "n_pages")
     return save_table(report, f"{conversion.root}/report")

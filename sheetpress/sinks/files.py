@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import os
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
-
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress import storage
+from sheetpress.formats.folder import Folder
 from sheetpress.functions.paths import local_path
 from sheetpress.functions.times import epoch_micros
 from sheetpress.tasks import flat_map_rows
@@ -23,57 +17,30 @@ def write_files(
     folder: str,
     name: Column,
     content: str,
-    modified: Column | None = None,
+    modified: str | None = None,
     keep_content: bool = False,
 ) -> DataFrame:
     """Write each row's ``content`` to ``name`` below ``folder``, and add the flag ``written``.
 
     Files are written as the result is computed; rows without content write nothing. A file appears
-    complete or not at all and replaces any of its name, so a repeated task does no harm.
+    complete or not at all and replaces any of its name, so a repeated task does no harm. The column
     ``modified`` sets the file's time, on local and mounted file systems.
     """
-    writer = _FolderWriter(storage.qualified(rows.sparkSession, folder))
-    micros = F.lit(None).cast("bigint") if modified is None else epoch_micros(modified)
-    drops = [] if keep_content else [content]
-    return flat_map_rows(rows, writer, [name, F.col(content), micros], "written boolean", drops)
+    target = Folder(storage.qualified(rows.sparkSession, folder))
+
+    def write(file_name: str, data: bytes | None, micros: int | None = None) -> list[tuple]:
+        if data is not None:
+            target.write(file_name, data, micros)
+        return [(data is not None,)]
+
+    times = {"_micros": epoch_micros(modified)} if modified else {}
+    named = rows.withColumns({"_name": name, **times})
+    keeps = [content] if keep_content else []
+    return flat_map_rows(named, write, ["_name", content, *times], "written boolean", keeps)
 
 
 def restore_files(files: DataFrame, root: str) -> None:
     """Write a table of files out below ``root``, each with its own path and modification time."""
     storage.make_folder(files.sparkSession, root)
-    written = write_files(files, root, local_path(), "content", F.col("modification_time"))
+    written = write_files(files, root, local_path(), "content", "modification_time")
     written.write.format("noop").mode("append").save()
-
-
-class _FolderWriter:
-    """Writes files below one folder, connecting to its file system once per task."""
-
-    def __init__(self, location: str) -> None:
-        store, self._folder = re.fullmatch(r"([^:]+:(?://[^/]*)?)/?(.*)", location).groups()
-        self._store = store.replace("s3a:", "s3:") + "/"
-        self._filesystem: fs.FileSystem | None = None
-        self._last_parent: str | None = None
-
-    def __call__(self, name: str, content: bytes | None, micros: int | None) -> Iterator[tuple]:
-        if content is not None:
-            self._write(name, content, micros)
-        yield (content is not None,)
-
-    def _write(self, name: str, content: bytes, micros: int | None) -> None:
-        if self._filesystem is None:
-            self._filesystem, top = fs.FileSystem.from_uri(self._store)
-            self._folder = posixpath.join(top, self._folder)
-        relative = posixpath.normpath(name.lstrip("/"))
-        if relative.split("/")[0] == "..":
-            raise ValueError(f"{name} lies outside {self._folder}")
-        target = posixpath.join(self._folder, relative)
-        parent = posixpath.dirname(target)
-        if parent != self._last_parent:
-            self._filesystem.create_dir(parent)
-            self._last_parent = parent
-        hidden = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        with self._filesystem.open_output_stream(hidden) as stream:
-            stream.write(content)
-        if micros is not None and self._filesystem.type_name == "local":
-            os.utime(hidden, ns=(micros * 1000, micros * 1000))
-        self._filesystem.move(hidden, target)

@@ -61,7 +61,7 @@ def _load(spark: SparkSession, reader, folder: str, root: str, pattern: str) ->
     if root:
         mount = storage.qualified(spark, root).rstrip("/")
         path = F.concat(F.lit("file:"), F.substr(path, F.lit(len(mount) + 1)))
-    below_folder = F.substr("path", F.lit(len(location) + 1))
+    below_folder = f"substr(path, {len(location) + 1})"
     return files.where((F.col("length") > 0) & ~is_hidden(below_folder)).select(
         path.alias("path"),
         utc_time("modificationTime").alias("modification_time"),

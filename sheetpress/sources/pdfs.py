@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,14 @@ from sheetpress.tasks import flat_map_rows
 
 def read_pages(rows: DataFrame, column: str = "pdf", keep_bytes: bool = False) -> DataFrame:
     """Add ``pages``, the text of each page of the PDF in ``column``; null if it is not complete."""
-    drops = [] if keep_bytes else [column]
-    return flat_map_rows(rows, _unpack_pages, [F.col(column)], "pages array<string>", drops)
+    keeps = [column] if keep_bytes else []
+    return flat_map_rows(rows, _unpack_pages, [column], "pages array<string>", keeps)
 
 
-def letters_and_digits(pages: Column | str = "pages") -> Column:
+def letters_and_digits(pages: str = "pages") -> Column:
     """The ASCII letters and digits of all pages: a fingerprint that wrapping does not affect."""
-    return F.regexp_replace(F.array_join(pages, ""), "[^A-Za-z0-9]+", "")
+    return F.expr(f"regexp_replace(array_join({pages}, ''), '[^A-Za-z0-9]+', '')")
 
 
-def _unpack_pages(pdf: bytes | None) -> Iterator[tuple]:
-    yield (page_texts(pdf) if pdf else None,)
+def _unpack_pages(pdf: bytes | None) -> list[tuple]:
+    return [(page_texts(pdf) if pdf else None,)]

@@ -7,27 +7,24 @@ stored result. A damaged file never stops the others.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.formats.spreadsheet import UNREADABLE, Workbook
-from sheetpress.functions.cells import VALUE_COLUMNS
-from sheetpress.functions.decoding import classified_cells_sql, stored_text_sql, stored_values_sql
-from sheetpress.functions.grids import ranges_column
+from sheetpress.formats.spreadsheet import UNREADABLE, Piece, Sheet, Workbook
+from sheetpress.functions.decoding import decoded_cells_sql
+from sheetpress.functions.ranges import ranges_column
 from sheetpress.layouts import DEFAULT_SHEET, CellRange
 from sheetpress.tasks import flat_map_rows
 
 # The first bytes of the binary container used by old and by encrypted workbooks.
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 
-_STORED_PIECE = """date1904 boolean, formats array<struct<id string, code string>>,
-    stored_cells array<struct<row_no int, col_no int, type string, stored string, style string,
-                              has_formula boolean>>,
-    last_row int, last_col int, merged array<string>"""
-_STORED_COLUMNS = ("date1904", "formats", "stored_cells")
+_STORED = """date1904 boolean, formats array<struct<id string, code string>>,
+    stored_cells array<struct<row_no int, col_no int, type string, stored string, number double,
+                              style int, has_formula boolean>>"""
 _PIECES_IN_MEMORY = 64
 
 
@@ -36,38 +33,42 @@ def read_sheet(
 ) -> DataFrame:
     """One row per file, with the part of one worksheet that ``ranges`` reach.
 
-    Adds ``sheet_names``, and the sheet's printed ``cells``, ``last_row``, ``last_col`` and
-    ``merged`` ranges. A file that cannot give the sheet has a ``cause`` (``legacy_format``,
+    Adds ``sheet_names``, and the sheet's printed ``cells``, ``last_row`` and ``merged`` ranges. A
+    file that cannot give the sheet has a ``cause`` (``missing_file``, ``legacy_format``,
     ``unreadable`` or ``missing_sheet``) and an ``error`` in words instead. Ranges and sheet name
     may be columns, to differ from file to file.
     """
     ranges = ranges if isinstance(ranges, Column) else ranges_column(ranges)
-    reach = [
-        F.coalesce(outermost(ranges[bound]), F.lit(0))
-        for bound, outermost in (
-            ("min_row", F.array_min),
-            ("max_row", F.array_max),
-            ("min_col", F.array_min),
-            ("max_col", F.array_max),
-        )
-    ]
+    reach = """IF(size(_reach) = 0, array(0, 0, 0, 0), array(array_min(_reach.min_row),
+        array_max(_reach.max_row), array_min(_reach.min_col), array_max(_reach.max_col)))"""
+    requests = files.withColumns({"_sheet": F.lit(sheet), "_reach": ranges})
     stored = flat_map_rows(
-        files,
+        requests.withColumn("_reach", F.expr(reach)),
         _unpack_sheet,
-        [F.col("content"), F.lit(sheet), *reach],
-        adds=f"cause string, error string, sheet_names array<string>, {_STORED_PIECE}",
-        drops=["content"],
+        ["content", "_sheet", "_reach"],
+        f"""cause string, error string, sheet_names array<string>, last_row int,
+            merged array<string>, {_STORED}""",
     )
-    return _with_printed_cells(stored)
+    return _decoded(stored)
 
 
-def read_pieces(files: DataFrame) -> DataFrame:
-    """Every sheet of every readable file, as pieces of a few thousand printed ``cells``.
+def read_pieces(files: DataFrame, sheet: str | None = None, typed: bool = False) -> DataFrame:
+    """The sheets of every readable file, or the one named, as pieces of a few thousand ``cells``.
 
-    Adds ``sheet_no``, ``sheet_name``, ``visibility`` and ``piece_no``, and the sheet's ``last_row``
-    and ``last_col`` up to that piece. Pieces hold whole rows, and a sheet has at least one.
+    Adds ``sheet_no``, ``sheet_name``, ``visibility`` and the sheet's sorted ``used_columns``; its
+    ``last_row`` and ``last_col`` so far; and the piece's ``n_values`` and the ``n_values_before``
+    it. Pieces hold whole rows and follow one another in order, and a sheet has at least one.
     """
-    return _with_printed_cells(_stored_pieces(files, None))
+    stored = flat_map_rows(
+        files.withColumn("_sheet", F.lit(sheet).cast("string")),
+        _unpack_pieces,
+        ["content", "_sheet"],
+        f"""sheet_no int, sheet_name string, visibility string, used_columns array<int>,
+            last_row int, last_col int, n_values int, n_values_before bigint, {_STORED}""",
+    )
+    visibility = """CASE visibility WHEN 'hidden' THEN 'hidden'
+        WHEN 'veryHidden' THEN 'very_hidden' ELSE 'visible' END"""
+    return _decoded(stored.withColumn("visibility", F.expr(visibility)), typed)
 
 
 def read_cells(files: DataFrame, sheet: str | None = None, keep_empty: bool = False) -> DataFrame:
@@ -77,95 +78,71 @@ def read_cells(files: DataFrame, sheet: str | None = None, keep_empty: bool = Fa
     ``int_value``, ``float_value``, ``bool_value``, ``ts_value`` and ``span_micros``. With
     ``keep_empty``, a sheet without values still shows, in rows whose position is null.
     """
-    values = stored_values_sql("cell")
-    typed = []
-    for column in ("int_value", "float_value", "bool_value", "ts_value", "span_micros"):
-        kinds = [kind for kind, holder in VALUE_COLUMNS.items() if holder == column]
-        cases = " ".join(f"WHEN '{kind}' THEN {values[kind]}" for kind in kinds)
-        typed.append(F.expr(f"CASE cell.kind {cases} END").alias(column))
-    filled = F.expr(f"filter({classified_cells_sql()}, cell -> cell.kind IS NOT NULL)")
-    return (
-        _stored_pieces(files, sheet)
-        .withColumn("cell", F.explode_outer(filled) if keep_empty else F.explode(filled))
-        .select(
-            *files.drop("content").columns,
-            "sheet_name",
-            "cell.row_no",
-            "cell.col_no",
-            "cell.kind",
-            F.expr(stored_text_sql("cell")).alias("cell_text"),
-            *typed,
-        )
-    )
+    unnest = F.inline_outer if keep_empty else F.inline
+    passed = [name for name in files.columns if name != "content"]
+    pieces = read_pieces(files, sheet, typed=True)
+    return pieces.select(*passed, "sheet_name", unnest(F.coalesce("cells", F.array())))
 
 
-def _stored_pieces(files: DataFrame, sheet: str | None) -> DataFrame:
-    pieces = flat_map_rows(
-        files,
-        _unpack_pieces,
-        [F.col("content"), F.lit(sheet).cast("string")],
-        adds=f"sheet_no int, sheet_name string, visibility string, piece_no int, {_STORED_PIECE}",
-        drops=["content"],
-    )
-    visibility = """CASE visibility WHEN 'hidden' THEN 'hidden'
-        WHEN 'veryHidden' THEN 'very_hidden' ELSE 'visible' END"""
-    return pieces.withColumn("visibility", F.expr(visibility)).drop("merged")
+def _decoded(stored: DataFrame, typed: bool = False) -> DataFrame:
+    cells = F.expr(decoded_cells_sql(typed))
+    return stored.withColumn("cells", cells).drop("date1904", "formats", "stored_cells")
 
 
-def _with_printed_cells(stored: DataFrame) -> DataFrame:
-    """A formula without a result stays in ``cells``, with a null kind and text."""
-    cells = f"""sort_array(transform({classified_cells_sql()}, cell -> struct(
-        cell.row_no AS row_no, cell.col_no AS col_no, cell.kind AS kind,
-        {stored_text_sql("cell")} AS cell_text,
-        cell.has_formula AS has_formula, cell.is_percent AS is_percent)))"""
-    return stored.withColumn("cells", F.expr(cells)).drop(*_STORED_COLUMNS)
-
-
-def _unpack_sheet(content: bytes, name: str, *bounds: int) -> Iterator[tuple]:
-    nothing = (None,) * 6
+def _unpack_sheet(content: bytes | None, name: str, bounds: list[int]) -> list[tuple]:
+    if content is None:
+        return _failure("missing_file", "the file is no longer there")
     if content.startswith(_LEGACY_SIGNATURE):
-        yield "legacy_format", "the file is in the old binary format, or encrypted", None, *nothing
-        return
+        return _failure("legacy_format", "the file is in the old binary format, or encrypted")
     try:
         workbook = Workbook(content)
-        pieces = []
-        for sheet in workbook.sheets:
-            if sheet.name == name and not pieces:
-                pieces = list(workbook.pieces(sheet, bounds))
-            else:
-                workbook.check(sheet)
+        pieces = [piece for _, _, piece in _pieces(workbook, name, bounds=bounds, formulas=True)]
     except UNREADABLE as problem:
-        yield "unreadable", f"not a readable workbook: {problem!r}", None, *nothing
-        return
+        return _failure("unreadable", f"not a readable workbook: {problem!r}")
     names = [sheet.name for sheet in workbook.sheets]
-    if pieces:
-        whole = pieces[-1]._replace(cells=[cell for piece in pieces for cell in piece.cells])
-        yield None, None, names, workbook.date1904, workbook.formats, *whole
-    else:
+    if not pieces:
         error = f"no sheet is named '{name}'; the workbook has: {', '.join(names)}"
-        yield "missing_sheet", error, names, *nothing
+        return _failure("missing_sheet", error, names)
+    *earlier, last = pieces
+    for piece in earlier:
+        last.cells.update(piece.cells)
+    return [(None, None, names, last.last_row, last.merged, *_stored(workbook, last))]
 
 
-def _unpack_pieces(content: bytes, name: str | None) -> Iterator[tuple]:
+def _unpack_pieces(content: bytes | None, name: str | None) -> Iterator[tuple]:
     """A file gives all its pieces or none. One too long to hold is read twice: first to find out
     that it is sound, then to pass its pieces on one by one."""
-    if content.startswith(_LEGACY_SIGNATURE):
+    if content is None or content.startswith(_LEGACY_SIGNATURE):
         return
+    held, columns, n_before = [], defaultdict(set), Counter()
     try:
         workbook = Workbook(content)
-        pieces = _numbered_pieces(workbook, name)
-        held = list(islice(pieces, _PIECES_IN_MEMORY))
-        n_more = sum(1 for _ in pieces)
+        for sheet_no, sheet, piece in _pieces(workbook, name):
+            columns[sheet_no].update([col_no for _, col_no in piece.cells])
+            if len(held) < _PIECES_IN_MEMORY:
+                held.append((sheet_no, sheet, piece))
     except UNREADABLE:
         return
-    yield from _numbered_pieces(workbook, name) if n_more else held
+    pieces = held if len(held) < _PIECES_IN_MEMORY else _pieces(workbook, name)
+    for sheet_no, sheet, piece in pieces:
+        about = (sheet_no, sheet.name, sheet.state, sorted(columns[sheet_no]))
+        extent = (piece.last_row, piece.last_col, len(piece.cells), n_before[sheet_no])
+        yield *about, *extent, *_stored(workbook, piece)
+        n_before[sheet_no] += len(piece.cells)
 
 
-def _numbered_pieces(workbook: Workbook, name: str | None) -> Iterator[tuple]:
+def _pieces(workbook: Workbook, name: str | None, **options) -> Iterator[tuple[int, Sheet, Piece]]:
+    """The pieces of the wanted sheets. The others are only checked for being sound."""
     for sheet_no, sheet in enumerate(workbook.sheets, 1):
-        if name not in (None, sheet.name):
+        if name in (None, sheet.name):
+            yield from ((sheet_no, sheet, piece) for piece in workbook.pieces(sheet, **options))
+        else:
             workbook.check(sheet)
-            continue
-        for piece_no, piece in enumerate(workbook.pieces(sheet), 1):
-            place = (sheet_no, sheet.name, sheet.state, piece_no)
-            yield *place, workbook.date1904, workbook.formats, *piece
+
+
+def _stored(workbook: Workbook, piece: Piece) -> tuple:
+    return workbook.date1904, workbook.formats, list(piece.cells.values())
+
+
+def _failure(cause: str, error: str, sheet_names: list[str] | None = None) -> list[tuple]:
+    return [(cause, error, sheet_names, None, None, None, None, None)]

@@ -7,8 +7,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,62 +18,63 @@ _RESULTS_PER_BATCH = 64
 def flat_map_rows(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple]],
-    arguments: Sequence[Column],
+    arguments: Sequence[str],
     adds: str,
-    drops: Sequence[str] = (),
+    keeps: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``function(*arguments)`` per row, giving a row for each tuple that it yields.
+    """Call ``function`` on the ``arguments`` columns of each row; give a row per tuple it yields.
 
-    The tuples fill the columns declared in ``adds``; the row's own columns are passed on, except
-    those in ``drops``. There is no shuffle and no state, so this works on streams too.
+    The tuples fill the columns declared in ``adds``. They replace the arguments, except those in
+    ``keeps``, and other columns are passed on. There is no shuffle or state, so streams work too.
     """
-    kept = StructType([field for field in rows.schema if field.name not in drops])
+    passed = [field for field in rows.schema if field.name in keeps or field.name not in arguments]
     added = StructType.fromDDL(adds)
-    added_schema = to_arrow_schema(added)
-    names, n_kept = kept.names + added.names, len(kept)
+    schema, added_schema = StructType(passed + added.fields), to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = (
                 (index, result)
-                for index, values in enumerate(_python_rows(batch.columns[n_kept:]))
+                for index, values in enumerate(_python_rows(batch, arguments))
                 for result in function(*values)
             )
             while chunk := list(islice(results, _RESULTS_PER_BATCH)):
                 indices, tuples = zip(*chunk)
-                passed = [column.take(list(indices)) for column in batch.columns[:n_kept]]
-                yield pa.record_batch(passed + _arrow_columns(tuples, added_schema), names=names)
+                columns = [batch[field.name].take(list(indices)) for field in passed]
+                yield pa.record_batch(columns + _arrow_columns(tuples, added_schema), schema.names)
 
-    named = [argument.alias(f"_argument_{n}") for n, argument in enumerate(arguments)]
-    return rows.select(*kept.names, *named).mapInArrow(run, StructType(kept.fields + added.fields))
+    return rows.mapInArrow(run, schema)
 
 
 def fold_runs(
-    rows: DataFrame, function: Callable[[Iterator], tuple], argument: str, adds: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[Iterator[list]], tuple],
+    arguments: Sequence[str],
+    adds: str,
 ) -> DataFrame:
-    """Fold each run of adjacent rows that agree in all columns but ``argument`` into one row.
+    """Fold each run of adjacent rows with the same ``key`` into the key and the columns ``adds``.
 
-    ``function`` receives the run's ``argument`` values as an iterator, so a run is never held in
-    memory. The caller partitions and sorts the rows.
+    ``function`` iterates over the run's ``arguments``, so a run is never held in memory. The caller
+    sees to it that a key's rows are adjacent and in order.
     """
-    kept = [field for field in rows.schema if field.name != argument]
-    schema = StructType(kept + StructType.fromDDL(adds).fields)
+    schema = StructType([rows.schema[key], *StructType.fromDDL(adds)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (row for batch in batches for row in _python_rows(batch.columns))
+        keyed = (row for batch in batches for row in _python_rows(batch, [key, *arguments]))
         results = (
-            (*key, *function(map(itemgetter(-1), members)))
-            for key, members in groupby(values, key=itemgetter(slice(-1)))
+            (name, *function(row[1:] for row in members))
+            for name, members in groupby(keyed, itemgetter(0))
         )
         while chunk := list(islice(results, _RESULTS_PER_BATCH)):
             yield pa.record_batch(_arrow_columns(chunk, arrow_schema), schema=arrow_schema)
 
-    return rows.select(*[field.name for field in kept], F.col(argument)).mapInArrow(run, schema)
+    return rows.select(key, *arguments).mapInArrow(run, schema)
 
 
-def _python_rows(columns: Sequence[pa.Array]) -> Iterator[list]:
-    return ([scalar.as_py() for scalar in row] for row in zip(*columns))
+def _python_rows(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[list]:
+    return ([scalar.as_py() for scalar in row] for row in zip(*batch.select(names).columns))
 
 
 def _arrow_columns(tuples: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:

@@ -20,8 +20,11 @@ def is_hidden(path: str = "path") -> Column:
 
 
 def is_workbook_file() -> Column:
-    """Whether a row's ``path`` and ``length`` describe a file that a folder job picks up."""
-    return has_workbook_ending() & F.expr("length > 0") & ~is_hidden()
+    """Whether a row's ``path`` and ``length`` describe a file that a folder job picks up.
+
+    It has a workbook ending, is not known to be empty, and is not hidden.
+    """
+    return has_workbook_ending() & F.expr("(length > 0) IS NOT FALSE") & ~is_hidden()
 
 
 def volume(path: str = "path") -> Column:

@@ -44,7 +44,8 @@ def undrawn_count_sql(title: str, grid: str) -> str:
 
 def _long_line_pattern_sql(per_line: int | str) -> str:
     """Matches the start of a line that is too long: up to its last space, else all that fits."""
-    return f"replace('(?=.{{N}}.)(?:.{{1,N}} |.{{N}})', 'N', string({per_line}))"
+    pattern = "(?=.{%1$d}.)(?:.{1,%2$d} |.{%1$d})"
+    return f"format_string('{pattern}', {per_line}, {per_line} - 1)"
 
 
 def _wrapped_sql(text: str, too_long: str) -> str:

@@ -66,6 +66,13 @@ EXTENDED_LAYOUT: Layout = (
 )
 FALLBACK_LAYOUT: Layout = (Section("Sheet extract", CellRange.parse("A1:E20")),)
 
+NAMED_LAYOUTS = {
+    "standard": STANDARD_LAYOUT,
+    "wide": WIDE_LAYOUT,
+    "extended": EXTENDED_LAYOUT,
+    "fallback": FALLBACK_LAYOUT,
+}
+
 
 def ranges_of(layout: Layout) -> list[CellRange]:
     """The rectangles that a layout prints."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.operators.skew import salted_join
+from sheetpress.operators.joins import salted_join
 from sheetpress.storage import checkpointed
 
 LINKS_PER_TASK = 500_000

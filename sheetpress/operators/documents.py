@@ -11,6 +11,7 @@ from sheetpress.formats.pdf import write_pdf
 from sheetpress.functions.grids import closed_up_grid_sql
 from sheetpress.functions.markup import column_width_sql, page_html, section_html_sql, visible_text
 from sheetpress.functions.typesetting import block_sql, undrawn_count_sql
+from sheetpress.session import shuffle_partitions
 from sheetpress.sources.workbooks import read_pieces
 from sheetpress.tasks import flat_map_rows, fold_runs
 
@@ -73,7 +74,8 @@ def render_bands(bands: DataFrame) -> DataFrame:
         f"IF({starts_page} AND place > 0, 1, 0) AS n_breaks",
         f"{undrawn_count_sql(title, 'grid')} AS undrawn_chars",
     )
-    in_order = parts.repartition("workbook_id").sortWithinPartitions(order)
+    n_tasks = shuffle_partitions(bands.sparkSession)
+    in_order = parts.repartition(n_tasks, "workbook_id").sortWithinPartitions(order)
     rendered = _pack_runs(in_order, "workbook_id", {"n_breaks": "int", "undrawn_chars": "bigint"})
     return rendered.withColumn("min_pages", F.expr("n_breaks + 1")).drop("n_breaks")
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sheetpress.functions.cells import cell_text, has_value
 from sheetpress.functions.ranges import inside_any
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout, ranges_of
-from sheetpress.operators.skew import salted_join, with_earlier_max
+from sheetpress.operators.joins import salted_join, sift
+from sheetpress.operators.skew import with_earlier_max
+from sheetpress.sinks.tables import staged
 
 _ROWS_PER_SPLIT = 1024
 
@@ -29,15 +31,17 @@ def changed_cells(
 ) -> DataFrame:
     """One row per position whose kind or text differs between consecutive revisions.
 
-    ``in_layout`` tells whether the change reaches what ``layout`` prints of ``sheet``. Each cell is
-    tagged with the one or two comparisons that it takes part in, and then meets its counterpart by
-    position, so a huge workbook is spread over the cluster like any other.
+    ``in_layout`` tells whether the change reaches what ``layout`` prints of ``sheet``. Workbooks
+    without revisions are sifted out at the scan. Each other cell is tagged with the one or two
+    comparisons that it takes part in, and then meets its counterpart by position, so a huge
+    workbook is spread over the cluster like any other.
     """
-    roles = revision_pairs(workbooks).selectExpr(
+    roles = staged(revision_pairs(workbooks)).selectExpr(
         "workbook_id", "previous_id", "explode(array(workbook_id, previous_id)) AS source_id"
     )
     values = cells.where(has_value()).withColumnRenamed("workbook_id", "source_id")
-    tagged = salted_join(values, roles, ["source_id"], F.expr(f"row_no DIV {_ROWS_PER_SPLIT}"))
+    revised = sift(values, roles.select("source_id"))
+    tagged = salted_join(revised, roles, ["source_id"], F.expr(f"row_no DIV {_ROWS_PER_SPLIT}"))
     position = ["workbook_id", "sheet_name", "row_no", "col_no", "previous_id"]
     compared = (
         tagged.withColumn("value", F.struct("kind", cell_text().alias("text")))

@@ -38,7 +38,7 @@ def section_bands(
         with_layout(sheets, sections)
         .selectExpr(*SHEET, "last_row", "posexplode_outer(layout) AS (place, section)")
         .selectExpr("*", f"explode_outer({bands}) AS band")
-        .join(_banded_values(cells, sections), [*SHEET, "band"], "left")
+        .join(_banded_values(cells, sections).hint("merge"), [*SHEET, "band"], "left")
         .withColumns({"cells": F.expr("coalesce(cells, array())"), "part": F.expr(part)})
         .selectExpr(
             "workbook_id",

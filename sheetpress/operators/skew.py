@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from sheetpress.functions.times import epoch_hour
 from sheetpress.storage import checkpointed
 
+SALT = "_salt"
+
 _SALTS = 4096
 _BINS_PER_E_FOLD = 512
 
 
+def salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    """Add the column ``SALT``. It is a hash and not random, so a repeated task gives the same."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -25,32 +32,15 @@ def with_group_totals(
     ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its input. Groups are
     split by a hash of ``spread_by``, and only the subtotals of the splits ever meet in one task.
     """
-    salted, slot = _salted(rows, spread_by), [*keys, "_salt"]
-    subtotals = salted.groupBy(slot).agg(
+    split, slot = salted(rows, spread_by), [*keys, SALT]
+    subtotals = split.groupBy(slot).agg(
         *[fold(value).alias(name) for name, (fold, value) in totals.items()]
     )
     group = Window.partitionBy(*keys)
     folded = subtotals.withColumns(
         {name: fold(name).over(group) for name, (fold, _) in totals.items()}
     )
-    return salted.join(folded, slot).drop("_salt")
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
-
-    A key's rows are split by a hash of ``spread_by``. The table's rows are copied only to the
-    splits that occur, so rare keys cost nothing extra.
-    """
-    salted, slot = _salted(rows, spread_by), [*keys, "_salt"]
-    copies = salted.select(slot).distinct().join(table, list(keys))
-    return salted.join(copies, slot, how).drop("_salt")
+    return split.join(folded, slot).drop(SALT)
 
 
 def with_earlier_max(
@@ -110,9 +100,5 @@ def exact_percentiles(
     )
 
 
-def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,8 @@
-"""Propose layouts from where the workbooks of each job keep their values."""
+"""Propose layouts from where the workbooks of each job keep their values.
+
+All cells are first reduced to a *usage map*: how many of a job's workbooks fill each position. The
+size of a sheet bounds that map, and so every window here, however many workbooks a job has.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import has_value
-from sheetpress.functions.ranges import address, inside_sql
+from sheetpress.functions.ranges import address, inside_sql, overlap_sql
 from sheetpress.operators.settings import job_sheets
 from sheetpress.operators.sheets import SHEET
 from sheetpress.sinks.tables import staged
-from sheetpress.storage import checkpointed
 
 _BOUNDS = ["min_row", "max_row", "min_col", "max_col"]
+# Neighbouring positions whose usage differs by this factor belong to different tables.
+_EDGE_FACTOR = 3
 _MAX_TITLE_LENGTH = 60
 
 
@@ -21,24 +26,23 @@ def propose_layouts(
     cells: DataFrame,
     jobs: DataFrame,
     max_sections: int = 5,
-    min_support: float = 0.1,
+    min_support: float = 0.05,
+    min_share: float = 0.01,
 ) -> DataFrame:
-    """Up to ``max_sections`` titled ranges per job, in the form of configured sections.
+    """Up to ``max_sections`` titled ranges per job that do not overlap, as configured sections.
 
-    A position is *common* if at least ``min_support`` of the job's workbooks fill it on the job's
-    sheet. Common positions are joined downwards into runs, and neighbouring runs that start in the
-    same row, as the columns of a table do, into ranges; the fullest ranges are kept. ``n_values``
-    counts the values that a range adds to those before it, and ``share`` is their part of all the
-    job's values. A job whose sheets hold nothing common gets no proposal.
+    Ranges are drawn around the positions that at least ``min_support`` of the job's workbooks fill,
+    and the fullest are kept if they hold at least ``min_share`` of those values. ``n_values``
+    counts the values inside a range, and ``share`` is their part of all values on the job's sheets.
+    A job without values gets no proposal.
     """
     sheets = job_sheets(workbooks.join(jobs, "job_id", "left_semi"), jobs)
-    usage = checkpointed(_position_counts(cells, sheets))
-    sizes = sheets.groupBy("job_id").agg(F.count("*").alias("n_workbooks"))
-    common = usage.join(sizes, "job_id").where(F.col("n") >= F.col("n_workbooks") * min_support)
-    ranges = staged(_fullest_ranges(common, max_sections))
-
+    usage = staged(_usage_map(cells, sheets))
+    sizes = sheets.groupBy("job_id").agg((F.count("*") * min_support).alias("n_needed"))
+    tables = _tables(_column_runs(usage.join(sizes, "job_id")))
+    ranges = staged(_fullest_apart(tables, max_sections, min_share))
     return (
-        ranges.join(_captured_values(usage, ranges), ["job_id", "section_no"], "left")
+        ranges.join(_captured_values(usage, ranges), ["job_id", "section_no"])
         .join(_corner_texts(cells, sheets, ranges), ["job_id", "section_no"], "left")
         .withColumn("cell_range", address())
         .selectExpr(
@@ -48,65 +52,91 @@ def propose_layouts(
             "cell_range",
             *_BOUNDS,
             "section_no > 1 AS page_break",
-            "coalesce(n_values, 0) AS n_values",
-            "coalesce(share, 0) AS share",
+            "n_values",
+            "share",
         )
     )
 
 
-def _position_counts(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """How many of a job's workbooks fill each position. Cells travel as bit masks of 64 rows."""
+def _usage_map(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """``n`` per job and position. Cells travel to their job as bit masks of 64 rows."""
     masks = (
         cells.where(has_value())
         .groupBy(*SHEET, "col_no", F.shiftright("row_no", 6).alias("band"))
         .agg(F.expr("bit_or(shiftleft(1L, row_no & 63)) AS mask"))
     )
-    filled_rows = "filter(sequence(band * 64, band * 64 + 63), row -> getbit(mask, row & 63) = 1)"
     return (
         masks.join(sheets, SHEET)
-        .withColumn("row_no", F.explode(F.expr(filled_rows)))
-        .groupBy("job_id", "row_no", "col_no")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(mask, bit) = 1")
+        .groupBy("job_id", F.expr("band * 64 + bit AS row_no"), "col_no")
         .agg(F.count("*").alias("n"))
     )
 
 
-def _fullest_ranges(common: DataFrame, max_sections: int) -> DataFrame:
-    """The windows here hold one row per position of a line, so the size of a sheet bounds them."""
+def _column_runs(usage: DataFrame) -> DataFrame:
+    """Cut each column where its usage jumps, as it does at a header. One blank row is no gap."""
     down = Window.partitionBy("job_id", "col_no").orderBy("row_no")
-    runs = (
-        common.withColumn("run", F.col("row_no") - F.row_number().over(down))
+    return (
+        usage.withColumn("above", F.zeroifnull(F.max("n").over(down.rangeBetween(-2, -1))))
+        .where("n >= n_needed")
+        .withColumn("run", F.expr(f"count_if(n >= {_EDGE_FACTOR} * above)").over(down))
         .groupBy("job_id", "col_no", "run")
         .agg(
-            F.min("row_no").alias("min_row"), F.max("row_no").alias("bottom"), F.sum("n").alias("n")
+            F.min("row_no").alias("min_row"),
+            F.max("row_no").alias("max_row"),
+            F.min_by("n", "row_no").alias("n_at_top"),
+            F.sum("n").alias("n"),
         )
     )
+
+
+def _tables(runs: DataFrame) -> DataFrame:
+    """Join neighbouring runs that start in the same row and are there about as often."""
     across = Window.partitionBy("job_id", "min_row").orderBy("col_no")
-    ranges = (
-        runs.withColumn("group", F.col("col_no") - F.row_number().over(across))
-        .groupBy("job_id", "min_row", "group")
+    continues = f"""col_no = before.col_no + 1
+        AND greatest(n_at_top, before.n_at_top) < {_EDGE_FACTOR} * least(n_at_top, before.n_at_top)"""
+    return (
+        runs.withColumn("before", F.lag(F.struct("col_no", "n_at_top")).over(across))
+        .withColumn("table_no", F.expr(f"count_if(NOT ({continues}))").over(across))
+        .groupBy("job_id", "min_row", "table_no")
         .agg(
-            F.max("bottom").alias("max_row"),
+            F.max("max_row").alias("max_row"),
             F.min("col_no").alias("min_col"),
             F.max("col_no").alias("max_col"),
             F.sum("n").alias("n"),
         )
     )
-    job = Window.partitionBy("job_id")
-    fullness = F.row_number().over(job.orderBy(F.desc("n"), "min_row", "min_col"))
-    reading_order = F.row_number().over(job.orderBy("min_row", "min_col"))
-    kept = ranges.withColumn("place", fullness).where(F.col("place") <= max_sections)
-    return kept.select("job_id", reading_order.alias("section_no"), *_BOUNDS)
 
 
-def _captured_values(usage: DataFrame, ranges: DataFrame) -> DataFrame:
-    layouts = ranges.groupBy("job_id").agg(
-        F.collect_list(F.struct("section_no", *_BOUNDS)).alias("layout")
+def _fullest_apart(tables: DataFrame, max_sections: int, min_share: float) -> DataFrame:
+    """Number the kept tables in reading order. Each ends above any fuller one that it runs into.
+
+    At most ``1 / min_share`` tables per job are gathered and compared.
+    """
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("job_id"))
+    in_the_way = f"filter(slice(fullest, 1, place), fuller -> {overlap_sql('table', 'fuller')})"
+    shortened = f"""transform(fullest, (table, place) -> struct(
+        table.min_row AS min_row, table.min_col AS min_col, table.max_col AS max_col,
+        least(table.max_row, array_min({in_the_way}.min_row) - 1) AS max_row))"""
+    apart = f"filter({shortened}, table -> table.min_row <= table.max_row)"
+    kept = f"sort_array(slice({apart}, 1, {max_sections:d}))"
+    return (
+        tables.withColumn("share", share)
+        .where(F.col("share") >= min_share)
+        .groupBy("job_id")
+        .agg(F.sort_array(F.collect_list(F.struct("n", *_BOUNDS)), asc=False).alias("fullest"))
+        .selectExpr("job_id", f"posexplode({kept}) AS (place, bounds)")
+        .selectExpr("job_id", "place + 1 AS section_no", "bounds.*")
     )
-    holders = f"filter(layout, part -> {inside_sql('struct(row_no, col_no)', 'part')})"
+
+
+def _captured_values(usage: DataFrame, ranges: DataFrame) -> DataFrame:
+    inside = F.expr(f"used.job_id = part.job_id AND {inside_sql('used', 'part')}")
     return (
-        usage.join(layouts, "job_id")
-        .withColumn("section_no", F.expr(f"array_min({holders}.section_no)"))
-        .groupBy("job_id", "section_no")
+        usage.alias("used")
+        .join(ranges.alias("part"), inside, "left")
+        .groupBy("used.job_id", "section_no")
         .agg(F.sum("n").alias("n_values"))
         .withColumn("share", F.expr("n_values / sum(n_values) OVER (PARTITION BY job_id)"))
     )

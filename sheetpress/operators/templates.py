@@ -6,7 +6,7 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -20,10 +20,14 @@ from sheetpress.layouts import DEFAULT_SHEET
 from sheetpress.storage import checkpointed
 
 _SHAPE_ROWS, _SHAPE_COLS = 50, 12
-# Stretches of rows in which the classifier also sees whether a column is used at all, which lets
-# it overlook gaps and tables that are shifted by a row or two.
-_ROW_STRETCHES = ((1, 7), (8, 12), (13, 25), (26, 50), (8, 50))
-_SHAPES_PER_TASK = 50_000
+# Clusters are fitted to a shape's *outline*, its counts per five rows. That finds the same templates
+# with a fifth of the dimensions.
+_OUTLINE_STRETCHES = [(first, first + 4) for first in range(1, _SHAPE_ROWS, 5)]
+_OUTLINES_PER_TASK = 100_000
+# The classifier sees every position, and also whether a column is used at all in some stretches of
+# rows, which lets it overlook gaps and tables that are shifted by a row or two.
+_CLASSIFIER_STRETCHES = [(1, 7), (8, 12), (13, 25), (26, 50), (8, 50)]
+_CLASSIFIER_STRETCHES += [(row_no, row_no) for row_no in range(1, _SHAPE_ROWS + 1)]
 
 
 def sheet_shapes(cells: DataFrame) -> DataFrame:
@@ -45,33 +49,32 @@ def cluster_shapes(cells: DataFrame, sheet: str = DEFAULT_SHEET, n_clusters: int
     """Group workbooks by k-means on the shape of one sheet.
 
     ``cluster_id`` is the cluster's least ``workbook_id``, and ``distance`` the squared distance to
-    its mean shape, which is large for a workbook that fits no template. Equal shapes are clustered
-    once, with a weight, so a template with very many copies costs no more than any other.
+    its mean shape, which is large for a workbook that fits no template.
     """
-    workbooks = checkpointed(sheet_shapes(cells.where(F.col("sheet_name") == sheet)))
-    shapes = checkpointed(
-        workbooks.groupBy("shape").agg(
-            F.count("*").alias("weight"), F.min("workbook_id").alias("least_id")
-        )
+    shapes = sheet_shapes(cells.where(F.col("sheet_name") == sheet))
+    outlines = checkpointed(shapes.withColumn("outline", _counts(_OUTLINE_STRETCHES)))
+    members = checkpointed(_assign_clusters(outlines, n_clusters).drop("outline"))
+    filled = (
+        members.selectExpr("*", "posexplode(shape) AS (across, mask)")
+        .selectExpr("*", f"explode(sequence(0, {_SHAPE_ROWS - 1})) AS down")
+        .where("getbit(mask, down) = 1")
     )
-    assign = _fit_clusters(shapes, n_clusters)
-    means = (
-        assign(shapes)
-        .select("cluster", "weight", "least_id", F.posexplode(_positions()).alias("place", "bit"))
-        .groupBy("cluster", "place")
-        .agg(F.expr("sum(weight * bit) / sum(weight) AS mean"), F.min("least_id").alias("least_id"))
+    # Both have a bounded size: one row per cluster, and one per cluster and position of a shape.
+    clusters = members.groupBy("cluster").agg(
+        F.min("workbook_id").alias("cluster_id"), F.count("*").alias("n_members")
     )
-    # There are at most n_clusters centres, each of a fixed length.
-    centres = means.groupBy("cluster").agg(
-        F.min("least_id").alias("cluster_id"),
-        F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("centre"),
+    means = (
+        filled.groupBy("cluster", "across", "down")
+        .count()
+        .join(F.broadcast(clusters), "cluster")
+        .withColumn("mean", F.expr("count / n_members"))
+        .withColumn("norm", F.expr("sum(mean * mean) OVER (PARTITION BY cluster)"))
     )
-    squares = F.zip_with(_positions(), "centre", lambda bit, mean: (bit - mean) * (bit - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    # An empty shape lies at the squared norm of the mean, and each filled position corrects that.
     return (
-        assign(workbooks)
-        .join(F.broadcast(centres), "cluster")
-        .select("workbook_id", "n_filled", "cluster_id", distance.alias("distance"))
+        filled.join(F.broadcast(means), ["cluster", "across", "down"])
+        .groupBy("workbook_id", "n_filled", "cluster_id")
+        .agg(F.expr("greatest(max(norm) + sum(1 - 2 * mean), 0) AS distance"))
     )
 
 
@@ -102,10 +105,9 @@ def predict_layouts(workbooks: DataFrame, cells: DataFrame, is_training: Column)
     if not indexer.labels:
         return examples.drop("shape").withColumn("predicted_layout_id", F.lit(None).cast("bigint"))
 
-    stretches = [2**last - 2 ** (first - 1) for first, last in _ROW_STRETCHES]
-    n_features = _SHAPE_COLS * (len(stretches) + _SHAPE_ROWS)
+    n_features = _SHAPE_COLS * len(_CLASSIFIER_STRETCHES)
     two_valued = {"attrs": {"binary": [{"idx": n} for n in range(n_features)]}}
-    features = array_to_vector(F.concat(_flags(stretches), _positions())).alias(
+    features = array_to_vector(_counts(_CLASSIFIER_STRETCHES, at_most=1)).alias(
         "features", metadata={"ml_attr": {**two_valued, "num_attrs": n_features}}
     )
     described = examples.select("*", features)
@@ -117,27 +119,33 @@ def predict_layouts(workbooks: DataFrame, cells: DataFrame, is_training: Column)
     )
 
 
-def _fit_clusters(shapes: DataFrame, n_clusters: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``cluster`` to rows with a ``shape``."""
-    n_shapes = shapes.count()
-    if min(n_shapes, n_clusters) < 2:
-        return lambda rows: rows.withColumn("cluster", F.lit(0))
-    features = array_to_vector(_positions())
+def _assign_clusters(workbooks: DataFrame, n_clusters: int) -> DataFrame:
+    """Add ``cluster``. Equal outlines are fitted once, with a weight, so a template with very many
+    copies costs no more than any other."""
+    variety = workbooks.select(F.count_distinct("shape"), F.count_distinct("outline"))
+    n_shapes, n_outlines = variety.first()
+    if n_shapes <= n_clusters:
+        return workbooks.withColumn("cluster", F.col("shape"))
+    k = min(n_clusters, n_outlines)
+    if k == 1:
+        return workbooks.withColumn("cluster", F.lit(0))
+    features = array_to_vector("outline")
     # The seeding draws per partition, so partitions and order must follow from the data alone.
-    arranged = shapes.repartition(n_shapes // _SHAPES_PER_TASK + 2, "shape")
-    training = arranged.sortWithinPartitions("shape").withColumn("features", features)
-    model = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster", seed=1).fit(training)
-    return lambda rows: model.transform(rows.withColumn("features", features))
-
-
-def _positions() -> Column:
-    return _flags([2**row for row in range(_SHAPE_ROWS)])
+    training = (
+        workbooks.groupBy("outline")
+        .count()
+        .repartition(n_outlines // _OUTLINES_PER_TASK + 2, "outline")
+        .sortWithinPartitions("outline")
+        .withColumn("features", features)
+    )
+    model = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=10, seed=1).fit(training)
+    return model.transform(workbooks.withColumn("features", features)).drop("features")
 
 
-def _flags(row_masks: list[int]) -> Column:
-    """For each column of ``shape`` and each set of rows: 1.0 if any of those cells is filled."""
-    masks = ", ".join(f"{mask}L" for mask in row_masks)
+def _counts(stretches: Sequence[tuple[int, int]], at_most: int = _SHAPE_ROWS) -> Column:
+    """For each column of ``shape`` and each stretch of rows: how many of its cells are filled."""
+    masks = ", ".join(f"{2**last - 2 ** (first - 1)}L" for first, last in stretches)
     return F.expr(
         f"""flatten(transform(shape, filled ->
-            transform(array({masks}), rows -> IF(filled & rows = 0, 0D, 1D))))"""
+            transform(array({masks}), rows -> least(bit_count(filled & rows), {at_most}))))"""
     )

@@ -16,6 +16,7 @@ from sheetpress.functions.paths import is_workbook_file
 from sheetpress.layouts import DEFAULT_SHEET
 from sheetpress.operators.audits import is_failure, path_states
 from sheetpress.operators.conversion import Conversion, convert_files
+from sheetpress.operators.joins import semi_join
 from sheetpress.sinks.current import CurrentTable
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import staged
@@ -38,7 +39,7 @@ def retry_failures(
     failed = staged(states.where(is_failure()).selectExpr("path", "n_failures AS earlier_failures"))
     pending, present = failed.select("path"), []
     for age, files in enumerate(reversed(deliveries), 1):
-        present.append(files.join(pending, "path", "left_semi"))
+        present.append(semi_join(files, pending))
         if age < len(deliveries):
             pending = staged(pending.join(files, "path", "left_anti"))
     retried = reduce(DataFrame.unionByName, present).where(is_workbook_file())
@@ -56,7 +57,7 @@ def refresh_ledger(files: DataFrame, location: str, conversion: Conversion) -> D
     actions = files.select("path", F.lit("inserted").alias("action"))
     if not table.is_new():
         actions = _changed_paths(files, table.read())
-        files = files.join(actions, "path", "left_semi")
+        files = semi_join(files, actions.select("path"))
     table.upsert(ledger_rows(convert_files(files, conversion)))
     merged = table.read()
     described = merged.join(actions, "path", "left").fillna({"action": "kept"})
@@ -73,7 +74,7 @@ def refresh_cells(files: DataFrame, location: str, sheet: str = DEFAULT_SHEET) -
     table = CurrentTable(spark, location, _CELL_SCHEMA, ["path"])
     if not table.is_new():
         changed = _changed_paths(files, stored_cells(spark, location))
-        files = files.join(changed, "path", "left_semi")
+        files = semi_join(files, changed.select("path"))
     # A sheet that has become empty gives a row without a position, which retires its old cells.
     cells = read_cells(files.select("path", "modification_time", "content"), sheet, keep_empty=True)
     table.upsert(cells.select("path", "row_no", "col_no", "modification_time", "kind", "cell_text"))

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.paths import local_path
+from sheetpress.functions.paths import is_workbook_file, local_path
 from sheetpress.layouts import STANDARD_LAYOUT, WIDE_LAYOUT
 from sheetpress.operators import settings, upkeep
 from sheetpress.operators.conversion import (
@@ -29,7 +29,13 @@ from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import save_table, staged
 from sheetpress.sources.folders import scan_files, small_file_settings
 from sheetpress.sources.pdfs import letters_and_digits, read_pages
-from sheetpress.sources.tables import file_table, read_table, read_tables, workbook_files
+from sheetpress.sources.tables import (
+    file_table,
+    read_table,
+    read_tables,
+    stream_table,
+    workbook_files,
+)
 from sheetpress.sources.workbooks import read_sheet
 from sheetpress.storage import make_folder, work_folder
 from sheetpress.streaming.conversion import convert_stream
@@ -120,19 +126,19 @@ def convert_fail_fast(spark: SparkSession, data_dir: str, work_dir: str = "") ->
     """
     conversion = replace(_standard_conversion(spark, work_dir), strict=True)
     ledger = Ledger(spark, f"{conversion.root}/ledger")
+    in_one_batch = stream_table(spark, data_dir, "landing_files", bytes_per_batch=None)
+    files, checkpoint = in_one_batch.where(is_workbook_file()), f"{conversion.root}/checkpoint"
 
-    def run(files: DataFrame) -> tuple:
+    def run(set_aside: DataFrame | None = None) -> tuple:
         try:
-            convert_stream(files, conversion, ledger, f"{conversion.root}/checkpoint")
+            convert_stream(files, conversion, ledger, checkpoint, set_aside=set_aside)
         except ConversionError as error:
             return True, error.path, ledger.read().count()
         return False, None, ledger.read().count()
 
-    stream = workbook_files(spark, data_dir, streaming=True)
-    first = run(stream)
+    first = run()
     opened = read_sheet(workbook_files(spark, data_dir), [], conversion.sheet)
-    set_aside = save_table(_failures(opened), f"{conversion.root}/quarantine")
-    second = run(stream.join(set_aside.select("path"), "path", "left_anti"))
+    second = run(set_aside=save_table(_failures(opened), f"{conversion.root}/quarantine"))
     return spark.createDataFrame(
         [(1, *first), (2, *second)],
         "run_no int, failed boolean, error_path string, ledger_rows bigint",
@@ -143,8 +149,8 @@ def evolve_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -> Dat
     """Log the later files in the existing ledger with a new ``outcome`` column; return it all."""
     conversion = _standard_conversion(spark, work_dir)
     ledger = _ledger_with_history(spark, data_dir, conversion.root)
-    files = workbook_files(spark, data_dir, "later_files", streaming=True)
-    convert_stream(files, conversion, ledger, f"{conversion.root}/checkpoint", ("outcome",))
+    files = stream_table(spark, data_dir, "later_files").where(is_workbook_file())
+    convert_stream(files, conversion, ledger, f"{conversion.root}/checkpoint", ["outcome"])
     return ledger.read()
 
 
@@ -156,7 +162,7 @@ def resume_from_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -
     conversion = _standard_conversion(spark, work_dir)
     ledger = _ledger_with_history(spark, data_dir, conversion.root)
     before = ledger.commits()
-    files = workbook_files(spark, data_dir, streaming=True)
+    files = stream_table(spark, data_dir, "landing_files").where(is_workbook_file())
     for new_checkpoint in (work_folder(spark), work_folder(spark)):
         convert_stream(files, conversion, ledger, new_checkpoint, skip_logged=True)
     return ledger.read(ledger.commits() - before)

@@ -64,7 +64,8 @@ def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_pdf_size(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01") -> DataFrame:
     """Learn PDF sizes from the files modified before a date, and predict them for all files."""
     tables = read_tables(spark, data_dir, "conversion_ledger", "output_listing")
-    outputs = checkpointed(audits.traceable_outputs(*tables, [*audits.VERSION, "length"]))
+    traceable = audits.traceable_outputs(*tables, [*audits.VERSION, "length"])
+    outputs = checkpointed(traceable.where("pdf_length > 0"))
     is_training = F.col("modification_time") < F.lit(cutoff).cast("timestamp_ntz")
     return predict_pdf_sizes(outputs, fit_pdf_sizes(outputs.where(is_training))).select(
         "dest_path",

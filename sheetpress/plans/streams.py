@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetpress.functions.paths import is_workbook_file
 from sheetpress.layouts import EXTENDED_LAYOUT, ranges_of
 from sheetpress.operators.sheets import section_rows
-from sheetpress.sources.tables import stream_table, workbook_files
+from sheetpress.sources.tables import stream_table
 from sheetpress.sources.workbooks import read_sheet
 from sheetpress.storage import work_folder
 from sheetpress.streaming import monitors
@@ -19,9 +20,9 @@ from sheetpress.streaming.runner import append_to_table
 
 def stream_sections(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Append the rows of the extended layout's four sections to a table as workbooks arrive."""
-    files = workbook_files(spark, data_dir, streaming=True).select("path", "content")
-    sheets = read_sheet(files, ranges_of(EXTENDED_LAYOUT)).where("cause IS NULL")
-    rows = section_rows(sheets, ["path"], EXTENDED_LAYOUT).selectExpr(
+    files = stream_table(spark, data_dir, "landing_files").where(is_workbook_file())
+    sheets = read_sheet(files.select("path", "content"), ranges_of(EXTENDED_LAYOUT))
+    rows = section_rows(sheets.where("cause IS NULL"), ["path"], EXTENDED_LAYOUT).selectExpr(
         "path",
         "section_no",
         "row_no",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetpress import storage
+from sheetpress.operators.joins import anti_join
 from sheetpress.sinks.tables import commit_once
 
 _SNAPSHOT = "snapshot"
@@ -64,8 +65,7 @@ class CurrentTable:
         if not changes:
             return snapshot
         changed = changes[0] if len(changes) == 1 else self._latest(changes)
-        replaced = changed.select(self.keys).distinct()
-        return changed.unionByName(snapshot.join(replaced, self.keys, "left_anti"))
+        return changed.unionByName(anti_join(snapshot, changed.select(self.keys).distinct()))
 
     def _latest(self, changes: list[DataFrame]) -> DataFrame:
         numbered = reduce(

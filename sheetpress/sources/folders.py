@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sheetpress import storage
+from sheetpress.formats.folder import Folder
 from sheetpress.functions.paths import WORKBOOK_ENDINGS, is_hidden
 from sheetpress.functions.times import utc_time
+from sheetpress.session import shuffle_partitions
+from sheetpress.tasks import flat_map_rows
 
 WORKBOOK_PATTERN = "*{" + ",".join(WORKBOOK_ENDINGS) + "}"
 
@@ -32,13 +38,27 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """As ``scan_files``, but as a stream that names each path once, existing files included."""
-    # Spark would otherwise skip a new file that is a week older than the newest one seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    # Spark would otherwise skip a new file that is a week older than the newest one seen, and fail
+    # for good on a batch whose lock file has vanished since it was listed.
+    reader = spark.readStream.options(maxFileAge="36500d", ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(spark, reader, folder, root, pattern)
 
 
+def fetch_contents(listing: DataFrame, store: str) -> DataFrame:
+    """Add the ``content`` that lies at each ``path`` now; null if the file is gone.
+
+    Executors open the files, so the number of paths is not limited by any one machine. ``store`` is
+    the top of the file system or bucket; it stands in for the scheme and host of each path.
+    """
+    spark = listing.sparkSession
+    source = Folder(storage.qualified(spark, store))
+    name = F.regexp_replace("path", "^[a-z][a-z0-9+.-]*:(//[^/]*)?", "")
+    named = listing.repartition(shuffle_partitions(spark), "path").withColumn("_name", name)
+    return flat_map_rows(named, lambda file: [(source.read(file),)], ["_name"], "content binary")
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Session settings for scanning very many small files.
 
@@ -52,18 +72,24 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def _load(spark: SparkSession, reader, folder: str, root: str, pattern: str) -> DataFrame:
+def _load(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    root: str,
+    pattern: str,
+) -> DataFrame:
     location = storage.qualified(spark, root + folder)
+    not_a_pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
     files = reader.load(
-        location, "binaryFile", _SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
+        not_a_pattern, "binaryFile", _SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )
-    path = F.col("path")
+    path = "path"
     if root:
-        mount = storage.qualified(spark, root).rstrip("/")
-        path = F.concat(F.lit("file:"), F.substr(path, F.lit(len(mount) + 1)))
+        path = f"'file:' || substr(path, {len(storage.qualified(spark, root).rstrip('/')) + 1})"
     below_folder = f"substr(path, {len(location) + 1})"
-    return files.where((F.col("length") > 0) & ~is_hidden(below_folder)).select(
-        path.alias("path"),
+    return files.where(F.expr("length > 0") & ~is_hidden(below_folder)).select(
+        F.expr(f"{path} AS path"),
         utc_time("modificationTime").alias("modification_time"),
         "length",
         "content",

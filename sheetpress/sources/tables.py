@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetpress import storage
 from sheetpress.functions.paths import is_workbook_file
 
 _FILES = """path string, source_volume string, modification_time timestamp_ntz, length bigint,
@@ -35,6 +36,7 @@ SCHEMAS = {
 
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 _BYTES_PER_BATCH = 256 * 1024**3
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,27 +49,32 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = _BYTES_PER_BATCH
+) -> DataFrame:
     """One table as a stream: the files it has now, then those added to it, whatever their age."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # Written as a pattern, the path may be a single file; a plain one would have to be a folder.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
-
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _dealt_out(stream, data_dir, name) if SCHEMAS[name] == _FILES else stream
 
-def file_table(spark: SparkSession, data_dir: str, name: str, streaming: bool = False) -> DataFrame:
-    """A table of files, ready to be decoded or written out.
 
-    That work costs far more per byte than scanning. A table with fewer splits than there are cores
-    is therefore dealt out to all of them; a larger one is never shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    files = stream_table(spark, data_dir, name) if streaming else table
-    cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "path") if table.rdd.getNumPartitions() < cores else files
+def file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of files, ready to be decoded or written out."""
+    return _dealt_out(read_table(spark, data_dir, name), data_dir, name)
 
 
-def workbook_files(
-    spark: SparkSession, data_dir: str, name: str = "landing_files", streaming: bool = False
-) -> DataFrame:
+def workbook_files(spark: SparkSession, data_dir: str, name: str = "landing_files") -> DataFrame:
     """The rows of a table of files that a folder job would pick up."""
-    return file_table(spark, data_dir, name, streaming).where(is_workbook_file())
+    return file_table(spark, data_dir, name).where(is_workbook_file())
+
+
+def _dealt_out(files: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Decoding costs far more per byte than scanning. So a table that is too small to give every
+    core a split is dealt out to all of them; a larger one is never shuffled."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = storage.size(spark, f"{data_dir}/{name}.parquet") < cores * _SMALLEST_SPLIT_BYTES
+    return files.repartition(cores, "path") if is_small else files

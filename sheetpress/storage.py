@@ -6,19 +6,20 @@ use the session's Hadoop file systems, so a path means here what it means to ``s
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetpress.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may leave it unnamed."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not named and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="sheetpress-"))
     return named or context.getCheckpointDir()
@@ -47,6 +48,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = _locate(spark, path)

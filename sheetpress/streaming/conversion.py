@@ -6,31 +6,45 @@ writes the same PDFs again, byte for byte, and then commits.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sheetpress import storage
+from sheetpress.functions.paths import is_workbook_file
+from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout
+from sheetpress.operators.audits import VERSION
 from sheetpress.operators.conversion import (
     Conversion,
     conversion_errors,
     convert_files,
     require_settings,
 )
+from sheetpress.operators.joins import anti_join, semi_join, sift
 from sheetpress.session import session_defaults
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import staged
-from sheetpress.sources.folders import WORKBOOK_PATTERN, small_file_settings, stream_files
+from sheetpress.sources.folders import (
+    WORKBOOK_PATTERN,
+    fetch_contents,
+    small_file_settings,
+    stream_files,
+)
 from sheetpress.streaming.runner import drain_batches
 
+# What a ledger can hold about a conversion beyond its five columns.
+LOG_COLUMNS = {"outcome": "string", "error": "string", "n_pages": "int"}
+
 
 @dataclass(frozen=True)
 class FolderJob:
     """The settings of one folder job.
 
-    ``ledger_table`` names the ledger in the catalog. ``log_columns`` adds any of ``outcome``,
-    ``error`` and ``n_pages`` to its five columns. ``skip_logged`` passes over paths that the
-    ledger already has, which lets a job carry on after its checkpoint is lost.
+    ``ledger_table`` names the ledger in the catalog, and ``log_columns`` adds any of
+    ``LOG_COLUMNS`` to it. ``skip_logged`` passes over paths that the ledger already has, which lets
+    a job carry on after its checkpoint is lost.
     """
 
     source_folder: str
@@ -39,7 +53,7 @@ class FolderJob:
     checkpoint_folder: str
     ledger_table: str | None = None
     files_per_batch: int = 1_000_000
-    log_columns: tuple[str, ...] = ()
+    log_columns: Sequence[str] = ()
     skip_logged: bool = False
 
     def __post_init__(self) -> None:
@@ -49,6 +63,43 @@ class FolderJob:
             checkpoint_folder=self.checkpoint_folder,
         )
 
+    @classmethod
+    def between_volumes(
+        cls,
+        *,
+        catalog_name: str,
+        source_schema: str,
+        source_volume: str,
+        dest_schema: str,
+        dest_volume: str,
+        dest_metadata_table: str,
+        dest_subfolder: str | None = None,
+        worksheet_name: str = DEFAULT_SHEET,
+        layout: Layout | None = STANDARD_LAYOUT,
+        root: str = "",
+    ) -> FolderJob:
+        """The job that a row of job settings describes, for volumes mounted below ``root``.
+
+        The checkpoint lies in the output folder, and the ledger beside the output volume.
+        """
+        require_settings(
+            catalog_name=catalog_name,
+            source_schema=source_schema,
+            source_volume=source_volume,
+            dest_schema=dest_schema,
+            dest_volume=dest_volume,
+            dest_metadata_table=dest_metadata_table,
+            worksheet_name=worksheet_name,
+        )
+        destination = f"/Volumes/{catalog_name}/{dest_schema}"
+        output = "/".join(filter(None, [destination, dest_volume, dest_subfolder]))
+        return cls(
+            source_folder=f"/Volumes/{catalog_name}/{source_schema}/{source_volume}",
+            conversion=Conversion(output, worksheet_name, layout, root=root),
+            ledger_folder=f"{root}{destination}/{dest_metadata_table}.ledger",
+            checkpoint_folder=f"{root}{output}/checkpoints",
+        )
+
 
 def run_folder_job(spark: SparkSession, job: FolderJob) -> Ledger:
     """Convert the workbooks below the source folder that no earlier run has handled."""
@@ -68,24 +119,75 @@ def convert_stream(
     conversion: Conversion,
     ledger: Ledger,
     checkpoint: str,
-    log_columns: tuple[str, ...] = (),
+    log_columns: Sequence[str] = (),
     skip_logged: bool = False,
+    set_aside: DataFrame | None = None,
 ) -> None:
     """Convert the available part of any stream of workbook files, and log every one of them.
 
     Creates the output folder and the ledger unless they exist. A strict conversion raises
-    ``ConversionError`` at the first bad file, and then logs nothing of that batch.
+    ``ConversionError`` at the first bad file, and then logs nothing of that batch. Paths in the
+    table ``set_aside`` are passed over, which lets such a batch through on the next run.
+    """
+
+    def files_due(batch: DataFrame) -> DataFrame | None:
+        if set_aside is not None:
+            batch = anti_join(batch, set_aside.select("path"))
+        if not skip_logged:
+            return batch
+        paths = _unlogged(batch.select("path"), ledger, ["path"])
+        return None if paths.isEmpty() else semi_join(batch, paths)
+
+    _convert_batches(files, files_due, conversion, ledger, checkpoint, log_columns)
+
+
+def convert_listed(
+    arrivals: DataFrame,
+    conversion: Conversion,
+    ledger: Ledger,
+    checkpoint: str,
+    log_columns: Sequence[str] = (),
+) -> None:
+    """Convert each workbook version that a stream of folder listings names, once.
+
+    This suits trees with more files than one machine can list and remember, and it picks up files
+    that are saved again. Only paths are shuffled. The executors then fetch what lies at them now,
+    below ``conversion.root``; a file that is gone is logged as a failure.
     """
-    storage.make_folder(files.sparkSession, conversion.root + conversion.output_folder)
+
+    def files_due(batch: DataFrame) -> DataFrame:
+        versions = batch.groupBy(VERSION).max("length").toDF(*VERSION, "length")
+        return fetch_contents(_unlogged(versions, ledger, VERSION), conversion.root or "/")
+
+    workbooks = arrivals.where(is_workbook_file())
+    _convert_batches(workbooks, files_due, conversion, ledger, checkpoint, log_columns)
+
+
+def _convert_batches(
+    stream: DataFrame,
+    files_due: Callable[[DataFrame], DataFrame | None],
+    conversion: Conversion,
+    ledger: Ledger,
+    checkpoint: str,
+    log_columns: Sequence[str],
+) -> None:
+    if unknown := set(log_columns) - set(LOG_COLUMNS):
+        raise ValueError(f"cannot log {', '.join(sorted(unknown))}")
+    storage.make_folder(stream.sparkSession, conversion.root + conversion.output_folder)
     ledger.create()
-    if log_columns:
-        ledger.widen(convert_files(files, conversion).select(*log_columns).schema)
+    for name in log_columns:
+        ledger.widen(StructType.fromDDL(f"{name} {LOG_COLUMNS[name]}"))
 
     def convert_batch(batch: DataFrame, commit: str) -> None:
-        if skip_logged:
-            logged = ledger.read().select("path").join(staged(batch.select("path")), "path")
-            batch = batch.join(staged(logged.distinct()), "path", "left_anti")
-        with conversion_errors():
-            ledger.append(ledger_rows(convert_files(batch, conversion), *log_columns), commit)
+        files = files_due(batch)
+        if files is not None:
+            with conversion_errors():
+                ledger.append(ledger_rows(convert_files(files, conversion), *log_columns), commit)
+
+    drain_batches(stream, checkpoint, convert_batch)
+
 
-    drain_batches(files, checkpoint, convert_batch)
+def _unlogged(listed: DataFrame, ledger: Ledger, keys: list[str]) -> DataFrame:
+    """The rows that the ledger lacks. It may be far longer than they are, so it is sifted first."""
+    logged = sift(ledger.read().select(keys), listed.select(keys)).distinct()
+    return staged(listed.join(logged, keys, "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheetpress import storage
-from sheetpress.session import session_defaults
+from sheetpress.session import session_defaults, shuffle_partitions
 from sheetpress.sinks.current import CurrentTable
 
 # No row may be dropped for being late, so state is never evicted. It is therefore kept on disk
@@ -88,7 +88,9 @@ def _checkpoint_of(stream: DataFrame, folder: str, commits: str) -> str:
 
 
 def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    with session_defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    with session_defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.paths import file_id, has_workbook_ending, volume
 from sheetpress.functions.times import seconds_between
+from sheetpress.operators.joins import sift
 from sheetpress.operators.skew import exact_percentiles, with_earlier_max
 from sheetpress.sinks.ledger import ledger_rows
 
@@ -97,7 +98,8 @@ def failed_stretches(ledger: DataFrame) -> DataFrame:
     """One row per run of consecutive failed versions of a path, with the version that ended it."""
     time = F.col("modification_time")
     good_time, failed_time = F.when(F.col("good"), time), F.when(~F.col("good"), time)
-    versions = ledger.groupBy(VERSION).agg(F.bool_or(~is_failure()).alias("good"))
+    troubled = sift(ledger, ledger.where(is_failure()).select("path"))
+    versions = troubled.groupBy(VERSION).agg(F.bool_or(~is_failure()).alias("good"))
     # A run and the good version that ends it all follow the same earlier good version.
     return (
         with_earlier_max(versions, "path", ["modification_time"], good_time, "good_before")

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.cells import has_value
 from sheetpress.operators.components import connected_components, least_connected
+from sheetpress.operators.sheets import SHEET
+from sheetpress.operators.strips import STRIP_ROWS, column_strips, with_rows
 from sheetpress.storage import checkpointed
 
-_SHEET = ["workbook_id", "sheet_name"]
-_TILE_ROWS, _TILE_COLS = 256, 64
-# Numbering a tile's places with room to spare keeps the end of a row from touching the next row.
-_STRIDE = 2 * _TILE_COLS
+_TILE_COLS = 64
+# Numbering a tile's places with room to spare keeps the end of a column from touching the next.
+_STRIDE = 2 * STRIP_ROWS
 # The four neighbours that come later in reading order, as steps down and to the right.
 _LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -28,77 +28,87 @@ def find_blocks(cells: DataFrame) -> DataFrame:
     """
     fragments = checkpointed(_fragments(cells))
     at_rim = fragments.where("size(rim) > 0").withColumn(
-        "node", F.concat_ws(":", "min_row", "anchor_col", *_SHEET)
+        "node", F.concat_ws(":", "min_row", "anchor_col", *SHEET)
     )
     stitched = (
         at_rim.join(connected_components(_rim_links(at_rim)), "node", "left")
-        .groupBy(*_SHEET, F.coalesce("component", "node"))
-        .agg(
-            F.min("min_row").alias("min_row"),
-            F.min(F.struct("min_row", "anchor_col"))["anchor_col"].alias("anchor_col"),
-            F.max("max_row").alias("max_row"),
-            F.min("min_col").alias("min_col"),
-            F.max("max_col").alias("max_col"),
-            F.sum("n_cells").alias("n_cells"),
-        )
+        .groupBy(*SHEET, F.coalesce("component", "node"))
+        .agg(*_merged_bounds())
     )
     enclosed = fragments.where("size(rim) = 0").drop("rim")
     return enclosed.union(stitched.select(enclosed.columns))
 
 
 def _fragments(cells: DataFrame) -> DataFrame:
-    """The blocks within each tile, with those of their cells that lie on its rim."""
-    down, across = F.pmod("row_no", F.lit(_TILE_ROWS)), F.pmod("col_no", F.lit(_TILE_COLS))
-    tiles = (
-        cells.where(has_value())
-        .withColumns({"top": F.col("row_no") - down, "left": F.col("col_no") - across})
-        .groupBy(*_SHEET, "top", "left")
-        .agg(F.sort_array(F.collect_list(down * _STRIDE + across)).alias("place"))
-    )
+    """The blocks within each tile, with those of their cells that lie on its ``rim``."""
+    tile = [*SHEET, "top", "left"]
     labelled = (
-        tiles.withColumn("first", F.arrow_udf(_first_places, "array<int>")("place"))
-        .select(*_SHEET, "top", "left", F.inline(F.arrays_zip("place", "first")))
-        .withColumn("row_no", F.expr(f"top + int(place DIV {_STRIDE})"))
-        .withColumn("col_no", F.col("left") + F.col("place") % _STRIDE)
+        _runs(cells)
+        .withColumn("left", F.expr(f"col_no - pmod(col_no, {_TILE_COLS})"))
+        .withColumn("place", F.expr(f"(col_no - left) * {_STRIDE} + (min_row - top)"))
+        .groupBy(tile)
+        .agg(F.expr("sort_array(collect_list(struct(place, n_cells, min_row, col_no))) AS runs"))
+        .withColumn("fragment", F.arrow_udf(_label_runs, "array<int>")("runs"))
+        .selectExpr(*tile, "inline(arrays_zip(runs, fragment))")
+        .selectExpr(*tile, "fragment", "runs.*", "runs.min_row + (runs.n_cells - 1) AS max_row")
     )
-    on_rim = down.isin(0, _TILE_ROWS - 1) | across.isin(0, _TILE_COLS - 1)
+    rim_rows = f"""IF(col_no - left IN (0, {_TILE_COLS - 1}), sequence(min_row, max_row),
+        array_intersect(array(min_row, max_row), array(top, top + {STRIP_ROWS - 1})))"""
+    rim = f"transform({rim_rows}, down -> struct(down AS row_no, col_no))"
     return (
-        labelled.groupBy(*_SHEET, "top", "left", "first")
-        .agg(
-            F.min("row_no").alias("min_row"),
-            (F.col("left") + F.col("first") % _STRIDE).alias("anchor_col"),
-            F.max("row_no").alias("max_row"),
-            F.min("col_no").alias("min_col"),
-            F.max("col_no").alias("max_col"),
-            F.count("*").alias("n_cells"),
-            F.collect_list(F.when(on_rim, F.struct("row_no", "col_no"))).alias("rim"),
-        )
-        .drop("top", "left", "first")
+        labelled.selectExpr("*", "col_no AS anchor_col", "col_no AS min_col", "col_no AS max_col")
+        .groupBy(*tile, "fragment")
+        .agg(*_merged_bounds(), F.expr(f"flatten(collect_list({rim})) AS rim"))
+        .drop("top", "left", "fragment")
     )
 
 
+def _runs(cells: DataFrame) -> DataFrame:
+    """The unbroken runs of values down each strip: ``min_row`` and ``n_cells``."""
+    starts = with_rows(column_strips(cells), "mask & ~shiftleft(mask, 1)")
+    length = "instr(reverse(bin(shiftrightunsigned(mask, row_no - top))) || '0', '0') - 1"
+    return starts.selectExpr(*SHEET, "top", "col_no", "row_no AS min_row", f"{length} AS n_cells")
+
+
+def _merged_bounds() -> list[Column]:
+    """Aggregates that describe a block from its parts."""
+    return [
+        F.expr("min(min_row) AS min_row"),
+        F.expr("min(struct(min_row, anchor_col)).anchor_col AS anchor_col"),
+        F.expr("max(max_row) AS max_row"),
+        F.expr("min(min_col) AS min_col"),
+        F.expr("max(max_col) AS max_col"),
+        F.expr("sum(n_cells) AS n_cells"),
+    ]
+
+
 def _rim_links(fragments: DataFrame) -> DataFrame:
-    rim = fragments.select(*_SHEET, "node", F.inline("rim"))
+    rim = fragments.select(*SHEET, "node", F.inline("rim"))
     steps = ", ".join(
         f"struct(row_no + {down}L AS row_no, col_no + {across}L AS col_no)"
         for down, across in _LATER_NEIGHBOURS
     )
     neighbours = F.explode(F.expr(f"array({steps})")).alias("neighbour")
-    reach = rim.select(*_SHEET, "node", neighbours).selectExpr(*_SHEET, "node AS a", "neighbour.*")
-    touching = reach.join(rim.withColumnRenamed("node", "b"), [*_SHEET, "row_no", "col_no"])
+    reach = rim.select(*SHEET, "node", neighbours).selectExpr(*SHEET, "node AS a", "neighbour.*")
+    touching = reach.join(rim.withColumnRenamed("node", "b"), [*SHEET, "row_no", "col_no"])
     return touching.select("a", "b").distinct()
 
 
-def _first_places(tiles: pa.Array) -> pa.Array:
-    """For each sorted place of each tile, the first place of the fragment that it belongs to."""
-    places = tiles.flatten().to_numpy()
-    sizes = tiles.value_lengths().to_numpy()
-    keys = np.repeat(np.arange(len(tiles)) * 2 * _TILE_ROWS * _STRIDE, sizes) + places
-    cells, neighbours = [], []
-    for down, across in _LATER_NEIGHBOURS:
-        wanted = keys + down * _STRIDE + across
-        found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        cells.append(np.flatnonzero(keys[found] == wanted))
-        neighbours.append(found[cells[-1]])
-    firsts = least_connected(len(keys), np.concatenate(cells), np.concatenate(neighbours))
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), places[firsts])
+def _label_runs(tiles: pa.Array) -> pa.Array:
+    """For each sorted run of each tile, the place of the first run of its fragment.
+
+    A run is linked to the first one that it touches in the column on either side. Of any two runs
+    that touch, one is the first for the other, so no link is missed.
+    """
+    runs, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
+    places = runs.field("place").to_numpy()
+    starts = np.repeat(np.arange(len(tiles)) * 2 * _TILE_COLS * _STRIDE, sizes) + places
+    ends = starts + runs.field("n_cells").to_numpy()
+    linked, neighbours = [], []
+    for step in (-_STRIDE, _STRIDE):
+        first = np.minimum(np.searchsorted(ends, starts + step), len(runs) - 1)
+        touches = (ends[first] >= starts + step) & (starts[first] <= ends + step)
+        linked.append(np.flatnonzero(touches))
+        neighbours.append(first[touches])
+    labels = least_connected(len(runs), np.concatenate(linked), np.concatenate(neighbours))
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), places[labels])

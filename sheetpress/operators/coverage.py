@@ -1,45 +1,43 @@
-"""Measure how well the configured layouts fit the workbooks.
-
-The edges of all configured sections divide a sheet into a few *zones*, each wholly inside or
-outside any section. Cells are counted per zone before the shuffle, so a sheet of a million rows
-shrinks to as few rows as any other.
-"""
+"""Measure how well the configured layouts fit the workbooks, by masking their strips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.cells import has_value
-from sheetpress.functions.ranges import inside_sql, overlap_sql
-from sheetpress.operators.settings import all_bounds, is_usable, job_sheets, with_layout
+from sheetpress.functions.ranges import overlap_sql
+from sheetpress.operators.settings import is_usable, job_sheets, with_layout
 from sheetpress.operators.sheets import SHEET
+from sheetpress.operators.strips import rows_below_sql, rows_inside_sql, strips_with
 
 
 def count_covered_values(
     workbooks: DataFrame, cells: DataFrame, jobs: DataFrame, sections: DataFrame
 ) -> DataFrame:
     """Per workbook, the values that its job's layout prints, cuts off below, or misses."""
-    zones = _zones(cells, sections).withColumnRenamed("sheet_name", "zone_sheet")
-    sheets = with_layout(job_sheets(workbooks, jobs), sections)
-    below = "zone.col_no >= part.min_col AND zone.col_no <= part.max_col AND zone.row_no > part.max_row"
-    fate = f"""CASE
-        WHEN zone_sheet != sheet_name THEN 'other_sheets'
-        WHEN exists(layout, part -> {inside_sql("zone", "part")}) THEN 'covered'
-        WHEN exists(layout, part -> {below}) THEN 'cut_below'
-        ELSE 'elsewhere' END"""
-    return (
-        sheets.join(zones, "workbook_id", "left")
-        .selectExpr("workbook_id", f"{fate} AS fate", "zeroifnull(n_values) AS n")
+    sheets = job_sheets(workbooks, jobs).withColumnRenamed("sheet_name", "job_sheet")
+    strips = with_layout(strips_with(cells, sheets, ["workbook_id"]), sections)
+    in_column = "filter(layout, part -> col_no >= part.min_col AND col_no <= part.max_col)"
+    counts = (
+        strips.selectExpr(
+            "workbook_id",
+            "top",
+            "mask",
+            "IF(sheet_name = job_sheet, mask, 0) AS own",
+            f"aggregate(layout, 0L, (bits, part) -> bits | {rows_inside_sql('part')}) AS covered",
+            f"array_min({in_column}.max_row) AS first_end",
+        )
+        .withColumn("below", F.expr(rows_below_sql("first_end")))
         .groupBy("workbook_id")
         .agg(
-            F.expr("sum(IF(fate != 'other_sheets', n, 0)) AS n_values"),
-            F.expr("sum(IF(fate = 'covered', n, 0)) AS n_covered"),
-            F.expr("sum(IF(fate = 'cut_below', n, 0)) AS n_cut_below"),
-            F.expr("sum(IF(fate = 'elsewhere', n, 0)) AS n_elsewhere"),
-            F.expr("sum(IF(fate = 'other_sheets', n, 0)) AS n_other_sheets"),
+            F.expr("sum(bit_count(own)) AS n_values"),
+            F.expr("sum(bit_count(own & covered)) AS n_covered"),
+            F.expr("sum(bit_count(own & ~covered & below)) AS n_cut_below"),
+            F.expr("sum(bit_count(own & ~covered & ~below)) AS n_elsewhere"),
+            F.expr("sum(bit_count(mask & ~own)) AS n_other_sheets"),
         )
     )
+    return sheets.select("workbook_id").join(counts, "workbook_id", "left").fillna(0)
 
 
 def check_sections(
@@ -53,60 +51,36 @@ def check_sections(
         WHEN NOT usable THEN 'bad_bounds'
         WHEN exists(layout, other -> other.section_no != section_no AND {overlaps}) THEN 'overlap'
     END"""
+    sheets = job_sheets(workbooks, jobs)
     checked = with_layout(sections, sections).withColumn("usable", is_usable())
     return (
         jobs.join(checked, "layout_id")
-        .join(_count_empty_grids(workbooks, cells, jobs, sections), ["job_id", "section_no"], "left")
+        .join(sheets.groupBy("job_id").count(), "job_id", "left")
+        .join(_count_used_grids(sheets, cells, sections), ["job_id", "section_no"], "left")
+        .fillna({"count": 0, "n_with_rows": 0, "n_with_values": 0})
         .selectExpr(
             "job_id",
             "section_no",
             f"{problem} AS problem",
-            "IF(usable, zeroifnull(n_workbooks), NULL) AS n_workbooks",
-            "IF(usable, zeroifnull(n_no_rows), NULL) AS n_no_rows",
-            "IF(usable, zeroifnull(n_all_blank), NULL) AS n_all_blank",
+            "IF(usable, count, NULL) AS n_workbooks",
+            "IF(usable, count - n_with_rows, NULL) AS n_no_rows",
+            "IF(usable, n_with_rows - n_with_values, NULL) AS n_all_blank",
         )
     )
 
 
-def _count_empty_grids(
-    workbooks: DataFrame, cells: DataFrame, jobs: DataFrame, sections: DataFrame
-) -> DataFrame:
-    zones = _zones(cells, sections).groupBy(SHEET).agg(
-        F.expr("max(zone.row_no) AS last_row"),
-        F.expr("collect_list(zone) FILTER (WHERE n_values > 0) AS filled"),
-    )
-    sheets = job_sheets(workbooks, jobs).join(zones, SHEET, "left")
-    has_rows = "(last_row >= section.min_row) IS TRUE"
-    has_values = f"exists(filled, zone -> {inside_sql('zone', 'section')})"
+def _count_used_grids(sheets: DataFrame, cells: DataFrame, sections: DataFrame) -> DataFrame:
     return (
-        with_layout(sheets, sections)
+        with_layout(strips_with(cells, sheets, SHEET), sections)
         .withColumn("section", F.explode("layout"))
-        .groupBy("job_id", "section.section_no")
+        .groupBy("workbook_id", "job_id", "section.section_no")
         .agg(
-            F.expr("count(*) AS n_workbooks"),
-            F.expr(f"count_if(NOT {has_rows}) AS n_no_rows"),
-            F.expr(f"count_if({has_rows} AND NOT {has_values}) AS n_all_blank"),
-        )
-    )
-
-
-def _zones(cells: DataFrame, sections: DataFrame) -> DataFrame:
-    """One row per sheet and zone with a stored cell: ``zone``, its last position, and ``n_values``."""
-    edges = all_bounds(sections).selectExpr(
-        """struct(sort_array(array_union(collect_set(min_row - 1), collect_set(max_row))) AS rows,
-                  sort_array(array_union(collect_set(min_col - 1), collect_set(max_col))) AS cols)"""
-    )
-    # A zone is known by the number of edges that lie above it and to its left.
-    return (
-        cells.withColumns({"edges": edges.scalar(), "filled": has_value()})
-        .groupBy(
-            *SHEET,
-            F.expr("array_position(sort_array(concat(edges.rows, array(row_no))), row_no) AS down"),
-            F.expr("array_position(sort_array(concat(edges.cols, array(col_no))), col_no) AS across"),
+            F.expr("bool_or(last_row >= section.min_row) AS has_rows"),
+            F.expr(f"bool_or(mask & {rows_inside_sql('section')} != 0) AS has_values"),
         )
+        .groupBy("job_id", "section_no")
         .agg(
-            F.expr("struct(max(row_no) AS row_no, max(col_no) AS col_no) AS zone"),
-            F.expr("count_if(filled) AS n_values"),
+            F.count_if("has_rows").alias("n_with_rows"),
+            F.count_if("has_values").alias("n_with_values"),
         )
-        .drop("down", "across")
     )

@@ -11,6 +11,7 @@ from sheetpress.operators.skew import SALT, salted
 
 # However many keys there are, their bitmap has at most this many rows of two longs.
 _BITMAP_WORDS = 2**21
+_MAX_LOOKUP_ROWS = 50_000
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,6 +53,16 @@ def salted_join(
     return split.join(copies, slot, how).drop(SALT)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table of settings or the like, whose few keys are all hot.
+
+    The table is broadcast if counting shows it to be small. Otherwise the join is salted.
+    """
+    if table.offset(_MAX_LOOKUP_ROWS).isEmpty():
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], F.struct(rows.columns), how)
+
+
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``_maybe``: whether the bit that the row hashes to is set by one of the keys."""
     hashed = f"xxhash64({', '.join(keys.columns)})"

@@ -43,8 +43,10 @@ def changed_cells(
     revised = sift(values, roles.select("source_id"))
     tagged = salted_join(revised, roles, ["source_id"], F.expr(f"row_no DIV {_ROWS_PER_SPLIT}"))
     position = ["workbook_id", "sheet_name", "row_no", "col_no", "previous_id"]
+    # A group has two rows at most, so combining before the shuffle would only cost a sort.
     compared = (
         tagged.withColumn("value", F.struct("kind", cell_text().alias("text")))
+        .repartition(*position)
         .groupBy(position)
         .agg(
             F.expr("max(value) FILTER (WHERE source_id = previous_id) AS old"),

@@ -1,7 +1,4 @@
-"""Job settings and layouts held as tables: what is valid, and what each job asks for.
-
-These tables are configuration, so Spark broadcasts them by its own size check.
-"""
+"""Job settings and layouts held as tables: what is valid, and what each job asks for."""
 
 from __future__ import annotations
 
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.paths import has_workbook_ending
 from sheetpress.functions.ranges import layout_column
 from sheetpress.layouts import DEFAULT_SHEET
+from sheetpress.operators.joins import lookup_join
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +49,14 @@ def assign_files(files: DataFrame, jobs: DataFrame) -> DataFrame:
 
     The first five fields of a path name its volume, which makes the prefix test an equi-join.
     """
-    prefix = F.concat(F.lit("file:"), "source_folder", F.lit("/"))
-    same_volume = F.substring_index("path", "/", 5) == F.substring_index(prefix, "/", 5)
-    return files.join(jobs, same_volume & F.startswith("path", prefix))
+    sources = jobs.withColumn("_prefix", F.expr("'file:' || source_folder || '/'"))
+    candidates = lookup_join(
+        files.withColumn("_volume", F.substring_index("path", "/", 5)),
+        sources.withColumn("_volume", F.substring_index("_prefix", "/", 5)),
+        "_volume",
+        "inner",
+    )
+    return candidates.where("startswith(path, _prefix)").drop("_volume", "_prefix")
 
 
 def check_jobs(jobs: DataFrame, listing: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def with_layout(rows: DataFrame, sections: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(*_SECTION))).alias("layout"))
     )
     absent = F.when(F.col("layout_id").isNull(), layout_column(None)).otherwise(layout_column([]))
-    joined = rows.join(layouts, "layout_id", "left")
+    joined = lookup_join(rows, layouts, "layout_id")
     return joined.withColumn("layout", F.coalesce("layout", absent))
 
 
@@ -103,7 +106,7 @@ def wanted_sheets(workbooks: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add the ``sheet_name`` and ``layout_id`` of each workbook's job, and ``has_sheet``."""
     asked = jobs.select("job_id", "layout_id", _given("worksheet_name").alias("sheet_name"))
     return (
-        workbooks.join(asked, "job_id", "left")
+        lookup_join(workbooks, asked, "job_id")
         .fillna({"sheet_name": DEFAULT_SHEET})
         .withColumn("has_sheet", F.expr("array_contains(sheet_names, sheet_name) IS TRUE"))
     )

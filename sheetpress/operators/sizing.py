@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.paths import volume
+from sheetpress.operators.joins import lookup_join
 from sheetpress.sinks.tables import staged
 
 # Predictions are kept between one byte and e**43, just below the largest length a file can have.
@@ -15,8 +16,7 @@ _MAX_LOG_BYTES = 43
 def fit_pdf_sizes(examples: DataFrame) -> DataFrame:
     """Fit a power law to rows of ``path``, ``length`` and a positive ``pdf_length``.
 
-    The model is a table with the log-scale moments of each volume. It is staged, so that applying
-    it broadcasts it whenever its measured size allows.
+    The model is a stored table with the log-scale moments of each volume.
     """
     logs = examples.select(volume().alias("volume"), _log_length(), F.log("pdf_length").alias("y"))
     return staged(
@@ -43,9 +43,8 @@ def predict_pdf_sizes(files: DataFrame, model: DataFrame) -> DataFrame:
         + overall.exponent * (x - coalesce(mean_x, overall.mean_x))"""
     bounded = f"IF(log_bytes < 0, 0, IF(log_bytes > {_MAX_LOG_BYTES}, {_MAX_LOG_BYTES}, log_bytes))"
     return (
-        files.select("*", _log_length(), overall.scalar().alias("overall"))
-        .withColumn("volume", volume())
-        .join(model, "volume", "left")
+        lookup_join(files.withColumn("volume", volume()), model, "volume")
+        .select("*", _log_length(), overall.scalar().alias("overall"))
         .withColumn("log_bytes", F.expr(log_bytes))
         .select(*files.columns, F.exp(F.expr(bounded)).alias("predicted_bytes"))
     )

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpress.functions.cells import has_value
 from sheetpress.functions.ranges import address, inside_sql, overlap_sql
+from sheetpress.operators.joins import lookup_join, sift
 from sheetpress.operators.settings import job_sheets
 from sheetpress.operators.sheets import SHEET
+from sheetpress.operators.strips import strips_with, with_rows
 from sheetpress.sinks.tables import staged
 
 _BOUNDS = ["min_row", "max_row", "min_col", "max_col"]
@@ -36,10 +37,15 @@ def propose_layouts(
     counts the values inside a range, and ``share`` is their part of all values on the job's sheets.
     A job without values gets no proposal.
     """
-    sheets = job_sheets(workbooks.join(jobs, "job_id", "left_semi"), jobs)
-    usage = staged(_usage_map(cells, sheets))
+    configured = lookup_join(workbooks, jobs.select("job_id"), "job_id", "inner")
+    sheets = job_sheets(configured, jobs).drop("layout_id")
+    usage = staged(
+        with_rows(strips_with(cells, sheets, SHEET))
+        .groupBy("job_id", "row_no", "col_no")
+        .agg(F.count("*").alias("n"))
+    )
     sizes = sheets.groupBy("job_id").agg((F.count("*") * min_support).alias("n_needed"))
-    tables = _tables(_column_runs(usage.join(sizes, "job_id")))
+    tables = _tables(_column_runs(lookup_join(usage, sizes, "job_id")))
     ranges = staged(_fullest_apart(tables, max_sections, min_share))
     return (
         ranges.join(_captured_values(usage, ranges), ["job_id", "section_no"])
@@ -58,27 +64,12 @@ def propose_layouts(
     )
 
 
-def _usage_map(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """``n`` per job and position. Cells travel to their job as bit masks of 64 rows."""
-    masks = (
-        cells.where(has_value())
-        .groupBy(*SHEET, "col_no", F.shiftright("row_no", 6).alias("band"))
-        .agg(F.expr("bit_or(shiftleft(1L, row_no & 63)) AS mask"))
-    )
-    return (
-        masks.join(sheets, SHEET)
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("getbit(mask, bit) = 1")
-        .groupBy("job_id", F.expr("band * 64 + bit AS row_no"), "col_no")
-        .agg(F.count("*").alias("n"))
-    )
-
-
 def _column_runs(usage: DataFrame) -> DataFrame:
     """Cut each column where its usage jumps, as it does at a header. One blank row is no gap."""
     down = Window.partitionBy("job_id", "col_no").orderBy("row_no")
     return (
-        usage.withColumn("above", F.zeroifnull(F.max("n").over(down.rangeBetween(-2, -1))))
+        usage.where(f"n * {_EDGE_FACTOR} > n_needed")
+        .withColumn("above", F.zeroifnull(F.max("n").over(down.rangeBetween(-2, -1))))
         .where("n >= n_needed")
         .withColumn("run", F.expr(f"count_if(n >= {_EDGE_FACTOR} * above)").over(down))
         .groupBy("job_id", "col_no", "run")
@@ -132,11 +123,11 @@ def _fullest_apart(tables: DataFrame, max_sections: int, min_share: float) -> Da
 
 
 def _captured_values(usage: DataFrame, ranges: DataFrame) -> DataFrame:
-    inside = F.expr(f"used.job_id = part.job_id AND {inside_sql('used', 'part')}")
+    layouts = ranges.groupBy("job_id").agg(F.collect_list(F.struct(ranges.columns)).alias("layout"))
+    holder = f"get(filter(layout, part -> {inside_sql('struct(row_no, col_no)', 'part')}), 0)"
     return (
-        usage.alias("used")
-        .join(ranges.alias("part"), inside, "left")
-        .groupBy("used.job_id", "section_no")
+        lookup_join(usage, layouts, "job_id", "inner")
+        .groupBy("job_id", F.expr(f"{holder}.section_no AS section_no"))
         .agg(F.sum("n").alias("n_values"))
         .withColumn("share", F.expr("n_values / sum(n_values) OVER (PARTITION BY job_id)"))
     )
@@ -146,14 +137,13 @@ def _corner_texts(cells: DataFrame, sheets: DataFrame, ranges: DataFrame) -> Dat
     """The short text that most often stands in the top left cell of each range."""
     corners = ranges.selectExpr("job_id", "section_no", "min_row AS row_no", "min_col AS col_no")
     texts = (
-        cells.where("kind = 'string'")
-        .join(corners, ["row_no", "col_no"], "left_semi")
+        sift(cells.where("kind = 'string'"), corners.select("row_no", "col_no"))
         .withColumn("text", F.btrim("string_value", F.lit(" :")))
         .where(F.length("text").between(1, _MAX_TITLE_LENGTH))
     )
     return (
-        texts.join(sheets, SHEET)
-        .join(corners, ["job_id", "row_no", "col_no"])
+        lookup_join(sheets, corners, "job_id", "inner")
+        .join(texts, [*SHEET, "row_no", "col_no"])
         .groupBy("job_id", "section_no", "text")
         .count()
         .groupBy("job_id", "section_no")

@@ -13,12 +13,14 @@ from sheetpress.session import session_defaults, shuffle_partitions
 from sheetpress.sinks.current import CurrentTable
 
 # No row may be dropped for being late, so state is never evicted. It is therefore kept on disk
-# rather than on the heap, and a batch checkpoints only what it changed.
+# rather than on the heap, a batch checkpoints only what it changed, and writes skip the lookup
+# that would only serve to count the keys.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

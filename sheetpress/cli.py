@@ -12,9 +12,12 @@ from functools import partial
 from sheetpress.layouts import DEFAULT_SHEET, NAMED_LAYOUTS, CellRange, Section
 from sheetpress.operators.audits import status_totals
 from sheetpress.operators.conversion import Conversion, ConversionError
+from sheetpress.operators.settings import REQUIRED_SETTINGS
 from sheetpress.plans.catalog import JOBS
 from sheetpress.session import build_session
-from sheetpress.streaming.conversion import LOG_COLUMNS, FolderJob, run_folder_job
+from sheetpress.streaming.conversion import LOG_COLUMNS, FolderJob, run_folder_job, run_tree_job
+
+_VOLUME_SETTINGS = (*REQUIRED_SETTINGS, "dest_subfolder")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,6 +46,16 @@ def _convert(options: argparse.Namespace) -> None:
         log_columns=options.log,
         skip_logged=options.skip_logged,
     )
+    run_job = run_tree_job if options.tree else run_folder_job
+    status_totals(run_job(build_session(), job).read()).show(truncate=False)
+
+
+def _convert_volume(options: argparse.Namespace) -> None:
+    job = FolderJob.between_volumes(
+        **{name: getattr(options, name) for name in _VOLUME_SETTINGS},
+        layout=NAMED_LAYOUTS[options.layout],
+        root=options.root,
+    )
     status_totals(run_folder_job(build_session(), job).read()).show(truncate=False)
 
 
@@ -99,8 +112,16 @@ def _parser() -> argparse.ArgumentParser:
     add("--log", nargs="+", choices=LOG_COLUMNS, default=[], help="further ledger columns")
     add("--checkpoint", help="folder of the checkpoint (default: OUTPUT/checkpoints)")
     add("--skip-logged", action="store_true", help="pass over paths that the ledger has")
+    add("--tree", action="store_true", help="list on the executors, and take rewritten files too")
     add("--files-per-batch", type=int, default=FolderJob.files_per_batch, metavar="N")
 
+    volume = commands.add_parser("convert-volume", help="the same, from one row of job settings")
+    for name in _VOLUME_SETTINGS:
+        volume.add_argument("--" + name.replace("_", "-"))
+    volume.add_argument("--layout", choices=NAMED_LAYOUTS, default="standard")
+    volume.add_argument("--root", default="", help="where /Volumes is mounted")
+    volume.set_defaults(command=_convert_volume, worksheet_name=DEFAULT_SHEET)
+
     run = commands.add_parser("run", help="run a ready-made job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command 'list'")

@@ -111,14 +111,14 @@ def _strips(block: dict) -> Iterator[tuple[int, int, str]]:
     if not block["rows"]:
         return
     step = block["column_width"]
-    width = step * (block["rows"][0].count("\t") + 1)
+    lefts = [step * column for column in range(block["rows"][0].count("\t") + 1)]
     borders: dict[int, str] = {}
     for whole_row in block["rows"]:
         for row, n_lines in _page_sized(_escaped(whole_row), _ROW_LINES):
             height = n_lines * BODY_LEADING + 2 * PADDING
             if height not in borders:
-                borders[height] = "".join(f"{x} 0 {step} -{height} re " for x in range(0, width, step))
-            yield height, width, f"{borders[height]}S {_show(_BODY_START, row, step)}"
+                borders[height] = "".join(f"{left} 0 {step} -{height} re " for left in lefts)
+            yield height, step * len(lefts), f"{borders[height]}S {_show(_BODY_START, row, step)}"
 
 
 def _page_sized(row: str, max_lines: int) -> list[tuple[str, int]]:

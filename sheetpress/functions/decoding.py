@@ -19,9 +19,9 @@ TYPED_COLUMNS = {
     "span_micros": "bigint",
 }
 
-# Quoted text and escaped, padding or filling characters in a number format; then also brackets.
-_LITERALS = r'"[^"]*"|[\\_*].'
-_LITERALS_AND_BRACKETS = _LITERALS + r"|\[[^\]]*\]"
+# A format's code without quoted text and escaped or filling characters; then without brackets too.
+_CODE = r"""regexp_replace(format.code, r'"[^"]*"|[\\_*].', '')"""
+_BARE_CODE = rf"regexp_replace({_CODE}, r'\[[^\]]*\]', '')"
 
 # What a format makes of a number. The ids are the built-in formats of ECMA-376.
 _FORMAT_MEANING = rf"""CASE
@@ -30,9 +30,9 @@ _FORMAT_MEANING = rf"""CASE
         WHEN format.id IN ('14', '15', '16', '17', '18', '19', '20', '21', '22', '45', '47')
             THEN 'date'
         WHEN format.id IN ('9', '10') THEN 'percent' END
-    WHEN regexp_replace(format.code, r'{_LITERALS}', '') RLIKE r'(?i)\[(h+|m+|s+)\]' THEN 'duration'
-    WHEN regexp_replace(format.code, r'{_LITERALS_AND_BRACKETS}', '') RLIKE '(?i)[dmyhs]' THEN 'date'
-    WHEN contains(regexp_replace(format.code, r'{_LITERALS_AND_BRACKETS}', ''), '%') THEN 'percent'
+    WHEN {_CODE} RLIKE r'(?i)\[(h+|m+|s+)\]' THEN 'duration'
+    WHEN {_BARE_CODE} RLIKE '(?i)[dmyhs]' THEN 'date'
+    WHEN contains({_BARE_CODE}, '%') THEN 'percent'
 END"""
 _MEANING = "get(meanings, cell.style)"
 
@@ -90,7 +90,7 @@ def decoded_cells_sql(typed: bool = False) -> str:
             fields["is_percent"] = f"{_MEANING} <=> 'percent'" if is_number else "false"
         return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
 
-    cases = [f"WHEN {condition} THEN {decoded(kind, value)}" for condition, kind, value in _READINGS]
+    cases = [f"WHEN {condition} THEN {decoded(*reading)}" for condition, *reading in _READINGS]
     return let_sql(
         f"transform(stored_cells, cell -> CASE {' '.join(cases)} END)",
         meanings=f"transform(formats, format -> {_FORMAT_MEANING})",

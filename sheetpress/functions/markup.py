@@ -31,7 +31,7 @@ def section_html_sql(section: str) -> str:
     grid = f"{section}.grid"
     columns = f"repeat(format_string('{_COLUMN}', {column_width_sql(grid)}), size(get({grid}, 0)))"
     cells = f"array_join(transform(texts, text -> {_escaped_sql('text')}), '</td><td>', '')"
-    rows = rf"concat_ws('', transform({grid}, texts -> concat('<tr><td>', {cells}, '</td></tr>\n')))"
+    rows = rf"concat_ws('', transform({grid}, texts -> '<tr><td>' || {cells} || '</td></tr>\n'))"
     return rf"""concat(
         IF({section}.starts_page, '<h2 style="page-break-before:always">', '<h2>'),
         {_escaped_sql(f"{section}.title")}, '</h2>\n',

@@ -66,8 +66,8 @@ def _shortest_sql(x: str) -> str:
     """The fewest digits that read back as the same positive double, with a signed exponent.
 
     Before Java 19 the JVM may print too many digits, and for large whole numbers a wrong last one.
-    So whole numbers are expanded exactly, in two 62-bit halves, and ever longer roundings are tried.
-    At 16 digits the next one up is tried as well, as a power of two can be nearer to the wrong one.
+    So whole numbers are expanded exactly, in two 62-bit halves, and ever longer roundings are
+    tried. At 16 digits that includes rounding up, which some powers of two need.
     """
     half = 2**62
     whole = f"CAST(bigint({x} / {half}D) AS decimal(17, 0)) * {half}BD + bigint({x} % {half}D)"

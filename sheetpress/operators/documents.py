@@ -84,7 +84,7 @@ def render_visible_sheets(files: DataFrame) -> DataFrame:
     """One PDF per readable file, by ``path``, that shows every visible sheet whole.
 
     Each sheet with a value starts a page under its name, without its empty rows and columns. Also
-    gives ``n_sections`` and ``n_table_rows``. A file flows through in pieces, and without a shuffle.
+    gives ``n_sections`` and ``n_table_rows``. A file flows through in pieces, with no shuffle.
     """
     shown = "visibility = 'visible' AND n_values > 0"
     block = block_sql("IF(opens_sheet, sheet_name, NULL)", "opens_sheet", "grid")

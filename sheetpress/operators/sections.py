@@ -23,8 +23,8 @@ def section_bands(
     """Every workbook that has its job's sheet, cut by its job's layout.
 
     One row per band of each section: ``workbook_id``, ``section_no``, ``place`` in the layout from
-    0, ``title``, ``starts_page``, the band's ``grid`` of texts and the ``rows_before`` it. A section
-    without rows has one band with an empty grid, and a layout without sections one row of nulls.
+    0, ``title``, ``starts_page``, the band's ``grid`` of texts and the ``rows_before`` it. A
+    section without rows has one band with an empty grid, and an empty layout one row of nulls.
     """
     ends = cells.groupBy(SHEET).agg(F.expr("max(row_no) AS last_row"))
     sheets = job_sheets(workbooks, jobs).join(ends, SHEET, "left").fillna({"last_row": 0})

@@ -18,7 +18,7 @@ STRIP_ROWS = 64
 
 
 def column_strips(cells: DataFrame) -> DataFrame:
-    """Each strip with a stored cell: the ``mask`` of its values and its ``last_row``, blank or not."""
+    """Each strip with a stored cell, blank or not: its ``last_row`` and the ``mask`` of values."""
     bit = f"pmod(row_no, {STRIP_ROWS})"
     return (
         cells.withColumn("filled", has_value())

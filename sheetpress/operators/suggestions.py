@@ -86,7 +86,8 @@ def _tables(runs: DataFrame) -> DataFrame:
     """Join neighbouring runs that start in the same row and are there about as often."""
     across = Window.partitionBy("job_id", "min_row").orderBy("col_no")
     continues = f"""col_no = before.col_no + 1
-        AND greatest(n_at_top, before.n_at_top) < {_EDGE_FACTOR} * least(n_at_top, before.n_at_top)"""
+        AND n_at_top < {_EDGE_FACTOR} * before.n_at_top
+        AND before.n_at_top < {_EDGE_FACTOR} * n_at_top"""
     return (
         runs.withColumn("before", F.lag(F.struct("col_no", "n_at_top")).over(across))
         .withColumn("table_no", F.expr(f"count_if(NOT ({continues}))").over(across))

@@ -20,8 +20,8 @@ from sheetpress.layouts import DEFAULT_SHEET
 from sheetpress.storage import checkpointed
 
 _SHAPE_ROWS, _SHAPE_COLS = 50, 12
-# Clusters are fitted to a shape's *outline*, its counts per five rows. That finds the same templates
-# with a fifth of the dimensions.
+# Clusters are fitted to a shape's *outline*, its counts per five rows. That finds the same
+# templates with a fifth of the dimensions.
 _OUTLINE_STRETCHES = [(first, first + 4) for first in range(1, _SHAPE_ROWS, 5)]
 _OUTLINES_PER_TASK = 100_000
 # The classifier sees every position, and also whether a column is used at all in some stretches of
@@ -138,7 +138,8 @@ def _assign_clusters(workbooks: DataFrame, n_clusters: int) -> DataFrame:
         .sortWithinPartitions("outline")
         .withColumn("features", features)
     )
-    model = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=10, seed=1).fit(training)
+    k_means = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=10, seed=1)
+    model = k_means.fit(training)
     return model.transform(workbooks.withColumn("features", features)).drop("features")
 
 

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.paths import is_workbook_file, local_path
+from sheetpress.functions.paths import is_workbook_file
 from sheetpress.layouts import STANDARD_LAYOUT, WIDE_LAYOUT
 from sheetpress.operators import settings, upkeep
 from sheetpress.operators.conversion import (
@@ -24,10 +24,8 @@ from sheetpress.operators.conversion import (
 )
 from sheetpress.operators.documents import render_visible_sheets
 from sheetpress.operators.listings import plan_outputs
-from sheetpress.session import session_defaults
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import save_table, staged
-from sheetpress.sources.folders import scan_files, small_file_settings
 from sheetpress.sources.pdfs import letters_and_digits, read_pages
 from sheetpress.sources.tables import (
     file_table,
@@ -36,8 +34,9 @@ from sheetpress.sources.tables import (
     stream_table,
     workbook_files,
 )
+from sheetpress.sources.trees import fetch_contents
 from sheetpress.sources.workbooks import read_sheet
-from sheetpress.storage import make_folder, work_folder
+from sheetpress.storage import work_folder
 from sheetpress.streaming.conversion import convert_stream
 
 OUTPUT_FOLDER = "/out"
@@ -207,10 +206,7 @@ def _failures(outcomes: DataFrame) -> DataFrame:
 
 def _convert_and_read_back(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     conversion = replace(_standard_conversion(spark, work_dir), keep_folders=True)
-    make_folder(spark, conversion.root + OUTPUT_FOLDER)
     converted = convert_files(workbook_files(spark, data_dir), conversion)
-    sources = staged(converted.select("path", "dest_path"))
-    with session_defaults(spark, small_file_settings(spark)):
-        found = scan_files(spark, OUTPUT_FOLDER, conversion.root, "*.pdf")
-        pdfs = read_pages(found.select(local_path().alias("dest_path"), "content"), "content")
-        return save_table(pdfs.join(sources, "dest_path"), f"{conversion.root}/pages")
+    written = staged(converted.where("dest_path IS NOT NULL").select("path", "dest_path"))
+    found = read_pages(fetch_contents(written, conversion.root, "dest_path"), "content")
+    return found.where("pages IS NOT NULL")

@@ -5,7 +5,9 @@ WITH instants AS (
     FROM file_arrivals
     GROUP BY source_volume, seen_at
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY source_volume ORDER BY seen_at) AS burst
+    SELECT *,
+           count(*) FILTER (after_gap) OVER (PARTITION BY source_volume ORDER BY seen_at)
+               AS burst
     FROM instants
 )
 SELECT source_volume, min(seen_at) AS first_seen, max(seen_at) AS last_seen,

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sheetpress import storage
-from sheetpress.formats.folder import Folder
+from sheetpress.filesystems import Files
 from sheetpress.functions.paths import local_path
 from sheetpress.functions.times import epoch_micros
 from sheetpress.tasks import flat_map_rows
@@ -26,7 +25,7 @@ def write_files(
     complete or not at all and replaces any of its name, so a repeated task does no harm. The column
     ``modified`` sets the file's time, on local and mounted file systems.
     """
-    target = Folder(storage.qualified(rows.sparkSession, folder))
+    target = Files(storage.qualified(rows.sparkSession, folder))
 
     def write(file_name: str, data: bytes | None, micros: int | None = None) -> list[tuple]:
         if data is not None:

@@ -59,7 +59,8 @@ class Ledger:
                 raise ValueError(f"the ledger holds {field.name} as {held}")
         new = StructType([field for field in schema if field.name.lower() not in known])
         if new.fields:
-            self.spark.sql(f"ALTER TABLE {self.table} ADD COLUMNS ({new.toNullable().toDDL()})")
+            columns = new.toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({columns})", [self.table])
 
     def append(self, rows: DataFrame, commit: str | None = None) -> str:
         """Append all of ``rows`` or none, and return the commit's name.
@@ -87,7 +88,7 @@ class Ledger:
         return self.spark.read.schema(whole.schema).parquet(*folders) if folders else whole.limit(0)
 
     def _check_location(self) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}")
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.table])
         stored = details.where("col_name = 'Location'").first()["data_type"]
         if storage.qualified(self.spark, stored) != self.location:
             raise ValueError(f"table {self.table} lies at {stored}, not at {self.location}")

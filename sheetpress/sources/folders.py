@@ -1,4 +1,8 @@
-"""A folder tree as rows of files, in a batch or as a stream."""
+"""A folder tree as rows of files, in a batch or as a stream, through Spark's own file source.
+
+That source keeps the names of all files on one machine. For trees of more than some millions of
+files, see ``sheetpress.sources.trees``.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sheetpress import storage
-from sheetpress.formats.folder import Folder
 from sheetpress.functions.paths import WORKBOOK_ENDINGS, is_hidden
 from sheetpress.functions.times import utc_time
-from sheetpress.session import shuffle_partitions
-from sheetpress.tasks import flat_map_rows
+from sheetpress.sources.tables import ANY_AGE
 
 WORKBOOK_PATTERN = "*{" + ",".join(WORKBOOK_ENDINGS) + "}"
 
@@ -38,27 +40,13 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """As ``scan_files``, but as a stream that names each path once, existing files included."""
-    # Spark would otherwise skip a new file that is a week older than the newest one seen, and fail
-    # for good on a batch whose lock file has vanished since it was listed.
-    reader = spark.readStream.options(maxFileAge="36500d", ignoreMissingFiles=True)
+    # A file that has vanished since it was listed would otherwise fail its batch for good.
+    reader = spark.readStream.options(maxFileAge=ANY_AGE, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(spark, reader, folder, root, pattern)
 
 
-def fetch_contents(listing: DataFrame, store: str) -> DataFrame:
-    """Add the ``content`` that lies at each ``path`` now; null if the file is gone.
-
-    Executors open the files, so the number of paths is not limited by any one machine. ``store`` is
-    the top of the file system or bucket; it stands in for the scheme and host of each path.
-    """
-    spark = listing.sparkSession
-    source = Folder(storage.qualified(spark, store))
-    name = F.regexp_replace("path", "^[a-z][a-z0-9+.-]*:(//[^/]*)?", "")
-    named = listing.repartition(shuffle_partitions(spark), "path").withColumn("_name", name)
-    return flat_map_rows(named, lambda file: [(source.read(file),)], ["_name"], "content binary")
-
-
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Session settings for scanning very many small files.
 

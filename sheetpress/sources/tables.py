@@ -1,5 +1,15 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``, and their schemas.
 
+- ``landing_files``: the source folder, one row per waiting file, with its bytes.
+- ``later_files``: what lands there afterwards; a file replaces one of the same path.
+- ``opened_workbooks`` and ``sheet_cells``: older workbooks that are held as cells, one row per
+  opening and one per stored position. A path recurs for each revision.
+- ``job_settings`` and ``layout_sections``: the configured conversion jobs and their titled ranges.
+- ``layout_labels``: the layouts that people found right for opened workbooks. They may disagree.
+- ``file_arrivals``: one row each time a listing of the source folders noticed a file.
+- ``conversion_ledger``: past attempts to convert; ``dest_path`` is null for a failure.
+- ``output_listing``: what lies in the output folders now.
+
 All times are UTC and stored without a zone.
 """
 
@@ -34,6 +44,9 @@ SCHEMAS = {
     "output_listing": "path string, modification_time timestamp_ntz, length bigint",
 }
 
+# Left alone, a stream skips a new file that is a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 _BYTES_PER_BATCH = 256 * 1024**3
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
@@ -53,7 +66,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = _BYTES_PER_BATCH
 ) -> DataFrame:
     """One table as a stream: the files it has now, then those added to it, whatever their age."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # Written as a pattern, the path may be a single file; a plain one would have to be a folder.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheetpress import storage
-from sheetpress.functions.paths import is_workbook_file
+from sheetpress.functions.paths import has_workbook_ending
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout
 from sheetpress.operators.audits import VERSION
 from sheetpress.operators.conversion import (
@@ -26,17 +26,16 @@ from sheetpress.operators.joins import anti_join, semi_join, sift
 from sheetpress.session import session_defaults
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import staged
-from sheetpress.sources.folders import (
-    WORKBOOK_PATTERN,
-    fetch_contents,
-    small_file_settings,
-    stream_files,
-)
+from sheetpress.sources.folders import WORKBOOK_PATTERN, small_file_settings, stream_files
+from sheetpress.sources.tables import ANY_AGE
+from sheetpress.sources.trees import fetch_contents, walk_files
 from sheetpress.streaming.runner import drain_batches
 
 # What a ledger can hold about a conversion beyond its five columns.
 LOG_COLUMNS = {"outcome": "string", "error": "string", "n_pages": "int"}
 
+_ROWS_PER_QUEUE_PART = 1000
+
 
 @dataclass(frozen=True)
 class FolderJob:
@@ -114,6 +113,23 @@ def run_folder_job(spark: SparkSession, job: FolderJob) -> Ledger:
     return ledger
 
 
+def run_tree_job(spark: SparkSession, job: FolderJob) -> Ledger:
+    """As ``run_folder_job``, for a tree of any size: the executors list it as well.
+
+    The checkpoint folder keeps a queue of the versions that the ledger lacks, so unlike the folder
+    job this also converts files that were saved again.
+    """
+    ledger = Ledger(spark, job.ledger_folder, job.ledger_table).create()
+    listed = walk_files(spark, job.source_folder, job.conversion.root).where(has_workbook_ending())
+    due, queue = _unlogged(listed, ledger, VERSION), f"{job.checkpoint_folder}/queue"
+    rows_per_part = min(job.files_per_batch, _ROWS_PER_QUEUE_PART)
+    due.write.option("maxRecordsPerFile", rows_per_part).parquet(queue, mode="append")
+    reader = spark.readStream.option("maxFilesPerTrigger", job.files_per_batch // rows_per_part)
+    queued = reader.schema(due.schema).option("maxFileAge", ANY_AGE).parquet(queue)
+    convert_listed(queued, job.conversion, ledger, f"{queue}-progress", job.log_columns)
+    return ledger
+
+
 def convert_stream(
     files: DataFrame,
     conversion: Conversion,
@@ -150,16 +166,15 @@ def convert_listed(
 ) -> None:
     """Convert each workbook version that a stream of folder listings names, once.
 
-    This suits trees with more files than one machine can list and remember, and it picks up files
-    that are saved again. Only paths are shuffled. The executors then fetch what lies at them now,
-    below ``conversion.root``; a file that is gone is logged as a failure.
+    The ledger tells which versions are done, and only paths are shuffled. The executors then fetch
+    what lies at those paths now; a file that is gone is logged as a failure.
     """
 
     def files_due(batch: DataFrame) -> DataFrame:
         versions = batch.groupBy(VERSION).max("length").toDF(*VERSION, "length")
-        return fetch_contents(_unlogged(versions, ledger, VERSION), conversion.root or "/")
+        return fetch_contents(_unlogged(versions, ledger, VERSION), conversion.root)
 
-    workbooks = arrivals.where(is_workbook_file())
+    workbooks = arrivals.where(has_workbook_ending())
     _convert_batches(workbooks, files_due, conversion, ledger, checkpoint, log_columns)
 
 

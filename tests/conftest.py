@@ -37,7 +37,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure the accuracy of estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

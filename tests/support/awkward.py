@@ -129,12 +129,13 @@ def _history(random: Random) -> dict[str, list[tuple]]:
         for _ in range(200)
     ]
     ledger = [
-        (pick(["a", "b"]), pick(paths[6:-5]), pick(TIMES), pick([None, pick(outputs)]), pick([1, 9]))
+        (pick("ab"), pick(paths[6:-5]), pick(TIMES), pick([None, pick(outputs)]), pick([1, 9]))
         for _ in range(200)
     ]
     ledger += [("c", path, IN_GAP, None, 3) for path in PATHS[:6] if "sub/" not in path]
     ledger += [("d", PATHS[0], TWICE, "/docs/a.pdf", 3), ("e", PATHS[3], IN_GAP, "/docs/b.pdf", 3)]
-    listed = [f"file:{path}" for path in outputs[10:]] + ["file:/x.PDF", "s3://x.pdf", "/docs/1.pdf"]
+    listed = [f"file:{path}" for path in outputs[10:]]
+    listed += ["file:/x.PDF", "s3://x.pdf", "/docs/1.pdf"]
     return {
         "file_arrivals": arrivals + arrivals[:20],
         "conversion_ledger": ledger + ledger[:20],
@@ -153,7 +154,8 @@ def _files() -> tuple[list[tuple], list[tuple]]:
                 <row r="8"><c r="C8" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c>
                     <c t="s"><v>3</v></c><c t="s"><v>2</v></c></row>
                 <row><c r="C9"><v>123456789012345678901234</v></c><c s="1"><v>45725.1042</v></c>
-                    <c s="2"><v>0.25</v></c><c t="e"><f>1/0</f><v>#DIV/0!</v></c><c><v>9</v></c></row>
+                    <c s="2"><v>0.25</v></c><c t="e"><f>1/0</f><v>#DIV/0!</v></c>
+                    <c><v>9</v></c></row>
                 <row><c r="D10" s="1"><v>0.5</v></c><c><f>A1</f></c><c t="b"><v>0</v></c></row>
                 <row r="12"><c r="D12" s="1"><v>59</v></c><c t="str"><f>A1</f><v>7</v></c></row>
                 <row r="70"><c r="Z70" s="1"/></row></sheetData>

@@ -1,6 +1,6 @@
 """A strict little PDF reader that shares no code with the library.
 
-It enters a file as a viewer does, by the cross-reference table and the page tree, and runs the
+It enters a file as a viewer does, by the table of offsets and the page tree, and runs the
 drawing operators to learn where each string and rectangle ends up.
 """
 

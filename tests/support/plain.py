@@ -129,7 +129,7 @@ def job_layout(data_dir: str, layout_id: int | None) -> dict[int, tuple]:
         return dict(enumerate(FALLBACK, 1))
     layout = {}
     for row in stored_rows(data_dir, "layout_sections"):
-        top, bottom, left, right = (row[end] for end in ("min_row", "max_row", "min_col", "max_col"))
+        top, bottom, left, right = row["min_row"], row["max_row"], row["min_col"], row["max_col"]
         if row["layout_id"] == layout_id and None not in (top, bottom, left, right):
             if 1 <= top <= bottom and 1 <= left <= right:
                 section = (row["title"], bool(row["page_break"]), (top, bottom, left, right))
@@ -194,7 +194,8 @@ def _read_package(package: zipfile.ZipFile) -> dict[str, Sheet]:
 
     sheets = {}
     for tab in _all(book, "sheet"):
-        sheet = sheets[tab.getAttribute("name")] = Sheet(state=tab.getAttribute("state") or "visible")
+        sheet = Sheet(state=tab.getAttribute("state") or "visible")
+        sheets[tab.getAttribute("name")] = sheet
         root, row_no = part(targets[tab.getAttribute("r:id")]), 0
         for row in _all(root, "row"):
             row_no, col_no = int(row.getAttribute("r") or row_no + 1), 0

@@ -27,6 +27,17 @@ def test_a_strict_failure_sets_the_exit_status(tmp_path, capsys):
     assert "b.xlsx (unreadable)" in capsys.readouterr().err
 
 
+def test_convert_volume_needs_its_settings(tmp_path, capsys):
+    put_files(tmp_path / "Volumes/main/inbox/lab", {"a.xlsx": main_sheet(A1="one")})
+    command = ["convert-volume", f"--root={tmp_path}", "--catalog-name=main", "--dest-schema=docs"]
+    command += ["--source-schema=inbox", "--source-volume=lab", "--dest-subfolder=new"]
+
+    assert main(command) == 1
+    assert "missing settings: dest_volume, dest_metadata_table" in capsys.readouterr().err
+    assert main([*command, "--dest-volume=pdf", "--dest-metadata-table=log"]) == 0
+    assert (tmp_path / "Volumes/main/docs/pdf/new/a.pdf").exists()
+
+
 def test_run_saves_the_result(spark, sample_dir, tmp_path):
     assert main(["run", "ledger_status", sample_dir, "--save", f"{tmp_path}/status"]) == 0
     assert spark.read.parquet(f"{tmp_path}/status").count() == 2

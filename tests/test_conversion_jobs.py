@@ -82,7 +82,9 @@ def test_convert_all_sheets(spark, data_dir, tmp_path):
             continue
         shown = {n: s.values for n, s in file.sheets.items() if s.state == "visible" and s.values}
         n_rows = sum(len({row for row, _ in values}) for values in shown.values())
-        texts = [name + "".join(cells[p].text for p in sorted(cells)) for name, cells in shown.items()]
+        texts = []
+        for name, cells in shown.items():
+            texts += [name, *[cells[position].text for position in sorted(cells)]]
         drawn = plain.letters_and_digits("".join(texts))
         expected.append((file.path, f"/out/{file.stem}.pdf", len(shown), n_rows, len(drawn)))
         claims[f"{file.stem}.pdf"].add(drawn)
@@ -184,11 +186,16 @@ def test_retry_failed(spark, data_dir, tmp_path):
     replaced = {row["path"] for row in stored_rows(data_dir, "later_files")}
     present = [file for file in plain.workbook_files(data_dir) if file.path not in replaced]
     present += plain.workbook_files(data_dir, "later_files")
-    retried = [file for file in present if file.path in attempts and not max(attempts[file.path])[1]]
+    failures = {
+        path: sum(not succeeded for _, succeeded in tries)
+        for path, tries in attempts.items()
+        if not max(tries)[1]
+    }
+    retried = [file for file in present if file.path in failures]
     report = conversions.retry_failed(spark, data_dir, str(tmp_path))
 
     assert retried
-    assert_rows(report, [(*f.ledger_row, sum(not ok for _, ok in attempts[f.path])) for f in retried])
+    assert_rows(report, [(*file.ledger_row, failures[file.path]) for file in retried])
     appended = [file.ledger_row for file in retried]
     assert_rows(stored_ledger(spark, tmp_path), history(data_dir) + appended)
     assert_pdfs_of(retried, tmp_path)

@@ -8,12 +8,14 @@ import pytest
 from sheetpress import storage
 from sheetpress.operators.conversion import Conversion, ConversionError
 from sheetpress.sinks.ledger import Ledger
+from sheetpress.sources import trees
+from sheetpress.sources.folders import scan_files
 from sheetpress.sources.tables import stream_table
-from sheetpress.streaming.conversion import FolderJob, convert_listed, run_folder_job
+from sheetpress.streaming.conversion import FolderJob, convert_listed, run_folder_job, run_tree_job
 from tests.support import plain
 from tests.support.awkward import IN_GAP
 from tests.support.pdf_reader import pdf_text
-from tests.support.tables import add_rows, assert_rows
+from tests.support.tables import add_rows, assert_rows, tuples
 from tests.support.workbooks import (
     SAVED_AT,
     file_row,
@@ -43,12 +45,14 @@ def write_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
-def test_every_workbook_is_logged_and_the_good_ones_are_printed(spark, job, tmp_path):
-    taken = {"a.b.xlsx": GOOD, "sub [1]/5% #é+.xlsm": GOOD, "c.xls": WITHOUT_SHEET, "~$d.xlsx": b"x"}
+@pytest.mark.parametrize("run_job", [run_folder_job, run_tree_job])
+def test_every_workbook_is_logged_and_the_good_ones_are_printed(spark, job, tmp_path, run_job):
+    taken = {"a.b.xlsx": GOOD, "sub [1]/5% #é+.xlsm": GOOD, "c.xls": WITHOUT_SHEET}
+    taken["~$d.xlsx"] = b"x"
     passed_over = {"e.XLSX": GOOD, "f.csv": GOOD, ".g.xlsx": GOOD, "_h/i.xlsx": GOOD, "j.xlsx": b""}
     put_files(tmp_path / "in", taken | passed_over, IN_GAP)
 
-    assert_rows(run_folder_job(spark, job).read(), logged(taken, IN_GAP))
+    assert_rows(run_job(spark, job).read(), logged(taken, IN_GAP))
     assert files_below(tmp_path / "out") == {"a.b.pdf", "5% #é+.pdf"}
     shown = pdf_text((tmp_path / "out/a.b.pdf").read_bytes())
     assert shown == "Run detailsOperatorop-1Measurements2.5"
@@ -153,6 +157,26 @@ def test_missing_settings_are_refused_before_any_work(job):
         Conversion("/out", sheet="")
 
 
+def test_executors_walk_a_tree_as_spark_lists_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "_ENTRIES_PER_WALK", 2)
+    names = [f"{a}/{b} é%20/{a}{b}.txt" for a in "abc" for b in "xy"] + ["top", ".git/a", "a/_b"]
+    put_files(tmp_path, {name: name.encode() for name in names} | {"a/empty": b""}, IN_GAP)
+
+    walked = trees.fetch_contents(trees.walk_files(spark, str(tmp_path)))
+    assert_rows(walked, tuples(scan_files(spark, str(tmp_path))))
+
+
+def test_the_tree_job_works_in_batches_and_takes_rewritten_files(spark, job, tmp_path):
+    first, again = {f"{n}.xlsx": GOOD for n in range(3)}, {"0.xlsx": main_sheet(A1="saved again")}
+    job = replace(job, files_per_batch=2)
+    put_files(tmp_path / "in", first)
+    assert len(run_tree_job(spark, job).commits()) >= 2
+    put_files(tmp_path / "in", again, IN_GAP)
+
+    assert_rows(run_tree_job(spark, job).read(), logged(first) + logged(again, IN_GAP))
+    assert "saved again" in pdf_text((tmp_path / "out/0.pdf").read_bytes())
+
+
 def test_listings_convert_each_version_once(spark, job, tmp_path):
     def announce(*versions):
         rows = [(f"file:/in/{name}", "lab", time, 9, IN_GAP) for name, time in versions]
@@ -162,7 +186,7 @@ def test_listings_convert_each_version_once(spark, job, tmp_path):
 
     ledger = Ledger(spark, job.ledger_folder)
     put_files(tmp_path / "in", {"a.xlsx": GOOD, "b.txt": b"x"})
-    announce(("a.xlsx", SAVED_AT), ("a.xlsx", SAVED_AT), ("b.txt", SAVED_AT), ("gone.xls", SAVED_AT))
+    announce(*[(name, SAVED_AT) for name in ("a.xlsx", "a.xlsx", "b.txt", "gone.xls")])
     put_files(tmp_path / "in", {"a.xlsx": main_sheet(A1="saved again")})
     announce(("a.xlsx", SAVED_AT), ("a.xlsx", IN_GAP))
 

@@ -82,10 +82,12 @@ def test_only_agreed_labels_count(spark, awkward_dir):
     labels = defaultdict(set)
     for row in stored_rows(awkward_dir, "layout_labels"):
         labels[row["workbook_id"]].add(row["layout_id"])
-    expected = [
-        (n, "train" if n % 5 else "test", *labels[n]) if len(labels[n]) == 1 else (n, "unlabelled", None)
-        for n in [row["workbook_id"] for row in stored_rows(awkward_dir, "opened_workbooks")]
-    ]
+    expected = []
+    for book in [row["workbook_id"] for row in stored_rows(awkward_dir, "opened_workbooks")]:
+        if len(labels[book]) == 1:
+            expected.append((book, "train" if book % 5 else "test", *labels[book]))
+        else:
+            expected.append((book, "unlabelled", None))
     rows = tuples(layouts.classify_layout(spark, awkward_dir))
 
     assert_rows([row[:3] for row in rows], expected)
@@ -105,7 +107,8 @@ def test_pdf_sizes_are_predicted_without_the_held_out_sizes(spark, large_dir, tm
 
     listing = [tuple(row.values()) for row in stored_rows(large_dir, "output_listing")]
     spoilt = [(path, time, 1 if path in errors else length) for path, time, length in listing]
-    again = ledger.predict_pdf_size(spark, with_table(large_dir, tmp_path, "output_listing", spoilt))
+    spoilt_dir = with_table(large_dir, tmp_path, "output_listing", spoilt)
+    again = ledger.predict_pdf_size(spark, spoilt_dir)
     assert_rows(again.select("dest_path", "predicted_bytes"), [row[::4] for row in rows])
 
 
@@ -139,7 +142,7 @@ def test_suggested_layouts_capture_the_values_that_they_claim(spark, large_dir):
         assert bounds == (section.min_row, section.max_row, section.min_col, section.max_col)
         assert section.title and section.section_no <= 5
         counts = filled[section.job_id]
-        inside = [(row, col) for row, col in counts if top <= row <= bottom and left <= col <= right]
+        inside = [(r, c) for r, c in counts if top <= r <= bottom and left <= c <= right]
         assert section.n_values == sum(map(counts.pop, inside))
         assert section.share == pytest.approx(section.n_values / totals[section.job_id])
         shares[section.job_id] += section.share

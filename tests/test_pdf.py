@@ -12,7 +12,9 @@ DOCUMENTS = {
     "plain": [("Run (1)", False, [["a\\b", None, "µ)"], ["two\nlines", "", "end"]])],
     "breaks": [("One", True, [["a"]]), ("Two", False, []), ("Three", True, [["b"]])],
     "tall row": [("Notes", False, [["first", WORDS, "x" * 9000, "last"], ["a", "b", "c", "d"]])],
-    "many rows": [("Log", False, [[str(n), "some words that wrap " * (n % 7)] for n in range(400)])],
+    "many rows": [
+        ("Log", False, [[str(n), "some words that wrap " * (n % 7)] for n in range(400)])
+    ],
     "wide": [("Plate", False, [[f"well number {n}" for n in range(40)]])],
     "many sections": [(f"Part {n}", False, [["x"]] * (n % 5 + 1)) for n in range(60)],
     "long title": [(WORDS, False, [["x"]])],

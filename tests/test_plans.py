@@ -37,7 +37,13 @@ def test_files_are_decoded_once_and_never_shuffled(spark, sample_dir, plan_of, s
 
 @pytest.mark.parametrize(
     "name",
-    ["extract_sections", "layout_coverage", "validate_layouts", "validate_settings", "revision_diff"],
+    [
+        "extract_sections",
+        "layout_coverage",
+        "validate_layouts",
+        "validate_settings",
+        "revision_diff",
+    ],
 )
 def test_range_and_prefix_matches_are_equi_joins_in_the_jvm(spark, sample_dir, plan_of, name):
     with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sheetpress.formats.folder import Folder
+from sheetpress.filesystems import Files
 from sheetpress.operators import upkeep
 from sheetpress.operators.conversion import Conversion, convert_files
 from sheetpress.sinks.current import CurrentTable
@@ -37,7 +37,7 @@ def test_files_replace_those_of_their_name_and_nulls_write_nothing(spark, tmp_pa
 
 def test_a_name_cannot_lead_out_of_its_folder(tmp_path):
     with pytest.raises(ValueError, match="outside"):
-        Folder(f"file:{tmp_path}/out").write("sub/../../a.pdf", b"x")
+        Files(f"file:{tmp_path}/out").write("sub/../../a.pdf", b"x")
     assert not files_below(tmp_path)
 
 

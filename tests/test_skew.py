@@ -51,7 +51,7 @@ def test_salted_join(spark, rows, how):
 
 
 @pytest.mark.parametrize("bitmap_words", [1, 2**21])
-def test_semi_and_anti_join_are_exact_even_with_a_full_bitmap(spark, rows, monkeypatch, bitmap_words):
+def test_semi_and_anti_join_are_exact_with_any_bitmap(spark, rows, monkeypatch, bitmap_words):
     monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
     keys = spark.range(0, 9000, 7).selectExpr("nullif(id, 7) AS id")
 

@@ -117,7 +117,8 @@ def test_load_measurements(spark, data_dir, tmp_path):
 def test_upsert_cell_table(spark, data_dir):
     current = {file.path: file for file in plain.convertible_files(data_dir) if file.main.values}
     for file in plain.convertible_files(data_dir, "later_files"):
-        if file.path not in current or current[file.path].modification_time < file.modification_time:
+        held = current.get(file.path)
+        if not held or held.modification_time < file.modification_time:
             current[file.path] = file
     expected = [
         (file.path, *position, file.modification_time, cell.kind, cell.text)

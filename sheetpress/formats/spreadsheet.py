@@ -32,7 +32,7 @@ UNREADABLE = (
     ValueError,
 )
 
-_CHUNK_BYTES = 256 * 1024
+_CHUNK_BYTES = 64 * 1024
 _MAX_INDEX = 2**31 - 1
 _WHOLE_SHEET = (1, _MAX_INDEX, 1, _MAX_INDEX)
 
@@ -86,15 +86,26 @@ class Workbook:
         self._styles = {str(style): style for style in range(len(self.formats))}
         self._strings = []
         if "sharedStrings" in parts:
-            for _, items in self._parse_in_steps(parts["sharedStrings"], "."):
+            for _, items, _ in self._parse_in_steps(parts["sharedStrings"], "."):
                 self._strings += [_joined_runs(item, space) for item in items]
 
-    def check(self, sheet: Sheet) -> None:
-        """Make sure that a sheet is complete and well formed, without looking at its cells."""
-        parser = expat.ParserCreate(namespace_separator="}")
+    def skim(self, sheet: Sheet) -> list[str]:
+        """Make sure that a sheet is complete and well formed, and give its merged ranges.
+
+        This passes over the cells, which is several times faster than reading them.
+        """
+
+        def note_merged(tag: str, attributes: dict) -> None:
+            if tag.endswith("}mergeCell"):
+                merged.append(attributes.get("ref"))
+
+        merged, parser = [], expat.ParserCreate(namespace_separator="}")
         for chunk in self._chunks(sheet.part):
+            if b"mergeCell" in chunk:
+                parser.StartElementHandler = note_merged
             parser.Parse(chunk, False)
         parser.Parse(b"", True)
+        return merged
 
     def pieces(
         self, sheet: Sheet, bounds: tuple = _WHOLE_SHEET, formulas: bool = False
@@ -102,12 +113,12 @@ class Workbook:
         """The cells within ``bounds`` that hold a value, in at least one piece.
 
         With ``formulas``, those are flagged, and listed even if they have no result. The last piece
-        has the extent and the merged ranges of the whole sheet.
+        has the merged ranges of the whole sheet, and its extent unless that lies below ``bounds``.
         """
         min_row, max_row, min_col, max_col = bounds
         row_no = last_row = last_col = 0
         column_of = cache(column_number)
-        for root, rows in self._parse_in_steps(sheet.part, "{*}sheetData"):
+        for root, rows, is_last in self._parse_in_steps(sheet.part, "{*}sheetData"):
             space, cells = _namespace(root), {}
             cell_tag, value_tag, formula_tag = space + "c", space + "v", space + "f"
             for row in rows:
@@ -135,6 +146,9 @@ class Workbook:
                         cells[row_no, col_no] = found
                 if col_no and row_no > last_row:
                     last_row = row_no
+            if last_row > max_row and not is_last:
+                yield Piece(cells, last_row, last_col, self.skim(sheet))
+                return
             merged = [entry.get("ref") for entry in root.iterfind(f"{space}mergeCells/*")]
             yield Piece(cells, last_row, last_col, merged)
 
@@ -171,18 +185,21 @@ class Workbook:
         return ElementTree.fromstringlist(self._chunks(part))
 
     def _parse_in_steps(self, part: str, parent_path: str) -> Iterator[tuple]:
-        """Parse a long part in bounded memory, detaching one element's children as they end."""
+        """Parse a long part in bounded memory, detaching one element's children as they end.
+
+        Each step gives the root, the children that have ended, and whether it is the last step.
+        """
         builder = ElementTree.TreeBuilder()
         holder = builder.start("holder", {})
         parser = ElementTree.XMLParser(target=builder)
         for chunk in self._chunks(part):
             parent = holder.find("*/" + parent_path)
             if parent is not None:
-                yield holder[0], parent[:-1]
+                yield holder[0], parent[:-1], False
                 del parent[:-1]
             parser.feed(chunk)
         parser.close()
-        yield holder[0], holder.findall(f"*/{parent_path}/*")
+        yield holder[0], holder.findall(f"*/{parent_path}/*"), True
 
 
 def _number(stored: str) -> float | None:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.paths import is_workbook_file
-from sheetpress.layouts import DEFAULT_SHEET
+from sheetpress.functions.ranges import layout_column
+from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout
 from sheetpress.operators.audits import is_failure, path_states
-from sheetpress.operators.conversion import Conversion, convert_files
+from sheetpress.operators.conversion import Conversion, convert_files, cut_files
 from sheetpress.operators.joins import semi_join
 from sheetpress.sinks.current import CurrentTable
 from sheetpress.sinks.ledger import Ledger, ledger_rows
@@ -86,6 +87,32 @@ def stored_cells(spark: SparkSession, location: str) -> DataFrame:
     return CurrentTable(spark, location, _CELL_SCHEMA, ["path"]).read().where("row_no IS NOT NULL")
 
 
+def compare_rewrites(
+    old_files: DataFrame,
+    new_files: DataFrame,
+    sheet: str = DEFAULT_SHEET,
+    layout: Layout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """For each path in both: the ``effect`` that the new file has on its document.
+
+    It is ``edited`` or ``unchanged`` if both convert, and else ``repaired``, ``broken`` or
+    ``still_failing``. Each file is reduced to a digest of its sections before the two meet.
+    """
+    paths = staged(old_files.select("path").join(new_files, "path", "left_semi"))
+
+    def digests(files: DataFrame, side: str) -> DataFrame:
+        documents = cut_files(semi_join(files, paths), layout_column(layout), sheet)
+        shown = "transform(sections.grid, grid -> transform(flatten(grid), text -> nvl(text, '')))"
+        digest = f"sha2(to_json({shown}), 256)"
+        return documents.selectExpr("path", f"modification_time {side}_time", f"{digest} {side}")
+
+    effect = """CASE WHEN old = new THEN 'unchanged' WHEN old != new THEN 'edited'
+        WHEN new IS NOT NULL THEN 'repaired' WHEN old IS NOT NULL THEN 'broken'
+        ELSE 'still_failing' END"""
+    pairs = digests(old_files, "old").join(digests(new_files, "new"), "path")
+    return pairs.selectExpr("path", "old_time", "new_time", f"{effect} AS effect")
+
+
 def _changed_paths(files: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.groupBy("path").agg(F.max("modification_time").alias("known_time"))
     return staged(

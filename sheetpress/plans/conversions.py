@@ -26,7 +26,7 @@ from sheetpress.operators.documents import render_visible_sheets
 from sheetpress.operators.listings import plan_outputs
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import save_table, staged
-from sheetpress.sources.pdfs import letters_and_digits, read_pages
+from sheetpress.sources.pdfs import fetch_pages, letters_and_digits, read_pages
 from sheetpress.sources.tables import (
     file_table,
     read_table,
@@ -34,7 +34,6 @@ from sheetpress.sources.tables import (
     stream_table,
     workbook_files,
 )
-from sheetpress.sources.trees import fetch_contents
 from sheetpress.sources.workbooks import read_sheet
 from sheetpress.storage import work_folder
 from sheetpress.streaming.conversion import convert_stream
@@ -208,5 +207,4 @@ def _convert_and_read_back(spark: SparkSession, data_dir: str, work_dir: str) ->
     conversion = replace(_standard_conversion(spark, work_dir), keep_folders=True)
     converted = convert_files(workbook_files(spark, data_dir), conversion)
     written = staged(converted.where("dest_path IS NOT NULL").select("path", "dest_path"))
-    found = read_pages(fetch_contents(written, conversion.root, "dest_path"), "content")
-    return found.where("pages IS NOT NULL")
+    return fetch_pages(written, conversion.root).where("pages IS NOT NULL")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.formats.pdf import page_texts
+from sheetpress.sources.trees import fetch_contents
 from sheetpress.tasks import flat_map_rows
 
 
@@ -15,6 +16,17 @@ def read_pages(rows: DataFrame, column: str = "pdf", keep_bytes: bool = False) -
     return flat_map_rows(rows, _unpack_pages, [column], "pages array<string>", keeps)
 
 
+def fetch_pages(logged: DataFrame, root: str = "") -> DataFrame:
+    """Add the ``pages`` of the PDF that now lies at each ``dest_path``, below ``root``."""
+    return read_pages(fetch_contents(logged, root, "dest_path"), "content")
+
+
+def check_pdfs(ledger: DataFrame, root: str = "") -> DataFrame:
+    """Add ``pdf_found``: whether a complete PDF lies where the ledger says. False for a failure."""
+    fetched = fetch_pages(ledger, root)
+    return fetched.withColumn("pdf_found", F.col("pages").isNotNull()).drop("pages")
+
+
 def letters_and_digits(pages: str = "pages") -> Column:
     """The ASCII letters and digits of all pages: a fingerprint that wrapping does not affect."""
     return F.expr(f"regexp_replace(array_join({pages}, ''), '[^A-Za-z0-9]+', '')")

@@ -51,12 +51,16 @@ def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
 
 
 def fetch_contents(listing: DataFrame, root: str = "", path: str = "path") -> DataFrame:
-    """Add the ``content`` that now lies at each ``path``, below ``root``; null if it is gone."""
+    """Add the ``content`` that now lies at each ``path``, below ``root``; null if there is none."""
     spark = listing.sparkSession
     files = Files(root and storage.qualified(spark, root))
-    dealt_out = listing.repartition(shuffle_partitions(spark), path)
+    dealt_out = listing.repartition(shuffle_partitions(spark), *listing.columns)
     named = dealt_out.withColumn("_name", local_path(path))
-    return flat_map_rows(named, lambda name: [(files.read(name),)], ["_name"], "content binary")
+    return flat_map_rows(named, partial(_fetch, files), ["_name"], "content binary")
+
+
+def _fetch(files: Files, name: str | None) -> list[tuple]:
+    return [(files.read(name) if name else None,)]
 
 
 def _walk(files: Files, start: str) -> Iterator[tuple]:

@@ -25,7 +25,7 @@ _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _STORED = """date1904 boolean, formats array<struct<id string, code string>>,
     stored_cells array<struct<row_no int, col_no int, type string, stored string, number double,
                               style int, has_formula boolean>>"""
-_PIECES_IN_MEMORY = 64
+_PIECES_IN_MEMORY = 256
 
 
 def read_sheet(
@@ -36,7 +36,8 @@ def read_sheet(
     Adds ``sheet_names``, and the sheet's printed ``cells``, ``last_row`` and ``merged`` ranges. A
     file that cannot give the sheet has a ``cause`` (``missing_file``, ``legacy_format``,
     ``unreadable`` or ``missing_sheet``) and an ``error`` in words instead. Ranges and sheet name
-    may be columns, to differ from file to file.
+    may be columns, to differ from file to file. Rows below the ranges are only skimmed, so
+    ``last_row`` is exact only for a sheet that does not go on below them.
     """
     ranges = ranges if isinstance(ranges, Column) else ranges_column(ranges)
     reach = """IF(size(_reach) = 0, array(0, 0, 0, 0), array(array_min(_reach.min_row),
@@ -53,7 +54,7 @@ def read_sheet(
 
 
 def read_pieces(files: DataFrame, sheet: str | None = None, typed: bool = False) -> DataFrame:
-    """The sheets of every readable file, or the one named, as pieces of a few thousand ``cells``.
+    """The sheets of every readable file, or the one named, as pieces of some thousand ``cells``.
 
     Adds ``sheet_no``, ``sheet_name``, ``visibility`` and the sheet's sorted ``used_columns``; its
     ``last_row`` and ``last_col`` so far; and the piece's ``n_values`` and the ``n_values_before``
@@ -80,8 +81,9 @@ def read_cells(files: DataFrame, sheet: str | None = None, keep_empty: bool = Fa
     """
     unnest = F.inline_outer if keep_empty else F.inline
     passed = [name for name in files.columns if name != "content"]
-    pieces = read_pieces(files, sheet, typed=True)
-    return pieces.select(*passed, "sheet_name", unnest(F.coalesce("cells", F.array())))
+    # For a bare column Spark would add a test for emptiness, and decode the cells again for it.
+    cells = unnest(F.coalesce("cells", F.array()))
+    return read_pieces(files, sheet, typed=True).select(*passed, "sheet_name", cells)
 
 
 def _decoded(stored: DataFrame, typed: bool = False) -> DataFrame:
@@ -137,7 +139,7 @@ def _pieces(workbook: Workbook, name: str | None, **options) -> Iterator[tuple[i
         if name in (None, sheet.name):
             yield from ((sheet_no, sheet, piece) for piece in workbook.pieces(sheet, **options))
         else:
-            workbook.check(sheet)
+            workbook.skim(sheet)
 
 
 def _stored(workbook: Workbook, piece: Piece) -> tuple:

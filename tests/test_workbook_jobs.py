@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from sheetpress.plans import streams, workbooks
+from sheetpress.plans import sections, streams, workbooks
 from tests.support import plain
 from tests.support.html_reader import Html
-from tests.support.tables import assert_rows, tuples
+from tests.support.tables import assert_rows, stored_rows, tuples
 
 
 def typed_values(cell):
@@ -128,6 +128,48 @@ def test_upsert_cell_table(spark, data_dir):
     assert_rows(workbooks.upsert_cell_table(spark, data_dir), expected)
 
 
+def test_archive_workbooks(spark, data_dir, tmp_path):
+    report = workbooks.archive_workbooks(spark, data_dir, str(tmp_path))
+
+    sources = {
+        job["job_id"]: "file:/Volumes/{catalog_name}/{source_schema}/{source_volume}/".format(**job)
+        for job in stored_rows(data_dir, "job_settings")
+        if all(job[name] for name in job.keys() - {"dest_subfolder", "layout_id"})
+    }
+    expected, positions = [], []
+    for file in plain.workbook_files(data_dir):
+        if file.sheets:
+            job_id = min((n for n in sources if file.path.startswith(sources[n])), default=None)
+            n_values = sum(len(sheet.values) for sheet in file.sheets.values())
+            expected.append((file.path, job_id, len(file.sheets), n_values))
+    for file in plain.convertible_files(data_dir):
+        for row_no, row in file.main.grid(8, 50, 3, 9).items():
+            for col_no, cell in enumerate(row, 3):
+                too_long = cell.kind == "int" and abs(cell.value) >= 2**63
+                text = str(float(cell.value)) if too_long else cell.text
+                positions.append((file.path, row_no, col_no, text))
+    assert_rows(report, expected)
+    opened = spark.read.parquet(f"{tmp_path}/opened_workbooks.parquet")
+    cut_again = sections.extract_range(spark, str(tmp_path)).join(opened, "workbook_id")
+    assert_rows(cut_again.select("path", "row_no", "col_no", "cell_text"), positions)
+
+
+def test_rewrite_effects(spark, data_dir):
+    def document(file):
+        grids = [file.main.grid(*bounds).values() for _, _, bounds in plain.STANDARD]
+        return [[cell.text for row in grid for cell in row] for grid in grids]
+
+    olds, expected = {file.path: file for file in plain.workbook_files(data_dir)}, []
+    for new in plain.workbook_files(data_dir, "later_files"):
+        if old := olds.get(new.path):
+            if old.main and new.main:
+                effect = "unchanged" if document(old) == document(new) else "edited"
+            else:
+                effect = "repaired" if new.main else "broken" if old.main else "still_failing"
+            expected.append((new.path, old.modification_time, new.modification_time, effect))
+    assert_rows(workbooks.rewrite_effects(spark, data_dir), expected)
+
+
 def test_stream_sections(spark, data_dir):
     ranges = [(1, 18, 1, 2), (8, 50, 3, 6), (8, 50, 7, 9), (8, 50, 10, 12)]
     expected = [

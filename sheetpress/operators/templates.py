@@ -24,10 +24,10 @@ _SHAPE_ROWS, _SHAPE_COLS = 50, 12
 # templates with a fifth of the dimensions.
 _OUTLINE_STRETCHES = [(first, first + 4) for first in range(1, _SHAPE_ROWS, 5)]
 _OUTLINES_PER_TASK = 100_000
-# The classifier sees every position, and also whether a column is used at all in some stretches of
-# rows, which lets it overlook gaps and tables that are shifted by a row or two.
-_CLASSIFIER_STRETCHES = [(1, 7), (8, 12), (13, 25), (26, 50), (8, 50)]
-_CLASSIFIER_STRETCHES += [(row_no, row_no) for row_no in range(1, _SHAPE_ROWS + 1)]
+# The classifier sees whether a column is used at all in these stretches of rows, where templates
+# keep their details, headers and gaps. So it overlooks missing cells and slightly shifted tables.
+_CLASSIFIER_STRETCHES = [(1, 6), (7, 7), (8, 8), (9, 9), (13, 18), (19, 25), (26, 27), (28, 50)]
+_CLASSIFIER_STRETCHES += [(8, 12), (8, 50)]
 
 
 def sheet_shapes(cells: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def convert_stream(
             batch = anti_join(batch, set_aside.select("path"))
         if not skip_logged:
             return batch
-        paths = _unlogged(batch.select("path"), ledger, ["path"])
+        paths = _unlogged(staged(batch.select("path")), ledger, ["path"])
         return None if paths.isEmpty() else semi_join(batch, paths)
 
     _convert_batches(files, files_due, conversion, ledger, checkpoint, log_columns)

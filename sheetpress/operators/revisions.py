@@ -10,16 +10,19 @@ from sheetpress.functions.ranges import inside_any
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout, ranges_of
 from sheetpress.operators.joins import salted_join, sift
 from sheetpress.operators.skew import with_earlier_max
-from sheetpress.sinks.tables import staged
+from sheetpress.storage import checkpointed
 
-_ROWS_PER_SPLIT = 1024
+# Revisions are compared in stretches of a column, each this many rows long.
+_STRETCH_ROWS = 256
+_STRETCH = ["sheet_name", "col_no", "stretch_no"]
+_PAIR = ["workbook_id", "previous_id"]
 
 
 def revision_pairs(workbooks: DataFrame) -> DataFrame:
     """``workbook_id`` and ``previous_id`` of consecutive openings of a path, by time, then id."""
     order = ["modification_time", "workbook_id"]
     linked = with_earlier_max(workbooks, "path", order, F.struct(*order), "previous")
-    pairs = linked.select("workbook_id", F.col("previous.workbook_id").alias("previous_id"))
+    pairs = linked.selectExpr("workbook_id", "previous.workbook_id AS previous_id")
     return pairs.where("previous_id IS NOT NULL")
 
 
@@ -32,32 +35,44 @@ def changed_cells(
     """One row per position whose kind or text differs between consecutive revisions.
 
     ``in_layout`` tells whether the change reaches what ``layout`` prints of ``sheet``. Workbooks
-    without revisions are sifted out at the scan. Each other cell is tagged with the one or two
-    comparisons that it takes part in, and then meets its counterpart by position, so a huge
-    workbook is spread over the cluster like any other.
+    without revisions are sifted out at the scan. The others meet stretch by stretch, so a huge one
+    is spread over the cluster, and only stretches that differ are taken apart.
     """
-    roles = staged(revision_pairs(workbooks)).selectExpr(
-        "workbook_id", "previous_id", "explode(array(workbook_id, previous_id)) AS source_id"
-    )
-    values = cells.where(has_value()).withColumnRenamed("workbook_id", "source_id")
-    revised = sift(values, roles.select("source_id"))
-    tagged = salted_join(revised, roles, ["source_id"], F.expr(f"row_no DIV {_ROWS_PER_SPLIT}"))
-    position = ["workbook_id", "sheet_name", "row_no", "col_no", "previous_id"]
-    # A group has two rows at most, so combining before the shuffle would only cost a sort.
-    compared = (
-        tagged.withColumn("value", F.struct("kind", cell_text().alias("text")))
-        .repartition(*position)
-        .groupBy(position)
+    pairs = checkpointed(revision_pairs(workbooks))
+    roles = pairs.withColumn("source_id", F.explode(F.array(_PAIR)))
+    revised = sift(cells.withColumnRenamed("workbook_id", "source_id"), roles.select("source_id"))
+    sides = salted_join(checkpointed(_stretches(revised)), roles, ["source_id"], "stretch_no")
+    by_row = """map_zip_with(map_from_entries(older), map_from_entries(newer),
+        (row_no, old, new) -> struct(old AS old, new AS new))"""
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    return (
+        sides.groupBy(*_PAIR, *_STRETCH)
         .agg(
-            F.expr("max(value) FILTER (WHERE source_id = previous_id) AS old"),
-            F.expr("max(value) FILTER (WHERE source_id = workbook_id) AS new"),
+            F.expr("flatten(collect_list(values) FILTER (WHERE source_id = previous_id)) AS older"),
+            F.expr("flatten(collect_list(values) FILTER (WHERE source_id = workbook_id)) AS newer"),
+        )
+        .where("older != newer")
+        .selectExpr(*_PAIR, *_STRETCH, f"explode({by_row}) AS (row_no, both)")
+        .select("*", "both.*")
+        .where("old IS DISTINCT FROM new")
+        .select(
+            "workbook_id",
+            "sheet_name",
+            "row_no",
+            "col_no",
+            "previous_id",
+            F.expr(change).alias("change_type"),
+            F.col("old.text").alias("old_text"),
+            F.col("new.text").alias("new_text"),
+            ((F.col("sheet_name") == sheet) & inside_any(ranges_of(layout))).alias("in_layout"),
         )
     )
-    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-    return compared.where("old IS DISTINCT FROM new").select(
-        *position,
-        F.expr(change).alias("change_type"),
-        F.col("old.text").alias("old_text"),
-        F.col("new.text").alias("new_text"),
-        ((F.col("sheet_name") == sheet) & inside_any(ranges_of(layout))).alias("in_layout"),
+
+
+def _stretches(cells: DataFrame) -> DataFrame:
+    return (
+        cells.where(has_value())
+        .withColumns({"stretch_no": F.expr(f"row_no DIV {_STRETCH_ROWS}"), "text": cell_text()})
+        .groupBy("source_id", *_STRETCH)
+        .agg(F.expr("sort_array(collect_list(struct(row_no, struct(kind, text)))) AS values"))
     )

@@ -7,7 +7,7 @@ streams, and its throughput grows with the number of cores.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,9 +20,10 @@ from sheetpress.functions.grids import sections_sql
 from sheetpress.functions.paths import flat_pdf_name, local_path, mirrored_pdf_name
 from sheetpress.functions.ranges import inside_any_sql, layout_column
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout, ranges_of
-from sheetpress.operators.documents import measure_sections, render_documents
+from sheetpress.operators.documents import render_documents, render_visible_sheets
 from sheetpress.operators.settings import assign_files, with_layout
-from sheetpress.sinks.files import write_files
+from sheetpress.sinks.files import file_writer
+from sheetpress.sources.pdfs import page_reader
 from sheetpress.sources.workbooks import read_sheet
 
 _FAILURE_PREFIX = "cannot convert workbook "
@@ -64,35 +65,51 @@ def require_settings(**settings: str | None) -> None:
         raise ValueError(f"missing settings: {', '.join(missing)}")
 
 
-def convert_files(files: DataFrame, conversion: Conversion, keep_pdf: bool = False) -> DataFrame:
+def cut_files(files: DataFrame, layout: Column, sheet: str | Column = DEFAULT_SHEET) -> DataFrame:
+    """Decode each file and add its ``sections``, which are null if it has a ``cause`` to fail."""
+    sheets = read_sheet(files, layout, sheet).withColumn("layout", layout)
+    sections = F.expr(f"IF(cause IS NULL, {sections_sql('layout')}, NULL)")
+    return sheets.withColumn("sections", sections).drop("layout", "last_row", "merged")
+
+
+def convert_files(files: DataFrame, conversion: Conversion, read_back: bool = False) -> DataFrame:
     """Convert each file, writing the PDFs as the result is computed.
 
     Replaces ``content`` by ``dest_path``, ``n_pages``, ``sheet_names`` and ``outcome``. A file that
     fails has a null ``dest_path``, and a ``cause`` and ``error`` as ``read_sheet`` gives them.
+    ``read_back`` adds ``pages``, the text read from each PDF's own bytes.
     """
-    documents = cut_files(files, layout_column(conversion.layout), conversion.sheet)
+    documents = cut_files(files, layout_column(conversion.layout), conversion.sheet).drop("cells")
     if conversion.strict:
-        failure = F.concat(F.lit(_FAILURE_PREFIX), F.to_json(F.struct("path", "cause", "error")))
+        failure = f"'{_FAILURE_PREFIX}' || to_json(struct(path, cause, error))"
         # As a filter, the check cannot be pruned away with an unused column.
-        documents = documents.where(F.assert_true(F.col("cause").isNull(), failure).isNull())
-    written = write_pdfs(render_documents(documents.drop("cells")), conversion, keep_pdf)
-    return written.withColumn("outcome", F.coalesce("cause", F.lit("converted")))
+        documents = documents.where(f"assert_true(cause IS NULL, {failure}) IS NULL")
+    written = _render_and_write(render_documents, documents, conversion, read_back)
+    return written.withColumn("outcome", F.expr("coalesce(cause, 'converted')"))
 
 
-def cut_files(files: DataFrame, layout: Column, sheet: str | Column = DEFAULT_SHEET) -> DataFrame:
-    """Decode each file and add its ``sections``, which are null if it has a ``cause`` to fail."""
-    sheets = read_sheet(files, layout, sheet).withColumn("layout", layout)
-    sections = F.expr(f"IF(cause IS NULL, {sections_sql('layout')}, NULL)")
-    return sheets.withColumn("sections", sections).drop("layout", "last_row", "merged")
+def convert_whole_files(
+    files: DataFrame, conversion: Conversion, read_back: bool = False
+) -> DataFrame:
+    """Print every visible sheet of each readable file, in place of one sheet's layout."""
+    return _render_and_write(render_visible_sheets, files, conversion, read_back)
 
 
-def write_pdfs(rendered: DataFrame, conversion: Conversion, keep_pdf: bool = False) -> DataFrame:
-    """Write each row's ``pdf`` under the name that its ``path`` calls for; add ``dest_path``."""
-    name = mirrored_pdf_name() if conversion.keep_folders else flat_pdf_name()
-    folder = conversion.output_folder.rstrip("/") + "/"
-    written = write_files(rendered, conversion.root + folder, name, "pdf", keep_content=keep_pdf)
-    dest_path = F.when(F.col("written"), F.concat(local_path(F.lit(folder)), name))
-    return written.withColumn("dest_path", dest_path).drop("written")
+def convert_gaining_files(
+    files: DataFrame, old_layout: Layout, conversion: Conversion, read_back: bool = False
+) -> DataFrame:
+    """After a change of layout, convert only the files that have values which the new layout
+    prints and the old one did not. Adds their number as ``gained_cells``."""
+    gained = f"""size(filter(cells, cell -> cell.kind IS NOT NULL
+        AND {inside_any_sql("cell", ranges_of(conversion.layout))}
+        AND NOT {inside_any_sql("cell", ranges_of(old_layout))}))"""
+    affected = (
+        cut_files(files, layout_column(conversion.layout), conversion.sheet)
+        .where("cause IS NULL")
+        # A filter on the count would be pushed below the decoding, and decode the cells again.
+        .withColumn("gained_cells", F.expr(f"explode(array_remove(array({gained}), 0))"))
+    )
+    return _render_and_write(render_documents, affected.drop("cells"), conversion, read_back)
 
 
 def convert_for_jobs(
@@ -107,29 +124,15 @@ def convert_for_jobs(
         "job_id", "source_folder", "output_folder", "ledger_table", "worksheet_name", "layout"
     )
     documents = cut_files(assign_files(files, jobs), F.col("layout"), F.col("worksheet_name"))
-    measured = measure_sections(documents).selectExpr(
-        *["job_id", "ledger_table", "output_folder", "path", "modification_time", "length"],
-        *["sections", "n_sections", "bigint(n_table_rows) AS n_grid_rows"],
+    measured = documents.drop("cells").selectExpr(
+        "*",
+        "array_size(sections) AS n_sections",
+        "bigint(array_size(flatten(sections.grid))) AS n_grid_rows",
     )
     dest_path = F.concat_ws("/", "output_folder", flat_pdf_name())
-    written = write_files(render_documents(measured), root, dest_path, "pdf")
-    return written.withColumn("dest_path", F.when(F.col("written"), dest_path))
-
-
-def convert_gaining_files(
-    files: DataFrame, old_layout: Layout, conversion: Conversion, keep_pdf: bool = False
-) -> DataFrame:
-    """After a change of layout, convert only the files that have values which the new layout
-    prints and the old one did not. Adds their number as ``gained_cells``."""
-    gained = f"""size(filter(cells, cell -> cell.kind IS NOT NULL
-        AND {inside_any_sql("cell", ranges_of(conversion.layout))}
-        AND NOT {inside_any_sql("cell", ranges_of(old_layout))}))"""
-    affected = (
-        cut_files(files, layout_column(conversion.layout), conversion.sheet)
-        .withColumn("gained_cells", F.expr(gained))
-        .where("gained_cells > 0")
-    )
-    return write_pdfs(render_documents(affected.drop("cells")), conversion, keep_pdf)
+    writer = file_writer(files.sparkSession, root, dest_path, "pdf")
+    written = render_documents(measured, then=[writer])
+    return written.withColumn("dest_path", F.when(F.col("written"), dest_path)).drop("written")
 
 
 @contextmanager
@@ -143,3 +146,16 @@ def conversion_errors() -> Iterator[None]:
             raise
         details, _ = json.JSONDecoder().raw_decode("{" + rest)
         raise ConversionError(**details) from failure
+
+
+def _render_and_write(
+    render: Callable[..., DataFrame], rows: DataFrame, conversion: Conversion, read_back: bool
+) -> DataFrame:
+    """Write each PDF under the name that its ``path`` calls for, and add ``dest_path``."""
+    name = mirrored_pdf_name() if conversion.keep_folders else flat_pdf_name()
+    folder = conversion.output_folder.rstrip("/") + "/"
+    location = conversion.root + folder
+    writer = file_writer(rows.sparkSession, location, name, "pdf", keep_content=read_back)
+    written = render(rows, then=[writer, page_reader()] if read_back else [writer])
+    dest_path = F.when(F.col("written"), F.concat(local_path(F.lit(folder)), name))
+    return written.withColumn("dest_path", dest_path).drop("written")

@@ -1,4 +1,8 @@
-"""Turn cut sections into HTML and PDF documents."""
+"""Turn cut sections into HTML and PDF documents.
+
+The functions that render PDFs take further steps in ``then``, such as writing them to files. Those
+run in the same Python worker, so the bytes need not pass through the JVM in between.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from sheetpress.functions.markup import column_width_sql, page_html, section_htm
 from sheetpress.functions.typesetting import block_sql, undrawn_count_sql
 from sheetpress.session import shuffle_partitions
 from sheetpress.sources.workbooks import read_pieces
-from sheetpress.tasks import flat_map_rows, fold_runs
+from sheetpress.tasks import Step, run_steps
 
 _PDF = "pdf binary, n_pages int"
 
@@ -37,13 +41,7 @@ def html_sections(documents: DataFrame, key: str) -> DataFrame:
 
 def html_pages(documents: DataFrame) -> DataFrame:
     """Replace ``sections`` by one ``html`` page, its ``visible_text`` and counts of its parts."""
-    pages = measure_sections(documents).withColumn("html", page_html()).drop("sections")
-    return pages.withColumn("visible_text", visible_text())
-
-
-def measure_sections(documents: DataFrame) -> DataFrame:
-    """Count the ``sections`` of each row, and their tables, page breaks, rows and cells."""
-    return documents.selectExpr(
+    measured = documents.selectExpr(
         "*",
         "array_size(sections) AS n_sections",
         "array_size(filter(sections, part -> size(part.grid) > 0)) AS n_tables",
@@ -51,16 +49,18 @@ def measure_sections(documents: DataFrame) -> DataFrame:
         "array_size(flatten(sections.grid)) AS n_table_rows",
         "array_size(flatten(flatten(sections.grid))) AS n_table_cells",
     )
+    pages = measured.withColumn("html", page_html()).drop("sections")
+    return pages.withColumn("visible_text", visible_text())
 
 
-def render_documents(documents: DataFrame) -> DataFrame:
+def render_documents(documents: DataFrame, then: Sequence[Step] = ()) -> DataFrame:
     """Replace ``sections`` by ``pdf`` and ``n_pages``, row by row; null sections give nulls."""
     block = block_sql("part.title", "part.starts_page", "part.grid")
     typeset = documents.withColumn("sections", F.expr(f"transform(sections, part -> {block})"))
-    return flat_map_rows(typeset, _pack_document, ["sections"], _PDF)
+    return run_steps(typeset, Step(_pack_document, ["sections"], _PDF), *then)
 
 
-def render_bands(bands: DataFrame) -> DataFrame:
+def render_bands(bands: DataFrame, then: Sequence[Step] = ()) -> DataFrame:
     """One PDF per workbook from its section bands, which are typeset wherever they lie.
 
     Also gives ``min_pages``, the pages that the page breaks alone call for, and ``undrawn_chars``,
@@ -76,11 +76,12 @@ def render_bands(bands: DataFrame) -> DataFrame:
     )
     n_tasks = shuffle_partitions(bands.sparkSession)
     in_order = parts.repartition(n_tasks, "workbook_id").sortWithinPartitions(order)
-    rendered = _pack_runs(in_order, "workbook_id", {"n_breaks": "int", "undrawn_chars": "bigint"})
+    pack = _packer({"n_breaks": "int", "undrawn_chars": "bigint"})
+    rendered = run_steps(in_order.drop("place", "rows_before"), pack, *then)
     return rendered.withColumn("min_pages", F.expr("n_breaks + 1")).drop("n_breaks")
 
 
-def render_visible_sheets(files: DataFrame) -> DataFrame:
+def render_visible_sheets(files: DataFrame, then: Sequence[Step] = ()) -> DataFrame:
     """One PDF per readable file, by ``path``, that shows every visible sheet whole.
 
     Each sheet with a value starts a page under its name, without its empty rows and columns. Also
@@ -100,16 +101,16 @@ def render_visible_sheets(files: DataFrame) -> DataFrame:
         "int(opens_sheet) AS n_sections",
         "zeroifnull(array_size(grid)) AS n_table_rows",
     )
-    return _pack_runs(parts, "path", {"n_sections": "int", "n_table_rows": "bigint"})
+    return run_steps(parts, _packer({"n_sections": "int", "n_table_rows": "bigint"}), *then)
 
 
-def _pack_runs(parts: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
-    """One PDF per run of rows with a ``block``, and the sums of the typed columns in ``counts``.
+def _packer(counts: Mapping[str, str]) -> Step:
+    """A step that makes one PDF of a run of ``block`` values, and sums the typed ``counts``.
 
     The task streams through the blocks and holds only the compressed pages.
     """
     totals = ", ".join(f"{name} {data_type}" for name, data_type in counts.items())
-    return fold_runs(parts, key, _pack_parts, ["block", *counts], f"{_PDF}, {totals}")
+    return Step(_pack_parts, ["block", *counts], f"{_PDF}, {totals}", per_run=True)
 
 
 def _pack_document(blocks: list[dict] | None) -> list[tuple]:

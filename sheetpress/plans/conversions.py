@@ -20,13 +20,12 @@ from sheetpress.operators.conversion import (
     convert_files,
     convert_for_jobs,
     convert_gaining_files,
-    write_pdfs,
+    convert_whole_files,
 )
-from sheetpress.operators.documents import render_visible_sheets
 from sheetpress.operators.listings import plan_outputs
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sinks.tables import save_table, staged
-from sheetpress.sources.pdfs import fetch_pages, letters_and_digits, read_pages
+from sheetpress.sources.pdfs import fetch_pages, letters_and_digits
 from sheetpress.sources.tables import (
     file_table,
     read_table,
@@ -49,9 +48,9 @@ def plan_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_workbooks(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Convert all waiting workbooks in one batch, and report the pages and text of each PDF."""
     conversion = _standard_conversion(spark, work_dir)
-    converted = convert_files(workbook_files(spark, data_dir), conversion, keep_pdf=True)
+    converted = convert_files(workbook_files(spark, data_dir), conversion, read_back=True)
     text = letters_and_digits().alias("pdf_text")
-    report = read_pages(converted).select("path", "dest_path", "n_pages", text)
+    report = converted.select("path", "dest_path", "n_pages", text)
     return save_table(report, f"{conversion.root}/report")
 
 
@@ -76,8 +75,7 @@ def pdf_page_text(spark: SparkSession, data_dir: str, work_dir: str = "") -> Dat
 def convert_all_sheets(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Print every visible sheet whole, for workbooks that fit no layout."""
     conversion = _standard_conversion(spark, work_dir)
-    rendered = render_visible_sheets(workbook_files(spark, data_dir))
-    written = read_pages(write_pdfs(rendered, conversion, keep_pdf=True))
+    written = convert_whole_files(workbook_files(spark, data_dir), conversion, read_back=True)
     drawn = F.length(letters_and_digits()).cast("bigint").alias("drawn_chars")
     report = written.select("path", "dest_path", "n_sections", "n_table_rows", drawn, "n_pages")
     return save_table(report, f"{conversion.root}/report")
@@ -103,7 +101,7 @@ def relayout_backfill(spark: SparkSession, data_dir: str, work_dir: str = "") ->
     """Now that the data range reaches column I, redo just the PDFs that gain content by it."""
     conversion = replace(_standard_conversion(spark, work_dir), layout=WIDE_LAYOUT)
     files = workbook_files(spark, data_dir)
-    redone = read_pages(convert_gaining_files(files, STANDARD_LAYOUT, conversion, keep_pdf=True))
+    redone = convert_gaining_files(files, STANDARD_LAYOUT, conversion, read_back=True)
     text = letters_and_digits().alias("pdf_text")
     report = redone.select("path", "dest_path", "gained_cells", text)
     return save_table(report, f"{conversion.root}/report")

@@ -9,7 +9,7 @@ from sheetpress.functions import cells
 from sheetpress.layouts import DATA_RANGE, FALLBACK_LAYOUT, ranges_of
 from sheetpress.operators import documents, settings, sheets
 from sheetpress.operators.sections import section_bands, section_positions, whole_documents
-from sheetpress.sources.pdfs import letters_and_digits, read_pages
+from sheetpress.sources.pdfs import letters_and_digits, page_reader
 from sheetpress.sources.tables import read_table, read_tables
 
 
@@ -61,7 +61,7 @@ def document_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each workbook's sections to PDF bytes, and count what can be read back from them."""
-    rendered = read_pages(documents.render_bands(_bands(spark, data_dir)), keep_bytes=True)
+    rendered = documents.render_bands(_bands(spark, data_dir), then=[page_reader(keep_bytes=True)])
     drawn = F.length(letters_and_digits()).cast("bigint").alias("drawn_chars")
     return rendered.select("workbook_id", "pdf", "n_pages", "min_pages", drawn, "undrawn_chars")
 

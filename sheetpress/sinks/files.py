@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sheetpress import storage
 from sheetpress.filesystems import Files
 from sheetpress.functions.paths import local_path
 from sheetpress.functions.times import epoch_micros
-from sheetpress.tasks import flat_map_rows
+from sheetpress.tasks import Step, run_steps
 
 
-def write_files(
-    rows: DataFrame,
+def file_writer(
+    spark: SparkSession,
     folder: str,
     name: Column,
     content: str,
     modified: str | None = None,
     keep_content: bool = False,
-) -> DataFrame:
-    """Write each row's ``content`` to ``name`` below ``folder``, and add the flag ``written``.
+) -> Step:
+    """A step that writes each row's ``content`` to ``name`` below ``folder``; it adds ``written``.
 
     Files are written as the result is computed; rows without content write nothing. A file appears
     complete or not at all and replaces any of its name, so a repeated task does no harm. The column
     ``modified`` sets the file's time, on local and mounted file systems.
     """
-    target = Files(storage.qualified(rows.sparkSession, folder))
+    target = Files(storage.qualified(spark, folder))
 
     def write(file_name: str, data: bytes | None, micros: int | None = None) -> list[tuple]:
         if data is not None:
@@ -33,13 +33,17 @@ def write_files(
         return [(data is not None,)]
 
     times = {"_micros": epoch_micros(modified)} if modified else {}
-    named = rows.withColumns({"_name": name, **times})
-    keeps = [content] if keep_content else []
-    return flat_map_rows(named, write, ["_name", content, *times], "written boolean", keeps)
+    return Step(
+        write,
+        ["_name", content, *times],
+        "written boolean",
+        keeps=[content] if keep_content else [],
+        computed={"_name": name, **times},
+    )
 
 
 def restore_files(files: DataFrame, root: str) -> None:
     """Write a table of files out below ``root``, each with its own path and modification time."""
     storage.make_folder(files.sparkSession, root)
-    written = write_files(files, root, local_path(), "content", "modification_time")
-    written.write.format("noop").mode("append").save()
+    writer = file_writer(files.sparkSession, root, local_path(), "content", "modification_time")
+    run_steps(files, writer).write.format("noop").mode("append").save()

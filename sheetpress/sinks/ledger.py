@@ -8,6 +8,7 @@ a subfolder named after its writer and batch, so streams and batch jobs can shar
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -88,7 +89,7 @@ class Ledger:
         return self.spark.read.schema(whole.schema).parquet(*folders) if folders else whole.limit(0)
 
     def _check_location(self) -> None:
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.table])
-        stored = details.where("col_name = 'Location'").first()["data_type"]
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", [self.table])
+        stored = json.loads(details.first()[0])["location"]
         if storage.qualified(self.spark, stored) != self.location:
             raise ValueError(f"table {self.table} lies at {stored}, not at {self.location}")

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from sheetpress.formats.pdf import page_texts
 from sheetpress.sources.trees import fetch_contents
-from sheetpress.tasks import flat_map_rows
+from sheetpress.tasks import Step
 
 
-def read_pages(rows: DataFrame, column: str = "pdf", keep_bytes: bool = False) -> DataFrame:
-    """Add ``pages``, the text of each page of the PDF in ``column``; null if it is not complete."""
-    keeps = [column] if keep_bytes else []
-    return flat_map_rows(rows, _unpack_pages, [column], "pages array<string>", keeps)
+def page_reader(column: str = "pdf", keep_bytes: bool = False) -> Step:
+    """A step that adds ``pages``, the text of each page of a PDF; null if it is not complete."""
+    return Step(_unpack_pages, [column], "pages array<string>", [column] if keep_bytes else [])
 
 
 def fetch_pages(logged: DataFrame, root: str = "") -> DataFrame:
     """Add the ``pages`` of the PDF that now lies at each ``dest_path``, below ``root``."""
-    return read_pages(fetch_contents(logged, root, "dest_path"), "content")
+    return fetch_contents(logged, root, "dest_path", then=[page_reader("content")])
 
 
 def check_pdfs(ledger: DataFrame, root: str = "") -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 from pyarrow.fs import FileType
@@ -16,7 +16,7 @@ from sheetpress.functions.paths import local_path
 from sheetpress.functions.times import utc_time
 from sheetpress.session import shuffle_partitions
 from sheetpress.sinks.tables import staged
-from sheetpress.tasks import flat_map_rows
+from sheetpress.tasks import Step, run_steps
 
 _ENTRIES_PER_WALK = 10_000
 _ENTRY = "name string, is_folder boolean, millis bigint, length bigint"
@@ -31,11 +31,11 @@ def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
     location = storage.qualified(spark, root + folder)
     if not storage.exists(spark, location):
         raise FileNotFoundError(location)
-    walk, passes = partial(_walk, Files(location)), []
+    walk, passes = Step(partial(_walk, Files(location)), ["name"], _ENTRY), []
     pending = spark.sql("SELECT '' AS name")
     while not pending.isEmpty():
         dealt_out = pending.repartition(shuffle_partitions(spark), "name")
-        passes.append(staged(flat_map_rows(dealt_out, walk, ["name"], _ENTRY)))
+        passes.append(staged(run_steps(dealt_out, walk)))
         pending = passes[-1].where("is_folder").select("name")
 
     top = f"file:{folder}" if root else location
@@ -50,13 +50,17 @@ def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
     )
 
 
-def fetch_contents(listing: DataFrame, root: str = "", path: str = "path") -> DataFrame:
-    """Add the ``content`` that now lies at each ``path``, below ``root``; null if there is none."""
+def fetch_contents(
+    listing: DataFrame, root: str = "", path: str = "path", then: Sequence[Step] = ()
+) -> DataFrame:
+    """Add the ``content`` that now lies at each ``path``, below ``root``; null if there is none.
+
+    The steps in ``then`` go on with the bytes in the same Python worker.
+    """
     spark = listing.sparkSession
-    files = Files(root and storage.qualified(spark, root))
-    dealt_out = listing.repartition(shuffle_partitions(spark), *listing.columns)
-    named = dealt_out.withColumn("_name", local_path(path))
-    return flat_map_rows(named, partial(_fetch, files), ["_name"], "content binary")
+    read = partial(_fetch, Files(root and storage.qualified(spark, root)))
+    fetch = Step(read, ["_name"], "content binary", computed={"_name": local_path(path)})
+    return run_steps(listing.repartition(shuffle_partitions(spark), *listing.columns), fetch, *then)
 
 
 def _fetch(files: Files, name: str | None) -> list[tuple]:

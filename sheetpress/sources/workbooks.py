@@ -17,7 +17,7 @@ from sheetpress.formats.spreadsheet import UNREADABLE, Piece, Sheet, Workbook
 from sheetpress.functions.decoding import decoded_cells_sql
 from sheetpress.functions.ranges import ranges_column
 from sheetpress.layouts import DEFAULT_SHEET, CellRange
-from sheetpress.tasks import flat_map_rows
+from sheetpress.tasks import Step, run_steps
 
 # The first bytes of the binary container used by old and by encrypted workbooks.
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
@@ -42,15 +42,14 @@ def read_sheet(
     ranges = ranges if isinstance(ranges, Column) else ranges_column(ranges)
     reach = """IF(size(_reach) = 0, array(0, 0, 0, 0), array(array_min(_reach.min_row),
         array_max(_reach.max_row), array_min(_reach.min_col), array_max(_reach.max_col)))"""
-    requests = files.withColumns({"_sheet": F.lit(sheet), "_reach": ranges})
-    stored = flat_map_rows(
-        requests.withColumn("_reach", F.expr(reach)),
+    unpack = Step(
         _unpack_sheet,
         ["content", "_sheet", "_reach"],
         f"""cause string, error string, sheet_names array<string>, last_row int,
             merged array<string>, {_STORED}""",
+        computed={"_sheet": F.lit(sheet), "_reach": F.expr(reach)},
     )
-    return _decoded(stored)
+    return _decoded(run_steps(files.withColumn("_reach", ranges), unpack))
 
 
 def read_pieces(files: DataFrame, sheet: str | None = None, typed: bool = False) -> DataFrame:
@@ -60,16 +59,16 @@ def read_pieces(files: DataFrame, sheet: str | None = None, typed: bool = False)
     ``last_row`` and ``last_col`` so far; and the piece's ``n_values`` and the ``n_values_before``
     it. Pieces hold whole rows and follow one another in order, and a sheet has at least one.
     """
-    stored = flat_map_rows(
-        files.withColumn("_sheet", F.lit(sheet).cast("string")),
+    unpack = Step(
         _unpack_pieces,
         ["content", "_sheet"],
         f"""sheet_no int, sheet_name string, visibility string, used_columns array<int>,
             last_row int, last_col int, n_values int, n_values_before bigint, {_STORED}""",
+        computed={"_sheet": F.lit(sheet).cast("string")},
     )
     visibility = """CASE visibility WHEN 'hidden' THEN 'hidden'
         WHEN 'veryHidden' THEN 'very_hidden' ELSE 'visible' END"""
-    return _decoded(stored.withColumn("visibility", F.expr(visibility)), typed)
+    return _decoded(run_steps(files, unpack).withColumn("visibility", F.expr(visibility)), typed)
 
 
 def read_cells(files: DataFrame, sheet: str | None = None, keep_empty: bool = False) -> DataFrame:

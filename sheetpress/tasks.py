@@ -2,80 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A result row can be a whole document, so results leave the worker in small batches.
+# A result row can be a whole document, so results move on in small batches.
 _RESULTS_PER_BATCH = 64
 
+Batches = Iterator[pa.RecordBatch]
 
-def flat_map_rows(
-    rows: DataFrame,
-    function: Callable[..., Iterable[tuple]],
-    arguments: Sequence[str],
-    adds: str,
-    keeps: Sequence[str] = (),
-) -> DataFrame:
-    """Call ``function`` on the ``arguments`` columns of each row; give a row per tuple it yields.
 
-    The tuples fill the columns declared in ``adds``. They replace the arguments, except those in
-    ``keeps``, and other columns are passed on. There is no shuffle or state, so streams work too.
-    """
-    passed = [field for field in rows.schema if field.name in keeps or field.name not in arguments]
-    added = StructType.fromDDL(adds)
-    schema, added_schema = StructType(passed + added.fields), to_arrow_schema(added)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = (
-                (index, result)
-                for index, values in enumerate(_python_rows(batch, arguments))
-                for result in function(*values)
-            )
-            while chunk := list(islice(results, _RESULTS_PER_BATCH)):
-                indices, tuples = zip(*chunk)
-                columns = [batch[field.name].take(list(indices)) for field in passed]
-                yield pa.record_batch(columns + _arrow_columns(tuples, added_schema), schema.names)
+@dataclass(frozen=True)
+class Step:
+    """A Python function that turns the columns ``arguments`` into those declared in ``adds``.
 
-    return rows.mapInArrow(run, schema)
+    It is called per row and returns a tuple for each row that it makes. Other columns are passed
+    on, and so are the arguments named in ``keeps``. Spark first adds the ``computed`` columns.
 
+    With ``per_run`` it is called once for each run of adjacent rows that agree in the columns that
+    are passed on. It then iterates over their arguments, never holding them all, to make one tuple.
+    """
 
-def fold_runs(
-    rows: DataFrame,
-    key: str,
-    function: Callable[[Iterator[list]], tuple],
-    arguments: Sequence[str],
-    adds: str,
-) -> DataFrame:
-    """Fold each run of adjacent rows with the same ``key`` into the key and the columns ``adds``.
+    function: Callable
+    arguments: Sequence[str]
+    adds: str
+    keeps: Sequence[str] = ()
+    computed: Mapping[str, Column] = field(default_factory=dict)
+    per_run: bool = False
+
+
+def run_steps(rows: DataFrame, *steps: Step) -> DataFrame:
+    """Apply steps in order, in one Python worker per task. There is no shuffle and no state."""
+    computed = {name: value for step in steps for name, value in step.computed.items()}
+    rows = rows.withColumns(computed)
+    schema, passes = rows.schema, []
+    for step in steps:
+        used_up = set(step.arguments) - set(step.keeps)
+        passed = StructType([column for column in schema if column.name not in used_up])
+        added = StructType.fromDDL(step.adds)
+        apply = partial(_per_run if step.per_run else _per_row, step.function, step.arguments)
+        passes.append(partial(apply, passed.names, to_arrow_schema(added)))
+        schema = StructType(passed.fields + added.fields)
+
+    def run(batches: Batches) -> Batches:
+        for one_pass in passes:
+            batches = one_pass(batches)
+        return batches
+
+    return rows.mapInArrow(run, schema)
 
-    ``function`` iterates over the run's ``arguments``, so a run is never held in memory. The caller
-    sees to it that a key's rows are adjacent and in order.
-    """
-    schema = StructType([rows.schema[key], *StructType.fromDDL(adds)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyed = (row for batch in batches for row in _python_rows(batch, [key, *arguments]))
+def _per_row(
+    function: Callable, arguments: list[str], passed: list[str], added: pa.Schema, batches: Batches
+) -> Batches:
+    for batch in batches:
         results = (
-            (name, *function(row[1:] for row in members))
-            for name, members in groupby(keyed, itemgetter(0))
+            (index, result)
+            for index, values in enumerate(_python_rows(batch, arguments))
+            for result in function(*values)
         )
-        while chunk := list(islice(results, _RESULTS_PER_BATCH)):
-            yield pa.record_batch(_arrow_columns(chunk, arrow_schema), schema=arrow_schema)
-
-    return rows.select(key, *arguments).mapInArrow(run, schema)
+        for chunk in batched(results, _RESULTS_PER_BATCH):
+            indices, tuples = zip(*chunk)
+            columns = [batch[name].take(list(indices)) for name in passed]
+            yield pa.record_batch(columns + _arrow_columns(tuples, added), passed + added.names)
+
+
+def _per_run(
+    function: Callable, arguments: list[str], passed: list[str], added: pa.Schema, batches: Batches
+) -> Batches:
+    keyed = (
+        row
+        for batch in batches
+        for row in zip(zip(*batch.select(passed).columns), _python_rows(batch, arguments))
+    )
+    runs = groupby(keyed, itemgetter(0))
+    results = ((key, function(values for _, values in run)) for key, run in runs)
+    for chunk in batched(results, _RESULTS_PER_BATCH):
+        keys, tuples = zip(*chunk)
+        columns = [pa.array(scalars) for scalars in zip(*keys)]
+        yield pa.record_batch(columns + _arrow_columns(tuples, added), passed + added.names)
 
 
 def _python_rows(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[list]:
     return ([scalar.as_py() for scalar in row] for row in zip(*batch.select(names).columns))
 
 
-def _arrow_columns(tuples: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
-    return [pa.array(values, field.type) for values, field in zip(zip(*tuples), schema)]
+def _arrow_columns(tuples: Iterable[tuple], schema: pa.Schema) -> list[pa.Array]:
+    return [pa.array(values, data_type) for values, data_type in zip(zip(*tuples), schema.types)]

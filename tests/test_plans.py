@@ -5,8 +5,12 @@ import re
 import pytest
 
 from sheetpress import storage
-from sheetpress.operators.conversion import Conversion, convert_files
-from sheetpress.operators.documents import render_visible_sheets
+from sheetpress.operators.conversion import (
+    Conversion,
+    convert_files,
+    convert_gaining_files,
+    convert_whole_files,
+)
 from sheetpress.plans.catalog import JOBS
 from sheetpress.session import session_defaults
 from sheetpress.sources.folders import scan_files
@@ -26,12 +30,18 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "step",
-    [read_cells, render_visible_sheets, lambda files: convert_files(files, Conversion("/out"))],
+    [
+        read_cells,
+        lambda files: convert_files(files, Conversion("/out", strict=True), read_back=True),
+        lambda files: convert_whole_files(files, Conversion("/out")),
+        lambda files: convert_gaining_files(files, [], Conversion("/out")),
+    ],
 )
 def test_files_are_decoded_once_and_never_shuffled(spark, sample_dir, plan_of, step):
     plan = plan_of(step(read_table(spark, sample_dir, "landing_files")))
 
     assert "Exchange" not in plan
+    assert plan.count(") MapInArrow") <= 2
     assert plan.count("transform(stored_cells") == 1
 
 

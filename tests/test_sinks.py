@@ -9,9 +9,10 @@ from sheetpress.filesystems import Files
 from sheetpress.operators import upkeep
 from sheetpress.operators.conversion import Conversion, convert_files
 from sheetpress.sinks.current import CurrentTable
-from sheetpress.sinks.files import write_files
+from sheetpress.sinks.files import file_writer
 from sheetpress.sinks.ledger import Ledger, ledger_rows
 from sheetpress.sources.tables import SCHEMAS
+from sheetpress.tasks import run_steps
 from tests.support.tables import assert_rows, tuples
 from tests.support.workbooks import SAVED_AT, files_below, files_frame, main_sheet
 
@@ -28,7 +29,7 @@ def test_files_replace_those_of_their_name_and_nulls_write_nothing(spark, tmp_pa
     rows = spark.createDataFrame(
         [("a.gz", b"new"), ("sub/b%20 #.pdf", b""), ("c", None)], "name string, data binary"
     )
-    written = write_files(rows, str(tmp_path), F.col("name"), "data")
+    written = run_steps(rows, file_writer(spark, str(tmp_path), F.col("name"), "data"))
 
     assert_rows(written, [("a.gz", True), ("sub/b%20 #.pdf", True), ("c", False)])
     assert files_below(tmp_path) == {"a.gz", "sub/b%20 #.pdf"}

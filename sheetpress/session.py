@@ -29,10 +29,11 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions to ask for where Spark cannot adapt their number to the work."""
-    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    if is_local(spark) and spark.conf.get(key, None) is None:
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
         return cores
-    return max(int(spark.conf.get(key)), cores)
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager

@@ -26,8 +26,3 @@ def seconds_between(start: str, end: str) -> Column:
 def epoch_micros(time: str) -> Column:
     """Microseconds since the start of 1970."""
     return (seconds_between(EPOCH, time) * 1_000_000).cast("bigint")
-
-
-def epoch_hour(time: str) -> Column:
-    """Whole hours since the start of 1970: a coarse key that keeps the order of times."""
-    return F.expr(f"bigint({time} - {EPOCH}) DIV 3600")

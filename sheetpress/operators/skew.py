@@ -7,13 +7,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetpress.functions.times import epoch_hour
 from sheetpress.storage import checkpointed
 
 SALT = "_salt"
 
 _SALTS = 4096
-_BINS_PER_E_FOLD = 512
 
 
 def salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
@@ -46,20 +44,21 @@ def with_group_totals(
 def with_earlier_max(
     rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of the same key.
+    """Add the greatest ``value`` among the rows of the same key that come earlier in ``order``.
 
-    ``order`` starts with a time. Rows are sorted hour by hour, and a key's hours are then chained
-    through one summary row each, so no sort covers the whole history of a key.
+    Rows are sorted slice by slice, and a key's slices are chained through one summary row each.
     """
-    hourly = rows.withColumns({"_hour": epoch_hour(order[0]), "_value": value})
-    earlier_hours = _earlier(Window.partitionBy(key).orderBy("_hour"))
+    sliced = _sliced(rows.withColumn("_value", value), [key, *order])
+    earlier_slices = _earlier(Window.partitionBy(key).orderBy("_slice"))
     carried = (
-        hourly.groupBy(key, "_hour")
+        sliced.groupBy(key, "_slice")
         .agg(F.max("_value").alias("_value"))
-        .select(key, "_hour", F.max("_value").over(earlier_hours).alias("_carried"))
+        .select(key, "_slice", F.max("_value").over(earlier_slices).alias("_carried"))
+        .where("_carried IS NOT NULL")
     )
-    earlier_rows = _earlier(Window.partitionBy(key, "_hour").orderBy(*order))
-    return hourly.join(carried, [key, "_hour"]).select(
+    earlier_rows = _earlier(Window.partitionBy(key, "_slice").orderBy(*order))
+    # Only the first key of a slice can carry anything over, so this is one row per slice at most.
+    return sliced.join(F.broadcast(carried), [key, "_slice"], "left").select(
         *rows.columns, F.greatest(F.max("_value").over(earlier_rows), "_carried").alias(name)
     )
 
@@ -69,36 +68,36 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key, ``n_values`` and for each named percent the value at rank ceil(n * percent / 100).
 
-    A histogram with narrow logarithmic bins tells which bin holds each rank. Only the distinct
-    values of those bins are then sorted.
+    The sizes of the slices tell which of them holds each rank, and only those are sorted.
     """
-    number = F.col(value).cast("double")
-    bin_no = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
-    counts = checkpointed(rows.groupBy(key, value).count().withColumn("bin", bin_no))
-
-    ranks = {name: F.expr(f"(n_values * {share} + 99) DIV 100") for name, share in percents.items()}
-    bins = (
-        counts.groupBy(key, "bin")
-        .agg(F.sum("count").alias("in_bin"))
-        .withColumn("n_values", F.sum("in_bin").over(Window.partitionBy(key)))
-        .withColumn("up_to", F.sum("in_bin").over(Window.partitionBy(key).orderBy("bin")))
-        .withColumn("below", F.col("up_to") - F.col("in_bin"))
-        .withColumn("ranks", F.array(*ranks.values()))
-        .where("exists(ranks, rank -> rank > below AND rank <= up_to)")
+    counts = _sliced(rows.groupBy(key, value).count(), [key, value])
+    ranks = {name: f"(n_values * {percent:d} + 99) DIV 100" for name, percent in percents.items()}
+    slices = (
+        counts.groupBy(key, "_slice")
+        .agg(F.sum("count").alias("in_slice"))
+        .withColumn("n_values", F.sum("in_slice").over(Window.partitionBy(key)))
+        .withColumn("up_to", F.sum("in_slice").over(Window.partitionBy(key).orderBy("_slice")))
+        .withColumn("below", F.expr("up_to - in_slice"))
+        .where(" OR ".join(f"{rank} BETWEEN below + 1 AND up_to" for rank in ranks.values()))
     )
-    last_rank = F.col("below") + F.sum("count").over(Window.partitionBy(key, "bin").orderBy(value))
+    in_order = Window.partitionBy(key, "_slice").orderBy(value)
+    picks = [f"min({value}) FILTER (WHERE last_rank >= {ranks[name]}) AS {name}" for name in ranks]
     return (
-        counts.join(bins, [key, "bin"])
-        .withColumn("last_rank", last_rank)
+        counts.join(slices, [key, "_slice"])
+        .withColumn("last_rank", F.col("below") + F.sum("count").over(in_order))
         .groupBy(key, "n_values")
-        .agg(
-            *[
-                F.min(F.when(F.col("last_rank") >= rank, F.col(value))).alias(name)
-                for name, rank in ranks.items()
-            ]
-        )
+        .agg(*map(F.expr, picks))
     )
 
 
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which cuts the order into parts of about equal size, through any hot key.
+
+    The cuts come from a sample, so they are fixed in a checkpoint before anything relies on them.
+    """
+    in_ranges = rows.repartitionByRange(*order)
+    return checkpointed(in_ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

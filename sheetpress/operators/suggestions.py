@@ -35,7 +35,7 @@ def propose_layouts(
     Ranges are drawn around the positions that at least ``min_support`` of the job's workbooks fill,
     and the fullest are kept if they hold at least ``min_share`` of those values. ``n_values``
     counts the values inside a range, and ``share`` is their part of all values on the job's sheets.
-    A job without values gets no proposal.
+    A job whose workbooks have no such positions gets no proposal.
     """
     configured = lookup_join(workbooks, jobs.select("job_id"), "job_id", "inner")
     sheets = job_sheets(configured, jobs).drop("layout_id")

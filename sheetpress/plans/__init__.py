@@ -1,5 +1,6 @@
 """Ready-made jobs over a data folder (see ``sheetpress.sources.tables``).
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Those that write files or tables also
-take ``work_dir``; without it they use a new folder below ``spark.checkpoint.dir``.
+take ``work_dir``; without it they use a new folder below ``spark.checkpoint.dir``. Run again in the
+same folder, a job appends to its ledgers and writes a new dated edition of its other tables.
 """

@@ -8,7 +8,7 @@ from sheetpress.layouts import DATA_RANGE, INFO_RANGE, CellRange
 from sheetpress.operators import profiling, records
 from sheetpress.operators.revisions import changed_cells
 from sheetpress.operators.sheets import gather_values
-from sheetpress.sinks.tables import save_table
+from sheetpress.sinks.tables import save_edition
 from sheetpress.sources.tables import read_table, read_tables
 from sheetpress.storage import work_folder
 
@@ -22,7 +22,7 @@ def experiment_catalog(spark: SparkSession, data_dir: str, work_dir: str = "") -
     """Write a typed catalogue with one row per path, from the details of its latest revision."""
     workbooks = read_table(spark, data_dir, "opened_workbooks")
     catalog = records.catalog_experiments(workbooks, _main_sheets(spark, data_dir, INFO_RANGE))
-    return save_table(catalog, f"{work_folder(spark, work_dir)}/experiments")
+    return save_edition(catalog, f"{work_folder(spark, work_dir)}/experiments")
 
 
 def data_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs that turn workbook files into PDFs and log them.
 
 PDFs go to ``/out`` below the job's working folder, and ledgers and other tables beside it. The
-working folder enters no result.
+working folder enters no result. A job has written its PDFs by the time it returns, so using its
+result again never converts again.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from sheetpress.operators.conversion import (
 )
 from sheetpress.operators.listings import plan_outputs
 from sheetpress.sinks.ledger import Ledger, ledger_rows
-from sheetpress.sinks.tables import save_table, staged
+from sheetpress.sinks.tables import save_edition, staged
 from sheetpress.sources.pdfs import fetch_pages, letters_and_digits
 from sheetpress.sources.tables import (
     file_table,
@@ -37,6 +39,8 @@ from sheetpress.sources.workbooks import read_sheet
 from sheetpress.storage import work_folder
 from sheetpress.streaming.conversion import convert_stream
 
+log = logging.getLogger(__name__)
+
 OUTPUT_FOLDER = "/out"
 
 
@@ -50,8 +54,7 @@ def convert_workbooks(spark: SparkSession, data_dir: str, work_dir: str = "") ->
     conversion = _standard_conversion(spark, work_dir)
     converted = convert_files(workbook_files(spark, data_dir), conversion, read_back=True)
     text = letters_and_digits().alias("pdf_text")
-    report = converted.select("path", "dest_path", "n_pages", text)
-    return save_table(report, f"{conversion.root}/report")
+    return staged(converted.select("path", "dest_path", "n_pages", text))
 
 
 def convert_keep_folders(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
@@ -78,7 +81,7 @@ def convert_all_sheets(spark: SparkSession, data_dir: str, work_dir: str = "") -
     written = convert_whole_files(workbook_files(spark, data_dir), conversion, read_back=True)
     drawn = F.length(letters_and_digits()).cast("bigint").alias("drawn_chars")
     report = written.select("path", "dest_path", "n_sections", "n_table_rows", drawn, "n_pages")
-    return save_table(report, f"{conversion.root}/report")
+    return staged(report)
 
 
 def convert_by_settings(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
@@ -103,8 +106,7 @@ def relayout_backfill(spark: SparkSession, data_dir: str, work_dir: str = "") ->
     files = workbook_files(spark, data_dir)
     redone = convert_gaining_files(files, STANDARD_LAYOUT, conversion, read_back=True)
     text = letters_and_digits().alias("pdf_text")
-    report = redone.select("path", "dest_path", "gained_cells", text)
-    return save_table(report, f"{conversion.root}/report")
+    return staged(redone.select("path", "dest_path", "gained_cells", text))
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
@@ -112,7 +114,7 @@ def quarantine_failures(spark: SparkSession, data_dir: str, work_dir: str = "")
     conversion = _standard_conversion(spark, work_dir)
     outcomes = staged(convert_files(workbook_files(spark, data_dir), conversion))
     Ledger(spark, f"{conversion.root}/ledger").create().append(ledger_rows(outcomes))
-    return save_table(_failures(outcomes), f"{conversion.root}/quarantine")
+    return save_edition(_failures(outcomes), f"{conversion.root}/quarantine")
 
 
 def convert_fail_fast(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
@@ -125,20 +127,24 @@ def convert_fail_fast(spark: SparkSession, data_dir: str, work_dir: str = "") ->
     in_one_batch = stream_table(spark, data_dir, "landing_files", bytes_per_batch=None)
     files, checkpoint = in_one_batch.where(is_workbook_file()), f"{conversion.root}/checkpoint"
 
-    def run(set_aside: DataFrame | None = None) -> tuple:
+    def run(run_no: int, set_aside: DataFrame | None = None) -> DataFrame:
+        error_path = None
         try:
             convert_stream(files, conversion, ledger, checkpoint, set_aside=set_aside)
         except ConversionError as error:
-            return True, error.path, ledger.read().count()
-        return False, None, ledger.read().count()
-
-    first = run()
+            log.warning("run %s failed: %s", run_no, error)
+            error_path = error.path
+        return ledger.read(ledger.commits()).select(
+            F.lit(run_no).alias("run_no"),
+            F.lit(error_path is not None).alias("failed"),
+            F.lit(error_path).cast("string").alias("error_path"),
+            F.count("*").alias("ledger_rows"),
+        )
+
+    first = run(1)
     opened = read_sheet(workbook_files(spark, data_dir), [], conversion.sheet)
-    second = run(set_aside=save_table(_failures(opened), f"{conversion.root}/quarantine"))
-    return spark.createDataFrame(
-        [(1, *first), (2, *second)],
-        "run_no int, failed boolean, error_path string, ledger_rows bigint",
-    )
+    bad_files = save_edition(_failures(opened), f"{conversion.root}/quarantine")
+    return first.union(run(2, set_aside=bad_files))
 
 
 def evolve_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:

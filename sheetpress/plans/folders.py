@@ -9,7 +9,7 @@ from sheetpress.operators import listings
 from sheetpress.operators.settings import check_jobs
 from sheetpress.session import session_defaults
 from sheetpress.sinks.files import restore_files
-from sheetpress.sinks.tables import save_table
+from sheetpress.sinks.tables import save_edition
 from sheetpress.sources.folders import scan_files, small_file_settings
 from sheetpress.sources.tables import file_table, read_table, read_tables
 from sheetpress.storage import work_folder
@@ -23,7 +23,7 @@ def scan_folder(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataF
     with session_defaults(spark, small_file_settings(spark)):
         found = scan_files(spark, "/", root=f"{work}/files")
         inventory = found.withColumn("content_md5", F.md5("content")).drop("content")
-        return save_table(inventory, f"{work}/inventory")
+        return save_edition(inventory, f"{work}/inventory")
 
 
 def validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.operators import audits
 from sheetpress.operators.sizing import fit_pdf_sizes, predict_pdf_sizes
-from sheetpress.sinks.tables import save_table
+from sheetpress.sinks.tables import save_edition
 from sheetpress.sources.tables import read_table, read_tables
 from sheetpress.storage import checkpointed, work_folder
 
@@ -30,7 +30,7 @@ def ledger_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Write a copy of the ledger that has one row, with the right id, per file version."""
     compacted = audits.one_row_per_version(read_table(spark, data_dir, "conversion_ledger"))
-    return save_table(compacted, f"{work_folder(spark, work_dir)}/compacted_ledger")
+    return save_edition(compacted, f"{work_folder(spark, work_dir)}/compacted_ledger")
 
 
 def failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:

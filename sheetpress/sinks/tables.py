@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,16 @@ def save_table(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def save_edition(rows: DataFrame, location: str) -> DataFrame:
+    """Write a table that each run makes afresh, beside its earlier editions, and read it back."""
+    return save_table(rows, new_edition(location))
+
+
+def new_edition(location: str) -> str:
+    """An unused subfolder, named so that the latest one sorts last."""
+    return f"{location}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder.
 

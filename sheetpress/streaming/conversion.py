@@ -34,7 +34,7 @@ from sheetpress.streaming.runner import drain_batches
 # What a ledger can hold about a conversion beyond its five columns.
 LOG_COLUMNS = {"outcome": "string", "error": "string", "n_pages": "int"}
 
-_ROWS_PER_QUEUE_PART = 1000
+_ROWS_PER_QUEUE_PART = 10_000
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ def run_tree_job(spark: SparkSession, job: FolderJob) -> Ledger:
     listed = walk_files(spark, job.source_folder, job.conversion.root).where(has_workbook_ending())
     due, queue = _unlogged(listed, ledger, VERSION), f"{job.checkpoint_folder}/queue"
     rows_per_part = min(job.files_per_batch, _ROWS_PER_QUEUE_PART)
-    due.write.option("maxRecordsPerFile", rows_per_part).parquet(queue, mode="append")
+    writer = due.hint("rebalance").write.option("maxRecordsPerFile", rows_per_part)
+    writer.parquet(queue, mode="append")
     reader = spark.readStream.option("maxFilesPerTrigger", job.files_per_batch // rows_per_part)
     queued = reader.schema(due.schema).option("maxFileAge", ANY_AGE).parquet(queue)
     convert_listed(queued, job.conversion, ledger, f"{queue}-progress", job.log_columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetpress.filesystems import Files
 from sheetpress.operators import upkeep
 from sheetpress.operators.conversion import Conversion, convert_files
+from sheetpress.plans.ledger import compact_ledger
 from sheetpress.sinks.current import CurrentTable
 from sheetpress.sinks.files import file_writer
 from sheetpress.sinks.ledger import Ledger, ledger_rows
@@ -86,6 +87,13 @@ def test_a_ledger_refuses_other_types_and_other_places(spark, attempts, tmp_path
         Ledger(spark, f"{tmp_path}/b", "placed").create()
 
 
+def test_a_job_run_again_writes_a_new_edition(spark, sample_dir, tmp_path):
+    first, second = [compact_ledger(spark, sample_dir, str(tmp_path)) for _ in range(2)]
+
+    assert len(list((tmp_path / "compacted_ledger").iterdir())) == 2
+    assert_rows(first, tuples(second))
+
+
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path):
     table = CurrentTable(spark, str(tmp_path), "key int, value int", ["key"], max_changes=2)
     changes = [{1: [1, 2], 2: [3], 3: [4]}, {1: [5]}, {1: [6, 7], 4: [8]}, {2: [9]}, {4: [0]}]

@@ -4,9 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetpress.operators import joins, skew
+from sheetpress.session import session_defaults
 from tests.support.tables import assert_rows, tuples
 
 
+@pytest.fixture(autouse=True)
+def several_slices(spark):
+    """Spark would otherwise merge so few rows into one partition, and no key would be cut."""
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     """Key 0 holds half of the rows. Values repeat, and times fall on both sides of 1970."""

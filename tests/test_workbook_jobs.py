@@ -110,7 +110,7 @@ def test_load_measurements(spark, data_dir, tmp_path):
         expected += [(file.path, n, *measurement(headers, row)) for n, row in filled.items()]
 
     assert_rows(workbooks.load_measurements(spark, data_dir, str(tmp_path)), expected)
-    loaded = spark.read.parquet(f"{tmp_path}/loaded/table=measurements")
+    loaded = spark.read.parquet(f"{tmp_path}/loaded/*/table=measurements")
     assert_rows(loaded, [row for row in expected if row[-1] == "ok"])
 
 

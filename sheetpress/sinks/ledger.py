@@ -20,6 +20,9 @@ from sheetpress.functions.paths import file_id
 from sheetpress.sinks.tables import commit_once
 from sheetpress.sources.tables import SCHEMAS
 
+# Named like partitions, the subfolders are found by any Parquet reader.
+_COMMIT_PREFIX = "commit="
+
 
 def ledger_rows(outcomes: DataFrame, *more_columns: str) -> DataFrame:
     """The five ledger columns of converted files. Time and length are those of the source."""
@@ -46,7 +49,7 @@ class Ledger:
         self.spark.catalog.createTable(
             self.table, self.location, "parquet", schema, recursiveFileLookup="true"
         )
-        if self.commits():
+        if storage.visible_names(self.spark, self.location):
             stored = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
             self.widen(stored.parquet(self.location).schema)
         return self
@@ -71,13 +74,14 @@ class Ledger:
         """
         commit = commit or f"append-{uuid.uuid4().hex}"
         self.widen(rows.schema)
-        commit_once(rows, self.location, commit)
+        commit_once(rows, self.location, _COMMIT_PREFIX + commit)
         self.spark.catalog.refreshTable(self.table)
         return commit
 
     def commits(self) -> set[str]:
         """The names of all appends so far."""
-        return set(storage.visible_names(self.spark, self.location))
+        names = storage.visible_names(self.spark, self.location)
+        return {name.removeprefix(_COMMIT_PREFIX) for name in names if _COMMIT_PREFIX in name}
 
     def read(self, commits: Iterable[str] | None = None) -> DataFrame:
         """The whole ledger as it is now, or only the rows that some commits added."""
@@ -85,7 +89,7 @@ class Ledger:
         whole = self.spark.table(self.table)
         if commits is None:
             return whole
-        folders = [f"{self.location}/{commit}" for commit in commits]
+        folders = [f"{self.location}/{_COMMIT_PREFIX}{commit}" for commit in commits]
         return self.spark.read.schema(whole.schema).parquet(*folders) if folders else whole.limit(0)
 
     def _check_location(self) -> None:

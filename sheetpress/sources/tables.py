@@ -44,6 +44,9 @@ SCHEMAS = {
     "output_listing": "path string, modification_time timestamp_ntz, length bigint",
 }
 
+# The ledger may be the very one that a folder job appends to, with a subfolder per batch.
+_READ_OPTIONS = {"conversion_ledger": {"recursiveFileLookup": True}}
+
 # Left alone, a stream skips a new file that is a week older than the newest one it has seen.
 ANY_AGE = "36500d"
 
@@ -54,7 +57,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, as a batch."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]).options(**_READ_OPTIONS.get(name, {}))
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -66,7 +70,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = _BYTES_PER_BATCH
 ) -> DataFrame:
     """One table as a stream: the files it has now, then those added to it, whatever their age."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.options(maxFileAge=ANY_AGE, **_READ_OPTIONS.get(name, {}))
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # Written as a pattern, the path may be a single file; a plain one would have to be a folder.

@@ -7,6 +7,8 @@ import pytest
 
 from sheetpress import storage
 from sheetpress.operators.conversion import Conversion, ConversionError
+from sheetpress.plans.ledger import ledger_status
+from sheetpress.plans.streams import stream_ledger_state
 from sheetpress.sinks.ledger import Ledger
 from sheetpress.sources import trees
 from sheetpress.sources.folders import scan_files
@@ -108,6 +110,20 @@ def test_the_ledger_stands_in_for_a_lost_checkpoint(spark, job, tmp_path):
     assert_rows(run_folder_job(spark, restarted).read(), logged(first | later))
 
 
+def test_the_live_ledger_can_be_read_and_followed_as_plain_parquet(spark, job, tmp_path):
+    job = replace(job, ledger_folder=f"{tmp_path}/conversion_ledger.parquet")
+    for name, content in {"a.xlsx": GOOD, "bad.xlsx": b"x"}.items():
+        put_files(tmp_path / "in", {name: content})
+        run_folder_job(spark, job)
+        states = stream_ledger_state(spark, str(tmp_path), f"{tmp_path}/state")
+
+    expected = [("file:/in/a.xlsx", "/out/a.pdf"), ("file:/in/bad.xlsx", None)]
+    assert_rows(states.select("path", "dest_path"), expected)
+    assert_rows(spark.read.parquet(job.ledger_folder).select("path", "dest_path"), expected)
+    totals = ledger_status(spark, str(tmp_path)).select("status", "n_rows")
+    assert_rows(totals, [("converted", 1), ("failed", 1)])
+
+
 def test_strict_mode_names_the_file_and_goes_on_once_it_is_moved_away(spark, job, tmp_path):
     put_files(tmp_path / "in", {"a.xlsx": GOOD, 'b "2".xlsx': WITHOUT_SHEET})
     job = replace(job, conversion=replace(job.conversion, strict=True))

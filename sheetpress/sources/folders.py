@@ -20,6 +20,11 @@ from sheetpress.sources.tables import ANY_AGE
 WORKBOOK_PATTERN = "*{" + ",".join(WORKBOOK_ENDINGS) + "}"
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default each local file is opened with its checksum file, whose name cannot hold a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def scan_files(spark: SparkSession, folder: str, root: str = "", pattern: str = "*") -> DataFrame:
@@ -69,7 +74,7 @@ def _load(
 ) -> DataFrame:
     location = storage.qualified(spark, root + folder)
     not_a_pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
-    files = reader.load(
+    files = reader.options(**_WITHOUT_CHECKSUMS).load(
         not_a_pattern, "binaryFile", _SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )
     path = "path"

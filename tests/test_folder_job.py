@@ -60,6 +60,15 @@ def test_every_workbook_is_logged_and_the_good_ones_are_printed(spark, job, tmp_
     assert shown == "Run detailsOperatorop-1Measurements2.5"
 
 
+@pytest.mark.parametrize("run_job", [run_folder_job, run_tree_job])
+def test_any_legal_file_name_is_converted(spark, job, tmp_path, run_job):
+    stems = ["at 12:30", "a:b/c", "{d,e}", "f*?", "g\\h", "i\nj", " k / l ", "m=n/o", "測定", "%2F"]
+    contents = {f"{stem}.xlsx": GOOD for stem in stems}
+    put_files(tmp_path / "in", contents)
+
+    assert_rows(run_job(spark, job).read(), logged(contents))
+
+
 def test_a_rerun_takes_new_paths_however_old_and_nothing_else(spark, job, tmp_path):
     long_ago = datetime(2001, 1, 1)
     put_files(tmp_path / "in", {"a.xlsx": GOOD})

@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.operators.joins import salted_join
 from sheetpress.storage import checkpointed
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every string that ``links`` (``a``, ``b``) ties to another.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each pass merges every node
-    into its neighbour with the least hash, which removes a constant share of the nodes however
-    long the chains are. Once a count shows that the rest fits one task, that task finishes it.
+    The links are counted and cut into slices of bounded size, and each task names a root for the
+    groups that it sees. A node that gets several roots links those for the next pass. Roots go by a
+    fresh hash each time, so a good share of the nodes drops out however long the chains are.
     """
     merges = []
     links = checkpointed(links.where("a != b"))
-    while links.count() > links_per_task:
-        merges.append(checkpointed(_choose_leaders(links, seed=len(merges))))
-        links = checkpointed(_contract(links, merges[-1]))
-
-    components = links.repartition(1).mapInArrow(_label_links, "node string, component string")
+    while (n_slices := math.ceil(links.count() / links_per_task) or 1) > 1:
+        # A node has at most one root per slice.
+        by_node = _local_roots(links, n_slices, seed=len(merges)).groupBy("node")
+        roots = checkpointed(by_node.agg(F.expr("sort_array(collect_set(root)).name AS roots")))
+        merges.append(roots.selectExpr("node", "roots[0] AS leader"))
+        rivals = roots.selectExpr("explode(slice(roots, 2, size(roots))) AS a", "roots[0] AS b")
+        links = checkpointed(rivals.distinct())
+
+    last_pass = _local_roots(links, n_slices, seed=len(merges))
+    components = last_pass.selectExpr("node", "root.name AS component")
     for leaders in reversed(merges):
         later = checkpointed(components).withColumnRenamed("node", "leader")
-        components = salted_join(leaders, later, ["leader"], "node", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        joined = salted_join(leaders, later, ["leader"], "node", "left")
+        components = joined.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 
@@ -49,24 +55,20 @@ def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end, other in ("ab", "ba"):
-        renamed = salted_join(links, leaders.withColumnRenamed("node", end), [end], other)
-        links = renamed.select(F.col("leader").alias(end), other)
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a != b").distinct()
+def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:
+    """Slicing by range keeps the links to one node together, and still splits a huge star."""
+    hashes = [f"xxhash64({seed}, {end}) AS {end}_hash" for end in "ab"]
+    sliced = links.repartitionByRange(n_slices, "b", "a").selectExpr("a", "b", *hashes)
+    return sliced.mapInArrow(_label_slice, "node string, root struct<hash bigint, name string>")
 
 
-def _label_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = list(batches)
-    if held:
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
-        nodes = ends.dictionary
-        labels = least_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
-        yield pa.record_batch([nodes, nodes.take(labels)], names=["node", "component"])
+def _label_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    links = pa.Table.from_batches(held)
+    ends = [pa.table({"hash": links[f"{end}_hash"], "name": links[end]}) for end in "ab"]
+    distinct = pa.concat_tables(ends).group_by(["hash", "name"], use_threads=False).aggregate([])
+    nodes = distinct.to_struct_array().combine_chunks().sort()
+    names = nodes.field("name")
+    a, b = (pc.index_in(links[end], names).to_numpy() for end in "ab")
+    yield pa.record_batch([names, nodes.take(least_connected(len(nodes), a, b))], ["node", "root"])

@@ -14,56 +14,93 @@ from sheetpress.storage import work_folder
 
 
 def info_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the information range A1:B18 of every workbook as labelled values."""
+    """Read the information range A1:B18 of every workbook as labelled values.
+
+    Column A gives the label, in lower case and without outer spaces and colons, and column B the
+    value. Rows without a label are left out.
+    """
     return records.labelled_values(_main_sheets(spark, data_dir, INFO_RANGE), "workbook_id")
 
 
 def experiment_catalog(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Write a typed catalogue with one row per path, from the details of its latest revision."""
+    """Write a typed catalogue with one row per path, from the details of its latest revision.
+
+    A field is null if its label is missing or its cell is of the wrong kind. Older revisions never
+    fill such gaps.
+    """
     workbooks = read_table(spark, data_dir, "opened_workbooks")
     catalog = records.catalog_experiments(workbooks, _main_sheets(spark, data_dir, INFO_RANGE))
     return save_edition(catalog, f"{work_folder(spark, work_dir)}/experiments")
 
 
 def data_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each value of the data range by its header, so that column order stops mattering."""
+    """Name each value of the data range by its header, so that column order stops mattering.
+
+    One row per value in C9:I50, with the label in row 8 of its column. ``occurrence`` tells equal
+    headers apart, from the left.
+    """
     return records.headed_values(_main_sheets(spark, data_dir, DATA_RANGE), "workbook_id")
 
 
 def measurement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the readings of all workbooks by instrument and unit."""
+    """Summarise the readings of all workbooks by instrument and unit.
+
+    Readings and units are found by their headers, and the instrument by its label in the
+    information range. Every revision counts, and numbers typed as text do not.
+    """
     sheets = _main_sheets(spark, data_dir, INFO_RANGE, DATA_RANGE)
     return records.summarise_readings(sheets, "workbook_id")
 
 
 def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how the template drifts: which header rows occur, how often and since when."""
+    """Track how the template drifts: which header rows occur, how often and since when.
+
+    A header row is the labels of C8:I8, joined by bars. ``popularity`` ranks the variants by their
+    number of workbooks, and ties share a place.
+    """
     workbooks = read_table(spark, data_dir, "opened_workbooks")
     return records.count_header_rows(workbooks, _main_sheets(spark, data_dir, records.HEADER_RANGE))
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the cells that changed from one revision to the next, and whether a PDF shows them."""
+    """Show the cells that changed from one revision to the next, and whether a PDF shows them.
+
+    One row per position on any sheet that was ``added``, ``removed`` or ``changed``, under the id
+    of the newer revision.
+    """
     return changed_cells(*read_tables(spark, data_dir, "opened_workbooks", "sheet_cells"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each sheet column: its main kind, how mixed it is, its numbers and longest text."""
+    """Profile each sheet column: its main kind, how mixed it is, its numbers and longest text.
+
+    Columns are taken together across all workbooks by sheet name and number, headers included.
+    """
     return profiling.profile_columns(read_table(spark, data_dir, "sheet_cells"))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of each sheet column, to tell codes from free data."""
+    """Estimate the distinct values of each sheet column, to tell codes from free data.
+
+    Values are compared by their text. The estimates have a standard error below one percent.
+    """
     return profiling.estimate_distinct_values(read_table(spark, data_dir, "sheet_cells"))
 
 
 def frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the labels, headers and units that make up half a percent or more of all strings."""
+    """Find the labels, headers and units that make up half a percent or more of all strings.
+
+    They make a vocabulary for extraction. Counts are sketched, so a slightly rarer label may show.
+    """
     return profiling.common_labels(read_table(spark, data_dir, "sheet_cells"))
 
 
 def text_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the texts that endanger a document: markup, rare characters and unbreakable runs."""
+    """List the texts that endanger a document: markup, rare characters and unbreakable runs.
+
+    One row per string cell with ``<``, ``>`` or ``&``, a character beyond Latin-1, a control
+    character, or more than 80 characters without white space.
+    """
     return profiling.hazardous_texts(read_table(spark, data_dir, "sheet_cells"))
 
 

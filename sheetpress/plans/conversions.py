@@ -45,12 +45,20 @@ OUTPUT_FOLDER = "/out"
 
 
 def plan_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run: the id and PDF name of each waiting workbook, and how many would share that PDF."""
+    """Dry run: the id and PDF name of each waiting workbook, and how many would share that PDF.
+
+    Only names and sizes are read, so broken files are listed too. Where ``n_sharing`` is above 1,
+    all but one of those PDFs would be lost; ``convert_keep_folders`` avoids that.
+    """
     return plan_outputs(read_table(spark, data_dir, "landing_files"), OUTPUT_FOLDER)
 
 
 def convert_workbooks(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Convert all waiting workbooks in one batch, and report the pages and text of each PDF."""
+    """Convert all waiting workbooks in one batch, and report the pages and text of each PDF.
+
+    One row per file, with nulls if it fails. ``pdf_text`` holds the letters and digits read back
+    from the file's own PDF, which shows that nothing was clipped.
+    """
     conversion = _standard_conversion(spark, work_dir)
     converted = convert_files(workbook_files(spark, data_dir), conversion, read_back=True)
     text = letters_and_digits().alias("pdf_text")
@@ -58,7 +66,11 @@ def convert_workbooks(spark: SparkSession, data_dir: str, work_dir: str = "") ->
 
 
 def convert_keep_folders(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Convert into a tree that mirrors the source, and report what each PDF on disk says."""
+    """Convert into a tree that mirrors the source, and report what each PDF on disk says.
+
+    ``a/b.xlsx`` becomes ``a/b.xlsx.pdf``, so no two workbooks share a PDF. One row per PDF that can
+    be read back, with its letters and digits.
+    """
     pdfs = _convert_and_read_back(spark, data_dir, work_dir)
     return pdfs.select("path", "dest_path", letters_and_digits().alias("pdf_text"))
 
@@ -76,7 +88,11 @@ def pdf_page_text(spark: SparkSession, data_dir: str, work_dir: str = "") -> Dat
 
 
 def convert_all_sheets(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Print every visible sheet whole, for workbooks that fit no layout."""
+    """Print every visible sheet whole, for workbooks that fit no layout.
+
+    One row and one PDF per readable file. ``drawn_chars`` counts the letters and digits read back
+    from the PDF.
+    """
     conversion = _standard_conversion(spark, work_dir)
     written = convert_whole_files(workbook_files(spark, data_dir), conversion, read_back=True)
     drawn = F.length(letters_and_digits()).cast("bigint").alias("drawn_chars")
@@ -85,7 +101,11 @@ def convert_all_sheets(spark: SparkSession, data_dir: str, work_dir: str = "") -
 
 
 def convert_by_settings(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Run every configured job over its own volume, with its own sheet, layout and ledger."""
+    """Run every configured job over its own volume, with its own sheet, layout and ledger.
+
+    One row per valid job and file below its source folder. Invalid jobs and unusable sections are
+    reported first and left out. Each ledger is a partition of ``ledgers``.
+    """
     work = work_folder(spark, work_dir)
     jobs, sections = read_tables(spark, data_dir, "job_settings", "layout_sections")
     resolved = settings.resolve_jobs(jobs)
@@ -101,7 +121,10 @@ def convert_by_settings(spark: SparkSession, data_dir: str, work_dir: str = "")
 
 
 def relayout_backfill(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Now that the data range reaches column I, redo just the PDFs that gain content by it."""
+    """Now that the data range reaches column I, redo just the PDFs that gain content by it.
+
+    One row per workbook that is converted again, with the number of cells it gains.
+    """
     conversion = replace(_standard_conversion(spark, work_dir), layout=WIDE_LAYOUT)
     files = workbook_files(spark, data_dir)
     redone = convert_gaining_files(files, STANDARD_LAYOUT, conversion, read_back=True)
@@ -110,7 +133,11 @@ def relayout_backfill(spark: SparkSession, data_dir: str, work_dir: str = "") ->
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Convert and log every workbook, and list the failed ones with their cause for repair."""
+    """Convert and log every workbook, and list the failed ones with their cause for repair.
+
+    The ``cause`` is ``legacy_format``, ``unreadable`` or ``missing_sheet``. For the last of these,
+    ``available_sheets`` tells the owner what the workbook has instead.
+    """
     conversion = _standard_conversion(spark, work_dir)
     outcomes = staged(convert_files(workbook_files(spark, data_dir), conversion))
     Ledger(spark, f"{conversion.root}/ledger").create().append(ledger_rows(outcomes))
@@ -148,7 +175,11 @@ def convert_fail_fast(spark: SparkSession, data_dir: str, work_dir: str = "") ->
 
 
 def evolve_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Log the later files in the existing ledger with a new ``outcome`` column; return it all."""
+    """Log the later files in the existing ledger with a new ``outcome`` column; return it all.
+
+    The outcome is ``converted`` or the cause of the failure. Old rows are not rewritten, and read
+    null there.
+    """
     conversion = _standard_conversion(spark, work_dir)
     ledger = _ledger_with_history(spark, data_dir, conversion.root)
     files = stream_table(spark, data_dir, "later_files").where(is_workbook_file())
@@ -171,7 +202,11 @@ def resume_from_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -
 
 
 def retry_failed(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Try each path whose latest version failed again, from the file that lies there now."""
+    """Try each path whose latest version failed again, from the file that lies there now.
+
+    A later file takes the place of a landing file. Returns the attempts appended to the ledger,
+    which may have failed again, each with the number of the path's ``earlier_failures``.
+    """
     conversion = _standard_conversion(spark, work_dir)
     ledger = _ledger_with_history(spark, data_dir, conversion.root)
     deliveries = [file_table(spark, data_dir, name) for name in ("landing_files", "later_files")]
@@ -179,7 +214,11 @@ def retry_failed(spark: SparkSession, data_dir: str, work_dir: str = "") -> Data
 
 
 def refresh_rewritten(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Keep one current ledger row per path, converting again what was saved again."""
+    """Keep one current ledger row per path, converting again what was saved again.
+
+    A later file wins only if it is strictly newer, and then even if it fails. ``action`` tells
+    whether the later files inserted, updated or kept a row.
+    """
     conversion = _standard_conversion(spark, work_dir)
     table = f"{conversion.root}/current_ledger"
     upkeep.refresh_ledger(workbook_files(spark, data_dir), table, conversion)

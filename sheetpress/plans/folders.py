@@ -16,7 +16,10 @@ from sheetpress.storage import work_folder
 
 
 def scan_folder(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Write the file tables out as a folder tree, later files replacing earlier; list the tree."""
+    """Write the file tables out as a folder tree, later files replacing earlier; list the tree.
+
+    One row per file that is neither empty nor hidden, with the time, length and MD5 found on disk.
+    """
     work = work_folder(spark, work_dir)
     for name in ("landing_files", "later_files"):
         restore_files(file_table(spark, data_dir, name), f"{work}/files")
@@ -27,12 +30,19 @@ def scan_folder(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataF
 
 
 def validate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each job's settings, resolve its folders and ledger, and count its workbooks."""
+    """Check each job's settings, resolve its folders and ledger, and count its workbooks.
+
+    A job that lacks a setting shows the first such ``missing_setting``, and nothing else.
+    """
     return check_jobs(*read_tables(spark, data_dir, "job_settings", "file_arrivals"))
 
 
 def filter_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which listed files are accepted, and flag those that will fail or are barely missed."""
+    """Tell which listed files are accepted, and flag those that will fail or are barely missed.
+
+    The ``warning`` is ``lock_file`` or ``legacy_format`` for an accepted file that is likely to
+    fail, and ``wrong_case`` for one that is skipped only because of capitals in its ending.
+    """
     return listings.screen_paths(read_table(spark, data_dir, "file_arrivals"))
 
 
@@ -42,5 +52,9 @@ def size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace workbooks through copies and renames, each of which costs another PDF."""
+    """Trace workbooks through copies and renames, each of which costs another PDF.
+
+    Two paths belong together if they were ever listed with the same time and length, however long
+    the chain. One row per path that has a copy, with the path of its family that was seen first.
+    """
     return listings.trace_copies(read_table(spark, data_dir, "file_arrivals"))

@@ -14,28 +14,48 @@ _JOB_TABLES = ("opened_workbooks", "sheet_cells", "job_settings")
 
 
 def validate_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each job's sections for bad bounds and overlaps, and count where they are empty."""
+    """Check each job's sections for bad bounds and overlaps, and count where they are empty.
+
+    ``n_no_rows`` counts the job's workbooks whose sheet ends above the section, and ``n_all_blank``
+    those that reach it but hold no value there. Counts are null for bad bounds.
+    """
     return coverage.check_sections(*read_tables(spark, data_dir, *_JOB_TABLES, "layout_sections"))
 
 
 def layout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values of each workbook that reach its PDF, and where the others lie."""
+    """Count the values of each workbook that reach its PDF, and where the others lie.
+
+    Values that are ``cut_below`` lie under a section, so a longer range would capture them. Those
+    ``elsewhere`` call for another section.
+    """
     tables = read_tables(spark, data_dir, *_JOB_TABLES, "layout_sections")
     return coverage.count_covered_values(*tables)
 
 
 def detect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the separate blocks of cells on every sheet, for workbooks nobody has configured."""
+    """Locate the separate blocks of cells on every sheet, for workbooks nobody has configured.
+
+    A block is a set of values that touch at sides or corners. One row per block, with its bounds
+    and its number of cells.
+    """
     return find_blocks(read_table(spark, data_dir, "sheet_cells"))
 
 
 def suggest_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose for each job a few titled ranges that capture most of what its workbooks hold."""
+    """Propose for each job a few titled ranges that capture most of what its workbooks hold.
+
+    The rows have the form of ``layout_sections``, with the ``share`` of the job's values that each
+    range holds. A title is the text most often found in the range's first cell.
+    """
     return propose_layouts(*read_tables(spark, data_dir, *_JOB_TABLES))
 
 
 def cluster_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group workbooks by where their cells are filled, to find template variants and misfits."""
+    """Group workbooks by where their cells are filled, to find template variants and misfits.
+
+    Only A1:L50 of the main sheet is compared. A large ``distance`` marks a workbook that resembles
+    none of the up to eight templates.
+    """
     return templates.cluster_shapes(read_table(spark, data_dir, "sheet_cells"))
 
 

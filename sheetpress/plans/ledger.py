@@ -13,56 +13,92 @@ from sheetpress.storage import checkpointed, work_folder
 
 
 def ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the attempts, paths, versions and bytes that converted and that failed."""
+    """Count the attempts, paths, versions and bytes that converted and that failed.
+
+    A path or version that has both outcomes counts under both.
+    """
     return audits.status_totals(read_table(spark, data_dir, "conversion_ledger"))
 
 
 def ledger_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report attempts, failures and bytes per volume and day, with subtotals and a total."""
+    """Report attempts, failures and bytes per volume and day, with subtotals and a total.
+
+    The day is that on which the file was modified. ``grain`` is ``day``, ``volume`` or ``total``.
+    """
     return audits.daily_totals(read_table(spark, data_dir, "conversion_ledger"))
 
 
 def ledger_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the versions that break exactly-once logging: replays, mixed outcomes, wrong ids."""
+    """Find the versions that break exactly-once logging: replays, mixed outcomes, wrong ids.
+
+    A replay is a row that repeats another in every column. Wrong ids usually come from hashing the
+    time in a zone other than UTC.
+    """
     return audits.irregular_versions(read_table(spark, data_dir, "conversion_ledger"))
 
 
 def compact_ledger(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Write a copy of the ledger that has one row, with the right id, per file version."""
+    """Write a copy of the ledger that has one row, with the right id, per file version.
+
+    A success outlasts a failure, and ``n_attempts`` counts the rows that were folded.
+    """
     compacted = audits.one_row_per_version(read_table(spark, data_dir, "conversion_ledger"))
     return save_edition(compacted, f"{work_folder(spark, work_dir)}/compacted_ledger")
 
 
 def failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each stretch of failed versions of a workbook, and when a good one ended it."""
+    """Find each stretch of failed versions of a workbook, and when a good one ended it.
+
+    A version has failed if no attempt at it succeeded. ``repaired_at`` is null while a stretch
+    lasts.
+    """
     return audits.failed_stretches(read_table(spark, data_dir, "conversion_ledger"))
 
 
 def output_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the PDFs that workbooks with equal names have overwritten for one another."""
+    """Find the PDFs that workbooks with equal names have overwritten for one another.
+
+    One row per PDF with two or more source paths, naming the most recently modified of them.
+    """
     return audits.shared_outputs(read_table(spark, data_dir, "conversion_ledger"))
 
 
 def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the ledger with the output folders, to find missing, empty and unlogged PDFs."""
+    """Compare the ledger with the output folders, to find missing, empty and unlogged PDFs.
+
+    An unlogged PDF, or ``orphan``, is what a batch leaves behind that fails before its commit.
+    Nothing is deleted.
+    """
     tables = read_tables(spark, data_dir, "conversion_ledger", "output_listing")
     return audits.output_problems(*tables)
 
 
 def conversion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the workbooks whose newest version has no PDF: new, saved again, or failed."""
+    """List the workbooks whose newest version has no PDF: new, saved again, or failed.
+
+    The ``reason`` is ``failed`` if that version was tried, ``stale`` if only others were, and else
+    ``new``. ``waiting_since`` is when the version was first listed.
+    """
     tables = read_tables(spark, data_dir, "file_arrivals", "conversion_ledger")
     return audits.unconverted_paths(audits.version_progress(*tables))
 
 
 def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per volume how long workbooks wait from their first listing to their PDF."""
+    """Measure per volume how long workbooks wait from their first listing to their PDF.
+
+    Only PDFs written from a single version count, since the time of any other may be that of a
+    later write. The percentiles are exact.
+    """
     tables = read_tables(spark, data_dir, "file_arrivals", "conversion_ledger", "output_listing")
     return audits.waiting_times(*tables)
 
 
 def predict_pdf_size(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01") -> DataFrame:
-    """Learn PDF sizes from the files modified before a date, and predict them for all files."""
+    """Learn PDF sizes from the files modified before a date, and predict them for all files.
+
+    This sizes the storage for a backfill. Later files are held out as ``test``, so their
+    ``predicted_bytes`` show how good the model is.
+    """
     tables = read_tables(spark, data_dir, "conversion_ledger", "output_listing")
     traceable = audits.traceable_outputs(*tables, [*audits.VERSION, "length"])
     outputs = checkpointed(traceable.where("pdf_length > 0"))

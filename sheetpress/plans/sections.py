@@ -14,7 +14,11 @@ from sheetpress.sources.tables import read_table, read_tables
 
 
 def check_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the workbooks that lack their job's worksheet, and name the sheets they do have."""
+    """Find the workbooks that lack their job's worksheet, and name the sheets they do have.
+
+    Names must match exactly. ``near_match`` points at a sheet whose name differs only in case or
+    outer spaces, which is the usual mistake.
+    """
     workbooks, jobs = read_tables(spark, data_dir, "opened_workbooks", "job_settings")
     return settings.missing_sheets(workbooks, jobs)
 
@@ -27,13 +31,19 @@ def cell_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the data range C8:I50 from every main sheet, with blanks keeping their place."""
+    """Cut the data range C8:I50 from every main sheet, with blanks keeping their place.
+
+    One row per position, down to row 50 or the end of the sheet, whichever comes first.
+    """
     gathered = sheets.gather_sheets(read_table(spark, data_dir, "sheet_cells"), [DATA_RANGE])
     return sheets.range_positions(gathered, "workbook_id", DATA_RANGE)
 
 
 def default_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview every sheet, whatever its name, through the fallback range A1:E20."""
+    """Preview every sheet, whatever its name, through the fallback range A1:E20.
+
+    One row per sheet row, with the texts of its first five columns.
+    """
     stored = read_table(spark, data_dir, "sheet_cells")
     gathered = sheets.gather_sheets(stored, ranges_of(FALLBACK_LAYOUT), sheet=None)
     columns = [f"coalesce(texts[{n}], '') AS col_{letter}" for n, letter in enumerate("abcde")]
@@ -42,25 +52,40 @@ def default_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each workbook into the sections of its job's layout, one row per position."""
+    """Cut each workbook into the sections of its job's layout, one row per position.
+
+    A workbook without a job or layout gets the fallback layout. Sections with impossible bounds are
+    reported and left out, and a cell shows in every section that holds it.
+    """
     settings.report_unusable_sections(read_table(spark, data_dir, "layout_sections"))
     return section_positions(_bands(spark, data_dir))
 
 
 def section_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format each section as an HTML heading and a bordered table with even columns."""
+    """Format each section as an HTML heading and a bordered table with even columns.
+
+    One row per workbook and section. A section below the end of its sheet gets a note in place of
+    the table, and never starts a page.
+    """
     return documents.html_sections(whole_documents(_bands(spark, data_dir)), "workbook_id")
 
 
 def document_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each workbook's sections into one HTML page, in the order of its job's layout."""
+    """Join each workbook's sections into one HTML page, in the order of its job's layout.
+
+    One row per workbook that has its job's sheet, even if there is nothing to show.
+    """
     return documents.html_pages(whole_documents(_bands(spark, data_dir))).select(
         "workbook_id", "n_sections", "n_tables", "n_page_breaks", "html", "visible_text"
     )
 
 
 def render_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each workbook's sections to PDF bytes, and count what can be read back from them."""
+    """Render each workbook's sections to PDF bytes, and count what can be read back from them.
+
+    ``drawn_chars`` counts the letters and digits in the PDF and ``undrawn_chars`` the characters
+    that its font lacks. ``n_pages`` exceeds ``min_pages`` where a table runs over.
+    """
     rendered = documents.render_bands(_bands(spark, data_dir), then=[page_reader(keep_bytes=True)])
     drawn = F.length(letters_and_digits()).cast("bigint").alias("drawn_chars")
     return rendered.select("workbook_id", "pdf", "n_pages", "min_pages", drawn, "undrawn_chars")

@@ -19,7 +19,10 @@ from sheetpress.streaming.runner import append_to_table
 
 
 def stream_sections(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Append the rows of the extended layout's four sections to a table as workbooks arrive."""
+    """Append the rows of the extended layout's four sections to a table as workbooks arrive.
+
+    One row per section and sheet row, with its cell texts joined by bars.
+    """
     files = stream_table(spark, data_dir, "landing_files").where(is_workbook_file())
     sheets = read_sheet(files.select("path", "content"), ranges_of(EXTENDED_LAYOUT))
     rows = section_rows(sheets.where("cause IS NULL"), ["path"], EXTENDED_LAYOUT).selectExpr(
@@ -33,37 +36,58 @@ def stream_sections(spark: SparkSession, data_dir: str, work_dir: str = "") -> D
 
 
 def stream_new_versions(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Turn repeated folder listings into a queue that names each workbook version once."""
+    """Turn repeated folder listings into a queue that names each workbook version once.
+
+    A file that is saved again is queued again, which tracking paths alone would miss.
+    """
     arrivals = stream_table(spark, data_dir, "file_arrivals")
     return monitors.queue_versions(arrivals, work_folder(spark, work_dir))
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Keep hourly counts of arriving files per volume, correcting them as late rows come."""
+    """Keep hourly counts of arriving files per volume, correcting them as late rows come.
+
+    ``n_backdated`` counts files that were over a week old when listed, which a stream with Spark's
+    default age limit would skip.
+    """
     arrivals = stream_table(spark, data_dir, "file_arrivals")
     return monitors.count_hourly_arrivals(arrivals, work_folder(spark, work_dir))
 
 
 def stream_upload_bursts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Group arrivals into upload bursts per volume, after which a conversion run is due."""
+    """Group arrivals into upload bursts per volume, after which a conversion run is due.
+
+    A pause of more than ten minutes ends a burst. A late row may extend a burst or join two.
+    """
     arrivals = stream_table(spark, data_dir, "file_arrivals")
     return monitors.find_bursts(arrivals, work_folder(spark, work_dir))
 
 
 def stream_ledger_state(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Follow the ledger, and keep a table with the current state of every source path."""
+    """Follow the ledger, and keep a table with the current state of every source path.
+
+    ``dest_path`` is that of the latest version, and null if it failed. An older version that is
+    logged late never takes its place.
+    """
     ledger = stream_table(spark, data_dir, "conversion_ledger")
     return monitors.follow_path_states(ledger, work_folder(spark, work_dir))
 
 
 def stream_conversion_progress(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Match arrivals with ledger rows to show what is converted, failed or waiting."""
+    """Match arrivals with ledger rows to show what is converted, failed or waiting.
+
+    Workbook versions are counted per volume and day of their first listing.
+    """
     arrivals = stream_table(spark, data_dir, "file_arrivals")
     ledger = stream_table(spark, data_dir, "conversion_ledger")
     return monitors.follow_progress(arrivals, ledger, work_folder(spark, work_dir))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """Watch the ledger in sliding windows, and flag those in which a volume mostly fails."""
+    """Watch the ledger in sliding windows, and flag those in which a volume mostly fails.
+
+    Windows last a day and start every six hours. Those with a failure are kept, and ``alert`` is
+    set if more than half of at least five attempts failed.
+    """
     ledger = stream_table(spark, data_dir, "conversion_ledger")
     return monitors.watch_failures(ledger, work_folder(spark, work_dir))

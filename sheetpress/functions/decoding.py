@@ -35,38 +35,34 @@ _FORMAT_MEANING = rf"""CASE
     WHEN contains({_BARE_CODE}, '%') THEN 'percent'
 END"""
 _MEANING = "get(meanings, cell.style)"
+_IS_PLAIN = f"({_MEANING} IN ('date', 'duration')) IS NOT TRUE"
 
 # A count of days in microseconds, to the nearest millisecond.
 _MICROS = "(bigint(cell.number) * 86400000L + bigint(rint(cell.number % 1D * 864e5))) * 1000L"
 # The 1900 system counts a 29 February 1900 that never was, as day 60.
 _DAY_ZERO = """CASE WHEN date1904 THEN TIMESTAMP_NTZ '1904-01-01'
     WHEN cell.number < 60D THEN TIMESTAMP_NTZ '1899-12-31' ELSE TIMESTAMP_NTZ '1899-12-30' END"""
+_COUNTED_TIME = f"timestampadd(MICROSECOND, {_MICROS}, {_DAY_ZERO})"
 _IN_YEARS_1_TO_9999 = "cell.number >= -693594D AND cell.number < IF(date1904, 2957004D, 2958466D)"
 _ISO_TIME = "try_cast(cell.stored AS timestamp_ntz)"
 _IS_WHOLE = r"cell.number = rint(cell.number) AND cell.stored RLIKE r'^\s*[+-]?\d+\s*$'"
 # Integers stay text, so that those beyond 64 bits keep all their digits.
 _DIGITS = r"""coalesce(string(try_cast(cell.stored AS bigint)),
     regexp_replace(cell.stored, r'^\s*\+?(-?)0*(\d+)\s*$', '$1$2'))"""
-_BAD_VALUE = "'#VALUE!'"
 
-# Condition, kind and value of a stored cell. The first condition that holds decides.
+# Condition, kind and value of a stored cell. The first condition that holds decides, and what no
+# kind can hold, such as a date outside the years 1 to 9999, is an error.
 _READINGS = (
     ("cell.stored IS NULL", None, "NULL"),
     ("cell.type IN ('s', 'inlineStr', 'str')", "string", "cell.stored"),
+    (f"{_IS_WHOLE} AND {_IS_PLAIN}", "int", _DIGITS),
+    (f"cell.number IS NOT NULL AND {_IS_PLAIN}", "float", "cell.number"),
+    (f"{_MEANING} = 'date' AND cell.number >= 0D AND cell.number < 1D", "time", _MICROS),
+    (f"{_MEANING} = 'date' AND {_IN_YEARS_1_TO_9999}", "datetime", _COUNTED_TIME),
+    (f"{_MEANING} = 'duration' AND abs(cell.number) < 1e8", "duration", _MICROS),
     ("cell.type = 'b'", "bool", "trim(cell.stored) NOT IN ('0', 'false')"),
-    ("cell.type = 'e'", "error", "cell.stored"),
     (f"cell.type = 'd' AND {_ISO_TIME} IS NOT NULL", "datetime", _ISO_TIME),
-    ("cell.number IS NULL", "error", _BAD_VALUE),
-    (f"{_MEANING} <=> 'duration' AND abs(cell.number) < 1e8", "duration", _MICROS),
-    (f"{_MEANING} <=> 'date' AND cell.number >= 0D AND cell.number < 1D", "time", _MICROS),
-    (
-        f"{_MEANING} <=> 'date' AND {_IN_YEARS_1_TO_9999}",
-        "datetime",
-        f"timestampadd(MICROSECOND, {_MICROS}, {_DAY_ZERO})",
-    ),
-    (f"{_MEANING} IN ('date', 'duration')", "error", _BAD_VALUE),
-    (_IS_WHOLE, "int", _DIGITS),
-    ("true", "float", "cell.number"),
+    ("true", "error", "IF(cell.type = 'e', cell.stored, '#VALUE!')"),
 )
 
 

@@ -106,6 +106,8 @@ def summarise_readings(sheets: DataFrame, key: str) -> DataFrame:
         "instrument", F.expr(label_sql("details.instrument"))
     )
     readings = measurements(instruments, key, "instrument").where("reading IS NOT NULL")
+    # Merging partial results leaves rounding noise where all readings are equal.
+    spread = "IF(min(reading) = max(reading) AND count(*) > 1, 0, stddev_samp(reading))"
     return (
         readings.fillna({"unit": ""})
         .groupBy("instrument", "unit")
@@ -113,7 +115,7 @@ def summarise_readings(sheets: DataFrame, key: str) -> DataFrame:
             F.count_distinct(key).alias("n_workbooks"),
             F.count("*").alias("n_readings"),
             F.avg("reading").alias("mean_reading"),
-            F.stddev_samp("reading").alias("stddev_reading"),
+            F.expr(spread).alias("stddev_reading"),
             F.min("reading").alias("min_reading"),
             F.max("reading").alias("max_reading"),
         )

@@ -7,12 +7,14 @@ import pytest
 
 from sheetpress import storage
 from sheetpress.operators.conversion import Conversion, ConversionError
+from sheetpress.operators.settings import REQUIRED_SETTINGS, resolve_jobs
 from sheetpress.plans.ledger import ledger_status
 from sheetpress.plans.streams import stream_ledger_state
 from sheetpress.sinks.ledger import Ledger
 from sheetpress.sources import trees
 from sheetpress.sources.folders import scan_files
-from sheetpress.sources.tables import stream_table
+from sheetpress.sources.pdfs import check_pdfs
+from sheetpress.sources.tables import read_table, stream_table
 from sheetpress.streaming.conversion import FolderJob, convert_listed, run_folder_job, run_tree_job
 from tests.support import plain
 from tests.support.awkward import IN_GAP
@@ -133,6 +135,19 @@ def test_the_live_ledger_can_be_read_and_followed_as_plain_parquet(spark, job, t
     assert_rows(totals, [("converted", 1), ("failed", 1)])
 
 
+def test_the_ledger_is_checked_against_the_pdfs_on_disk(spark, job, tmp_path):
+    names = ("whole", "cut", "moved")
+    put_files(tmp_path / "in", {f"{name}.xlsx": GOOD for name in names} | {"bad.xlsx": b"x"})
+    ledger = run_folder_job(spark, job).read()
+    # The damage is made up for the test.
+    (tmp_path / "out/cut.pdf").write_bytes((tmp_path / "out/cut.pdf").read_bytes()[:-40])
+    (tmp_path / "out/moved.pdf").rename(tmp_path / "elsewhere.pdf")
+
+    checked = check_pdfs(ledger, str(tmp_path)).select("dest_path", "pdf_found")
+    expected = [(f"/out/{name}.pdf", name == "whole") for name in names]
+    assert_rows(checked, [*expected, (None, False)])
+
+
 def test_strict_mode_names_the_file_and_goes_on_once_it_is_moved_away(spark, job, tmp_path):
     put_files(tmp_path / "in", {"a.xlsx": GOOD, 'b "2".xlsx': WITHOUT_SHEET})
     job = replace(job, conversion=replace(job.conversion, strict=True))
@@ -175,6 +190,19 @@ def test_volume_settings_resolve_to_folders(spark, tmp_path):
     assert pdf_text((tmp_path / expected[1][1:]).read_bytes()) == "Sheet extractaside"
 
 
+def test_one_job_and_a_table_of_jobs_resolve_alike(spark, awkward_dir):
+    for row in resolve_jobs(read_table(spark, awkward_dir, "job_settings")).collect():
+        settings = {name: row[name] for name in (*REQUIRED_SETTINGS, "dest_subfolder")}
+        if row.missing_setting:
+            with pytest.raises(ValueError, match=f"settings: {row.missing_setting}"):
+                FolderJob.between_volumes(**settings)
+        else:
+            job = FolderJob.between_volumes(**settings)
+            assert job.source_folder == row.source_folder
+            assert job.conversion.output_folder == row.output_folder
+            assert job.checkpoint_folder == row.checkpoint_folder
+
+
 def test_missing_settings_are_refused_before_any_work(job):
     with pytest.raises(ValueError, match="source_folder, checkpoint_folder"):
         replace(job, source_folder="", checkpoint_folder=None)

@@ -12,6 +12,7 @@ from sheetpress.operators.templates import cluster_shapes
 from sheetpress.plans import layouts, ledger
 from sheetpress.sources.tables import read_table
 from tests.support import plain
+from tests.support.awkward import IN_GAP, JOBS
 from tests.support.tables import add_rows, assert_rows, stored_rows, tuples
 
 
@@ -130,6 +131,25 @@ def test_sizes_are_predicted_for_each_traceable_pdf_that_is_not_empty(spark, dat
     assert all(row[4] > 0 if trained else row[4] is None for row in rows)
 
 
+def test_suggested_layouts_find_the_tables_of_a_template(spark, tmp_path):
+    cells = []
+    for book in range(40):
+        details = [(row, col) for row in range(1, 13) for col in (1, 2) if row != 7]
+        table = [(row, col) for row in range(8, 20 + book % 10) for col in range(3, 7)]
+        texts = dict.fromkeys([*details, *table, (100 + book, 30)], "x")
+        texts |= {(1, 1): "Experiment:", (8, 3): "Sample" if book else "Smaple"}
+        cells += [(book, "Database", *at, "string", texts[at], *[None] * 5) for at in texts]
+    add_rows(tmp_path, "sheet_cells", cells)
+    add_rows(tmp_path, "opened_workbooks", [(n, 1, "a", IN_GAP, ["Database"]) for n in range(40)])
+    add_rows(tmp_path, "job_settings", JOBS)
+
+    suggested = layouts.suggest_layouts(spark, str(tmp_path))
+    assert_rows(
+        suggested.select("job_id", "section_no", "title", "cell_range"),
+        [(1, 1, "Experiment", "A1:B12"), (1, 2, "Sample", "C8:F28")],
+    )
+
+
 def test_suggested_layouts_capture_the_values_that_they_claim(spark, large_dir):
     job_of = {r["workbook_id"]: r["job_id"] for r in stored_rows(large_dir, "opened_workbooks")}
     filled = defaultdict(Counter)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -83,3 +84,9 @@ def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
 
     assert first != second
     assert first.startswith(shared + "/")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -58,6 +58,19 @@ def test_salted_join(spark, rows, how):
     assert_rows(actual, tuples(rows.join(table, "key", how).select("id", "extra")))
 
 
+@pytest.mark.parametrize("max_rows, broadcast", [(60, True), (59, False)])
+def test_a_lookup_is_broadcast_only_if_it_is_small(
+    spark, rows, monkeypatch, capsys, max_rows, broadcast
+):
+    monkeypatch.setattr(joins, "_MAX_LOOKUP_ROWS", max_rows)
+    table = spark.range(60).selectExpr("id AS key", "-id AS extra")
+    joined = joins.lookup_join(rows, table, "key").select("id", "extra")
+    joined.explain(extended=True)
+
+    assert ("strategy=broadcast" in capsys.readouterr().out) == broadcast
+    assert_rows(joined, tuples(rows.join(table, "key", "left").select("id", "extra")))
+
+
 @pytest.mark.parametrize("bitmap_words", [1, 2**21])
 def test_semi_and_anti_join_are_exact_with_any_bitmap(spark, rows, monkeypatch, bitmap_words):
     monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)

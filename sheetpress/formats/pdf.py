@@ -14,7 +14,7 @@ from itertools import accumulate
 
 # Page geometry in points: A4, with the fixed-width standard font, whose glyphs are 0.6 em wide.
 PAGE_WIDTH, PAGE_HEIGHT, MARGIN = 595, 842, 37
-TABLE_WIDTH, MIN_COLUMN_WIDTH, PADDING = 520, 40, 2
+TABLE_WIDTH, MIN_COLUMN_WIDTH, PADDING = 520, 62, 2
 BODY_SIZE, BODY_LEADING = 8, 10
 TITLE_SIZE, TITLE_LEADING, TITLE_GAP = 12, 14, 16
 GLYPH_WIDTH = 0.6

@@ -46,7 +46,7 @@ class Sheet(NamedTuple):
 class Piece(NamedTuple):
     """Some consecutive rows of a sheet, with the sheet's extent as far as it has been read.
 
-    ``cells`` maps each position to ``(row, column, type, stored text, number, style, formula)``.
+    ``cells`` maps each position to ``(row, column, type, stored text, number, format, formula)``.
     """
 
     cells: dict[tuple[int, int], tuple]
@@ -82,8 +82,11 @@ class Workbook:
         self.date1904 = any(
             options.get("date1904") in ("1", "true") for options in root.iter(space + "workbookPr")
         )
-        self.formats = self._number_formats(parts["styles"]) if "styles" in parts else []
-        self._styles = {str(style): style for style in range(len(self.formats))}
+        # Thousands of styles can share a few number formats, which are listed once each.
+        styles = self._number_formats(parts["styles"]) if "styles" in parts else []
+        places = {entry: place for place, entry in enumerate(dict.fromkeys(styles))}
+        self.formats = list(places)
+        self._format_of = {str(style): places[entry] for style, entry in enumerate(styles)}
         self._strings = []
         if "sharedStrings" in parts:
             for _, items, _ in self._parse_in_steps(parts["sharedStrings"], "."):
@@ -133,16 +136,16 @@ class Workbook:
                     if not (min_col <= col_no <= max_col and min_row <= row_no <= max_row):
                         continue
                     cell_type, stored = cell.get("t", "n"), cell.findtext(value_tag) or None
-                    number = style = None
+                    number = format_no = None
                     if cell_type == "s" and stored:
                         stored = self._strings[int(stored)]
                     elif cell_type == "n" and stored:
-                        number, style = _number(stored), self._styles.get(cell.get("s", "0"))
+                        number, format_no = _number(stored), self._format_of.get(cell.get("s", "0"))
                     elif cell_type == "inlineStr":
                         stored = _joined_runs(cell.find(space + "is"), space)
                     formula = formulas and cell.find(formula_tag) is not None
                     if formula or stored is not None:
-                        found = (row_no, col_no, cell_type, stored, number, style, formula)
+                        found = (row_no, col_no, cell_type, stored, number, format_no, formula)
                         cells[row_no, col_no] = found
                 if col_no and row_no > last_row:
                     last_row = row_no

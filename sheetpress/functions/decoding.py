@@ -34,7 +34,7 @@ _FORMAT_MEANING = rf"""CASE
     WHEN {_BARE_CODE} RLIKE '(?i)[dmyhs]' THEN 'date'
     WHEN contains({_BARE_CODE}, '%') THEN 'percent'
 END"""
-_MEANING = "get(meanings, cell.style)"
+_MEANING = "get(meanings, cell.format_no)"
 _IS_PLAIN = f"({_MEANING} IN ('date', 'duration')) IS NOT TRUE"
 
 # A count of days in microseconds, to the nearest millisecond.

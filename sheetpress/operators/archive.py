@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sheetpress.operators.settings import assign_files, resolve_jobs
 from sheetpress.operators.sheets import SHEET
-from sheetpress.sinks.tables import staged
 from sheetpress.sources.workbooks import read_pieces
+from sheetpress.storage import staged
 
 
 def open_workbooks(files: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.paths import volume
 from sheetpress.operators.joins import lookup_join
-from sheetpress.sinks.tables import staged
+from sheetpress.storage import staged
 
 # Predictions are kept between one byte and e**43, just below the largest length a file can have.
 _MAX_LOG_BYTES = 43

@@ -14,7 +14,7 @@ from sheetpress.operators.joins import lookup_join, sift
 from sheetpress.operators.settings import job_sheets
 from sheetpress.operators.sheets import SHEET
 from sheetpress.operators.strips import strips_with, with_rows
-from sheetpress.sinks.tables import staged
+from sheetpress.storage import staged
 
 _BOUNDS = ["min_row", "max_row", "min_col", "max_col"]
 # Neighbouring positions whose usage differs by this factor belong to different tables.

@@ -20,9 +20,9 @@ from sheetpress.operators.conversion import Conversion, convert_files, cut_files
 from sheetpress.operators.joins import semi_join
 from sheetpress.sinks.current import CurrentTable
 from sheetpress.sinks.ledger import Ledger, ledger_rows
-from sheetpress.sinks.tables import staged
 from sheetpress.sources.tables import SCHEMAS
 from sheetpress.sources.workbooks import read_cells
+from sheetpress.storage import staged
 
 _CELL_SCHEMA = """path string, row_no int, col_no int, modification_time timestamp_ntz,
     kind string, cell_text string"""

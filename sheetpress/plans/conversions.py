@@ -26,7 +26,7 @@ from sheetpress.operators.conversion import (
 )
 from sheetpress.operators.listings import plan_outputs
 from sheetpress.sinks.ledger import Ledger, ledger_rows
-from sheetpress.sinks.tables import save_edition, staged
+from sheetpress.sinks.tables import save_edition
 from sheetpress.sources.pdfs import fetch_pages, letters_and_digits
 from sheetpress.sources.tables import (
     file_table,
@@ -36,7 +36,7 @@ from sheetpress.sources.tables import (
     workbook_files,
 )
 from sheetpress.sources.workbooks import read_sheet
-from sheetpress.storage import work_folder
+from sheetpress.storage import staged, work_folder
 from sheetpress.streaming.conversion import convert_stream
 
 log = logging.getLogger(__name__)

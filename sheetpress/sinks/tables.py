@@ -26,15 +26,6 @@ def new_edition(location: str) -> str:
     return f"{location}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder.
-
-    Spark then knows their true size, so a join broadcasts them if they are below its threshold
-    and shuffles otherwise. That keeps file contents out of a shuffle whenever it is safe.
-    """
-    return save_table(rows, storage.work_folder(rows.sparkSession))
-
-
 def commit_once(rows: DataFrame, location: str, commit: str) -> bool:
     """Add ``rows`` to a table as the subfolder ``commit``, unless it is there; tell if it was new.
 

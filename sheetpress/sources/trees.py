@@ -15,7 +15,6 @@ from sheetpress.filesystems import Files
 from sheetpress.functions.paths import local_path
 from sheetpress.functions.times import utc_time
 from sheetpress.session import shuffle_partitions
-from sheetpress.sinks.tables import staged
 from sheetpress.tasks import Step, run_steps
 
 _ENTRIES_PER_WALK = 10_000
@@ -35,7 +34,7 @@ def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
     pending = spark.sql("SELECT '' AS name")
     while not pending.isEmpty():
         dealt_out = pending.repartition(shuffle_partitions(spark), "name")
-        passes.append(staged(run_steps(dealt_out, walk)))
+        passes.append(storage.staged(run_steps(dealt_out, walk)))
         pending = passes[-1].where("is_folder").select("name")
 
     top = f"file:{folder}" if root else location

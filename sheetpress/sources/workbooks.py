@@ -24,7 +24,7 @@ _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 
 _STORED = """date1904 boolean, formats array<struct<id string, code string>>,
     stored_cells array<struct<row_no int, col_no int, type string, stored string, number double,
-                              style int, has_formula boolean>>"""
+                              format_no int, has_formula boolean>>"""
 _PIECES_IN_MEMORY = 256
 
 

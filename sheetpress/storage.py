@@ -36,6 +36,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """As ``checkpointed``, but as a Parquet table, whose size Spark knows when it plans a join."""
+    spark, location = rows.sparkSession, work_folder(rows.sparkSession)
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme and without URL encoding."""
     filesystem, location = _locate(spark, path)

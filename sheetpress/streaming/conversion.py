@@ -25,7 +25,6 @@ from sheetpress.operators.conversion import (
 from sheetpress.operators.joins import anti_join, semi_join, sift
 from sheetpress.session import session_defaults
 from sheetpress.sinks.ledger import Ledger, ledger_rows
-from sheetpress.sinks.tables import staged
 from sheetpress.sources.folders import WORKBOOK_PATTERN, small_file_settings, stream_files
 from sheetpress.sources.tables import ANY_AGE
 from sheetpress.sources.trees import fetch_contents, walk_files
@@ -152,7 +151,7 @@ def convert_stream(
             batch = anti_join(batch, set_aside.select("path"))
         if not skip_logged:
             return batch
-        paths = _unlogged(staged(batch.select("path")), ledger, ["path"])
+        paths = _unlogged(storage.staged(batch.select("path")), ledger, ["path"])
         return None if paths.isEmpty() else semi_join(batch, paths)
 
     _convert_batches(files, files_due, conversion, ledger, checkpoint, log_columns)
@@ -206,4 +205,4 @@ def _convert_batches(
 def _unlogged(listed: DataFrame, ledger: Ledger, keys: list[str]) -> DataFrame:
     """The rows that the ledger lacks. It may be far longer than they are, so it is sifted first."""
     logged = sift(ledger.read().select(keys), listed.select(keys)).distinct()
-    return staged(listed.join(logged, keys, "left_anti"))
+    return storage.staged(listed.join(logged, keys, "left_anti"))

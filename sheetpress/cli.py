@@ -9,6 +9,8 @@ import sys
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
+
 from sheetpress.layouts import DEFAULT_SHEET, NAMED_LAYOUTS, CellRange, Section
 from sheetpress.operators.audits import status_totals
 from sheetpress.operators.conversion import Conversion, ConversionError
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (ConversionError, ValueError) as problem:
+    except (AnalysisException, ConversionError, FileNotFoundError, ValueError) as problem:
         print(f"sheetpress: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -27,6 +27,7 @@ from sheetpress.sources.pdfs import page_reader
 from sheetpress.sources.workbooks import read_sheet
 
 _FAILURE_PREFIX = "cannot convert workbook "
+_MAX_NAME_BYTES = 255
 
 
 @dataclass(frozen=True)
@@ -79,11 +80,7 @@ def convert_files(files: DataFrame, conversion: Conversion, read_back: bool = Fa
     fails has a null ``dest_path``, and a ``cause`` and ``error`` as ``read_sheet`` gives them.
     ``read_back`` adds ``pages``, the text read from each PDF's own bytes.
     """
-    documents = cut_files(files, layout_column(conversion.layout), conversion.sheet).drop("cells")
-    if conversion.strict:
-        failure = f"'{_FAILURE_PREFIX}' || to_json(struct(path, cause, error))"
-        # As a filter, the check cannot be pruned away with an unused column.
-        documents = documents.where(f"assert_true(cause IS NULL, {failure}) IS NULL")
+    documents = _checked_documents(files, conversion).drop("cells")
     written = _render_and_write(render_documents, documents, conversion, read_back)
     return written.withColumn("outcome", F.expr("coalesce(cause, 'converted')"))
 
@@ -92,6 +89,8 @@ def convert_whole_files(
     files: DataFrame, conversion: Conversion, read_back: bool = False
 ) -> DataFrame:
     """Print every visible sheet of each readable file, in place of one sheet's layout."""
+    if conversion.strict:
+        raise ValueError("whole files cannot be converted strictly; unreadable ones are skipped")
     return _render_and_write(render_visible_sheets, files, conversion, read_back)
 
 
@@ -104,7 +103,7 @@ def convert_gaining_files(
         AND {inside_any_sql("cell", ranges_of(conversion.layout))}
         AND NOT {inside_any_sql("cell", ranges_of(old_layout))}))"""
     affected = (
-        cut_files(files, layout_column(conversion.layout), conversion.sheet)
+        _checked_documents(files, conversion)
         .where("cause IS NULL")
         # A filter on the count would be pushed below the decoding, and decode the cells again.
         .withColumn("gained_cells", F.expr(f"explode(array_remove(array({gained}), 0))"))
@@ -148,6 +147,29 @@ def conversion_errors() -> Iterator[None]:
         raise ConversionError(**details) from failure
 
 
+def _checked_documents(files: DataFrame, conversion: Conversion) -> DataFrame:
+    documents = cut_files(files, layout_column(conversion.layout), conversion.sheet)
+    if conversion.keep_folders:
+        documents = _fail_long_names(documents)
+    if conversion.strict:
+        failure = f"'{_FAILURE_PREFIX}' || to_json(struct(path, cause, error))"
+        # As a filter, the check cannot be pruned away with an unused column.
+        documents = documents.where(f"assert_true(cause IS NULL, {failure}) IS NULL")
+    return documents
+
+
+def _fail_long_names(documents: DataFrame) -> DataFrame:
+    """A mirrored name is longer than its source's, and one that cannot be written would otherwise
+    fail its batch on every attempt."""
+    name_bytes = F.octet_length(F.substring_index(mirrored_pdf_name(), "/", -1))
+    failure = {"cause": "name_too_long", "error": f"the PDF's name exceeds {_MAX_NAME_BYTES} bytes"}
+    too_long = name_bytes > _MAX_NAME_BYTES
+    return documents.withColumns(
+        {column: F.coalesce(column, F.when(too_long, text)) for column, text in failure.items()}
+        | {"sections": F.when(~too_long, F.col("sections"))}
+    )
+
+
 def _render_and_write(
     render: Callable[..., DataFrame], rows: DataFrame, conversion: Conversion, read_back: bool
 ) -> DataFrame:

@@ -29,7 +29,7 @@ def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
     """
     location = storage.qualified(spark, root + folder)
     if not storage.exists(spark, location):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"{location} does not exist")
     walk, passes = Step(partial(_walk, Files(location)), ["name"], _ENTRY), []
     pending = spark.sql("SELECT '' AS name")
     while not pending.isEmpty():

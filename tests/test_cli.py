@@ -27,6 +27,12 @@ def test_a_strict_failure_sets_the_exit_status(tmp_path, capsys):
     assert "b.xlsx (unreadable)" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("mode", [[], ["--tree"]])
+def test_a_missing_source_folder_is_reported_in_a_line(tmp_path, capsys, mode):
+    assert main(["convert", f"{tmp_path}/nowhere", f"{tmp_path}/out", *mode]) == 1
+    assert "does not exist" in capsys.readouterr().err
+
+
 def test_convert_volume_needs_its_settings(tmp_path, capsys):
     put_files(tmp_path / "Volumes/main/inbox/lab", {"a.xlsx": main_sheet(A1="one")})
     command = ["convert-volume", f"--root={tmp_path}", "--catalog-name=main", "--dest-schema=docs"]

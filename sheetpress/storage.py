@@ -36,10 +36,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """As ``checkpointed``, but as a Parquet table, whose size Spark knows when it plans a join."""
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """As ``checkpointed``, but as a Parquet table, whose size Spark knows when it plans a join.
+
+    The table gets a new folder of its own, which is removed when the application exits.
+    """
     spark, location = rows.sparkSession, work_folder(rows.sparkSession)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
+    filesystem, made = _locate(spark, location)
+    filesystem.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(location)
 
 

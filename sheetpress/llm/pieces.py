@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.llm.batches import carried, map_texts, named, offsets_of, take_rows
-from sheetpress.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from sheetpress.llm.piece_model import CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 from sheetpress.llm.transducer import TEXT_START, Transducer
 from sheetpress.llm.words import ENCODING_SLICE_BYTES, encode_by_words
 
@@ -75,6 +75,9 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        if self._model.squeeze_spaces:
+            # Such a normaliser takes literal marks at the very end for spaces too.
+            texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
         announced = pc.binary_join_element_wise(TEXT_START, texts.cast(pa.binary()), b"")
         ids, offsets = encode_by_words(announced, _before_spaces, self._encode_words)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
@@ -83,15 +86,21 @@ class PieceCodec:
         """The text of one list of ids."""
         pieces = ids.fill_null(self._unknown).to_numpy()
         pieces = np.where((pieces >= 0) & (pieces < len(self._surfaces)), pieces, self._unknown)
-        spelt = b"".join(self._surfaces[pieces].tolist())
-        kinds = (self._model.kinds[piece] for piece in pieces)
-        if self._model.dummy_prefix and next((k for k in kinds if k != CONTROL), None) == NORMAL:
-            spelt = spelt.removeprefix(b" ")
+        spelt = b"".join(self._surfaces[pieces].tolist())[self._n_added_spaces(pieces) :]
         try:
             return spelt.decode()
         except UnicodeDecodeError:
             return spelt.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
+    def _n_added_spaces(self, pieces: np.ndarray) -> int:
+        """How many of the spaces that the pieces spell first cannot have come from the text."""
+        model, n_spaces = self._model, 0
+        for piece in (piece for piece in pieces if model.kinds[piece] != CONTROL):
+            n_spaces += model.spellings[piece].startswith(SPACE_MARK)
+            if model.spellings[piece] != SPACE_MARK:
+                break
+        return n_spaces if model.squeeze_spaces else min(n_spaces, int(model.dummy_prefix))
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         self._transducer = self._transducer or Transducer(self._model)
         order = pc.sort_indices(words).to_numpy()

@@ -30,8 +30,8 @@ def fingerprint_texts(
     """Per row: the columns ``keep``, ``n_chars`` (code points) and the text's ``fingerprint``.
 
     Each further text column ``c`` in ``compare_with`` adds ``c_fingerprint``, the lengths
-    ``c_prefix`` and ``c_suffix`` of the common start and, beyond it, the common end, and ``near_c``:
-    the share of the longer text that those two cover, from 0 to 1.
+    ``c_prefix`` and ``c_suffix`` of the common start and, beyond it, the common end, and
+    ``near_c``: the share of the longer text that those two cover, from 0 to 1.
 
     A fingerprint is the length and the three hashes of the whole text, so equal texts have equal
     ones wherever they stand. Null is the empty text, and two empty texts are wholly alike. Rows are

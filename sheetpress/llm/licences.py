@@ -81,7 +81,7 @@ class LicenceScanner:
         return [np.diff(words.offsets), *zip(*findings)]
 
     def _long_runs(self, symbols: Iterable[tuple[int, int]]) -> dict[int, list[tuple]]:
-        """Per wording its maximal runs in the text: last word there, last in the wording, length."""
+        """Per wording its maximal runs: last word in the text, last in the wording, and length."""
         shortest, by_start = min(self._needed), {}
         for position, state, matched in self._automaton.matching_statistics(symbols):
             if matched < shortest:

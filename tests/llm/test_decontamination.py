@@ -21,7 +21,8 @@ def plain_distance(pattern, text):
     for position, symbol in enumerate(text):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], position))
     return best
 

@@ -50,7 +50,7 @@ def test_the_tree_keeps_every_similar_set_and_prunes_most_others():
 
     for point, one in zip(points, plain):
         found = set(tree.search(point, Fraction(4, 5)).tolist())
-        similar = {i for i, other in enumerate(plain) if 5 * len(one & other) >= 4 * len(one | other)}
+        similar = {i for i, two in enumerate(plain) if 5 * len(one & two) >= 4 * len(one | two)}
         assert similar <= found and len(found) <= 10
 
 

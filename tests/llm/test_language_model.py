@@ -38,7 +38,8 @@ def plain_log10(network, units):
         state = update * state + (1 - update) * np.tanh(inputs[2] + reset * recalled[2])
         kind, member = divmod(unit, CLASS_SIZE)
         total += log_softmax(network.class_output @ state + network.class_bias[:, 0])[kind]
-        total += log_softmax(network.unit_output[kind] @ state + network.unit_bias[kind, :, 0])[member]
+        within = network.unit_output[kind] @ state + network.unit_bias[kind, :, 0]
+        total += log_softmax(within)[member]
     return total / math.log(10)
 
 

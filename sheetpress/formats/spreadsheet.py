@@ -12,31 +12,35 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
 
-# What damaged or foreign bytes make the zip and XML readers raise.
-UNREADABLE = (
+# What damaged or foreign bytes make the zip reader and the XML parser raise.
+_ZIP_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
-    ElementTree.ParseError,
-    expat.ExpatError,
     EOFError,
-    LookupError,
+    KeyError,
     OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
+_XML_ERRORS = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
 
 _CHUNK_BYTES = 64 * 1024
 _MAX_INDEX = 2**31 - 1
 _WHOLE_SHEET = (1, _MAX_INDEX, 1, _MAX_INDEX)
 
 
+class UnreadableWorkbook(Exception):
+    """The bytes are not a complete package with a well-formed workbook and sheets."""
+
+
 class Sheet(NamedTuple):
     name: str
     state: str | None
@@ -56,28 +60,35 @@ class Piece(NamedTuple):
 
 
 def column_number(letters: str) -> int:
-    """``A`` is 1, ``Z`` is 26 and ``AA`` is 27."""
+    """``A`` is 1, ``Z`` is 26 and ``AA`` is 27. What is no column name gives 0."""
     if not (letters.isascii() and letters.isalpha() and len(letters) <= 3):
-        raise ValueError(f"not a column name: {letters!r}")
+        return 0
     return sum((ord(letter) - 64) * 26**n for n, letter in enumerate(reversed(letters.upper())))
 
 
 class Workbook:
-    """An opened package. Opening or reading a damaged one raises one of ``UNREADABLE``."""
+    """An opened package. Opening or reading a damaged one raises ``UnreadableWorkbook``.
+
+    Only the package and its XML decide that, never a cell. A row or cell with a senseless address
+    follows the one before, and a reference to a string that is not there is an error cell. Tabs
+    that name no sheet part, as macro workbooks have them, are passed over.
+    """
 
     def __init__(self, content: bytes) -> None:
-        self._zip = zipfile.ZipFile(io.BytesIO(content))
-        self._zip.getinfo("[Content_Types].xml")
-        main = dict(self._relationships("").values())["officeDocument"]
+        with _unreadable_on(_ZIP_ERRORS):
+            self._zip = zipfile.ZipFile(io.BytesIO(content))
+            self._zip.getinfo("[Content_Types].xml")
+        main = _required(dict(self._relationships("").values()), "officeDocument")
         related = self._relationships(main)
         parts = dict(related.values())
         root = self._parse(main)
         if not root.tag.endswith("}workbook"):
-            raise ValueError("the package holds no workbook")
+            raise UnreadableWorkbook("the package holds no workbook")
         space = _namespace(root)
         self.sheets = [
-            Sheet(tab.attrib["name"], tab.get("state"), related[_relationship_id(tab)][1])
+            Sheet(_required(tab.attrib, "name"), tab.get("state"), _required(related, link)[1])
             for tab in root.iter(space + "sheet")
+            if (link := _relationship_id(tab))
         ]
         self.date1904 = any(
             options.get("date1904") in ("1", "true") for options in root.iter(space + "workbookPr")
@@ -89,82 +100,79 @@ class Workbook:
         self._format_of = {str(style): places[entry] for style, entry in enumerate(styles)}
         self._strings = []
         if "sharedStrings" in parts:
-            for _, items, _ in self._parse_in_steps(parts["sharedStrings"], "."):
+            for _, items in self._parse_in_steps(parts["sharedStrings"], "."):
                 self._strings += [_joined_runs(item, space) for item in items]
 
-    def skim(self, sheet: Sheet) -> list[str]:
-        """Make sure that a sheet is complete and well formed, and give its merged ranges.
-
-        This passes over the cells, which is several times faster than reading them.
-        """
-
-        def note_merged(tag: str, attributes: dict) -> None:
-            if tag.endswith("}mergeCell"):
-                merged.append(attributes.get("ref"))
-
-        merged, parser = [], expat.ParserCreate(namespace_separator="}")
-        for chunk in self._chunks(sheet.part):
-            if b"mergeCell" in chunk:
-                parser.StartElementHandler = note_merged
-            parser.Parse(chunk, False)
-        parser.Parse(b"", True)
-        return merged
+    def check(self, sheet: Sheet) -> None:
+        """Raise exactly if ``pieces`` would, but several times faster, since no cell is built."""
+        parser = expat.ParserCreate(namespace_separator="}")
+        with _unreadable_on(_XML_ERRORS):
+            for chunk in self._chunks(sheet.part):
+                parser.Parse(chunk, False)
+            parser.Parse(b"", True)
 
     def pieces(
-        self, sheet: Sheet, bounds: tuple = _WHOLE_SHEET, formulas: bool = False
+        self,
+        sheet: Sheet,
+        bounds: tuple = _WHOLE_SHEET,
+        formulas: bool = False,
+        blanks: bool = False,
     ) -> Iterator[Piece]:
         """The cells within ``bounds`` that hold a value, in at least one piece.
 
-        With ``formulas``, those are flagged, and listed even if they have no result. The last piece
-        has the merged ranges of the whole sheet, and its extent unless that lies below ``bounds``.
+        With ``formulas``, those are flagged, and listed even if they have no result. ``blanks``
+        lists every stored cell. The last piece has the merged ranges and the last row of the whole
+        sheet, and the last column of the rows within ``bounds``.
         """
         min_row, max_row, min_col, max_col = bounds
         row_no = last_row = last_col = 0
         column_of = cache(column_number)
-        for root, rows, is_last in self._parse_in_steps(sheet.part, "{*}sheetData"):
+        for root, rows in self._parse_in_steps(sheet.part, "{*}sheetData"):
             space, cells = _namespace(root), {}
             cell_tag, value_tag, formula_tag = space + "c", space + "v", space + "f"
             for row in rows:
-                row_no, col_no = int(row.get("r") or row_no + 1), 0
-                if not 1 <= row_no <= _MAX_INDEX:
-                    raise ValueError(f"not a row number: {row_no}")
-                for cell in row.findall(cell_tag):
-                    address = cell.get("r")
-                    col_no = column_of(address.rstrip("0123456789")) if address else col_no + 1
+                row_no = _index(row.get("r"), _MAX_INDEX) or min(row_no + 1, _MAX_INDEX)
+                stored_cells, col_no = row.findall(cell_tag), 0
+                if stored_cells and row_no > last_row:
+                    last_row = row_no
+                if not min_row <= row_no <= max_row:
+                    continue
+                for cell in stored_cells:
+                    col_no = column_of(cell.get("r", "").rstrip("0123456789")) or col_no + 1
                     if col_no > last_col:
                         last_col = col_no
-                    if not (min_col <= col_no <= max_col and min_row <= row_no <= max_row):
+                    if not min_col <= col_no <= max_col:
                         continue
                     cell_type, stored = cell.get("t", "n"), cell.findtext(value_tag) or None
                     number = format_no = None
                     if cell_type == "s" and stored:
-                        stored = self._strings[int(stored)]
+                        cell_type, stored = self._shared_string(stored)
                     elif cell_type == "n" and stored:
                         number, format_no = _number(stored), self._format_of.get(cell.get("s", "0"))
                     elif cell_type == "inlineStr":
                         stored = _joined_runs(cell.find(space + "is"), space)
                     formula = formulas and cell.find(formula_tag) is not None
-                    if formula or stored is not None:
+                    if stored is not None or formula or blanks:
                         found = (row_no, col_no, cell_type, stored, number, format_no, formula)
                         cells[row_no, col_no] = found
-                if col_no and row_no > last_row:
-                    last_row = row_no
-            if last_row > max_row and not is_last:
-                yield Piece(cells, last_row, last_col, self.skim(sheet))
-                return
             merged = [entry.get("ref") for entry in root.iterfind(f"{space}mergeCells/*")]
             yield Piece(cells, last_row, last_col, merged)
 
+    def _shared_string(self, reference: str) -> tuple[str, str]:
+        """The type and stored text of a cell that refers to a shared string."""
+        index = _index(reference, len(self._strings) - 1)
+        return ("e", "#REF!") if index is None else ("s", self._strings[index])
+
     def _relationships(self, part: str) -> dict[str, tuple[str, str]]:
         """The role and the name of each part that ``part`` refers to, by relationship id."""
         folder, name = posixpath.split(part)
-        return {
-            link.attrib["Id"]: (
-                posixpath.basename(link.attrib["Type"]),
-                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
-            )
-            for link in self._parse(posixpath.join(folder, "_rels", name + ".rels"))
-        }
+        links = self._parse(posixpath.join(folder, "_rels", name + ".rels"))
+        related = {}
+        for link in links:
+            key, role, target = (_required(link.attrib, key) for key in ("Id", "Type", "Target"))
+            target = posixpath.normpath(posixpath.join(folder, target)).lstrip("/")
+            related[key] = posixpath.basename(role), target
+        return related
 
     def _number_formats(self, part: str) -> list[tuple[str, str | None]]:
         """The number format of each cell style: its id, and its code unless it is built in."""
@@ -176,33 +184,58 @@ class Workbook:
         return [(format_id, codes.get(format_id)) for format_id in ids]
 
     def _chunks(self, part: str) -> Iterator[bytes]:
-        with self._zip.open(part) as stream:
+        with _unreadable_on(_ZIP_ERRORS), self._zip.open(part) as stream:
             chunk = stream.read(_CHUNK_BYTES)
-            if b"<!DOCTYPE" in chunk.partition(b"xmlns")[0]:
-                raise ValueError(f"{part} declares a document type, which packages must not")
+            # Without their zero bytes, the ASCII characters of UTF-16 read as those of UTF-8.
+            if b"<!DOCTYPE" in chunk.replace(b"\0", b"").partition(b"xmlns")[0]:
+                raise UnreadableWorkbook(f"{part} declares a document type, which no package may")
             while chunk:
                 yield chunk
                 chunk = stream.read(_CHUNK_BYTES)
 
     def _parse(self, part: str) -> ElementTree.Element:
-        return ElementTree.fromstringlist(self._chunks(part))
+        with _unreadable_on(_XML_ERRORS):
+            return ElementTree.fromstringlist(self._chunks(part))
 
     def _parse_in_steps(self, part: str, parent_path: str) -> Iterator[tuple]:
         """Parse a long part in bounded memory, detaching one element's children as they end.
 
-        Each step gives the root, the children that have ended, and whether it is the last step.
+        Each step gives the root and the children that have ended.
         """
         builder = ElementTree.TreeBuilder()
         holder = builder.start("holder", {})
         parser = ElementTree.XMLParser(target=builder)
-        for chunk in self._chunks(part):
-            parent = holder.find("*/" + parent_path)
-            if parent is not None:
-                yield holder[0], parent[:-1], False
-                del parent[:-1]
-            parser.feed(chunk)
-        parser.close()
-        yield holder[0], holder.findall(f"*/{parent_path}/*"), True
+        with _unreadable_on(_XML_ERRORS):
+            for chunk in self._chunks(part):
+                parent = holder.find("*/" + parent_path)
+                if parent is not None:
+                    yield holder[0], parent[:-1]
+                    del parent[:-1]
+                parser.feed(chunk)
+            parser.close()
+        yield holder[0], holder.findall(f"*/{parent_path}/*")
+
+
+@contextmanager
+def _unreadable_on(errors: tuple[type[Exception], ...]) -> Iterator[None]:
+    try:
+        yield
+    except errors as problem:
+        raise UnreadableWorkbook(repr(problem)) from problem
+
+
+def _required[Value](entries: dict[str, Value], key: str) -> Value:
+    if key not in entries:
+        raise UnreadableWorkbook(f"the package lacks an entry {key!r}")
+    return entries[key]
+
+
+def _index(text: str | None, highest: int) -> int | None:
+    """The whole number from 0 to ``highest`` that a text spells, if it spells one."""
+    try:
+        return index if text and 0 <= (index := int(text)) <= highest else None
+    except ValueError:
+        return None
 
 
 def _number(stored: str) -> float | None:
@@ -216,8 +249,8 @@ def _namespace(element: ElementTree.Element) -> str:
     return element.tag[: element.tag.find("}") + 1]
 
 
-def _relationship_id(tab: ElementTree.Element) -> str:
-    return {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
+def _relationship_id(tab: ElementTree.Element) -> str | None:
+    return {name.rpartition("}")[2]: value for name, value in tab.items()}.get("id")
 
 
 def _joined_runs(item: ElementTree.Element | None, space: str) -> str | None:

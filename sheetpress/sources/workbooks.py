@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.formats.spreadsheet import UNREADABLE, Piece, Sheet, Workbook
+from sheetpress.formats.spreadsheet import Piece, Sheet, UnreadableWorkbook, Workbook
 from sheetpress.functions.decoding import decoded_cells_sql
 from sheetpress.functions.ranges import ranges_column
 from sheetpress.layouts import DEFAULT_SHEET, CellRange
@@ -36,8 +37,7 @@ def read_sheet(
     Adds ``sheet_names``, and the sheet's printed ``cells``, ``last_row`` and ``merged`` ranges. A
     file that cannot give the sheet has a ``cause`` (``missing_file``, ``legacy_format``,
     ``unreadable`` or ``missing_sheet``) and an ``error`` in words instead. Ranges and sheet name
-    may be columns, to differ from file to file. Rows below the ranges are only skimmed, so
-    ``last_row`` is exact only for a sheet that does not go on below them.
+    may be columns, to differ from file to file.
     """
     ranges = ranges if isinstance(ranges, Column) else ranges_column(ranges)
     reach = """IF(size(_reach) = 0, array(0, 0, 0, 0), array(array_min(_reach.min_row),
@@ -52,15 +52,18 @@ def read_sheet(
     return _decoded(run_steps(files.withColumn("_reach", ranges), unpack))
 
 
-def read_pieces(files: DataFrame, sheet: str | None = None, typed: bool = False) -> DataFrame:
+def read_pieces(
+    files: DataFrame, sheet: str | None = None, typed: bool = False, blanks: bool = False
+) -> DataFrame:
     """The sheets of every readable file, or the one named, as pieces of some thousand ``cells``.
 
     Adds ``sheet_no``, ``sheet_name``, ``visibility`` and the sheet's sorted ``used_columns``; its
     ``last_row`` and ``last_col`` so far; and the piece's ``n_values`` and the ``n_values_before``
-    it. Pieces hold whole rows and follow one another in order, and a sheet has at least one.
+    it. Pieces hold whole rows and follow one another in order, and a sheet has at least one. With
+    ``blanks``, stored cells without a value are listed and counted as well.
     """
     unpack = Step(
-        _unpack_pieces,
+        partial(_unpack_pieces, blanks=blanks),
         ["content", "_sheet"],
         f"""sheet_no int, sheet_name string, visibility string, used_columns array<int>,
             last_row int, last_col int, n_values int, n_values_before bigint, {_STORED}""",
@@ -98,8 +101,8 @@ def _unpack_sheet(content: bytes | None, name: str, bounds: list[int]) -> list[t
     try:
         workbook = Workbook(content)
         pieces = [piece for _, _, piece in _pieces(workbook, name, bounds=bounds, formulas=True)]
-    except UNREADABLE as problem:
-        return _failure("unreadable", f"not a readable workbook: {problem!r}")
+    except UnreadableWorkbook as problem:
+        return _failure("unreadable", f"not a readable workbook: {problem}")
     names = [sheet.name for sheet in workbook.sheets]
     if not pieces:
         error = f"no sheet is named '{name}'; the workbook has: {', '.join(names)}"
@@ -110,7 +113,7 @@ def _unpack_sheet(content: bytes | None, name: str, bounds: list[int]) -> list[t
     return [(None, None, names, last.last_row, last.merged, *_stored(workbook, last))]
 
 
-def _unpack_pieces(content: bytes | None, name: str | None) -> Iterator[tuple]:
+def _unpack_pieces(content: bytes | None, name: str | None, blanks: bool) -> Iterator[tuple]:
     """A file gives all its pieces or none. One too long to hold is read twice: first to find out
     that it is sound, then to pass its pieces on one by one."""
     if content is None or content.startswith(_LEGACY_SIGNATURE):
@@ -118,13 +121,13 @@ def _unpack_pieces(content: bytes | None, name: str | None) -> Iterator[tuple]:
     held, columns, n_before = [], defaultdict(set), Counter()
     try:
         workbook = Workbook(content)
-        for sheet_no, sheet, piece in _pieces(workbook, name):
+        for sheet_no, sheet, piece in _pieces(workbook, name, blanks=blanks):
             columns[sheet_no].update([col_no for _, col_no in piece.cells])
             if len(held) < _PIECES_IN_MEMORY:
                 held.append((sheet_no, sheet, piece))
-    except UNREADABLE:
+    except UnreadableWorkbook:
         return
-    pieces = held if len(held) < _PIECES_IN_MEMORY else _pieces(workbook, name)
+    pieces = held if len(held) < _PIECES_IN_MEMORY else _pieces(workbook, name, blanks=blanks)
     for sheet_no, sheet, piece in pieces:
         about = (sheet_no, sheet.name, sheet.state, sorted(columns[sheet_no]))
         extent = (piece.last_row, piece.last_col, len(piece.cells), n_before[sheet_no])
@@ -138,7 +141,7 @@ def _pieces(workbook: Workbook, name: str | None, **options) -> Iterator[tuple[i
         if name in (None, sheet.name):
             yield from ((sheet_no, sheet, piece) for piece in workbook.pieces(sheet, **options))
         else:
-            workbook.skim(sheet)
+            workbook.check(sheet)
 
 
 def _stored(workbook: Workbook, piece: Piece) -> tuple:

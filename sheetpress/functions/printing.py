@@ -66,15 +66,33 @@ def _shortest_sql(x: str) -> str:
     """The fewest digits that read back as the same positive double, with a signed exponent.
 
     Before Java 19 the JVM may print too many digits, and for large whole numbers a wrong last one.
-    So whole numbers are expanded exactly, in two 62-bit halves, and ever longer roundings are
-    tried. At 16 digits that includes rounding up, which some powers of two need.
+    So whole numbers are expanded exactly, in two 62-bit halves, and 18 digits are then rounded to
+    15, 16 and 17 until they read back. At 16 digits that includes rounding up, which some powers of
+    two need. Only subnormal numbers are so coarse that fewer than 15 have to be tried.
     """
+
+    def rounded(unit: int | str, up: bool = False) -> str:
+        return f"(digits + {unit} DIV {1 if up else 2}) DIV {unit} * {unit}"
+
+    def reads_back(candidate: str) -> str:
+        return f"double(concat(string({candidate}), 'e', string(exponent - 17))) = magnitude"
+
     half = 2**62
-    whole = f"CAST(bigint({x} / {half}D) AS decimal(17, 0)) * {half}BD + bigint({x} % {half}D)"
-    digits = f"""bigint(rpad(IF({x} >= 1D AND {x} < 1e35, string({whole}),
-        replace(substring_index(string({x}), 'E', 1), '.')), 18, '0'))"""
-    exponent = f"substring_index(format_string('%.17e', {x}), 'e', -1)"
-    short = f"transform(sequence(0, 14), n -> format_string(concat('%.', string(n), 'e'), {x}))"
-    long = f"""zip_with(array(16, 16, 17), array(50L, 100L, 5L), (n, rounding) -> concat(
-        overlay(left(string({digits} + rounding), n) PLACING '.' FROM 2 FOR 0), 'e', {exponent}))"""
-    return f"get(filter(concat({short}, {long}), text -> double(text) = {x}), 0)"
+    whole = f"""CAST(bigint(magnitude / {half}D) AS decimal(17, 0)) * {half}BD
+        + bigint(magnitude % {half}D)"""
+    coarse_units = ", ".join(f"{10**n}L" for n in range(17, 3, -1))
+    coarse = f"""get(filter(transform(array({coarse_units}), unit -> {rounded("unit")}),
+        candidate -> {reads_back("candidate")}), 0)"""
+    tries = (rounded(1000), rounded(100), rounded(100, up=True))
+    cases = " ".join(f"WHEN {reads_back(candidate)} THEN {candidate}" for candidate in tries)
+    fine = f"CASE {cases} ELSE {rounded(10)} END"
+    return let_sql(
+        """concat(rtrim('.', rtrim('0', overlay(fewest PLACING '.' FROM 2 FOR 0))),
+            IF(shown < 0, 'e-', 'e+'), IF(abs(shown) < 10, '0', ''), string(abs(shown)))""",
+        magnitude=x,
+        spelt=f"IF(magnitude >= 1D AND magnitude < 1e35, string({whole}), string(magnitude))",
+        digits="bigint(rpad(replace(substring_index(spelt, 'E', 1), '.'), 18, '0'))",
+        exponent="IF(spelt LIKE '%E%', int(substring_index(spelt, 'E', -1)), length(spelt) - 1)",
+        fewest=f"string(coalesce(IF(magnitude < 1e-307, {coarse}, NULL), {fine}))",
+        shown="exponent + length(fewest) - 18",
+    )

@@ -19,7 +19,8 @@ from sheetpress.storage import staged
 _BOUNDS = ["min_row", "max_row", "min_col", "max_col"]
 # Neighbouring positions whose usage differs by this factor belong to different tables.
 _EDGE_FACTOR = 3
-_MAX_TITLE_LENGTH = 60
+# A job has a template if the supported positions hold this share of its values.
+_TEMPLATE_SHARE = 2 / 3
 
 
 def propose_layouts(
@@ -35,7 +36,10 @@ def propose_layouts(
     Ranges are drawn around the positions that at least ``min_support`` of the job's workbooks fill,
     and the fullest are kept if they hold at least ``min_share`` of those values. ``n_values``
     counts the values inside a range, and ``share`` is their part of all values on the job's sheets.
-    A job whose workbooks have no such positions gets no proposal.
+
+    Every job with values gets ranges that capture more than half of them. If the supported
+    positions hold too few, as beside one huge workbook, all positions count. If the values are too
+    scattered even then, one range is drawn around them all.
     """
     configured = lookup_join(workbooks, jobs.select("job_id"), "job_id", "inner")
     sheets = job_sheets(configured, jobs).drop("layout_id")
@@ -45,8 +49,14 @@ def propose_layouts(
         .agg(F.count("*").alias("n"))
     )
     sizes = sheets.groupBy("job_id").agg((F.count("*") * min_support).alias("n_needed"))
-    tables = _tables(_column_runs(lookup_join(usage, sizes, "job_id")))
-    ranges = staged(_fullest_apart(tables, max_sections, min_share))
+    has_template = f"sum(IF(n >= n_needed, n, 0)) >= {_TEMPLATE_SHARE}D * sum(n)"
+    support = (
+        lookup_join(usage, sizes, "job_id")
+        .groupBy("job_id")
+        .agg(F.expr(f"IF({has_template}, max(n_needed), 0) AS n_needed"))
+    )
+    tables = _tables(_column_runs(lookup_join(usage, staged(support), "job_id")))
+    ranges = staged(_or_all_values(staged(_fullest_apart(tables, max_sections, min_share)), usage))
     return (
         ranges.join(_captured_values(usage, ranges), ["job_id", "section_no"])
         .join(_corner_texts(cells, sheets, ranges), ["job_id", "section_no"], "left")
@@ -123,6 +133,21 @@ def _fullest_apart(tables: DataFrame, max_sections: int, min_share: float) -> Da
     )
 
 
+def _or_all_values(ranges: DataFrame, usage: DataFrame) -> DataFrame:
+    """The ranges of the jobs for which they capture most values, and one range for each other."""
+    captured = _captured_values(usage, ranges).groupBy("job_id")
+    surplus = captured.agg(F.expr("sum(IF(section_no IS NULL, -n_values, n_values)) AS surplus"))
+    served = surplus.where("surplus > 0").select("job_id")
+    outlines = usage.groupBy("job_id").agg(
+        F.lit(1).alias("section_no"),
+        F.min("row_no").alias("min_row"),
+        F.max("row_no").alias("max_row"),
+        F.min("col_no").alias("min_col"),
+        F.max("col_no").alias("max_col"),
+    )
+    return ranges.join(served, "job_id").unionByName(outlines.join(served, "job_id", "left_anti"))
+
+
 def _captured_values(usage: DataFrame, ranges: DataFrame) -> DataFrame:
     layouts = ranges.groupBy("job_id").agg(F.collect_list(F.struct(ranges.columns)).alias("layout"))
     holder = f"get(filter(layout, part -> {inside_sql('struct(row_no, col_no)', 'part')}), 0)"
@@ -135,12 +160,12 @@ def _captured_values(usage: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _corner_texts(cells: DataFrame, sheets: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The short text that most often stands in the top left cell of each range."""
+    """The text that most often stands in the top left cell of each range."""
     corners = ranges.selectExpr("job_id", "section_no", "min_row AS row_no", "min_col AS col_no")
     texts = (
         sift(cells.where("kind = 'string'"), corners.select("row_no", "col_no"))
         .withColumn("text", F.btrim("string_value", F.lit(" :")))
-        .where(F.length("text").between(1, _MAX_TITLE_LENGTH))
+        .where("text != ''")
     )
     return (
         lookup_join(sheets, corners, "job_id", "inner")

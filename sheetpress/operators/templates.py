@@ -1,4 +1,4 @@
-"""Recognise templates from the *shape* of a sheet: which positions of its top left are filled.
+"""Recognise templates from the *shape* of a sheet: which of its positions are filled.
 
 A shape is one bit mask of rows per column, so a sheet of any size is reduced to a few numbers
 before anything is shuffled.
@@ -12,7 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import has_value
@@ -27,31 +27,41 @@ _OUTLINES_PER_TASK = 100_000
 # The classifier sees whether a column is used at all in these stretches of rows, where templates
 # keep their details, headers and gaps. So it overlooks missing cells and slightly shifted tables.
 _CLASSIFIER_STRETCHES = [(1, 6), (7, 7), (8, 8), (9, 9), (13, 18), (19, 25), (26, 27), (28, 50)]
-_CLASSIFIER_STRETCHES += [(8, 12), (8, 50)]
+_CLASSIFIER_STRETCHES += [(8, 12), (8, 50), (51, 53), (52, 53), (53, 53)]
+# Beyond A1:L50 a row or column of a shape stands for those of the sheet from one of these numbers
+# up to the next. The last ones are open-ended, so that every cell counts.
+_FAR_ROWS, _FAR_COLS = (51, 101, 1001), (13, 14, 27)
+_ALL_COLS = _SHAPE_COLS + len(_FAR_COLS)
 
 
 def sheet_shapes(cells: DataFrame) -> DataFrame:
-    """``shape`` and ``n_filled`` of each sheet with a value in A1:L50."""
-    corner = f"row_no BETWEEN 1 AND {_SHAPE_ROWS} AND col_no BETWEEN 1 AND {_SHAPE_COLS}"
+    """``shape`` and ``n_filled`` of each sheet with a value, from all its cells."""
+
+    def folded(number: str, far: Sequence[int]) -> Column:
+        steps = " + ".join(f"int({number} >= {first})" for first in far)
+        return F.expr(f"least({number}, {far[0] - 1}) + {steps}")
+
     masks = ", ".join(
         f"bit_or(IF(col_no = {col_no}, shiftleft(1L, row_no - 1), 0L))"
-        for col_no in range(1, _SHAPE_COLS + 1)
+        for col_no in range(1, _ALL_COLS + 1)
     )
     return (
-        cells.where(corner)
-        .where(has_value())
+        cells.where(has_value() & F.expr("row_no >= 1 AND col_no >= 1"))
+        .withColumns({"row_no": folded("row_no", _FAR_ROWS), "col_no": folded("col_no", _FAR_COLS)})
         .groupBy("workbook_id", "sheet_name")
         .agg(F.expr(f"array({masks}) AS shape"), F.expr("int(count(*)) AS n_filled"))
     )
 
 
 def cluster_shapes(cells: DataFrame, sheet: str = DEFAULT_SHEET, n_clusters: int = 8) -> DataFrame:
-    """Group workbooks by k-means on the shape of one sheet.
+    """Group workbooks by k-means on the shape of A1:L50 of one sheet.
 
     ``cluster_id`` is the cluster's least ``workbook_id``, and ``distance`` the squared distance to
     its mean shape, which is large for a workbook that fits no template.
     """
-    shapes = sheet_shapes(cells.where(F.col("sheet_name") == sheet))
+    corner = cells.where(f"row_no <= {_SHAPE_ROWS} AND col_no <= {_SHAPE_COLS}")
+    shapes = sheet_shapes(corner.where(F.col("sheet_name") == sheet))
+    shapes = shapes.withColumn("shape", F.slice("shape", 1, _SHAPE_COLS))
     outlines = checkpointed(shapes.withColumn("outline", _counts(_OUTLINE_STRETCHES)))
     members = checkpointed(_assign_clusters(outlines, n_clusters).drop("outline"))
     filled = (
@@ -89,23 +99,31 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 def predict_layouts(workbooks: DataFrame, cells: DataFrame, is_training: Column) -> DataFrame:
     """Add ``predicted_layout_id``, learnt from the ``known_layout_id`` of the training rows.
 
-    A decision tree reads the shape of each workbook's fullest sheet. Its features are declared as
-    two-valued, so fitting samples nothing and does not depend on how the rows are partitioned.
+    A decision tree reads two shapes per workbook, which between them hold all its cells: that of
+    its fullest sheet, and those of its other sheets laid over each other. Its features are declared
+    as two-valued, so fitting samples nothing and does not depend on how the rows are partitioned.
     """
-    fullest = (
+    by_fill = Window.partitionBy("workbook_id").orderBy(F.desc("n_filled"), F.desc("shape"))
+    masks = ", ".join(
+        f"bit_or(IF({sheets}, shape[{col}], 0L))"
+        for sheets in ("place = 1", "place > 1")
+        for col in range(_ALL_COLS)
+    )
+    shapes = (
         sheet_shapes(cells)
+        .withColumn("place", F.row_number().over(by_fill))
         .groupBy("workbook_id")
-        .agg(F.max(F.struct("n_filled", "shape"))["shape"].alias("shape"))
+        .agg(F.expr(f"array({masks}) AS shape"))
     )
-    shape = F.expr(f"coalesce(shape, array_repeat(0L, {_SHAPE_COLS}))")
-    joined = workbooks.join(fullest, "workbook_id", "left")
+    shape = F.expr(f"coalesce(shape, array_repeat(0L, {2 * _ALL_COLS}))")
+    joined = workbooks.join(shapes, "workbook_id", "left")
     examples = checkpointed(joined.withColumn("shape", shape))
     indexer = StringIndexer(inputCol="known_layout_id", outputCol="label")
     indexer = indexer.setStringOrderType("alphabetAsc").fit(examples.where(is_training))
     if not indexer.labels:
         return examples.drop("shape").withColumn("predicted_layout_id", F.lit(None).cast("bigint"))
 
-    n_features = _SHAPE_COLS * len(_CLASSIFIER_STRETCHES)
+    n_features = 2 * _ALL_COLS * len(_CLASSIFIER_STRETCHES)
     two_valued = {"attrs": {"binary": [{"idx": n} for n in range(n_features)]}}
     features = array_to_vector(_counts(_CLASSIFIER_STRETCHES, at_most=1)).alias(
         "features", metadata={"ml_attr": {**two_valued, "num_attrs": n_features}}

@@ -170,3 +170,34 @@ def test_suggested_layouts_capture_the_values_that_they_claim(spark, large_dir):
     jobs = {row["job_id"] for row in stored_rows(large_dir, "job_settings")}
     assert shares.keys() == {job_id for job_id in jobs if totals.get(job_id)}
     assert statistics.median(shares.values()) >= 0.9
+    assert min(shares.values()) > 0.5
+
+
+def test_scattered_values_get_a_proposal_and_a_long_title_can_win(spark, tmp_path):
+    title = "A heading that goes on and on " * 4 + "to its end"
+    cells = []
+    for book in range(40):
+        texts = {(10 + 30 * book + 3 * n, 1 + (book + 2 * n) % 20): "x" for n in range(10)}
+        texts[1, 1] = title if book > 9 else "Short"
+        cells += [(book, "Database", *at, "string", texts[at], *[None] * 5) for at in texts]
+    add_rows(tmp_path, "sheet_cells", cells)
+    add_rows(tmp_path, "opened_workbooks", [(n, 1, "a", IN_GAP, ["Database"]) for n in range(40)])
+    add_rows(tmp_path, "job_settings", JOBS)
+
+    suggested = layouts.suggest_layouts(spark, str(tmp_path))
+    assert_rows(suggested.select("title", "cell_range", "share"), [(title, "A1:T1207", 1.0)])
+
+
+def test_layouts_that_differ_only_far_out_or_on_another_sheet_are_told_apart(spark, tmp_path):
+    marks = [[], [("Database", 51, 1)], [("Database", 900_000, 1)], [("Database", 1, 13)]]
+    marks += [[("Database", 1, 16_000)], [("Notes", 1, 1)]]
+    common = [("Database", row, 1) for row in range(1, 9)]
+    places = [(n, *at) for n in range(60) for at in common + marks[n % 6]]
+    cells = [(*place, "int", None, 1, *[None] * 4) for place in places]
+    add_rows(tmp_path, "sheet_cells", cells)
+    add_rows(tmp_path, "opened_workbooks", [(n, 1, "a", IN_GAP, ["Database"]) for n in range(60)])
+    add_rows(tmp_path, "layout_labels", [(n, n % 6) for n in range(48)])
+
+    predicted = layouts.classify_layout(spark, str(tmp_path))
+    expected = [(n, n % 6) for n in range(60)]
+    assert_rows(predicted.select("workbook_id", "predicted_layout_id"), expected)

@@ -30,7 +30,12 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that match no row of ``keys``. Only those that might match can be shuffled."""
+    """The ``rows`` that match no row of ``keys``. Only those that might match can be shuffled.
+
+    Keys that counting shows to be few are broadcast. Otherwise the rows are scanned twice.
+    """
+    if _is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
     marked = _marked(rows, keys)
     cleared = marked.where("_maybe").join(keys, keys.columns, "left_anti")
     return marked.where("NOT _maybe").unionByName(cleared).select(rows.columns)
@@ -58,11 +63,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
 
     The table is broadcast if counting shows it to be small. Otherwise the join is salted.
     """
-    if table.offset(_MAX_LOOKUP_ROWS).isEmpty():
+    if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, [key], F.struct(rows.columns), how)
 
 
+def _is_small(table: DataFrame) -> bool:
+    return table.offset(_MAX_LOOKUP_ROWS).isEmpty()
+
+
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``_maybe``: whether the bit that the row hashes to is set by one of the keys."""
     hashed = f"xxhash64({', '.join(keys.columns)})"

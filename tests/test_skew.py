@@ -71,9 +71,12 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(
     assert_rows(joined, tuples(rows.join(table, "key", "left").select("id", "extra")))
 
 
-@pytest.mark.parametrize("bitmap_words", [1, 2**21])
-def test_semi_and_anti_join_are_exact_with_any_bitmap(spark, rows, monkeypatch, bitmap_words):
+@pytest.mark.parametrize(("bitmap_words", "lookup_rows"), [(1, 9), (2**21, 9), (2**21, 9000)])
+def test_semi_and_anti_join_are_exact_with_any_bitmap_or_none(
+    spark, rows, monkeypatch, bitmap_words, lookup_rows
+):
     monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
+    monkeypatch.setattr(joins, "_MAX_LOOKUP_ROWS", lookup_rows)
     keys = spark.range(0, 9000, 7).selectExpr("nullif(id, 7) AS id")
 
     assert_rows(joins.semi_join(rows, keys), tuples(rows.join(keys, "id", "left_semi")))

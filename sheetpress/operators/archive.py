@@ -1,60 +1,89 @@
-"""Turn workbook files into the two tables in which opened workbooks are held."""
+"""Add workbook files to the two tables in which opened workbooks are held."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetpress import storage
+from sheetpress.functions.paths import file_id
+from sheetpress.operators.audits import VERSION
+from sheetpress.operators.joins import anti_join, semi_join, sift
 from sheetpress.operators.settings import assign_files, resolve_jobs
 from sheetpress.operators.sheets import SHEET
+from sheetpress.sinks.tables import commit_once
+from sheetpress.sources.tables import read_table
 from sheetpress.sources.workbooks import read_pieces
-from sheetpress.storage import staged
 
 
-def open_workbooks(files: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readable files as ``opened_workbooks`` and ``sheet_cells``, from one pass over them.
+def archive_files(files: DataFrame, jobs: DataFrame, data_dir: str) -> None:
+    """Append the readable versions that a data folder lacks to its workbook and cell tables.
+
+    Every stored cell is kept in its place, blank or not, and prints as it does from the file. A
+    workbook's job is the first one whose source folder holds it. Its id follows from its path and
+    time, so archives can be combined; a clash of two ids raises ``ValueError`` before any write.
 
-    Ids are unique within one call. A workbook's job is the first one whose source folder holds it.
+    Cells are committed before their workbooks. If a run stops in between, the next one that brings
+    those files adds only what is missing. An archive takes one writer at a time.
     """
-    numbered = files.selectExpr(
-        "monotonically_increasing_id() AS workbook_id", "path", "modification_time", "content"
+    spark = files.sparkSession
+    book_table = f"{data_dir}/opened_workbooks.parquet"
+    cell_table = f"{data_dir}/sheet_cells.parquet"
+    for table in (book_table, cell_table):
+        storage.make_folder(spark, table)
+    numbered = files.select(workbook_id().alias("workbook_id"), *VERSION, "content")
+    new_ids = _new_ids(numbered.drop("content"), read_table(spark, data_dir, "opened_workbooks"))
+    pieces = storage.staged(read_pieces(semi_join(numbered, new_ids), typed=True, blanks=True))
+    if pieces.isEmpty():
+        return
+
+    cells, finished = _cells(pieces), storage.visible_names(spark, book_table)
+    if unfinished := set(storage.visible_names(spark, cell_table)).difference(finished):
+        held = spark.read.parquet(*[f"{cell_table}/{commit}" for commit in unfinished])
+        cells = anti_join(cells, held.select("workbook_id").distinct())
+    commit = f"commit=delivery-{uuid.uuid4().hex}"
+    commit_once(cells, cell_table, commit)
+    commit_once(_workbooks(pieces, jobs), book_table, commit)
+
+
+def workbook_id() -> Column:
+    """63 bits of the file id of a row's version."""
+    return F.conv(F.left(file_id(), F.lit(16)), 16, -10).cast("bigint").bitwiseAND(2**63 - 1)
+
+
+def _new_ids(delivered: DataFrame, archived: DataFrame) -> DataFrame:
+    known = sift(archived.select(delivered.columns), delivered.select("workbook_id"))
+    claims = storage.staged(
+        delivered.withColumn("is_new", F.lit(True))
+        .unionByName(known.withColumn("is_new", F.lit(False)))
+        .groupBy("workbook_id")
+        .agg(
+            F.min(F.struct(VERSION)).alias("one"),
+            F.max(F.struct(VERSION)).alias("other"),
+            F.count_if("is_new").alias("n_delivered"),
+            F.every("is_new").alias("is_new"),
+        )
     )
-    pieces = staged(read_pieces(numbered, typed=True))
-    cells = _values(pieces).unionByName(_blank_ends(pieces), allowMissingColumns=True)
-    return _workbooks(pieces, jobs), cells
+    if clash := claims.where("one != other OR n_delivered > 1").first():
+        raise ValueError(f"{clash.one.path} and {clash.other.path} would get the same workbook id")
+    return claims.where("is_new").select("workbook_id")
 
 
 def _workbooks(pieces: DataFrame, jobs: DataFrame) -> DataFrame:
     tabs = "sort_array(collect_set(struct(sheet_no, sheet_name))).sheet_name AS sheet_names"
-    workbooks = pieces.groupBy("workbook_id", "path", "modification_time").agg(F.expr(tabs))
+    workbooks = pieces.groupBy("workbook_id", *VERSION).agg(F.expr(tabs))
     claims = assign_files(workbooks, resolve_jobs(jobs).select("job_id", "source_folder"))
     owners = claims.groupBy("workbook_id").agg(F.min("job_id").alias("job_id"))
     return workbooks.join(owners, "workbook_id", "left").select(
-        "workbook_id", "job_id", "path", "modification_time", "sheet_names"
+        "workbook_id", "job_id", *VERSION, "sheet_names"
     )
 
 
-def _values(pieces: DataFrame) -> DataFrame:
-    """A cell table has no place for integers beyond 64 bits, so they become floats."""
-    too_long = "kind = 'int' AND int_value IS NULL"
-    return pieces.selectExpr(*SHEET, "inline(cells)").selectExpr(
-        *SHEET,
-        "row_no",
-        "col_no",
-        f"IF({too_long}, 'float', kind) AS kind",
-        "IF(kind IN ('string', 'error'), cell_text, NULL) AS string_value",
-        "int_value",
-        f"IF({too_long}, double(cell_text), float_value) AS float_value",
-        "bool_value",
-        "ts_value",
-        "span_micros",
-    )
-
-
-def _blank_ends(pieces: DataFrame) -> DataFrame:
-    """One blank cell for each sheet that goes on below its last value, so that its grids do too."""
-    ends = pieces.groupBy(SHEET).agg(
-        F.expr("max(last_row) AS row_no"), F.expr("max(array_max(cells.row_no)) AS last_value_row")
-    )
-    longer = ends.where("row_no > zeroifnull(last_value_row)")
-    return longer.selectExpr(*SHEET, "row_no", "1 AS col_no")
+def _cells(pieces: DataFrame) -> DataFrame:
+    """A cell table has no integers beyond 64 bits, so those keep their digits as strings."""
+    kind = F.expr("IF(kind = 'int' AND int_value IS NULL, 'string', kind)")
+    cells = pieces.selectExpr(*SHEET, "inline(cells)").withColumn("kind", kind)
+    text = F.expr("IF(kind IN ('string', 'error'), cell_text, NULL)")
+    return cells.withColumn("cell_text", text).withColumnRenamed("cell_text", "string_value")

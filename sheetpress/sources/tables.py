@@ -56,9 +56,9 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, as a batch."""
+    """One table, as a batch. If it was appended in ``commit=`` folders, those add no column."""
     reader = spark.read.schema(SCHEMAS[name]).options(**_READ_OPTIONS.get(name, {}))
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(f"{data_dir}/{name}.parquet").drop("commit")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -145,14 +145,17 @@ def test_archive_workbooks(spark, data_dir, tmp_path):
     for file in plain.convertible_files(data_dir):
         for row_no, row in file.main.grid(8, 50, 3, 9).items():
             for col_no, cell in enumerate(row, 3):
-                too_long = cell.kind == "int" and abs(cell.value) >= 2**63
-                text = str(float(cell.value)) if too_long else cell.text
-                positions.append((file.path, row_no, col_no, text))
+                positions.append((file.path, row_no, col_no, cell.text))
     assert_rows(report, expected)
     opened = spark.read.parquet(f"{tmp_path}/opened_workbooks.parquet")
     cut_again = sections.extract_range(spark, str(tmp_path)).join(opened, "workbook_id")
     assert_rows(cut_again.select("path", "row_no", "col_no", "cell_text"), positions)
 
+    columns = ["path", "sheet_name", "row_no", "col_no", "cell_text"]
+    printed = sections.cell_text(spark, str(tmp_path)).join(opened, "workbook_id")
+    from_files = workbooks.read_workbooks(spark, data_dir)
+    assert_rows(*[tuples(rows.where("cell_text != ''")[columns]) for rows in (printed, from_files)])
+
 
 def test_rewrite_effects(spark, data_dir):
     def document(file):

@@ -22,21 +22,16 @@ from sheetpress.tasks import Step, run_steps
 _PDF = "pdf binary, n_pages int"
 
 
-def html_sections(documents: DataFrame, key: str) -> DataFrame:
-    """One row per element of ``sections``, with its ``html``, its shape and its visible text."""
-    return (
-        documents.selectExpr(key, "explode_outer(sections) AS section")
-        .where("section IS NOT NULL")
-        .selectExpr(
-            key,
-            "section.section_no",
-            "size(section.grid) AS n_rows",
-            f"{column_width_sql('section.grid')} AS col_width",
-            "section.starts_page",
-            f"{section_html_sql('section')} AS html",
-        )
-        .withColumn("visible_text", visible_text())
-    )
+def html_sections(sections: DataFrame, key: str) -> DataFrame:
+    """For each row's cut ``section``: its ``html``, its shape and its visible text."""
+    return sections.selectExpr(
+        key,
+        "section.section_no",
+        "size(section.grid) AS n_rows",
+        f"{column_width_sql('section.grid')} AS col_width",
+        "section.starts_page",
+        f"{section_html_sql('section')} AS html",
+    ).withColumn("visible_text", visible_text())
 
 
 def html_pages(documents: DataFrame) -> DataFrame:

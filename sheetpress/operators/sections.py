@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.cells import cell_text, has_value
 from sheetpress.functions.grids import grid_height_sql, grid_sql, starts_page_sql
-from sheetpress.operators.settings import all_bounds, job_sheets, with_layout
+from sheetpress.functions.ranges import inside_sql
+from sheetpress.operators.settings import job_sheets, with_layout
 from sheetpress.operators.sheets import SHEET
 
 _BAND_ROWS = 512
+# Sheets are hashed into this many slots, so what is broadcast about them has a fixed bound.
+_REACH_SLOTS = 2**20
 
 
 def section_bands(
@@ -26,8 +29,10 @@ def section_bands(
     0, ``title``, ``starts_page``, the band's ``grid`` of texts and the ``rows_before`` it. A
     section without rows has one band with an empty grid, and an empty layout one row of nulls.
     """
-    ends = cells.groupBy(SHEET).agg(F.expr("max(row_no) AS last_row"))
-    sheets = job_sheets(workbooks, jobs).join(ends, SHEET, "left").fillna({"last_row": 0})
+    sheets = with_layout(job_sheets(workbooks, jobs), sections)
+    banded = _banded_values(cells, sheets)
+    # Both uses of the bands need the same columns, so Spark scans and shuffles the cells once.
+    last_row = F.expr("max(array_max(cells.row_no)) AS last_row")
     bottom = f"section.min_row + greatest({grid_height_sql('section')} - 1, 0)"
     bands = f"sequence(section.min_row DIV {_BAND_ROWS}, ({bottom}) DIV {_BAND_ROWS})"
     part = f"""struct(
@@ -35,10 +40,11 @@ def section_bands(
         int(least(section.max_row, (band + 1) * {_BAND_ROWS} - 1)) AS max_row,
         section.min_col AS min_col, section.max_col AS max_col)"""
     return (
-        with_layout(sheets, sections)
+        sheets.join(banded.groupBy(SHEET).agg(last_row), SHEET, "left")
+        .fillna({"last_row": 0})
         .selectExpr(*SHEET, "last_row", "posexplode_outer(layout) AS (place, section)")
         .selectExpr("*", f"explode_outer({bands}) AS band")
-        .join(_banded_values(cells, sections).hint("merge"), [*SHEET, "band"], "left")
+        .join(banded.hint("merge"), [*SHEET, "band"], "left")
         .withColumns({"cells": F.expr("coalesce(cells, array())"), "part": F.expr(part)})
         .selectExpr(
             "workbook_id",
@@ -69,10 +75,18 @@ def section_positions(bands: DataFrame) -> DataFrame:
     )
 
 
+def whole_sections(bands: DataFrame) -> DataFrame:
+    """One row per workbook and ``section``, with its whole grid, which its area bounds."""
+    grid = F.expr("flatten(sort_array(collect_list(struct(rows_before, grid))).grid)")
+    about = ["section_no", "title", "starts_page"]
+    sections = bands.where("section_no IS NOT NULL").groupBy("workbook_id", *about)
+    return sections.agg(F.struct(*about, grid.alias("grid")).alias("section")).drop(*about)
+
+
 def whole_documents(bands: DataFrame) -> DataFrame:
     """One row per workbook with the array of its cut ``sections``, each with its whole grid.
 
-    For results that are one value per section or page. The layout's area bounds a row's size.
+    For results that are one value per page. The layout's area bounds a row's size.
     """
     band = "struct(section_no, rows_before, title, starts_page, grid)"
     gathered = bands.groupBy("workbook_id").agg(F.expr(f"sort_array(collect_list({band})) bands"))
@@ -85,14 +99,25 @@ def whole_documents(bands: DataFrame) -> DataFrame:
     )
 
 
-def _banded_values(cells: DataFrame, sections: DataFrame) -> DataFrame:
-    """The printed cells of each band, as far down and to the right as any layout reaches."""
-    bounds = all_bounds(sections)
-    reach = bounds.selectExpr("struct(max(max_row) AS row_no, max(max_col) AS col_no)").scalar()
-    within = (F.col("row_no") <= reach["row_no"]) & (F.col("col_no") <= reach["col_no"])
+def _banded_values(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Per band of the wanted sheets: the printed ``cells`` within reach of the sheet's own layout,
+    and a mark in column 0 of the band's last stored row. Rows out of reach count to the last band.
+
+    Cells learn their sheet's reach without a shuffle. Sheets that share a slot share their reach,
+    which lets more cells through but never fewer.
+    """
+    slot = F.pmod(F.xxhash64(*SHEET), F.lit(_REACH_SLOTS)).alias("slot")
+    reach = """struct(
+        min(array_min(layout.min_row)) AS min_row, max(array_max(layout.max_row)) AS max_row,
+        min(array_min(layout.min_col)) AS min_col, max(array_max(layout.max_col)) AS max_col)"""
+    reaches = sheets.groupBy(slot).agg(F.expr(reach).alias("reach"))
+    is_printed = F.expr(inside_sql("struct(row_no, col_no)", "reach")) & has_value()
+    printed = F.struct("row_no", "col_no", cell_text().alias("cell_text"))
+    end_mark = "struct(max(row_no) AS row_no, 0 AS col_no, string(NULL) AS cell_text)"
     return (
-        cells.where(within & has_value())
-        .withColumns({"band": F.expr(f"row_no DIV {_BAND_ROWS}"), "cell_text": cell_text()})
-        .groupBy(*SHEET, "band")
-        .agg(F.expr("collect_list(struct(row_no, col_no, cell_text)) AS cells"))
+        cells.select("*", slot)
+        .join(F.broadcast(reaches), "slot")
+        .withColumn("cell", F.when(is_printed, printed))
+        .groupBy(*SHEET, F.expr(f"nvl(least(row_no, reach.max_row) DIV {_BAND_ROWS}, 0) AS band"))
+        .agg(F.expr(f"array_append(collect_list(cell), {end_mark}) AS cells"))
     )

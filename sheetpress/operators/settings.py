@@ -96,12 +96,6 @@ def with_layout(rows: DataFrame, sections: DataFrame) -> DataFrame:
     return joined.withColumn("layout", F.coalesce("layout", absent))
 
 
-def all_bounds(sections: DataFrame) -> DataFrame:
-    """The bounds of every section that some job may cut, those of the fallback layout included."""
-    fallback = sections.sparkSession.tvf.inline(layout_column(None))
-    return sections.where(is_usable()).select(*_SECTION).union(fallback)
-
-
 def wanted_sheets(workbooks: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add the ``sheet_name`` and ``layout_id`` of each workbook's job, and ``has_sheet``."""
     asked = jobs.select("job_id", "layout_id", _given("worksheet_name").alias("sheet_name"))

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from sheetpress.functions import cells
 from sheetpress.layouts import DATA_RANGE, FALLBACK_LAYOUT, ranges_of
 from sheetpress.operators import documents, settings, sheets
-from sheetpress.operators.sections import section_bands, section_positions, whole_documents
+from sheetpress.operators.sections import (
+    section_bands,
+    section_positions,
+    whole_documents,
+    whole_sections,
+)
 from sheetpress.sources.pdfs import letters_and_digits, page_reader
 from sheetpress.sources.tables import read_table, read_tables
 
@@ -67,7 +72,7 @@ def section_html(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per workbook and section. A section below the end of its sheet gets a note in place of
     the table, and never starts a page.
     """
-    return documents.html_sections(whole_documents(_bands(spark, data_dir)), "workbook_id")
+    return documents.html_sections(whole_sections(_bands(spark, data_dir)), "workbook_id")
 
 
 def document_html(spark: SparkSession, data_dir: str) -> DataFrame:

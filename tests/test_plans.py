@@ -12,11 +12,15 @@ from sheetpress.operators.conversion import (
     convert_gaining_files,
     convert_whole_files,
 )
+from sheetpress.operators.sections import _banded_values
+from sheetpress.operators.settings import with_layout
 from sheetpress.plans.catalog import JOBS
 from sheetpress.session import session_defaults
+from sheetpress.sources import tables
 from sheetpress.sources.folders import scan_files
 from sheetpress.sources.tables import read_table
 from sheetpress.sources.workbooks import read_cells
+from tests.support.tables import add_rows, assert_rows, tuples
 from tests.support.workbooks import put_files
 
 
@@ -46,6 +50,46 @@ def test_files_are_decoded_once_and_never_shuffled(spark, sample_dir, plan_of, s
     assert plan.count("transform(stored_cells") == 1
 
 
+@pytest.mark.parametrize(("split_bytes", "n_shuffles"), [(2**40, 1), (1, 0)])
+def test_only_a_small_file_table_is_dealt_out_and_the_rows_are_the_same(
+    spark, sample_dir, plan_of, monkeypatch, split_bytes, n_shuffles
+):
+    expected = tuples(JOBS["read_workbooks"](spark, sample_dir))
+    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", split_bytes)
+    cells = JOBS["read_workbooks"](spark, sample_dir)
+
+    assert plan_of(cells).count(") Exchange") == n_shuffles
+    assert_rows(cells, expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["extract_sections", "section_html", "document_html", "render_pdf"]
+)
+def test_sections_scan_the_cells_once(spark, sample_dir, capsys, name):
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = JOBS[name](spark, sample_dir)
+        rows.toArrow()
+    rows.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    assert len(re.findall(r"FileScan parquet \[workbook_id#\w+,sheet_name#", final_plan)) == 1
+
+
+def test_a_tall_layout_lets_no_cells_of_other_workbooks_through(spark, tmp_path):
+    places = [(n, name, row) for n in (1, 2) for name in ("Database", "Notes") for row in (1, 900)]
+    add_rows(tmp_path, "sheet_cells", [(*at, 1, "int", None, 7, *[None] * 4) for at in places])
+    add_rows(tmp_path, "layout_sections", [(9, 1, "Tall", 1, 1_000_000, 1, 99, False)])
+    cells, sections = tables.read_tables(spark, str(tmp_path), "sheet_cells", "layout_sections")
+    schema = "workbook_id bigint, sheet_name string, layout_id bigint"
+    sheets = spark.createDataFrame([(1, "Database", None), (2, "Database", 9)], schema)
+
+    shuffled = _banded_values(cells, with_layout(sheets, sections)).selectExpr("*", "inline(cells)")
+    assert_rows(
+        shuffled.where("cell_text IS NOT NULL").select("workbook_id", "sheet_name", "row_no"),
+        [(1, "Database", 1), (2, "Database", 1), (2, "Database", 900)],
+    )
+
+
 @pytest.mark.parametrize(
     "name",
     [

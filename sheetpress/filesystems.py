@@ -6,6 +6,8 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 
@@ -32,9 +34,22 @@ class Files:
         except FileNotFoundError:
             return None
 
+    def info(self, name: str) -> fs.FileInfo:
+        """The type, size and time of what lies at a name."""
+        filesystem, source = self._locate(name)
+        return filesystem.get_file_info(source)
+
     def write(self, name: str, content: bytes, modified_micros: int | None = None) -> None:
-        """Write under a hidden name and then rename, so that no reader sees half a file."""
+        """Write under a hidden name and then rename, so that no reader sees half a file.
+
+        Only local and mounted file systems take a modification time. Others raise ``OSError``.
+        """
         filesystem, target = self._locate(name)
+        if modified_micros is not None and filesystem.type_name != "local":
+            raise OSError(
+                f"cannot set the modification time of {name} on {filesystem.type_name}; "
+                "mount the folder on the executors and name it with file:"
+            )
         parent = posixpath.dirname(target)
         if parent != self._last_parent:
             filesystem.create_dir(parent)
@@ -42,14 +57,21 @@ class Files:
         hidden = f"{parent}/.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(hidden) as stream:
             stream.write(content)
-        if modified_micros is not None and filesystem.type_name == "local":
+        if modified_micros is not None:
             os.utime(hidden, ns=(modified_micros * 1000, modified_micros * 1000))
         filesystem.move(hidden, target)
 
-    def entries(self, name: str) -> list[fs.FileInfo]:
-        """The files and folders directly in a folder; none if it is not there."""
+    def entries(self, name: str) -> Iterator[fs.FileInfo]:
+        """The files and folders directly in a folder; none if it is not there.
+
+        A local or mounted folder is read entry by entry. Arrow lists any other one whole.
+        """
         filesystem, folder = self._locate(name)
-        return filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        if filesystem.type_name != "local":
+            yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            return
+        with suppress(FileNotFoundError), os.scandir(folder) as found:
+            yield from (filesystem.get_file_info(entry.path) for entry in found)
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         if self._folder:

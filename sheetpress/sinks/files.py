@@ -23,7 +23,7 @@ def file_writer(
 
     Files are written as the result is computed; rows without content write nothing. A file appears
     complete or not at all and replaces any of its name, so a repeated task does no harm. The column
-    ``modified`` sets the file's time, on local and mounted file systems.
+    ``modified`` sets the file's time, and fails the job on a file system that cannot take one.
     """
     target = Files(storage.qualified(spark, folder))
 

@@ -1,6 +1,7 @@
 """Loose files, the ledger, and tables that are kept current."""
 
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -43,6 +44,20 @@ def test_a_name_cannot_lead_out_of_its_folder(tmp_path):
     assert not files_below(tmp_path)
 
 
+def test_a_time_is_set_or_refused_but_never_skipped(tmp_path, monkeypatch):
+    files = Files(f"file:{tmp_path}")
+    files.write("local", b"x", modified_micros=1_500_000)
+    # Any file system but the plain local one stands in for a remote store.
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(files, "_locate", lambda name: (remote, f"bucket/{name}"))
+    files.write("timeless", b"x")
+    with pytest.raises(OSError, match="cannot set the modification time"):
+        files.write("timed", b"x", modified_micros=1_500_000)
+
+    assert (tmp_path / "local").stat().st_mtime == 1.5
+    assert files_below(tmp_path) == {"local", "bucket/timeless"}
+
+
 def test_tasks_that_die_after_writing_their_pdfs_double_nothing(spark, tmp_path):
     def die_once(batches):
         yield from batches

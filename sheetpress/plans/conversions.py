@@ -25,7 +25,7 @@ from sheetpress.operators.conversion import (
     convert_whole_files,
 )
 from sheetpress.operators.listings import plan_outputs
-from sheetpress.sinks.ledger import Ledger, ledger_rows
+from sheetpress.sinks.ledger import Ledger, append_apart, ledger_rows
 from sheetpress.sinks.tables import save_edition
 from sheetpress.sources.pdfs import fetch_pages, letters_and_digits
 from sheetpress.sources.tables import (
@@ -104,7 +104,8 @@ def convert_by_settings(spark: SparkSession, data_dir: str, work_dir: str = "")
     """Run every configured job over its own volume, with its own sheet, layout and ledger.
 
     One row per valid job and file below its source folder. Invalid jobs and unusable sections are
-    reported first and left out. Each ledger is a partition of ``ledgers``.
+    reported first and left out. The ledgers lie in ``ledgers``. If a working folder is chosen, so
+    that they last, they also enter the catalog under their configured names.
     """
     work = work_folder(spark, work_dir)
     jobs, sections = read_tables(spark, data_dir, "job_settings", "layout_sections")
@@ -115,8 +116,10 @@ def convert_by_settings(spark: SparkSession, data_dir: str, work_dir: str = "")
     converted = convert_for_jobs(workbook_files(spark, data_dir), resolved, sections, work)
     report = ["job_id", "path", "ledger_table", "dest_path", "n_sections", "n_grid_rows"]
     outcomes = staged(converted.select(*report, "modification_time", "length"))
-    logged = ledger_rows(outcomes, "ledger_table")
-    logged.write.partitionBy("ledger_table").parquet(f"{work}/ledgers", mode="append")
+    ledgers = append_apart(ledger_rows(outcomes, "ledger_table"), "ledger_table", f"{work}/ledgers")
+    if work_dir:
+        for table, location in ledgers.items():
+            Ledger(spark, location, table).create()
     return outcomes.select(report)
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from sheetpress.functions.paths import file_id
 from sheetpress.sinks.tables import commit_once
 from sheetpress.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 # Named like partitions, the subfolders are found by any Parquet reader.
 _COMMIT_PREFIX = "commit="
 
@@ -31,8 +35,28 @@ def ledger_rows(outcomes: DataFrame, *more_columns: str) -> DataFrame:
     )
 
 
+def append_apart(rows: DataFrame, column: str, folder: str) -> dict[str, str]:
+    """Append each row to the ledger that ``column`` names, and give the locations by name.
+
+    One job writes for all the ledgers, which lie side by side in ``folder``. Each then gains all
+    of its rows or none.
+    """
+    spark, commit = rows.sparkSession, f"append-{uuid.uuid4().hex}"
+    pending, locations = f"{folder}/_pending-{commit}", {}
+    rows.hint("rebalance", column).write.parquet(pending, partitionBy=column)
+    for part in storage.visible_names(spark, pending):
+        locations[unquote(part.partition("=")[2])] = location = f"{folder}/{part}"
+        storage.make_folder(spark, location)
+        storage.rename(spark, f"{pending}/{part}", f"{location}/{_COMMIT_PREFIX}{commit}")
+    return locations
+
+
 class Ledger:
-    """A Parquet ledger at ``location``, known to the catalog as ``table``."""
+    """A Parquet ledger at ``location``, known to the catalog as ``table``.
+
+    The name may have a schema, which is created as needed, and before that a catalog. If the
+    session has no such catalog, its current one stands in, with a warning.
+    """
 
     def __init__(self, spark: SparkSession, location: str, table: str | None = None) -> None:
         self.spark = spark
@@ -41,6 +65,7 @@ class Ledger:
 
     def create(self) -> Ledger:
         """Create the table unless it exists, adopting any rows and columns at the location."""
+        self._prepare_schema()
         if self.spark.catalog.tableExists(self.table):
             self._check_location()
             return self
@@ -92,8 +117,21 @@ class Ledger:
         folders = [f"{self.location}/{_COMMIT_PREFIX}{commit}" for commit in commits]
         return self.spark.read.schema(whole.schema).parquet(*folders) if folders else whole.limit(0)
 
+    def _prepare_schema(self) -> None:
+        parts = self.table.split(".")
+        if len(parts) > 2 and not _has_catalog(self.spark, parts[0].strip("`")):
+            missing, *parts = parts
+            self.table = ".".join(parts)
+            log.warning("there is no catalog %s, so the ledger is named %s", missing, self.table)
+        if len(parts) > 1:
+            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [".".join(parts[:-1])])
+
     def _check_location(self) -> None:
         details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", [self.table])
         stored = json.loads(details.first()[0])["location"]
         if storage.qualified(self.spark, stored) != self.location:
             raise ValueError(f"table {self.table} lies at {stored}, not at {self.location}")
+
+
+def _has_catalog(spark: SparkSession, name: str) -> bool:
+    return name == "spark_catalog" or bool(spark.conf.get(f"spark.sql.catalog.{name}", None))

@@ -116,7 +116,11 @@ def test_convert_by_settings(spark, data_dir, tmp_path, caplog):
                 expected.append((job["job_id"], file.path, table, *result))
                 logged.append((*file.ledger_row[:3], result[0], file.length, table))
     assert_rows(report, expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/ledgers"), logged)
+    assert_rows(spark.read.parquet(f"{tmp_path}/ledgers").drop("commit"), logged)
+    for table in {row[-1] for row in logged}:
+        without_catalog = table.partition(".")[2]
+        assert_rows(spark.table(without_catalog), [row[:-1] for row in logged if row[-1] == table])
+        spark.sql(f"DROP TABLE {without_catalog}")
     written = {f"/Volumes/{name}" for name in files_below(tmp_path / "Volumes")}
     assert written == {row[3] for row in expected} - {None}
     assert "is left out" in caplog.text

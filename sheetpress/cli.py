@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -44,21 +45,33 @@ def _convert(options: argparse.Namespace) -> None:
         ledger_folder=options.ledger or f"{options.output}/ledger",
         checkpoint_folder=options.checkpoint or f"{options.output}/checkpoints",
         ledger_table=options.table,
-        files_per_batch=options.files_per_batch,
-        log_columns=options.log,
-        skip_logged=options.skip_logged,
     )
-    run_job = run_tree_job if options.tree else run_folder_job
-    status_totals(run_job(build_session(), job).read()).show(truncate=False)
+    _run_and_report(job, options)
 
 
 def _convert_volume(options: argparse.Namespace) -> None:
     job = FolderJob.between_volumes(
         **{name: getattr(options, name) for name in _VOLUME_SETTINGS},
-        layout=NAMED_LAYOUTS[options.layout],
+        layout=options.sections or NAMED_LAYOUTS[options.layout],
+        strict=options.strict,
         root=options.root,
     )
-    status_totals(run_folder_job(build_session(), job).read()).show(truncate=False)
+    _run_and_report(job, options)
+
+
+def _run_and_report(job: FolderJob, options: argparse.Namespace) -> None:
+    spark = build_session()
+    job = replace(
+        job,
+        files_per_batch=options.files_per_batch,
+        log_columns=options.log,
+        skip_logged=options.skip_logged,
+    )
+    if options.listing:
+        ledger = run_tree_job(spark, job, spark.read.parquet(options.listing))
+    else:
+        ledger = run_tree_job(spark, job) if options.tree else run_folder_job(spark, job)
+    status_totals(ledger.read()).show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -87,16 +100,8 @@ def _section(text: str, page_break: bool) -> Section:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sheetpress", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    convert = commands.add_parser("convert", help="convert the new workbooks below a folder")
-    convert.set_defaults(command=_convert)
-    add = convert.add_argument
-    add("source", help="folder of workbooks; subfolders are included")
-    add("output", help="folder for the PDFs")
-    add("--sheet", default=DEFAULT_SHEET, help="worksheet to print (default: %(default)s)")
+def _add_job_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("--layout", choices=NAMED_LAYOUTS, default="standard", help="used without --section")
     for flag, page_break in (("--section", False), ("--page", True)):
         add(
@@ -107,22 +112,36 @@ def _parser() -> argparse.ArgumentParser:
             metavar="TITLE=RANGE",
             help="print this range next" + (", on a new page" if page_break else ""),
         )
-    add("--keep-folders", action="store_true", help="mirror the source tree")
     add("--strict", action="store_true", help="stop at the first workbook that fails")
-    add("--ledger", help="folder of the ledger (default: OUTPUT/ledger)")
-    add("--table", help="name of the ledger in the catalog")
     add("--log", nargs="+", choices=LOG_COLUMNS, default=[], help="further ledger columns")
-    add("--checkpoint", help="folder of the checkpoint (default: OUTPUT/checkpoints)")
     add("--skip-logged", action="store_true", help="pass over paths that the ledger has")
     add("--tree", action="store_true", help="list on the executors, and take rewritten files too")
+    add("--listing", metavar="TABLE", help="as --tree, for the files that a Parquet table lists")
     add("--files-per-batch", type=int, default=FolderJob.files_per_batch, metavar="N")
 
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sheetpress", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    convert = commands.add_parser("convert", help="convert the new workbooks below a folder")
+    convert.set_defaults(command=_convert)
+    add = convert.add_argument
+    add("source", help="folder of workbooks; subfolders are included")
+    add("output", help="folder for the PDFs")
+    add("--sheet", default=DEFAULT_SHEET, help="worksheet to print (default: %(default)s)")
+    add("--keep-folders", action="store_true", help="mirror the source tree")
+    add("--ledger", help="folder of the ledger (default: OUTPUT/ledger)")
+    add("--table", help="name of the ledger in the catalog")
+    add("--checkpoint", help="folder of the checkpoint (default: OUTPUT/checkpoints)")
+    _add_job_options(convert)
+
     volume = commands.add_parser("convert-volume", help="the same, from one row of job settings")
     for name in _VOLUME_SETTINGS:
         volume.add_argument("--" + name.replace("_", "-"))
-    volume.add_argument("--layout", choices=NAMED_LAYOUTS, default="standard")
     volume.add_argument("--root", default="", help="where /Volumes is mounted")
     volume.set_defaults(command=_convert_volume, worksheet_name=DEFAULT_SHEET)
+    _add_job_options(volume)
 
     run = commands.add_parser("run", help="run a ready-made job")
     run.set_defaults(command=_run)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.grids import sections_sql
 from sheetpress.functions.paths import flat_pdf_name, local_path, mirrored_pdf_name
 from sheetpress.functions.ranges import inside_any_sql, layout_column
+from sheetpress.functions.typesetting import undrawn_count_sql
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout, ranges_of
 from sheetpress.operators.documents import render_documents, render_visible_sheets
 from sheetpress.operators.settings import assign_files, with_layout
@@ -73,14 +74,21 @@ def cut_files(files: DataFrame, layout: Column, sheet: str | Column = DEFAULT_SH
     return sheets.withColumn("sections", sections).drop("layout", "last_row", "merged")
 
 
-def convert_files(files: DataFrame, conversion: Conversion, read_back: bool = False) -> DataFrame:
+def convert_files(
+    files: DataFrame, conversion: Conversion, read_back: bool = False, count_undrawn: bool = False
+) -> DataFrame:
     """Convert each file, writing the PDFs as the result is computed.
 
     Replaces ``content`` by ``dest_path``, ``n_pages``, ``sheet_names`` and ``outcome``. A file that
     fails has a null ``dest_path``, and a ``cause`` and ``error`` as ``read_sheet`` gives them.
-    ``read_back`` adds ``pages``, the text read from each PDF's own bytes.
+    ``read_back`` adds ``pages``, the text read from each PDF's own bytes. ``count_undrawn`` adds
+    ``undrawn_chars``, the characters that the font lacks and the PDF shows as a mark.
     """
     documents = _checked_documents(files, conversion).drop("cells")
+    if count_undrawn:
+        undrawn = undrawn_count_sql("part.title", "part.grid")
+        total = F.expr(f"aggregate(sections, 0L, (n, part) -> n + {undrawn})")
+        documents = documents.withColumn("undrawn_chars", total)
     written = _render_and_write(render_documents, documents, conversion, read_back)
     return written.withColumn("outcome", F.expr("coalesce(cause, 'converted')"))
 

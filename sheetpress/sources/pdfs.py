@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.formats.pdf import page_texts
+from sheetpress.operators.joins import salted_join
 from sheetpress.sources.trees import fetch_contents
 from sheetpress.tasks import Step
 
@@ -26,6 +27,16 @@ def check_pdfs(ledger: DataFrame, root: str = "") -> DataFrame:
     return fetched.withColumn("pdf_found", F.col("pages").isNotNull()).drop("pages")
 
 
+def with_pdf_text(ledger: DataFrame, root: str = "") -> DataFrame:
+    """Add ``pdf_text``, the letters and digits of the PDF on disk.
+
+    It is null for a failure, and where several rows share a PDF, which then shows only one of them.
+    """
+    own = ledger.groupBy("dest_path").count().where("count = 1").drop("count")
+    texts = fetch_pages(own, root).select("dest_path", letters_and_digits().alias("pdf_text"))
+    return salted_join(ledger, texts, ["dest_path"], "id", "left")[[*ledger.columns, "pdf_text"]]
+
+
 def letters_and_digits(pages: str = "pages") -> Column:
     """The ASCII letters and digits of all pages: a fingerprint that wrapping does not affect."""
     return F.expr(f"regexp_replace(array_join({pages}, ''), '[^A-Za-z0-9]+', '')")

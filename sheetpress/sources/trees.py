@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sheetpress import storage
 from sheetpress.filesystems import Files
 from sheetpress.functions.paths import local_path
-from sheetpress.functions.times import utc_time
+from sheetpress.functions.times import epoch_micros, utc_time
 from sheetpress.session import shuffle_partitions
 from sheetpress.tasks import Step, run_steps
 
@@ -62,6 +62,36 @@ def fetch_contents(
     return run_steps(listing.repartition(shuffle_partitions(spark), *listing.columns), fetch, *then)
 
 
+def fetch_versions(listing: DataFrame, root: str = "") -> DataFrame:
+    """Add the ``content`` of each ``path`` that still has the row's ``modification_time``.
+
+    Others get null and an ``absence``: ``gone`` for no file or an empty one, else ``replaced``.
+    """
+    spark = listing.sparkSession
+    fetch = Step(
+        partial(_fetch_version, Files(root and storage.qualified(spark, root))),
+        ["_name", "_micros"],
+        "content binary, absence string",
+        computed={"_name": local_path(), "_micros": epoch_micros("modification_time")},
+    )
+    return run_steps(listing.repartition(shuffle_partitions(spark), *listing.columns), fetch)
+
+
+def _fetch_version(files: Files, name: str, micros: int) -> list[tuple]:
+    def absence() -> str | None:
+        found = files.info(name)
+        if not (found.is_file and found.size):
+            return "gone"
+        # Listings give times to the microsecond or, as Spark's do, to the millisecond.
+        times = found.mtime_ns // 1_000, found.mtime_ns // 1_000_000 * 1_000
+        return None if micros in times else "replaced"
+
+    if before := absence():
+        return [(None, before)]
+    content, after = files.read(name), absence()
+    return [(None if after else content, after)]
+
+
 def _fetch(files: Files, name: str | None) -> list[tuple]:
     return [(files.read(name) if name else None,)]
 

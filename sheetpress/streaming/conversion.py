@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetpress import storage
-from sheetpress.functions.paths import has_workbook_ending
+from sheetpress.functions.paths import has_workbook_ending, is_hidden, is_workbook_file
 from sheetpress.layouts import DEFAULT_SHEET, STANDARD_LAYOUT, Layout
 from sheetpress.operators.audits import VERSION
 from sheetpress.operators.conversion import (
@@ -25,13 +27,14 @@ from sheetpress.operators.conversion import (
 from sheetpress.operators.joins import anti_join, semi_join, sift
 from sheetpress.session import session_defaults
 from sheetpress.sinks.ledger import Ledger, ledger_rows
+from sheetpress.sinks.tables import new_edition
 from sheetpress.sources.folders import WORKBOOK_PATTERN, small_file_settings, stream_files
 from sheetpress.sources.tables import ANY_AGE
-from sheetpress.sources.trees import fetch_contents, walk_files
+from sheetpress.sources.trees import fetch_contents, fetch_versions, walk_files
 from sheetpress.streaming.runner import drain_batches
 
 # What a ledger can hold about a conversion beyond its five columns.
-LOG_COLUMNS = {"outcome": "string", "error": "string", "n_pages": "int"}
+LOG_COLUMNS = {"outcome": "string", "error": "string", "n_pages": "int", "undrawn_chars": "bigint"}
 
 _ROWS_PER_QUEUE_PART = 10_000
 
@@ -42,7 +45,8 @@ class FolderJob:
 
     ``ledger_table`` names the ledger in the catalog, and ``log_columns`` adds any of
     ``LOG_COLUMNS`` to it. ``skip_logged`` passes over paths that the ledger already has, which lets
-    a job carry on after its checkpoint is lost.
+    a job carry on after its checkpoint is lost. ``source_root`` is where the source folder's tree
+    is mounted, if not at the root of the conversion.
     """
 
     source_folder: str
@@ -53,6 +57,7 @@ class FolderJob:
     files_per_batch: int = 1_000_000
     log_columns: Sequence[str] = ()
     skip_logged: bool = False
+    source_root: str = ""
 
     def __post_init__(self) -> None:
         require_settings(
@@ -74,11 +79,13 @@ class FolderJob:
         dest_subfolder: str | None = None,
         worksheet_name: str = DEFAULT_SHEET,
         layout: Layout | None = STANDARD_LAYOUT,
+        strict: bool = False,
         root: str = "",
     ) -> FolderJob:
         """The job that a row of job settings describes, for volumes mounted below ``root``.
 
-        The checkpoint lies in the output folder, and the ledger beside the output volume.
+        The checkpoint lies in the output folder. The ledger lies beside the output volume, and is
+        the table ``<catalog_name>.<dest_schema>.<dest_metadata_table>``.
         """
         require_settings(
             catalog_name=catalog_name,
@@ -93,9 +100,10 @@ class FolderJob:
         output = "/".join(filter(None, [destination, dest_volume, dest_subfolder]))
         return cls(
             source_folder=f"/Volumes/{catalog_name}/{source_schema}/{source_volume}",
-            conversion=Conversion(output, worksheet_name, layout, root=root),
+            conversion=Conversion(output, worksheet_name, layout, strict=strict, root=root),
             ledger_folder=f"{root}{destination}/{dest_metadata_table}.ledger",
             checkpoint_folder=f"{root}{output}/checkpoints",
+            ledger_table=f"`{catalog_name}`.`{dest_schema}`.`{dest_metadata_table}`",
         )
 
 
@@ -103,30 +111,36 @@ def run_folder_job(spark: SparkSession, job: FolderJob) -> Ledger:
     """Convert the workbooks below the source folder that no earlier run has handled."""
     ledger = Ledger(spark, job.ledger_folder, job.ledger_table)
     with session_defaults(spark, small_file_settings(spark)):
-        files = stream_files(
-            spark, job.source_folder, job.conversion.root, WORKBOOK_PATTERN, job.files_per_batch
-        )
+        root = job.source_root or job.conversion.root
+        files = stream_files(spark, job.source_folder, root, WORKBOOK_PATTERN, job.files_per_batch)
         convert_stream(
             files, job.conversion, ledger, job.checkpoint_folder, job.log_columns, job.skip_logged
         )
     return ledger
 
 
-def run_tree_job(spark: SparkSession, job: FolderJob) -> Ledger:
+def run_tree_job(spark: SparkSession, job: FolderJob, listing: DataFrame | None = None) -> Ledger:
     """As ``run_folder_job``, for a tree of any size: the executors list it as well.
 
-    The checkpoint folder keeps a queue of the versions that the ledger lacks, so unlike the folder
-    job this also converts files that were saved again.
+    A ``listing`` with ``path``, ``modification_time`` and ``length``, such as the inventory of an
+    object store, replaces that walk. Then not even one huge folder is any one task's work.
+
+    Each run reads the ledger once, and queues the versions that it lacks in the checkpoint folder.
+    So a run takes up what a crashed one left, and unlike the folder job also files saved again.
     """
     ledger = Ledger(spark, job.ledger_folder, job.ledger_table).create()
-    listed = walk_files(spark, job.source_folder, job.conversion.root).where(has_workbook_ending())
-    due, queue = _unlogged(listed, ledger, VERSION), f"{job.checkpoint_folder}/queue"
+    root = job.source_root or job.conversion.root
+    if listing is None:
+        listed = walk_files(spark, job.source_folder, root).where(has_workbook_ending())
+    else:
+        listed = _versions(listing.where(is_workbook_file()))
+    due, queue = _unlogged(listed, ledger, VERSION), new_edition(f"{job.checkpoint_folder}/queue")
     rows_per_part = min(job.files_per_batch, _ROWS_PER_QUEUE_PART)
-    writer = due.hint("rebalance").write.option("maxRecordsPerFile", rows_per_part)
-    writer.parquet(queue, mode="append")
+    due.hint("rebalance").write.option("maxRecordsPerFile", rows_per_part).parquet(queue)
     reader = spark.readStream.option("maxFilesPerTrigger", job.files_per_batch // rows_per_part)
     queued = reader.schema(due.schema).option("maxFileAge", ANY_AGE).parquet(queue)
-    convert_listed(queued, job.conversion, ledger, f"{queue}-progress", job.log_columns)
+    fetch = partial(fetch_contents, root=root)
+    _convert_batches(queued, fetch, job.conversion, ledger, f"{queue}-progress", job.log_columns)
     return ledger
 
 
@@ -171,13 +185,29 @@ def convert_listed(
     """
 
     def files_due(batch: DataFrame) -> DataFrame:
-        versions = batch.groupBy(VERSION).max("length").toDF(*VERSION, "length")
-        return fetch_contents(_unlogged(versions, ledger, VERSION), conversion.root)
+        return fetch_contents(_unlogged(_versions(batch), ledger, VERSION), conversion.root)
 
     workbooks = arrivals.where(has_workbook_ending())
     _convert_batches(workbooks, files_due, conversion, ledger, checkpoint, log_columns)
 
 
+def convert_notices(
+    notices: DataFrame, conversion: Conversion, ledger: Ledger, checkpoint: str
+) -> None:
+    """As ``convert_listed``, but only for the very version that a notice names.
+
+    Each version is logged once, with the ``outcome`` ``converted`` or ``failed``, or else ``gone``
+    or ``replaced`` if its file no longer lies there. Hidden paths are passed over.
+    """
+
+    def files_due(batch: DataFrame) -> DataFrame:
+        return fetch_versions(_unlogged(_versions(batch), ledger, VERSION), conversion.root)
+
+    outcome = F.expr("coalesce(absence, IF(cause IS NULL, 'converted', 'failed'))")
+    workbooks = notices.where(has_workbook_ending() & ~is_hidden())
+    _convert_batches(workbooks, files_due, conversion, ledger, checkpoint, ["outcome"], outcome)
+
+
 def _convert_batches(
     stream: DataFrame,
     files_due: Callable[[DataFrame], DataFrame | None],
@@ -185,6 +215,7 @@ def _convert_batches(
     ledger: Ledger,
     checkpoint: str,
     log_columns: Sequence[str],
+    outcome: Column | None = None,
 ) -> None:
     if unknown := set(log_columns) - set(LOG_COLUMNS):
         raise ValueError(f"cannot log {', '.join(sorted(unknown))}")
@@ -194,14 +225,21 @@ def _convert_batches(
         ledger.widen(StructType.fromDDL(f"{name} {LOG_COLUMNS[name]}"))
 
     def convert_batch(batch: DataFrame, commit: str) -> None:
-        files = files_due(batch)
-        if files is not None:
-            with conversion_errors():
-                ledger.append(ledger_rows(convert_files(files, conversion), *log_columns), commit)
+        if (files := files_due(batch)) is None:
+            return
+        converted = convert_files(files, conversion, count_undrawn="undrawn_chars" in log_columns)
+        if outcome is not None:
+            converted = converted.withColumn("outcome", outcome)
+        with conversion_errors():
+            ledger.append(ledger_rows(converted, *log_columns), commit)
 
     drain_batches(stream, checkpoint, convert_batch)
 
 
+def _versions(listed: DataFrame) -> DataFrame:
+    return listed.groupBy(VERSION).agg(F.max("length").alias("length"))
+
+
 def _unlogged(listed: DataFrame, ledger: Ledger, keys: list[str]) -> DataFrame:
     """The rows that the ledger lacks. It may be far longer than they are, so it is sifted first."""
     logged = sift(ledger.read().select(keys), listed.select(keys)).distinct()

@@ -40,10 +40,26 @@ def test_convert_volume_needs_its_settings(tmp_path, capsys):
 
     assert main(command) == 1
     assert "missing settings: dest_volume, dest_metadata_table" in capsys.readouterr().err
-    assert main([*command, "--dest-volume=pdf", "--dest-metadata-table=log"]) == 0
+    assert main([*command, "--dest-volume=pdf", "--dest-metadata-table=lab_log"]) == 0
     assert (tmp_path / "Volumes/main/docs/pdf/new/a.pdf").exists()
 
 
+def test_convert_volume_takes_ranges_and_strictness_and_names_its_ledger(spark, tmp_path, capsys):
+    contents = {"a.xlsx": main_sheet(A1="one", B2="two"), "b.xlsx": b"x"}
+    put_files(tmp_path / "Volumes/spark_catalog/inbox/lab", contents)
+    command = ["convert-volume", f"--root={tmp_path}", "--catalog-name=spark_catalog"]
+    command += ["--source-schema=inbox", "--source-volume=lab", "--dest-schema=printed"]
+    command += ["--dest-volume=pdf", "--dest-metadata-table=log", "--section=Only=B2"]
+
+    assert main([*command, "--strict"]) == 1
+    assert "b.xlsx (unreadable)" in capsys.readouterr().err
+    assert spark.table("spark_catalog.printed.log").count() == 0
+    assert main(command) == 0
+    assert spark.table("spark_catalog.printed.log").count() == 2
+    (page,) = read_pdf((tmp_path / "Volumes/spark_catalog/printed/pdf/a.pdf").read_bytes())
+    assert page.text == "Onlytwo"
+
+
 def test_run_saves_the_result(spark, sample_dir, tmp_path):
     assert main(["run", "ledger_status", sample_dir, "--save", f"{tmp_path}/status"]) == 0
     assert spark.read.parquet(f"{tmp_path}/status").count() == 2

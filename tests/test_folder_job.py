@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -15,7 +16,13 @@ from sheetpress.sources import trees
 from sheetpress.sources.folders import scan_files
 from sheetpress.sources.pdfs import check_pdfs
 from sheetpress.sources.tables import read_table, stream_table
-from sheetpress.streaming.conversion import FolderJob, convert_listed, run_folder_job, run_tree_job
+from sheetpress.streaming.conversion import (
+    FolderJob,
+    convert_listed,
+    convert_notices,
+    run_folder_job,
+    run_tree_job,
+)
 from tests.support import plain
 from tests.support.awkward import IN_GAP
 from tests.support.pdf_reader import pdf_text
@@ -170,7 +177,7 @@ def test_an_empty_folder_still_gets_its_ledger_and_output_folder(spark, job, tmp
     assert (tmp_path / "out").is_dir()
 
 
-def test_volume_settings_resolve_to_folders(spark, tmp_path):
+def test_volume_settings_resolve_to_folders(spark, tmp_path, caplog):
     put_files(tmp_path / "Volumes/main/inbox/lab [a]", {"a.xlsx": WITHOUT_SHEET})
     job = FolderJob.between_volumes(
         catalog_name="main",
@@ -187,6 +194,9 @@ def test_volume_settings_resolve_to_folders(spark, tmp_path):
 
     expected = ("file:/Volumes/main/inbox/lab [a]/a.xlsx", "/Volumes/main/docs/pdf/a.pdf")
     assert_rows(ledger.select("path", "dest_path"), [expected])
+    assert_rows(spark.table("docs.log"), tuples(ledger))
+    assert "there is no catalog `main`" in caplog.text
+    spark.sql("DROP TABLE docs.log")
     assert pdf_text((tmp_path / expected[1][1:]).read_bytes()) == "Sheet extractaside"
 
 
@@ -252,3 +262,68 @@ def test_listings_convert_each_version_once(spark, job, tmp_path):
         ],
     )
     assert "saved again" in pdf_text((tmp_path / "out/a.pdf").read_bytes())
+
+
+def test_notices_convert_only_the_version_that_they_name(spark, job, tmp_path):
+    def announce(*versions):
+        rows = [(f"file:/in/{name}", "lab", time, None, IN_GAP) for name, time in versions]
+        add_rows(tmp_path, "file_arrivals", rows)
+        notices = stream_table(spark, str(tmp_path), "file_arrivals")
+        convert_notices(notices, job.conversion, ledger, job.checkpoint_folder)
+
+    ledger = Ledger(spark, job.ledger_folder)
+    contents = {"a.xlsx": GOOD, "b.xlsx": GOOD, "bad.xlsx": b"x", "empty.xlsx": b""}
+    put_files(tmp_path / "in", contents | {"_c.xlsx": GOOD})
+    outcomes = {
+        ("a.xlsx", SAVED_AT): "converted",
+        ("b.xlsx", IN_GAP): "replaced",
+        ("bad.xlsx", SAVED_AT): "failed",
+        ("empty.xlsx", IN_GAP): "gone",
+        ("a.xlsx/below a file.xls", SAVED_AT): "gone",
+    }
+    announce(*list(outcomes)[:2], ("_c.xlsx", SAVED_AT))
+    announce(*outcomes, *outcomes)
+
+    expected = [(f"file:/in/{name}", time, outcome) for (name, time), outcome in outcomes.items()]
+    assert_rows(ledger.read().select("path", "modification_time", "outcome"), expected)
+    assert files_below(tmp_path / "out") == {"a.pdf"}
+
+
+def test_a_tree_run_reads_the_ledger_once_and_takes_up_after_a_crash(
+    spark, job, tmp_path, monkeypatch
+):
+    def crash_in_second_batch(session, pending, target):
+        if target.endswith("1"):
+            raise OSError("made-up crash")
+        rename(session, pending, target)
+
+    contents, rename = {f"{n}.xlsx": main_sheet(A1=n) for n in range(7)}, storage.rename
+    put_files(tmp_path / "in", contents)
+    job = replace(job, files_per_batch=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(storage, "rename", crash_in_second_batch)
+        run_tree_job(spark, job)
+    with mock.patch.object(Ledger, "read", autospec=True, side_effect=Ledger.read) as read:
+        ledger = run_tree_job(spark, job)
+
+    assert (read.call_count, len(ledger.commits())) == (1, 4)
+    assert_rows(ledger.read(), logged(contents))
+
+
+def test_a_listing_stands_in_for_the_walk(spark, job, tmp_path):
+    put_files(tmp_path / "in", {"a.xlsx": GOOD, "unlisted.xlsx": GOOD, "b.txt": b"x"})
+    names = "a.xlsx", "b.txt"
+    rows = [(f"file:/in/{name}", "lab", SAVED_AT, len(GOOD), IN_GAP) for name in names]
+    add_rows(tmp_path, "file_arrivals", rows * 2)
+    ledger = run_tree_job(spark, job, read_table(spark, str(tmp_path), "file_arrivals"))
+
+    assert_rows(ledger.read(), logged({"a.xlsx": GOOD}))
+
+
+def test_characters_that_the_font_lacks_can_be_logged(spark, job, tmp_path):
+    contents = {"units.xlsx": main_sheet(A1="5 μg ≤ 3 Ω"), "plain.xlsx": GOOD, "bad.xlsx": b"x"}
+    put_files(tmp_path / "in", contents)
+    ledger = run_folder_job(spark, replace(job, log_columns=["undrawn_chars"]))
+
+    expected = [("/out/units.pdf", 3), ("/out/plain.pdf", 0), (None, None)]
+    assert_rows(ledger.read().select("dest_path", "undrawn_chars"), expected)

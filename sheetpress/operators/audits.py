@@ -157,6 +157,19 @@ def traceable_outputs(ledger: DataFrame, listing: DataFrame, source: list[str])
     return agreed.join(_output_files(listing), "dest_path")
 
 
+def finished_outputs(ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """The logged PDFs that are listed and not empty. ``source_path`` is null if it varies."""
+    only_source = F.expr("IF(min(path) = max(path), min(path), NULL) AS source_path")
+    outputs = ledger.where(~is_failure()).groupBy("dest_path").agg(only_source)
+    return outputs.join(_output_files(listing).where("pdf_length > 0"), "dest_path").select(
+        "dest_path",
+        "source_path",
+        volume("dest_path").alias("volume"),
+        "written_at",
+        F.col("pdf_length").alias("pdf_bytes"),
+    )
+
+
 def waiting_times(arrivals: DataFrame, ledger: DataFrame, listing: DataFrame) -> DataFrame:
     """Per volume, exact percentiles of the seconds from a version's first listing to its PDF."""
     first_seen = arrivals.groupBy(VERSION).agg(F.min("seen_at").alias("seen_at"))

@@ -44,22 +44,18 @@ def with_group_totals(
 def with_earlier_max(
     rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add the greatest ``value`` among the rows of the same key that come earlier in ``order``.
-
-    Rows are sorted slice by slice, and a key's slices are chained through one summary row each.
-    """
-    sliced = _sliced(rows.withColumn("_value", value), [key, *order])
-    earlier_slices = _earlier(Window.partitionBy(key).orderBy("_slice"))
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.max("_value").alias("_value"))
-        .select(key, "_slice", F.max("_value").over(earlier_slices).alias("_carried"))
-        .where("_carried IS NOT NULL")
+    """Add the greatest ``value`` among the rows of the same key that come earlier in ``order``."""
+    return _with_earlier(rows, key, order, value, F.max).select(
+        *rows.columns, F.greatest("_in_slice", "_carried").alias(name)
     )
-    earlier_rows = _earlier(Window.partitionBy(key, "_slice").orderBy(*order))
-    # Only the first key of a slice can carry anything over, so this is one row per slice at most.
-    return sliced.join(F.broadcast(carried), [key, "_slice"], "left").select(
-        *rows.columns, F.greatest(F.max("_value").over(earlier_rows), "_carried").alias(name)
+
+
+def with_earlier_sum(
+    rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same key that come earlier; 0 for the first."""
+    return _with_earlier(rows, key, order, value, F.sum).select(
+        *rows.columns, (F.zeroifnull("_in_slice") + F.zeroifnull("_carried")).alias(name)
     )
 
 
@@ -90,6 +86,27 @@ def exact_percentiles(
     )
 
 
+def _with_earlier(
+    rows: DataFrame, key: str, order: Sequence[str], value: Column, fold: Callable[[str], Column]
+) -> DataFrame:
+    """Add the fold of a key's earlier rows ``_in_slice``, and that ``_carried`` from other slices.
+
+    Rows are sorted slice by slice, and a key's slices are chained through one summary row each.
+    """
+    sliced = _sliced(rows.withColumn("_value", value), [key, *order])
+    earlier_slices = _earlier(Window.partitionBy(key).orderBy("_slice"))
+    carried = (
+        sliced.groupBy(key, "_slice")
+        .agg(fold("_value").alias("_value"))
+        .select(key, "_slice", fold("_value").over(earlier_slices).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    earlier_rows = _earlier(Window.partitionBy(key, "_slice").orderBy(*order))
+    # Only the first key of a slice can carry anything over, so this is one row per slice at most.
+    joined = sliced.join(F.broadcast(carried), [key, "_slice"], "left")
+    return joined.withColumn("_in_slice", fold("_value").over(earlier_rows))
+
+
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which cuts the order into parts of about equal size, through any hot key.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.operators import audits
+from sheetpress.operators.manifests import pack_batches
 from sheetpress.operators.sizing import fit_pdf_sizes, predict_pdf_sizes
 from sheetpress.sinks.tables import save_edition
 from sheetpress.sources.tables import read_table, read_tables
@@ -93,6 +94,17 @@ def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.waiting_times(*tables)
 
 
+def ocr_manifest(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """Write the table that hands finished PDFs to text recognition, in batches of up to 1 MB.
+
+    Each output volume's batches go from its oldest PDF to its newest. ``source_path`` names the
+    workbook, and is null where several workbooks have written the same PDF.
+    """
+    tables = read_tables(spark, data_dir, "conversion_ledger", "output_listing")
+    manifest = pack_batches(audits.finished_outputs(*tables))
+    return save_edition(manifest, f"{work_folder(spark, work_dir)}/ocr_manifest")
+
+
 def predict_pdf_size(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01") -> DataFrame:
     """Learn PDF sizes from the files modified before a date, and predict them for all files.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.operators import coverage, templates
+from sheetpress.operators.alignment import section_shifts
 from sheetpress.operators.blocks import find_blocks
 from sheetpress.operators.suggestions import propose_layouts
 from sheetpress.sources.tables import read_table, read_tables
@@ -32,6 +33,15 @@ def layout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.count_covered_values(*tables)
 
 
+def realign_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how far each section has slipped from its usual place, so that its range can follow.
+
+    The usual place is told by the labels that a third of the job's workbooks share. Positive shifts
+    go down and right, and ``n_gained`` counts the values that moving the range would add.
+    """
+    return section_shifts(*read_tables(spark, data_dir, *_JOB_TABLES, "layout_sections"))
+
+
 def detect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the separate blocks of cells on every sheet, for workbooks nobody has configured.
 

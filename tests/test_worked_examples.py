@@ -136,6 +136,23 @@ def test_validate_layouts(run):
     )
 
 
+def test_realign_sections(run):
+    stored = [
+        *cells(1, A1="Name:", A2="Unit", B1="only here"),
+        *cells(2, A1=" name", A2="UNIT"),
+        *cells(3, C31="name", G50=1, G51=1, H50=1, D40=None, B9=1),
+        # One step up and one to the right fit equally well.
+        *cells(4, B1="name", A1="unit", F1=1),
+        *cells(5, A1="other"),
+    ]
+    tables = {"opened_workbooks": map(opened, range(1, 7)), "sheet_cells": stored}
+    shifts = [(0, 0, 0), (0, 0, 0), (30, 2, 2), (-1, 0, 0), (None,) * 3, (None,) * 3]
+    assert_rows(
+        run("realign_sections", job_settings=[], layout_sections=[], **tables),
+        [(workbook_id, 1, 2, *shift) for workbook_id, shift in enumerate(shifts, 1)],
+    )
+
+
 def test_measurement_stats(run):
     stored = [
         *cells(1, A2=" Instrument:", B2="SCALE ", A3="instrument", B3="second"),

@@ -85,13 +85,16 @@ def encode_by_words(
     """The token ids of at least one text as a ragged array, encoding each distinct word once.
 
     ``may_cut`` tells for each gap between two bytes whether the tokenizer treats its two sides
-    independently. ``encode`` turns the words between such gaps into a ragged array of ids.
+    independently; it may look two bytes ahead. ``encode`` turns the words between such gaps into a
+    ragged array of ids.
     """
     chunks, first_words = [], []
     for rows in slices([pa.record_batch({"text": texts})], "text"):
         data, bounds = ragged_bytes(rows["text"])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = may_cut(data)
+        # What decided the last gap of a text may have been the first byte of the next.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks.append(binary_rows(data, cuts).dictionary_encode())

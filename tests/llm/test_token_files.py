@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -83,6 +83,7 @@ def test_impossible_codes_are_refused():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text(" \n\t  \x1f'sa1.é😀", max_size=14), min_size=1, max_size=5))
+@example(["a\n\n", "b", "\n\n\nc.'s"])
 def test_encoding_by_words_equals_encoding_whole_texts(encoder, plain_ids, texts):
     (encoded,) = encoder(pa.array(texts))
     found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded.to_pylist()]

@@ -104,8 +104,10 @@ def _walk(files: Files, start: str) -> Iterator[tuple]:
             name, n_seen = f"{folder}/{entry.base_name}", n_seen + 1
             if entry.base_name.startswith((".", "_")):
                 continue
-            if entry.type == FileType.Directory:
+            if entry.type == FileType.Directory and n_seen < _ENTRIES_PER_WALK:
                 folders.append(name)
+            elif entry.type == FileType.Directory:
+                yield name, True, None, None
             elif entry.is_file:
                 yield name, False, entry.mtime_ns // 1_000_000, entry.size
     yield from ((folder, True, None, None) for folder in folders)

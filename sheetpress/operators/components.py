@@ -58,8 +58,10 @@ def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _local_roots(links: DataFrame, n_slices: int, seed: int) -> DataFrame:
     """Slicing by range keeps the links to one node together, and still splits a huge star."""
     hashes = [f"xxhash64({seed}, {end}) AS {end}_hash" for end in "ab"]
-    sliced = links.repartitionByRange(n_slices, "b", "a").selectExpr("a", "b", *hashes)
-    return sliced.mapInArrow(_label_slice, "node string, root struct<hash bigint, name string>")
+    # The last pass is right only if one task sees all its links, which range slicing does not say.
+    sliced = links.repartitionByRange(n_slices, "b", "a") if n_slices > 1 else links.coalesce(1)
+    roots = "node string, root struct<hash bigint, name string>"
+    return sliced.selectExpr("a", "b", *hashes).mapInArrow(_label_slice, roots)
 
 
 def _label_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

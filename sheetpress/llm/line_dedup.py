@@ -73,12 +73,13 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     """All but the first of equal windows. They compete within salted groups first, so that of a
     passage that stands everywhere only the winners of those groups meet in one task."""
 
-    def ranked(rows: DataFrame, *keys: str) -> DataFrame:
-        in_order = Window.partitionBy("high", "low", *keys).orderBy("document", "line")
-        return rows.withColumn("is_later", F.rank().over(in_order) > 1)
+    def judged(rows: DataFrame, *keys: str) -> DataFrame:
+        first = F.min(place).over(Window.partitionBy("high", "low", *keys))
+        return rows.withColumn("is_later", place > first)
 
-    heats = ranked(salted(windows, F.struct("document", "line")), SALT)
-    finals = ranked(heats.where("NOT is_later"))
+    place = F.struct("document", "line")
+    heats = judged(salted(windows, place), SALT)
+    finals = judged(heats.where("NOT is_later"))
     return heats.unionByName(finals).where("is_later").select("document", "line")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -201,9 +202,19 @@ class TextEncoder:
 
 
 def _between_words(data: np.ndarray) -> np.ndarray:
-    """The byte-level pattern always splits before a space that has a visible ASCII neighbour."""
-    visible = np.append((data > ord(" ")) & (data <= ord("~")), False)
-    return (data[1:] == ord(" ")) & (visible[:-2] | visible[2:])
+    """Gaps where the byte-level pattern always splits, and splits the two sides as it would alone.
+
+    They lie before a space or line feed that has a visible ASCII neighbour, between a line feed
+    and a visible character, and between a letter and a punctuation mark.
+    """
+    raw = data.tobytes()
+    letter, mark, digit = (
+        np.frombuffer(raw.translate(bytes(chr(code) in kind for code in range(256))), bool)
+        for kind in (string.ascii_letters, string.punctuation, string.digits)
+    )
+    visible, line_feed = np.append(letter | mark | digit, False), data == ord("\n")
+    before_blank = (line_feed | (data == ord(" ")))[1:] & (visible[:-2] | visible[2:])
+    return before_blank | line_feed[:-1] & visible[1:-1] | letter[:-1] & mark[1:]
 
 
 def _id_counts(encoded: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:

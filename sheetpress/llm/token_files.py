@@ -79,7 +79,7 @@ def write_token_files(
             row = [[name], pa.array([part], pa.int32()), [len(rows)], [len(ids)], [len(content)]]
             yield pa.record_batch(row, ["file", "part", "n_documents", "n_tokens", "n_bytes"])
 
-    n_parts = min(math.ceil(4 * counts.sum() / shard_tokens), shuffle_partitions(spark)) or 1
+    n_parts = _n_writers(counts.sum() / shard_tokens, shuffle_partitions(spark))
     in_order = encoded.repartitionByRange(n_parts, "doc_id").sortWithinPartitions("doc_id", "ids")
     shards = storage.staged(in_order.mapInArrow(write, _INDEX))
     _with_starts(shards, n_parts).write.parquet(f"{folder}/index")
@@ -233,6 +233,11 @@ def _id_counts(encoded: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     return counts
 
 
+def _n_writers(n_shards: float, usual: int) -> int:
+    """The usual number of tasks, unless each would write under a quarter of a shard or over 32."""
+    return max(min(usual, math.ceil(4 * n_shards)), math.ceil(n_shards / 32), 1)
+
+
 def _shards(batches: Batches, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows, each ended by the row that takes its ids to ``shard_bytes``."""
     held, room = [], shard_bytes

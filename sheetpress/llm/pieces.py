@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.llm.batches import carried, map_texts, named, offsets_of, take_rows
-from sheetpress.llm.piece_model import CONTROL, SPACE_MARK, UNKNOWN, PieceModel
+from sheetpress.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from sheetpress.llm.transducer import TEXT_START, Transducer
 from sheetpress.llm.words import ENCODING_SLICE_BYTES, encode_by_words
 
@@ -71,6 +72,7 @@ class PieceCodec:
         for value, piece in model.byte_ids().items():
             surfaces[piece] = bytes([value])
         self._surfaces = np.array(surfaces, object)
+        self._cuts = _cut_table(model).ravel()
         self._unknown = model.kinds.index(UNKNOWN)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -79,7 +81,7 @@ class PieceCodec:
             # Such a normaliser takes literal marks at the very end for spaces too.
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
         announced = pc.binary_join_element_wise(TEXT_START, texts.cast(pa.binary()), b"")
-        ids, offsets = encode_by_words(announced, _before_spaces, self._encode_words)
+        ids, offsets = encode_by_words(announced, self._may_cut, self._encode_words)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, ids: pa.Array) -> str:
@@ -101,6 +103,9 @@ class PieceCodec:
                 break
         return n_spaces if model.squeeze_spaces else min(n_spaces, int(model.dummy_prefix))
 
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        return self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         self._transducer = self._transducer or Transducer(self._model)
         order = pc.sort_indices(words).to_numpy()
@@ -113,9 +118,17 @@ class PieceCodec:
         return take_rows(np.asarray(ids), offsets_of(lengths), np.argsort(order))
 
 
-def _before_spaces(data: np.ndarray) -> np.ndarray:
-    """Every path passes the root where a run of spaces begins, since no piece spans words."""
-    is_cut = data[1:] == ord(" ")
-    for byte in (ord(" "), SPACE_MARK.encode()[-1], *TEXT_START):
-        is_cut &= data[:-1] != byte
-    return is_cut
+def _cut_table(model: PieceModel) -> np.ndarray:
+    """For two adjacent bytes, whether every path passes the root between them.
+
+    That holds before an ASCII character unless some piece joins the two. After a space the
+    normaliser may still owe a mark, so no cut is made there.
+    """
+    table = np.zeros((256, 256), bool)
+    table[:, :128] = True
+    table[[ord(" "), SPACE_MARK.encode()[-1], *TEXT_START]] = False
+    for spelling, kind in zip(model.spellings, model.kinds):
+        if kind == NORMAL:
+            for pair in pairwise(spelling.encode()):
+                table[pair] = False
+    return table

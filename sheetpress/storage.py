@@ -11,7 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetpress.session import is_local
+from sheetpress.session import is_local, session_defaults
+
+# Once a table is written, the shuffles that led to it need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +45,8 @@ def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     The table gets a new folder of its own, which is removed when the application exits.
     """
     spark, location = rows.sparkSession, work_folder(rows.sparkSession)
-    rows.write.parquet(location, compression=compression)
+    with session_defaults(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(location, compression=compression)
     filesystem, made = _locate(spark, location)
     filesystem.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(location)

@@ -23,14 +23,15 @@ from sheetpress.llm.batches import slices, whole_text
 from sheetpress.llm.count_tree import spanning_links
 from sheetpress.llm.shingles import set_profiles, shingle_sets
 from sheetpress.operators.components import connected_components
-from sheetpress.operators.joins import anti_join, salted_join, semi_join, sift
-from sheetpress.operators.skew import with_group_totals
+from sheetpress.operators.joins import anti_join, lookup_join, salted_join, semi_join, sift
 from sheetpress.session import shuffle_partitions
 from sheetpress.storage import staged
 from sheetpress.tasks import Batches
 
 SHINGLES_PER_SLICE = 2**20
 
+# Of some documents, the one with the least claim becomes their anchor.
+_CLAIM = "struct(-typical, doc_id)"
 _TILE = ["anchor", "slice", "other_slice"]
 _LINKS_PER_BATCH = 10_000
 
@@ -54,14 +55,10 @@ def jaccard_components(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     profiles = staged(set_profiles(texts, shingle_words, ratio))
     linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    distinct_sets = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"),
-        *[F.first(name).alias(name) for name in ("size", "typical", "keys")],
-    )
-    originals = distinct_sets.selectExpr("digest", "doc_id AS b")
-    copies = salted_join(linkable.selectExpr("digest", "doc_id AS a"), originals, ["digest"], "a")
+    copies = staged(_copies(linkable))
+    distinct_sets = anti_join(linkable, copies.selectExpr("a AS doc_id", "digest"))
 
-    members = staged(_sliced(_block_members(distinct_sets, ratio), docs_per_slice))
+    members = _sliced(_block_members(distinct_sets, ratio), docs_per_slice)
     links = _join_tiles(_tiles_with_anchor(members), texts, shingle_words, ratio)
     components = _least_ids(links.unionByName(copies.select("a", "b")))
 
@@ -91,52 +88,76 @@ def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return anti_join(keyed, unsettled.select("doc_id")).unionByName(chosen).select("document.*")
 
 
+def _copies(sets: DataFrame) -> DataFrame:
+    """A link from each document ``a`` to the least other one, ``b``, that has the very same set."""
+    groups = sets.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    originals = staged(groups.where("b < last").drop("last"))
+    holders = sets.selectExpr("digest", "doc_id AS a")
+    return lookup_join(holders, originals, "digest", "inner").where("a != b")
+
+
 def _block_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Rows of ``anchor``, ``doc_id`` and ``size``, such that any similar pair shares an anchor.
 
+    The holders of a rare key meet in one task. Those of a hot key are first reduced to one row per
+    set size, and then look up what was decided for that row.
+    """
+    rare = _key_holders(sets, "rare_keys", "0", ratio)
+    shared = rare.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    by_rare_keys = _with_anchors(shared.withColumns({"n": F.lit(1), "claim": F.expr(_CLAIM)}))
+
+    hot, slot = _key_holders(sets, "hot_keys", "n_rare_keys", ratio), "struct(key, size) AS slot"
+    summary = "count(*) AS n", "max(reach) AS reach", f"min({_CLAIM}) AS claim"
+    decided = _with_anchors(hot.groupBy("key", "size").agg(*map(F.expr, summary)))
+    decided = staged(decided.selectExpr(slot, "anchor", "least_size"))
+    by_hot_keys = lookup_join(hot.selectExpr("*", slot), decided, "slot", "inner")
+
+    columns = ["anchor", "doc_id", "size"]
+    return by_hot_keys.where("reach >= least_size")[columns].union(by_rare_keys[columns]).distinct()
+
+
+def _key_holders(sets: DataFrame, keys: str, n_earlier: str, ratio: Fraction) -> DataFrame:
+    """One row per set and key.
+
     If a key is the first shingle that two sets share, its position limits their overlap, and so
-    the size that a partner may ``reach``. The holders of a key are parted where no smaller set
-    reaches the next size. Each part joins the block of its most typical member, so that the many
-    keys of one family lead to few blocks.
+    the size that a partner may ``reach``.
     """
-    most_overlap = f"bigint(size - position) * {ratio.numerator + ratio.denominator}"
-    entries = sets.selectExpr("doc_id", "size", "typical", "posexplode(keys) AS (position, key)")
-    entries = entries.withColumn("reach", F.expr(f"{most_overlap} DIV {ratio.numerator} - size"))
-    shared_keys = staged(entries.groupBy("key").count().where("count > 1").select("key"))
-    entries = staged(sift(entries.drop("position"), shared_keys))
-
-    # A key has one such row per set size, however many documents hold it.
-    by_size = entries.groupBy("key", "size").agg(
-        F.expr("count(*) AS n"),
-        F.expr("max(reach) AS reach"),
-        F.expr("min(struct(-typical, doc_id)) AS best"),
+    overlap = f"bigint(size - {n_earlier} - position)"
+    reach = f"{overlap} * {ratio.numerator + ratio.denominator} DIV {ratio.numerator} - size"
+    return sets.selectExpr("*", f"posexplode({keys}) AS (position, key)").selectExpr(
+        "key", "size", f"{reach} AS reach", "typical", "doc_id"
     )
-    ascending = Window.partitionBy("key").orderBy("size")
+
+
+def _with_anchors(holders: DataFrame) -> DataFrame:
+    """The holders that may have a partner under their key, with its ``anchor`` and ``least_size``.
+
+    A key's holders are parted where no smaller set reaches the next size. Each part joins the block
+    of its most typical member, so that the many keys of one family lead to few blocks.
+    """
+    ascending = Window.partitionBy("key").orderBy("size", "claim")
     reached = F.max("reach").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
     part = Window.partitionBy("key", "part")
-    anchors = (
-        by_size.withColumn("is_gap", reached < F.col("size"))
+    return (
+        holders.withColumn("is_gap", reached < F.col("size"))
         .withColumn("part", F.count_if("is_gap").over(ascending))
         .select(
-            "key",
-            "size",
-            F.min("best").over(part)["doc_id"].alias("anchor"),
+            "*",
+            F.min("claim").over(part)["doc_id"].alias("anchor"),
             F.min("size").over(part).alias("least_size"),
-            F.sum("n").over(part).alias("n"),
+            F.sum("n").over(part).alias("n_in_part"),
         )
-        .where("n > 1")
+        .where("n_in_part > 1 AND reach >= least_size")
     )
-    routed = salted_join(entries, anchors, ["key", "size"], "doc_id").where("reach >= least_size")
-    return routed.select("anchor", "doc_id", "size").distinct()
 
 
 def _sliced(members: DataFrame, docs_per_slice: int) -> DataFrame:
     """Add each member's ``load``, the share of a slice that it fills, and its ``block_load``."""
     load = F.greatest(F.lit(1 / docs_per_slice), F.col("size") / SHINGLES_PER_SLICE)
-    totals = {"block_load": (F.sum, F.col("load")), "n_members": (F.sum, F.lit(1))}
-    # Decimal sums do not depend on their order, so a repeated task cuts the same slices.
-    loaded = members.withColumn("load", load.cast("decimal(12, 6)"))
-    return with_group_totals(loaded, ["anchor"], "doc_id", totals).where("n_members > 1")
+    # Decimal sums are exact, so the loads of a block's parts add up to its own.
+    loaded = staged(members.withColumn("load", load.cast("decimal(12, 6)")))
+    blocks = _with_totals(loaded, "anchor", "sum(load) AS block_load", "count(*) AS n_members")
+    return staged(blocks.where("n_members > 1"))
 
 
 def _tiles_with_anchor(members: DataFrame) -> DataFrame:
@@ -160,11 +181,10 @@ def _tiles_of_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     homes = components.toDF("anchor", "home")
     marked = salted_join(labelled, homes, ["anchor"], "doc_id", "left")
     marked = staged(marked.withColumn("is_stray", F.expr("label != nvl(home, anchor)")))
-    totals = {"stray_load": (F.sum, F.expr("if(is_stray, load, 0)"))}
     settled_slice = f"ceil(stray_load) + {_slice_sql('block_load - stray_load')}"
     n_partners = "ceil(stray_load) + if(is_stray, ceil(block_load - stray_load), 0)"
     return (
-        with_group_totals(marked, ["anchor"], "doc_id", totals)
+        _with_totals(marked, "anchor", "sum(if(is_stray, load, 0)) AS stray_load")
         .where("stray_load > 0")
         .selectExpr(
             "*",
@@ -223,6 +243,10 @@ def _least_ids(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that are linked to another."""
     nodes = connected_components(links.selectExpr("string(a) AS a", "string(b) AS b"))
     nodes = staged(nodes.selectExpr("bigint(node) AS doc_id", "component"))
-    least = {"component_id": (F.min, F.col("doc_id"))}
-    named = with_group_totals(nodes, ["component"], "doc_id", least)
+    named = _with_totals(nodes, "component", "min(doc_id) AS component_id")
     return staged(named.select("doc_id", "component_id"))
+
+
+def _with_totals(rows: DataFrame, key: str, *totals: str) -> DataFrame:
+    """Add aggregates of its group to each row, without bringing any group together."""
+    return lookup_join(rows, staged(rows.groupBy(key).agg(*map(F.expr, totals))), key, "inner")

@@ -25,6 +25,8 @@ from sheetpress.storage import staged
 from sheetpress.tasks import Batches
 
 MAX_COMMON_SHINGLES = 2**19
+# A shingle's level is the binary logarithm of its count. From this one on it is treated as hot.
+_HOT_LEVEL = 6
 
 # The top four bits of a shingle's hash say how short it is, in steps of three bytes.
 _LENGTH_BITS, _LENGTH_STEP = 4, 3
@@ -51,10 +53,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def set_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per row ``doc_id``, the ``size`` and ``digest`` of its set, and its routing ``keys``.
+    """Per row ``doc_id``, the ``size`` and ``digest`` of its set, and its routing keys.
 
-    The keys are the first shingles in the order. ``typical`` says how common they are: it is
-    highest for the text from which a family of near copies strays.
+    The keys are the first shingles in the order: ``rare_keys``, then ``hot_keys``. ``typical`` says
+    how common they are, and is highest for the text from which a family of near copies strays.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
 
@@ -64,12 +66,15 @@ def set_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         n_keys = len(shingles) - math.ceil(threshold * len(shingles)) + 1
         first = np.argsort(level, kind="stable")[:n_keys]
         typical = int(level[first].sum()) / n_keys
-        return len(shingles), xxh3_128_digest(shingles), typical, shingles[first].view(np.int64)
+        keys, n_rare = shingles[first].view(np.int64), np.count_nonzero(level[first] < _HOT_LEVEL)
+        digest = xxh3_128_digest(shingles)
+        return len(shingles), digest, typical, n_rare, keys[:n_rare], keys[n_rare:]
 
     def describe(texts: pa.Array) -> list:
         return list(zip(*map(profile, shingle_sets(texts, width))))
 
-    adds = "size int, digest binary, typical float, keys array<bigint>"
+    adds = """size int, digest binary, typical float, n_rare_keys int, rare_keys array<bigint>,
+        hot_keys array<bigint>"""
     return map_texts(docs, describe, adds, ["doc_id"])
 
 

@@ -55,13 +55,13 @@ class CountTree:
         return self._order[boxes]
 
 
-def spanning_links(
-    sets: Sequence[np.ndarray], groups: Sequence[int], threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Verified pairs of positions in ``sets`` that connect all that similar pairs connect.
+def similar_pairs(
+    sets: Sequence[np.ndarray], groups: Sequence[int], threshold: Fraction, spanning: bool
+) -> Iterator[tuple[int, int, float]]:
+    """The verified pairs of positions in ``sets`` whose ``groups`` differ, with their similarity.
 
-    Sets with equal ``groups`` are connected already. A pair is verified only while its ends are
-    apart, so n near copies cost n - 1 intersections.
+    With ``spanning``, each pair unites its two groups. Later pairs between them are then not even
+    verified, so n near copies are connected by n - 1 intersections.
     """
     labels = np.array(groups)
     points = count_vectors(sets)
@@ -74,9 +74,11 @@ def spanning_links(
             if labels[other] == labels[one]:
                 continue
             overlap = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if is_similar(overlap, len(sets[one]) + len(sets[other]), threshold):
-                labels[labels == labels[other]] = labels[one]
-                yield one, other
+            both_sizes = len(sets[one]) + len(sets[other])
+            if is_similar(overlap, both_sizes, threshold):
+                yield one, other, overlap / (both_sizes - overlap)
+                if spanning:
+                    labels[labels == labels[other]] = labels[one]
 
 
 def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:

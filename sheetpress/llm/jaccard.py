@@ -12,6 +12,7 @@ block. No pair is lost, and pairs that are already connected are never listed.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.llm.batches import slices, whole_text
-from sheetpress.llm.count_tree import spanning_links
+from sheetpress.llm.count_tree import similar_pairs
 from sheetpress.llm.shingles import set_profiles, shingle_sets
 from sheetpress.operators.components import connected_components
 from sheetpress.operators.joins import anti_join, lookup_join, salted_join, semi_join, sift
@@ -49,28 +50,34 @@ def jaccard_components(
     Rows that share an id are one document, which links through any of its texts. A row with a null
     id links with nothing and has a null component. ``docs_per_slice`` only sizes the tiles.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    profiles = staged(set_profiles(texts, shingle_words, ratio))
-    linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    copies = staged(_copies(linkable))
-    distinct_sets = anti_join(linkable, copies.selectExpr("a AS doc_id", "digest"))
-
-    members = _sliced(_block_members(distinct_sets, ratio), docs_per_slice)
-    links = _join_tiles(_tiles_with_anchor(members), texts, shingle_words, ratio)
-    components = _least_ids(links.unionByName(copies.select("a", "b")))
-
-    tiles = staged(_tiles_of_strays(members, components))
+    blocks = _Blocks(docs, shingle_words, threshold, docs_per_slice)
+    links = blocks.join(_tiles_with_anchor(blocks.members), spanning=True)
+    components = _least_ids(links, blocks.copies)
+
+    tiles = staged(_tiles_of_strays(_with_strays_marked(blocks.members, components)))
     if not tiles.isEmpty():
-        links = _join_tiles(tiles, texts, shingle_words, ratio)
-        components = _least_ids(links.unionByName(components.toDF("a", "b")))
-    return profiles.join(components, "doc_id", "left").selectExpr(
+        components = _least_ids(blocks.join(tiles, spanning=True), components.toDF("a", "b"))
+    return blocks.profiles.join(components, "doc_id", "left").selectExpr(
         "doc_id", "bigint(size) AS n_shingles", "nvl(component_id, doc_id) AS component_id"
     )
 
 
+def jaccard_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, docs_per_slice: int = 1_000
+) -> DataFrame:
+    """The links behind ``jaccard_components``: ``doc_id``, the lesser ``other_id``, ``similarity``.
+
+    Of the documents with one set, the least stands for all: the others link to it alone, and every
+    similar pair of different sets is listed once. A family of near copies has as many pairs as the
+    square of its size, so prefer ``jaccard_components`` for removing duplicates.
+    """
+    blocks = _Blocks(docs, shingle_words, threshold, docs_per_slice)
+    unconnected = blocks.members.selectExpr("*", "doc_id AS label", "true AS is_stray")
+    links = blocks.join(staged(_tiles_of_strays(unconnected)), spanning=False)
+    links = links.union(blocks.copies.selectExpr("a", "b", "1D"))
+    return links.groupBy("a", "b").max("similarity").toDF("doc_id", "other_id", "similarity")
+
+
 def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is the least of its component or null, with all their columns.
 
@@ -88,6 +95,56 @@ def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return anti_join(keyed, unsettled.select("doc_id")).unionByName(chosen).select("document.*")
 
 
+class _Blocks:
+    """A routed corpus: the ``profiles`` of its sets, exact ``copies``, and block ``members``."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float, docs_per_slice: int) -> None:
+        if not 0 < threshold <= 1 or width < 1:
+            raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
+        self._width, self._ratio = width, Fraction(threshold).limit_denominator(10**6)
+        self._texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        self.profiles = staged(set_profiles(self._texts, width, self._ratio))
+        linkable = self.profiles.where("size > 0 AND doc_id IS NOT NULL")
+        self.copies = staged(_copies(linkable))
+        distinct_sets = anti_join(linkable, self.copies.selectExpr("a AS doc_id", "digest"))
+        self.members = _with_loads(_block_members(distinct_sets, self._ratio), docs_per_slice)
+
+    def join(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """The links ``a``-``b`` between the labels of each tile, with their ``similarity``.
+
+        Tiles receive texts, which take half the room of their shingles.
+        """
+        search = partial(_search_tiles, self._width, self._ratio, spanning)
+        return (
+            sift(self._texts, tiles.select("doc_id"))
+            .join(tiles, "doc_id")
+            .repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+            .sortWithinPartitions(*_TILE, "doc_id")
+            .mapInArrow(search, "a bigint, b bigint, similarity double")
+        )
+
+
+def _search_tiles(width: int, ratio: Fraction, spanning: bool, batches: Batches) -> Batches:
+    """Go through rows that are sorted by tile, holding one tile at a time."""
+    members = (
+        member
+        for rows in slices(batches, "text")
+        for member in zip(
+            zip(*[rows[name].to_pylist() for name in _TILE]),
+            rows["label"].to_pylist(),
+            shingle_sets(rows["text"], width),
+        )
+    )
+    each_tile = (zip(*tile) for _, tile in groupby(members, itemgetter(0)))
+    links = (
+        (labels[other], labels[one], similarity)
+        for _, labels, sets in each_tile
+        for one, other, similarity in similar_pairs(sets, labels, ratio, spanning)
+    )
+    for chunk in batched(links, _LINKS_PER_BATCH):
+        yield pa.record_batch(list(map(pa.array, zip(*chunk))), ["a", "b", "similarity"])
+
+
 def _copies(sets: DataFrame) -> DataFrame:
     """A link from each document ``a`` to the least other one, ``b``, that has the very same set."""
     groups = sets.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
@@ -151,7 +208,7 @@ def _with_anchors(holders: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(members: DataFrame, docs_per_slice: int) -> DataFrame:
+def _with_loads(members: DataFrame, docs_per_slice: int) -> DataFrame:
     """Add each member's ``load``, the share of a slice that it fills, and its ``block_load``."""
     load = F.greatest(F.lit(1 / docs_per_slice), F.col("size") / SHINGLES_PER_SLICE)
     # Decimal sums are exact, so the loads of a block's parts add up to its own.
@@ -167,11 +224,10 @@ def _tiles_with_anchor(members: DataFrame) -> DataFrame:
     return staged(visits.distinct().selectExpr("*", "slice AS other_slice", "doc_id AS label"))
 
 
-def _tiles_of_strays(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which the members that are not yet connected to their anchor meet all others.
+def _with_strays_marked(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's component as ``label``, and ``is_stray`` if that is not its anchor's.
 
-    The strays' slices are numbered first, and each is paired with itself and every later slice.
-    A block of one slice has been joined whole and needs no more.
+    A block of one slice has been joined whole, and is left out.
     """
     labelled = (
         members.where("block_load > 1")
@@ -180,7 +236,14 @@ def _tiles_of_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     homes = components.toDF("anchor", "home")
     marked = salted_join(labelled, homes, ["anchor"], "doc_id", "left")
-    marked = staged(marked.withColumn("is_stray", F.expr("label != nvl(home, anchor)")))
+    return staged(marked.withColumn("is_stray", F.expr("label != nvl(home, anchor)")))
+
+
+def _tiles_of_strays(marked: DataFrame) -> DataFrame:
+    """Tiles in which the strays of each block meet one another and all its other members.
+
+    The strays' slices are numbered first, and each is paired with itself and every later slice.
+    """
     settled_slice = f"ceil(stray_load) + {_slice_sql('block_load - stray_load')}"
     n_partners = "ceil(stray_load) + if(is_stray, ceil(block_load - stray_load), 0)"
     return (
@@ -205,43 +268,10 @@ def _slice_sql(load: str) -> str:
     return f"pmod(xxhash64(doc_id, anchor), bigint(ceil({load})))"
 
 
-def _join_tiles(tiles: DataFrame, texts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
-    """Links ``a``-``b`` that span the similar pairs of each tile. A task holds one tile at a time.
-
-    Tiles receive texts, which take half the room of their shingles.
-    """
-
-    def join(batches: Batches) -> Batches:
-        members = (
-            member
-            for rows in slices(batches, "text")
-            for member in zip(
-                zip(*[rows[name].to_pylist() for name in _TILE]),
-                rows["label"].to_pylist(),
-                shingle_sets(rows["text"], width),
-            )
-        )
-        each_tile = (zip(*tile) for _, tile in groupby(members, itemgetter(0)))
-        links = (
-            (labels[other], labels[one])
-            for _, labels, sets in each_tile
-            for one, other in spanning_links(sets, labels, ratio)
-        )
-        for chunk in batched(links, _LINKS_PER_BATCH):
-            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*chunk)], ["a", "b"])
-
-    return (
-        sift(texts, tiles.select("doc_id"))
-        .join(tiles, "doc_id")
-        .repartition(shuffle_partitions(texts.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "doc_id")
-        .mapInArrow(join, "a bigint, b bigint")
-    )
-
-
-def _least_ids(links: DataFrame) -> DataFrame:
+def _least_ids(*links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that are linked to another."""
-    nodes = connected_components(links.selectExpr("string(a) AS a", "string(b) AS b"))
+    ends = (some.selectExpr("string(a) AS a", "string(b) AS b") for some in links)
+    nodes = connected_components(reduce(DataFrame.union, ends))
     nodes = staged(nodes.selectExpr("bigint(node) AS doc_id", "component"))
     named = _with_totals(nodes, "component", "min(doc_id) AS component_id")
     return staged(named.select("doc_id", "component_id"))

@@ -9,21 +9,29 @@ import pytest
 
 from sheetpress.llm import queries, statements
 from sheetpress.llm.count_tree import CountTree, count_vectors
-from sheetpress.llm.jaccard import jaccard_components, one_per_component
+from sheetpress.llm.jaccard import jaccard_components, jaccard_pairs, one_per_component
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, edited, lower_words, random_words
 from tests.support.tables import assert_rows, run_sql, tuples
 
 
-def plain_components(texts, width, percent):
-    sets = [
+def plain_sets(texts, width):
+    return [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
         for words in map(lower_words, texts)
     ]
-    labels = np.arange(len(sets))
+
+
+def plain_pairs(sets, percent):
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         shared = len(one & other)
-        if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
-            labels[labels == max(labels[[a, b]])] = min(labels[[a, b]])
+        if shared and 100 * shared >= percent * (union := len(one) + len(other) - shared):
+            yield b, a, shared / union
+
+
+def plain_components(texts, width, percent):
+    sets, labels = plain_sets(texts, width), np.arange(len(texts))
+    for a, b, _ in plain_pairs(sets, percent):
+        labels[labels == max(labels[[a, b]])] = min(labels[[a, b]])
     return list(zip(range(len(sets)), map(len, sets), labels.tolist()))
 
 
@@ -64,6 +72,18 @@ def test_agrees_with_comparing_all_pairs(spark, width, percent, docs_per_slice):
     assert_rows(found, plain_components(texts, width, percent))
 
 
+def test_every_similar_pair_of_different_sets_is_listed_once(spark):
+    texts = tangled_texts(random.Random(18)) + ODD_TEXTS
+    sets = plain_sets(texts, 5)
+    least = [sets.index(own) for own in sets]
+    expected = [
+        (a, b, similarity)
+        for a, b, similarity in plain_pairs(sets, 80)
+        if least[b] == b and least[a] in (a, b)
+    ]
+    assert_rows(jaccard_pairs(documents(spark, enumerate(texts)), docs_per_slice=20), expected)
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words, long = [f"w{i}" for i in range(23)], [f"v{i}" for i in range(200_000)]
     other = [f"u{i}" for i in range(24)]

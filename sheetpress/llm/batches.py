@@ -6,7 +6,7 @@ A ragged array is a pair of flat ``values`` and ``offsets``: row i is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np

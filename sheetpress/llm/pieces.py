@@ -19,6 +19,7 @@ from sheetpress.llm.words import ENCODING_SLICE_BYTES, encode_by_words
 
 _UNKNOWN_SURFACE = " ⁇ "
 _WORDS_AT_ONCE = 50_000
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 # Each byte that is no part of a UTF-8 character decodes to one replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -121,11 +122,11 @@ class PieceCodec:
 def _cut_table(model: PieceModel) -> np.ndarray:
     """For two adjacent bytes, whether every path passes the root between them.
 
-    That holds before an ASCII character unless some piece joins the two. After a space the
+    That holds between two characters unless some piece joins those bytes. After a space the
     normaliser may still owe a mark, so no cut is made there.
     """
-    table = np.zeros((256, 256), bool)
-    table[:, :128] = True
+    table = np.ones((256, 256), bool)
+    table[:, _CONTINUATION_BYTES] = False
     table[[ord(" "), SPACE_MARK.encode()[-1], *TEXT_START]] = False
     for spelling, kind in zip(model.spellings, model.kinds):
         if kind == NORMAL:

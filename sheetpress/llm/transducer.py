@@ -30,6 +30,7 @@ _ANY_OTHER = _PIECE_END = None
 _NO_PIECE = -1
 _FALLBACK_PENALTY = 10.0
 _MAX_CACHED_PAIRS = 500_000
+_LONGEST_SHARED_PREFIX = 32
 
 # A path is (weight, last piece, ids written by its last arc, the path before that arc).
 _EMPTY_PATH = (0.0, _NO_PIECE, (), None)
@@ -70,8 +71,9 @@ class Transducer:
                 mode, written, copies = arcs.get(character) or arcs[_ANY_OTHER]
                 for symbol in written + character if copies else written:
                     best, unfinished = self._advance(best, unfinished, symbol)
-                trail.append((mode, best, unfinished))
-            previous = word
+                if len(trail) <= _LONGEST_SHARED_PREFIX:
+                    trail.append((mode, best, unfinished))
+            previous = word[:_LONGEST_SHARED_PREFIX]
             yield _written_ids(best)
 
     def _advance(self, best: tuple, unfinished: list, symbol: str) -> tuple[tuple, list]:

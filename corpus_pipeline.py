@@ -7,6 +7,8 @@ rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from sheetpress.llm.language_id import UNDETERMINED, identify_languages, train_t
 from sheetpress.llm.line_dedup import remove_repeated_lines
 from sheetpress.llm.pieces import encode_pieces
 from sheetpress.llm.queries import PIECE_MODEL, read_benchmark, read_documents, tokenizer_file
+from sheetpress.session import build_session
 from sheetpress.storage import staged
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -75,3 +78,11 @@ def _wrapped(docs: DataFrame, without: str = "") -> DataFrame:
     """Put the columns in one struct ``document``, where no result column can replace them."""
     columns = f"* EXCEPT ({without})" if without else "*"
     return docs.selectExpr("doc_id", "text", f"struct({columns}) AS document")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)

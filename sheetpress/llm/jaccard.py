@@ -35,6 +35,8 @@ SHINGLES_PER_SLICE = 2**20
 _CLAIM = "struct(-typical, doc_id)"
 _TILE = ["anchor", "slice", "other_slice"]
 _LINKS_PER_BATCH = 10_000
+# A member of a tile is five numbers, so this many take some tens of megabytes.
+_MAX_BROADCAST_MEMBERS = 500_000
 
 
 def jaccard_components(
@@ -112,13 +114,16 @@ class _Blocks:
     def join(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a``-``b`` between the labels of each tile, with their ``similarity``.
 
-        Tiles receive texts, which take half the room of their shingles.
+        Tiles receive texts, which take half the room of their shingles. If counting shows the
+        tiles to have few members, the texts go there in one shuffle instead of two.
         """
+        if tiles.count() <= _MAX_BROADCAST_MEMBERS:
+            routed = self._texts.join(F.broadcast(tiles), "doc_id")
+        else:
+            routed = sift(self._texts, tiles.select("doc_id")).join(tiles, "doc_id")
         search = partial(_search_tiles, self._width, self._ratio, spanning)
         return (
-            sift(self._texts, tiles.select("doc_id"))
-            .join(tiles, "doc_id")
-            .repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+            routed.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE, "doc_id")
             .mapInArrow(search, "a bigint, b bigint, similarity double")
         )

@@ -7,9 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sheetpress.llm import queries, statements
+from sheetpress.llm import jaccard, queries, shingles, statements
 from sheetpress.llm.count_tree import CountTree, count_vectors
 from sheetpress.llm.jaccard import jaccard_components, jaccard_pairs, one_per_component
+from sheetpress.operators import joins
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents, edited, lower_words, random_words
 from tests.support.tables import assert_rows, run_sql, tuples
 
@@ -72,6 +73,15 @@ def test_agrees_with_comparing_all_pairs(spark, width, percent, docs_per_slice):
     assert_rows(found, plain_components(texts, width, percent))
 
 
+def test_nothing_needs_to_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MAX_BROADCAST_MEMBERS", 0)
+    monkeypatch.setattr(joins, "_MAX_LOOKUP_ROWS", 0)
+    monkeypatch.setattr(shingles, "MAX_COMMON_SHINGLES", 200)
+    texts = tangled_texts(random.Random(19))
+    found = jaccard_components(documents(spark, enumerate(texts)), docs_per_slice=20)
+    assert_rows(found, plain_components(texts, 5, 80))
+
+
 def test_every_similar_pair_of_different_sets_is_listed_once(spark):
     texts = tangled_texts(random.Random(18)) + ODD_TEXTS
     sets = plain_sets(texts, 5)

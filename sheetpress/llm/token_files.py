@@ -37,7 +37,7 @@ _MAGIC = b"HUF1"
 # The magic bytes, the size of the vocabulary, the ids per block and the number of documents.
 _HEADER = "<4sIII"
 _INDEX = "file string, part int, n_documents bigint, n_tokens bigint, n_bytes bigint"
-_WORDS_AT_ONCE = 2_000
+_BYTES_PER_CALL = 4_096
 
 
 def write_token_files(
@@ -188,17 +188,20 @@ class TextEncoder:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.encode_special_tokens = True
+        # Each input has a fixed cost, so words stay joined where the tokenizer will part them.
+        data, bounds = ragged_bytes(words)
+        is_cut = np.ones(len(bounds), bool)
+        before, after = data[bounds[1:-1] - 1], data[bounds[1:-1]]
+        is_cut[1:-1] = (after != ord(" ")) | (before <= ord(" ")) | (before > ord("~"))
+        runs = pa.record_batch({"text": binary_rows(data, bounds[is_cut]).cast(pa.string())})
         parts = [np.zeros(0, self.id_type)]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words.slice(first, _WORDS_AT_ONCE).cast(pa.string())
+        for some in slices([runs], "text", limit=_BYTES_PER_CALL):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [some.to_numpy(zero_copy_only=False).tolist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
+                [some["text"].to_pylist()], is_pretokenized=True, add_special_tokens=False
             )
             parts.append(np.array(encoding.ids, self.id_type))
         ids = np.concatenate(parts)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), ragged_bytes(words)[1])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
 
 
 def _between_words(data: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from sheetpress.functions.grids import grid_height_sql, grid_sql, starts_page_sq
 from sheetpress.functions.ranges import inside_sql
 from sheetpress.operators.settings import job_sheets, with_layout
 from sheetpress.operators.sheets import SHEET
+from sheetpress.storage import checkpointed
 
 _BAND_ROWS = 512
 # Sheets are hashed into this many slots, so what is broadcast about them has a fixed bound.
@@ -29,7 +30,7 @@ def section_bands(
     0, ``title``, ``starts_page``, the band's ``grid`` of texts and the ``rows_before`` it. A
     section without rows has one band with an empty grid, and an empty layout one row of nulls.
     """
-    sheets = with_layout(job_sheets(workbooks, jobs), sections)
+    sheets = checkpointed(with_layout(job_sheets(workbooks, jobs), sections))
     banded = _banded_values(cells, sheets)
     # Both uses of the bands need the same columns, so Spark scans and shuffles the cells once.
     last_row = F.expr("max(array_max(cells.row_no)) AS last_row")

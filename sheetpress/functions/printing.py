@@ -46,12 +46,16 @@ def _duration_sql(micros: str) -> str:
 
 
 def _float_sql(x: str) -> str:
-    """The JVM finds the same digits as Python between 1e-4 and 1e16, and for any normal number
-    that it prints with at most 15 of them. In those cases only the notation is changed."""
+    """The JVM finds the same digits as Python between 1e-4 and 1e16, for smaller normal numbers
+    but the powers of two, whose neighbours lie at unequal distances, and for any normal number that
+    it prints with at most 15 digits. In those cases only the notation is changed."""
+    is_power_of_two = f"abs({x}) = power(2, rint(log2(abs({x}))))"
     return rf"""CASE
         WHEN abs({x}) >= 1e-3 AND abs({x}) < 1e7 OR {x} = 0 THEN string({x})
         WHEN abs({x}) >= 1e-4 AND abs({x}) < 1e16
             THEN regexp_replace(string(CAST({x} AS decimal(38, 21))), r'(?<!\.)0+$', '')
+        WHEN abs({x}) > 1e-307 AND abs({x}) < 1e-4 AND NOT {is_power_of_two}
+            THEN replace(replace(string({x}), '.0E', 'E'), 'E-', IF(abs({x}) < 1e-9, 'e-', 'e-0'))
         WHEN isnan({x}) THEN 'nan'
         WHEN abs({x}) = double('inf') THEN IF({x} < 0, '-inf', 'inf')
         WHEN abs({x}) > 1e-307 AND length(string({x})) <= length('1.23456789012345E16')

@@ -28,6 +28,21 @@ def test_floats_have_the_shortest_digits_at_every_magnitude(spark):
     assert printed(spark, "float", [*values, None], "double") == [*map(repr, values), None]
 
 
+def test_small_floats_are_right_beside_powers_of_two_and_of_ten(spark):
+    random = np.random.default_rng(2)
+    marks = np.concatenate([2.0 ** np.arange(-1022, -10), [float(f"1e-{n}") for n in range(4, 308)]])
+    few_bits = np.ldexp(random.integers(1, 2**12, 20_000), random.integers(-1000, -26, 20_000))
+    values = np.concatenate(
+        [
+            *(np.nextafter(marks, towards) for towards in (0, marks, 1)),
+            few_bits,
+            10 ** random.uniform(-307, -4, 50_000),
+            random.uniform(-1e-4, 1e-4, 50_000),
+        ]
+    ).tolist()
+    assert printed(spark, "float", values, "double") == list(map(repr, values))
+
+
 def test_datetimes_have_six_fraction_digits_or_none(spark):
     values = [*TIMES, datetime.min, datetime.max, datetime(1582, 10, 10, microsecond=10)]
     assert printed(spark, "datetime", values, "timestamp_ntz") == list(map(str, values))

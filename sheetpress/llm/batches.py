@@ -54,20 +54,24 @@ def map_texts(
     keep: Sequence[str],
     texts: Sequence[str] = ("text",),
     limit: int = SLICE_BYTES,
+    arguments: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per row of ``docs``, without a shuffle: the columns ``keep``, then those of ``adds``.
 
-    ``describe`` gets a slice of each column in ``texts`` and returns an array per added column.
+    ``describe`` gets a slice of each column in ``texts`` and then of each of ``arguments``. It
+    returns an array per added column.
     """
     added = StructType.fromDDL(adds)
     types = to_arrow_schema(added).types
     kept = carried(keep, added.names)
     inputs = {f"text_{i}": whole_text(name) for i, name in enumerate(texts)}
+    text_names = list(inputs)
+    inputs |= {f"argument_{i}": argument for i, argument in enumerate(arguments)}
     passed = {f"kept_{i}": named(name) for i, name in enumerate(kept)}
     input_names, passed_names, names = list(inputs), list(passed), [*kept, *added.names]
 
     def run(batches: Batches) -> Batches:
-        for rows in slices(batches, *input_names, limit=limit):
+        for rows in slices(batches, *text_names, limit=limit):
             results = describe(*rows.select(input_names).columns)
             columns = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*rows.select(passed_names).columns, *columns], names)

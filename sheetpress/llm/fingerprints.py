@@ -12,9 +12,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheetpress.llm.batches import map_texts, offsets_of, ragged_bytes
+from sheetpress.llm.batches import map_texts, named, offsets_of, ragged_bytes, row_numbers
 
 # The three largest primes below 2^32, whose residues multiply within 64 bits, and a base for each.
 PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
@@ -56,6 +57,63 @@ def fingerprint_texts(
     return map_texts(docs, describe, ", ".join(adds), keep, ["text", *compare_with], limit=2**21)
 
 
+def fingerprint_spans(
+    docs: DataFrame, spans: str = "spans", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: the columns ``keep``, and ``span_fingerprints``, one for each of its ``spans``.
+
+    A span is a struct of ``start`` (from 0) and ``length`` in code points, and costs the same at
+    any length. It gets the fingerprint that it would have as a text of its own, so grouping or
+    joining by fingerprints finds equal spans of different documents without shuffling any text.
+
+    A span that is null or leaves its text gets null. A null text or list is an empty one, and
+    repeated rows are each answered.
+    """
+
+    def describe(texts: pa.Array, *fields: pa.Array) -> list:
+        hashes = PrefixHashes(texts)
+        (starts, lengths), offsets = _numbers(fields)
+        rows = row_numbers(offsets)
+        inside = (starts >= 0) & (lengths >= 0) & (lengths <= hashes.lengths[rows] - starts)
+        found = hashes.span_fingerprints(hashes.offsets[rows] + starts * inside, lengths * inside)
+        return [pa.ListArray.from_arrays(offsets, pa.array(found, pa.string(), mask=~inside))]
+
+    fields = _fields(spans, "start", "length")
+    return map_texts(docs, describe, "span_fingerprints array<string>", keep, arguments=fields)
+
+
+def extend_matches(
+    docs: DataFrame, other: str, seeds: str = "seeds", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: the columns ``keep``, and ``matches``, the longest common span around each seed.
+
+    A seed is a struct of a place ``start`` in ``text`` and a place ``other_start`` in the text
+    column ``other``, which may be ``text`` again. Its match has those two, moved back for as long
+    as the texts agree, and its ``length``; that is 0 if they differ on both sides.
+
+    A seed that is null or lies outside a text gets null. A null text or list is an empty one, and
+    repeated rows are each answered.
+    """
+
+    def describe(texts: pa.Array, others: pa.Array, *fields: pa.Array) -> list:
+        hashes = PrefixHashes(pa.concat_arrays([texts, others]))
+        places, offsets = _numbers(fields)
+        owners = row_numbers(offsets) + np.array([[0], [len(texts)]])
+        inside = ((places >= 0) & (places <= hashes.lengths[owners])).all(axis=0)
+        places *= inside
+        pair, room = hashes.offsets[owners] + places, hashes.lengths[owners] - places
+        behind = hashes.common_extension(*pair, places.min(axis=0), backwards=True)
+        length = behind + hashes.common_extension(*pair, room.min(axis=0))
+        found = pa.StructArray.from_arrays(
+            [*(places - behind), length], ["start", "other_start", "length"], mask=pa.array(~inside)
+        )
+        return [pa.ListArray.from_arrays(offsets, found)]
+
+    adds = "matches array<struct<start bigint, other_start bigint, length bigint>>"
+    fields = _fields(seeds, "start", "other_start")
+    return map_texts(docs, describe, adds, keep, ["text", other], arguments=fields)
+
+
 class PrefixHashes:
     """The prefix arrays of texts laid end to end. Text i begins at ``offsets[i]``.
 
@@ -105,9 +163,12 @@ class PrefixHashes:
         return prefix, self.common_extension(*ends, shorter - prefix, backwards=True)
 
     def fingerprints(self, texts: np.ndarray) -> list[str]:
-        """For texts by number: 32 hex digits, of the length and then the hashes."""
-        lengths = self.lengths[texts]
-        hashes = self.span_hashes(self.offsets[texts], lengths)
+        """The fingerprints of whole texts, by number."""
+        return self.span_fingerprints(self.offsets[texts], self.lengths[texts])
+
+    def span_fingerprints(self, starts: np.ndarray, lengths: np.ndarray) -> list[str]:
+        """For each span 32 hex digits, of its length and then its hashes."""
+        hashes = self.span_hashes(starts, lengths)
         fields = np.vstack([lengths.astype(np.uint64), hashes]).astype(">u4")
         return [column.tobytes().hex() for column in fields.T]
 
@@ -124,6 +185,17 @@ class _Powers:
         return self.coarse[:, exponents // _STRIDE] * self.fine[:, exponents % _STRIDE] % _MODULI
 
 
+def _fields(structs: str, *names: str) -> list[Column]:
+    """An array of structs as one array of whole numbers per field."""
+    return [F.coalesce(named(structs)[name].cast("array<bigint>"), F.array()) for name in names]
+
+
+def _numbers(fields: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The values (fields, structs) of equally long lists, with -1 for null, and their offsets."""
+    values = np.stack([lists.flatten().fill_null(-1).to_numpy() for lists in fields])
+    return values, offsets_of(pc.list_value_length(fields[0]).to_numpy())
+
+
 def _power_table(bases: Sequence[int], length: int) -> np.ndarray:
     table, factor = np.ones_like(_MODULI), np.array(bases, np.uint64)[:, None]
     while table.shape[1] < length:

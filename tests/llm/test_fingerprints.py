@@ -6,7 +6,14 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 
-from sheetpress.llm.fingerprints import BASES, PRIMES, PrefixHashes, fingerprint_texts
+from sheetpress.llm.fingerprints import (
+    BASES,
+    PRIMES,
+    PrefixHashes,
+    extend_matches,
+    fingerprint_spans,
+    fingerprint_texts,
+)
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, by_id, documents
 from tests.support.tables import assert_rows
 
@@ -63,6 +70,47 @@ def test_likeness_is_the_share_of_the_common_start_and_end(spark):
         assert (row["fingerprint"] == row["old_fingerprint"]) == ((text or "") == (old or ""))
 
 
+def test_a_span_has_the_fingerprint_of_its_own_text(spark):
+    spans = [(0, 0), (0, 1), (2, 5), (6, 4), (40_000, 30_000)]
+    odd = [(-1, 1), (0, -1), (None, 1), (2**62, 2**62), None]
+    texts = ODD_TEXTS + LONG_TEXTS
+    rows = [(i, text, spans + odd) for i, text in enumerate(texts)] + [(-1, "a", None)]
+    schema = "doc_id bigint, text string, spans array<struct<start bigint, length bigint>>"
+    docs = spark.createDataFrame(rows, schema)
+    found = by_id(fingerprint_spans(docs))
+
+    for i, text in enumerate(text or "" for text in texts):
+        own = [plain_fingerprint(text[a : a + n]) if a + n <= len(text) else None for a, n in spans]
+        assert found[i]["span_fingerprints"] == own + [None] * len(odd)
+    assert_rows(fingerprint_spans(docs.where("doc_id = -1")), [(-1, [])])
+    assert_rows(fingerprint_spans(docs.limit(0)), [])
+
+
+def test_seeds_grow_both_ways_until_the_texts_differ_or_end(spark):
+    def plain_match(text, old, a, b):
+        if a > len(text) or b > len(old):
+            return None
+        behind = len(commonprefix([text[:a][::-1], old[:b][::-1]]))
+        length = behind + len(commonprefix([text[a:], old[b:]]))
+        return {"start": a - behind, "other_start": b - behind, "length": length}
+
+    rng = random.Random(20)
+    texts = ODD_TEXTS + ["".join(rng.choices("a😀", [9, 1], k=30)) for _ in range(30)]
+    pairs = [*zip(texts, texts[1:]), LONG_TEXTS[:1] * 2]
+    seeds = [(0, 0), (30, 30), *((rng.randrange(31), rng.randrange(31)) for _ in range(20))]
+    docs = spark.createDataFrame(
+        [(i, *pair, [*seeds, None, (-1, 0)]) for i, pair in enumerate(pairs)],
+        "doc_id bigint, text string, old string, seeds array<struct<start int, other_start int>>",
+    )
+    found = by_id(extend_matches(docs, "old"))
+
+    for i, (text, old) in enumerate(pairs):
+        expected = [plain_match(text or "", old or "", *seed) for seed in seeds]
+        assert found[i]["matches"] == [*expected, None, None]
+    unseeded = spark.createDataFrame([(1, "a", "a", None)], docs.schema)
+    assert_rows(extend_matches(unseeded, "text"), [(1, [])])
+
+
 def test_columns_are_carried_unless_a_result_replaces_them(spark):
     docs = documents(spark, [(1, "ab")]).withColumnRenamed("score", "N_Chars")
     result = fingerprint_texts(docs, keep=["a.b", "text_0", "N_Chars", "text"])

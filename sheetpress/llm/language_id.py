@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.llm.batches import map_texts, offsets_of, ragged_bytes, row_totals, whole_text
+from sheetpress.llm.batches import (
+    map_texts,
+    offsets_of,
+    ragged_bytes,
+    row_numbers,
+    row_totals,
+    whole_text,
+)
 from sheetpress.llm.gru import Gru
 from sheetpress.llm.training import Adam, excerpt, lot, softmax
 
@@ -74,16 +81,47 @@ class LanguageTagger:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         windows, offsets = byte_windows(texts)
+        pooled = row_totals(self._window_sums(windows), offsets)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        best = np.array(self.languages, object)[pooled.argmax(axis=1)]
+        score = pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 1e-9)
+        return np.where(has_letter, best, UNDETERMINED), score * has_letter
+
+    def stretches(self, texts: pa.Array) -> pa.Array:
+        """For each text its runs of windows in one language: start, length, language and score."""
+        if not self.languages:
+            return pa.array([[]] * len(texts))
+        lettered = pc.if_else(pc.match_substring_regex(texts, _LETTER), texts, "")
+        windows, offsets = byte_windows(lettered)
+        sums, rows = self._window_sums(windows), row_numbers(offsets)
+        follows = np.diff(rows, prepend=-1) == 0
+        around = sums.copy()
+        around[1:] += sums[:-1] * follows[1:, None]
+        around[:-1] += sums[1:] * follows[1:, None]
+        best = around.argmax(axis=1)
+
+        firsts = np.flatnonzero(~follows | (np.diff(best, prepend=-1) != 0))
+        bounds = np.append(firsts, len(windows))
+        pooled = row_totals(sums, bounds)
+        begins_character = (windows & 0xC0 != 0x80) & (windows != _PADDING)
+        places = offsets_of(begins_character.sum(axis=1))
+        fields = {
+            "start": places[firsts] - places[offsets[rows[firsts]]],
+            "length": np.diff(places[bounds]),
+            "lang_pred": pa.array(self.languages).take(best[firsts]),
+            "score": pooled[np.arange(len(firsts)), best[firsts]] / pooled.sum(axis=1),
+        }
+        found = pa.record_batch(fields).to_struct_array()
+        return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), found)
+
+    def _window_sums(self, windows: np.ndarray) -> np.ndarray:
+        """The probabilities of the bytes, summed (windows, languages)."""
         sums = np.empty((len(windows), len(self.languages)))
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             group = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = np.ascontiguousarray(windows[group].T)
             sums[group] = (self.label_positions(symbols) * (symbols != _PADDING)).sum(axis=1).T
-        pooled = row_totals(sums, offsets)
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        best = np.array(self.languages, object)[pooled.argmax(axis=1)]
-        score = pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 1e-9)
-        return np.where(has_letter, best, UNDETERMINED), score * has_letter
+        return sums
 
     def _read(
         self, windows: np.ndarray, tape: list | None = None, backward_tape: list | None = None
@@ -135,6 +173,22 @@ def identify_languages(
     return map_texts(docs, tagger.identify, "lang_pred string, score double", keep)
 
 
+def locate_languages(
+    docs: DataFrame, tagger: LanguageTagger, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: the columns ``keep``, and the ``stretches`` into which its languages part the text.
+
+    Each has a ``start`` (from 0) and ``length`` in code points, ``lang_pred`` and ``score``, and
+    together they cover the whole text. A window is judged with its two neighbours, so a foreign
+    word or two begin no stretch, and a change of language is placed to about one window.
+
+    A text that ``identify_languages`` leaves undetermined has no stretch. Ties and repeated rows
+    are treated as there.
+    """
+    adds = "stretches array<struct<start bigint, length bigint, lang_pred string, score double>>"
+    return map_texts(docs, lambda texts: [tagger.stretches(texts)], adds, keep)
+
+
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A ragged array of the windows of each text, whose last one is padded."""
     data, bounds = ragged_bytes(texts)

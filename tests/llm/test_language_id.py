@@ -13,6 +13,7 @@ from sheetpress.llm.language_id import (
     LanguageTagger,
     byte_windows,
     identify_languages,
+    locate_languages,
     train_tagger,
 )
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
@@ -72,6 +73,31 @@ def test_the_whole_text_decides(spark, tagger):
     assert (row.lang_pred, row.score) == ("down", pytest.approx(0.75, abs=0.03))
 
 
+def test_a_mixed_text_is_parted_where_its_language_changes(spark, tagger):
+    parts = [("up", 200), ("down", 2), ("up", 98), ("down", 150), ("up", 100)]
+    text = " ".join(sentence(*part) for part in parts)
+    (row,) = locate_languages(documents(spark, [(1, text)]), tagger).collect()
+
+    assert [part.lang_pred for part in row.stretches] == ["up", "down", "up"]
+    assert [part.start for part in row.stretches] == pytest.approx([0, 1_200, 1_800], abs=64)
+    assert all(part.score > 0.9 for part in row.stretches)
+
+
+def test_stretches_cover_every_text_that_has_a_letter(spark, tagger):
+    rows = [*enumerate([*ODD_TEXTS, "é😀abc " * 20_000 + "cba " * 99]), (None, "abc"), (4, "a")]
+    docs = documents(spark, rows)
+    found = locate_languages(docs, tagger, keep=docs.columns).collect()
+
+    assert len(found) == len(rows)
+    for row in found:
+        text = row.text if any(map(str.isalpha, row.text or "")) else ""
+        assert "".join(text[part.start :][: part.length] for part in row.stretches) == text
+        assert sum(part.length for part in row.stretches) == len(text)
+    untaught = LanguageTagger([], 4, np.random.default_rng(0))
+    assert_rows(locate_languages(documents(spark, [(1, "abc")]), untaught), [(1, [])])
+    assert_rows(locate_languages(documents(spark, [(1, None)]), tagger), [(1, [])])
+
+
 def test_texts_without_letters_are_undetermined(spark, tagger):
     rows = [*enumerate(ODD_TEXTS), (None, "abc"), (4, "a")]
     docs = documents(spark, rows)

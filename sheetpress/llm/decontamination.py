@@ -26,7 +26,7 @@ from sheetpress.storage import staged
 
 BLOCK_BYTES = 4 * 2**20
 
-_MATCHES = "matches array<struct<item_id bigint, distance int, last_word bigint>>"
+_MATCH = "struct<item_id bigint, distance int, first_word bigint, last_word bigint>"
 _ROW_KEY = "xxhash64(bigint(doc_id), text) AS row_key"
 _FILTER_MASK = np.uint64(2**22 - 1)
 
@@ -40,8 +40,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) of ``benchmark`` that it holds.
 
-    The columns are ``doc_id``, ``item_id``, the least ``distance``, the ``last_word`` (from 0) of
-    the first passage at that distance, and ``row_key``, a hash of the document's id and text.
+    The columns are ``doc_id``, ``item_id``, the least ``distance``, the ``first_word`` and
+    ``last_word`` (from 0) of a passage at that distance, and ``row_key``, a hash of the document's
+    id and text. Of such passages the one that ends first counts, and then the shortest.
     Distance counts words inserted, deleted or replaced, and may be ``error_rate`` times the item's
     words, rounded down. Case, punctuation and spacing do not count.
 
@@ -65,9 +66,8 @@ def find_leaks(
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the sorted ``matches``."""
-    matches = leaks.groupBy("row_key").agg(
-        F.expr("sort_array(collect_set(struct(item_id, distance, last_word))) AS matches")
-    )
+    match = F.struct("item_id", "distance", "first_word", "last_word")
+    matches = leaks.groupBy("row_key").agg(F.sort_array(F.collect_set(match)).alias("matches"))
     joined = docs.selectExpr("doc_id", _ROW_KEY).join(matches, "row_key", "left")
     return joined.selectExpr(
         "doc_id",
@@ -123,7 +123,8 @@ class PieceIndex:
             for item, places in starts.items():
                 distance, last_word = min(self._verified(item, sorted(places), own))
                 if distance <= self._budgets[item]:
-                    matches[row].append((self._ids[item], distance, last_word))
+                    first_word = self._first_word(item, own[: last_word + 1])
+                    matches[row].append((self._ids[item], distance, first_word, last_word))
         return matches
 
     def _hits(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -148,6 +149,12 @@ class PieceIndex:
             distance, last = closest_passage(pattern, text[first:end].tolist())
             yield distance, first + last
 
+    def _first_word(self, item: int, text: np.ndarray) -> int:
+        """Where the best match begins, given that it ends the text: both are read backwards."""
+        pattern = self._patterns[item][::-1].tolist()
+        ending = text[::-1][: len(pattern) + self._budgets[item]].tolist()
+        return len(text) - 1 - closest_passage(pattern, ending)[1]
+
 
 def closest_passage(pattern: Sequence, text: Iterable) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to any passage of ``text``, and where it first ends.
@@ -174,7 +181,8 @@ def closest_passage(pattern: Sequence, text: Iterable) -> tuple[int, int]:
 
 
 def _search(keyed: DataFrame, index: PieceIndex) -> DataFrame:
-    found = map_texts(keyed, lambda texts: [index.search(texts)], _MATCHES, ["doc_id", "row_key"])
+    adds = f"matches array<{_MATCH}>"
+    found = map_texts(keyed, lambda texts: [index.search(texts)], adds, ["doc_id", "row_key"])
     return staged(found.selectExpr("doc_id", "inline(matches)", "row_key"))
 
 

@@ -27,6 +27,13 @@ def plain_distance(pattern, text):
     return best
 
 
+def plain_match(pattern, text):
+    distance, last = plain_distance(pattern, text)
+    starts = range(last, -1, -1)
+    first = next(i for i in starts if plain_distance(pattern, text[i : last + 1])[0] == distance)
+    return distance, first, last
+
+
 def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
@@ -47,10 +54,10 @@ def test_every_passage_within_the_budget_is_found(spark, error_rate, block_bytes
         for _ in range(150)
     ]
     expected = [
-        (doc_id, item_id, *best)
+        (doc_id, item_id, *plain_match(item, text))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (best := plain_distance(item, text))[0] <= int(len(item) * error_rate)
+        if plain_distance(item, text)[0] <= int(len(item) * error_rate)
     ]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     tests = benchmark(spark, enumerate(map(" ".join, items)))

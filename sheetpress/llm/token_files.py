@@ -15,7 +15,7 @@ import math
 import string
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -90,24 +90,38 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers. A missing or damaged shard fails the job.
     """
-    folder = storage.qualified(spark, folder)
 
-    def read(batches: Batches) -> Batches:
-        files = Files(f"{folder}/shards")
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            if (content := files.read(entry["file"])) is None:
-                raise FileNotFoundError(f"{folder} lacks the shard {entry['file']}")
-            shard = Shard(content)
-            columns = {
-                "doc_id": shard.doc_ids,
-                "start": entry["start"] + shard.offsets[:-1],
-                "n_tokens": np.diff(shard.offsets),
-                "ids": binary_rows(shard.ids(0, shard.offsets[-1]), shard.offsets),
-            }
-            yield from slices([pa.record_batch(columns)], "ids")
+    def documents(shard: Shard, first: int) -> dict:
+        return {
+            "doc_id": shard.doc_ids,
+            "start": first + shard.offsets[:-1],
+            "n_tokens": np.diff(shard.offsets),
+            "ids": binary_rows(shard.ids(0, shard.offsets[-1]), shard.offsets),
+        }
+
+    return _read_shards(spark, folder, "true", documents)
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """As ``read_token_files``, but only the ids from ``start`` up to ``end`` of the whole corpus.
+
+    The first and last documents are cut to the range, and a range without ids gives no rows. Only
+    the shards that it touches are opened, and of those only its blocks are decoded.
+    """
+
+    def documents(shard: Shard, first: int) -> dict:
+        low, high = max(start - first, 0), min(end - first, shard.offsets[-1])
+        cut = shard.offsets.clip(low, high)
+        rows = np.flatnonzero(np.diff(cut))
+        return {
+            "doc_id": shard.doc_ids.take(rows),
+            "start": first + cut[rows],
+            "n_tokens": np.diff(cut)[rows],
+            "ids": binary_rows(shard.ids(low, high), np.append(cut[rows], high) - low),
+        }
 
-    index = spark.read.parquet(f"{folder}/index").repartition(shuffle_partitions(spark), "file")
-    return index.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    overlaps = f"greatest(start, {start:d}) < least(start + n_tokens, {end:d})"
+    return _read_shards(spark, folder, overlaps, documents)
 
 
 class Shard:
@@ -204,6 +218,25 @@ class TextEncoder:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
 
 
+def _read_shards(
+    spark: SparkSession, folder: str, wanted: str, documents: Callable[[Shard, int], dict]
+) -> DataFrame:
+    """The columns that ``documents`` makes of each ``wanted`` shard and the ids before it."""
+    folder = storage.qualified(spark, folder)
+
+    def read(batches: Batches) -> Batches:
+        files = Files(f"{folder}/shards")
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            if (content := files.read(entry["file"])) is None:
+                raise FileNotFoundError(f"{folder} lacks the shard {entry['file']}")
+            yield from slices([pa.record_batch(documents(Shard(content), entry["start"]))], "ids")
+
+    index = spark.read.parquet(f"{folder}/index").where(wanted)
+    return index.repartition(shuffle_partitions(spark), "file").mapInArrow(
+        read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    )
+
+
 def _between_words(data: np.ndarray) -> np.ndarray:
     """Gaps where the byte-level pattern always splits, and splits the two sides as it would alone.
 

@@ -13,7 +13,13 @@ from tokenizers import Tokenizer
 
 from sheetpress.llm import queries
 from sheetpress.llm.huffman import HuffmanCode, code_lengths
-from sheetpress.llm.token_files import Shard, TextEncoder, read_token_files, write_token_files
+from sheetpress.llm.token_files import (
+    Shard,
+    TextEncoder,
+    read_token_files,
+    read_token_range,
+    write_token_files,
+)
 from tests.llm.corpus import LONG_TEXTS, ODD_TEXTS, documents
 from tests.support.tables import assert_rows, stored_rows, tuples
 
@@ -108,6 +114,19 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, path, plain_ids):
         write_token_files(documents(spark, rows), str(tmp_path), path, 2)
 
 
+def test_any_range_of_ids_is_read_across_shards(spark, tmp_path, path, plain_ids):
+    rows = list(enumerate(ODD_TEXTS + [f"number {i} " * i for i in range(40)]))
+    write_token_files(documents(spark, rows), str(tmp_path), path, 2, 12, 32, shard_tokens=200)
+
+    for start, end in [(0, 1), (150, 777), (1_501, 1_503), (-5, 10**12), (9, 9), (10**6, 10**7)]:
+        expected = [
+            (doc_id, low, high - low, ids[4 * (low - first) : 4 * (high - first)])
+            for doc_id, first, n_tokens, ids in plain_rows(rows, plain_ids)
+            if (low := max(start, first)) < (high := min(end, first + n_tokens))
+        ]
+        assert_rows(read_token_range(spark, str(tmp_path), start, end), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "one id only"])
 def test_corpora_without_text(spark, tmp_path, path, plain_ids, rows):
     write_token_files(documents(spark, rows), str(tmp_path), path, 2)

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+from sheetpress.llm.character_map import CharacterMap
+
 # The kinds of pieces and of models, and the field numbers, as the model format defines them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
@@ -26,6 +28,7 @@ class PieceModel:
     scores: list[float]
     kinds: list[int]
     is_bpe: bool
+    character_map: CharacterMap | None
     dummy_prefix: bool
     squeeze_spaces: bool
 
@@ -39,18 +42,19 @@ class PieceModel:
             elif number in settings:
                 settings[number].update(_fields(message))
         trainer, normaliser = settings[_TRAINER], settings[_NORMALISER]
+        rules = normaliser.get(_CHARACTER_MAP)
         model = cls(
             spellings=[piece[_SPELLING].decode() for piece in pieces],
             scores=[struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces],
             kinds=[piece.get(_KIND, NORMAL) for piece in pieces],
             is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
+            character_map=CharacterMap(rules) if rules else None,
             dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         )
         obstacles = {
             "is neither unigram nor BPE": trainer.get(_MODEL_TYPE, _UNIGRAM) > _BPE,
             "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "maps characters to others": normaliser.get(_CHARACTER_MAP),
             "does not mark spaces": not normaliser.get(_ESCAPE_SPACES, True),
             "ends its words with the space": trainer.get(_SPACE_AS_SUFFIX),
             "has user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(model.kinds),

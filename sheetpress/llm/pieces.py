@@ -78,11 +78,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._model.squeeze_spaces:
-            # Such a normaliser takes literal marks at the very end for spaces too.
-            texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
-        announced = pc.binary_join_element_wise(TEXT_START, texts.cast(pa.binary()), b"")
-        ids, offsets = encode_by_words(announced, self._may_cut, self._encode_words)
+        ids, offsets = encode_by_words(self._announced(texts), self._may_cut, self._encode_words)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, ids: pa.Array) -> str:
@@ -95,6 +91,19 @@ class PieceCodec:
         except UnicodeDecodeError:
             return spelt.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
+    def _announced(self, texts: pa.Array) -> pa.Array:
+        """What the transducer reads: each text after the character map, behind ``TEXT_START``."""
+        model, start = self._model, TEXT_START
+        mapped = model.character_map.rewrite(texts) if model.character_map else texts
+        if model.squeeze_spaces:
+            # Such a normaliser takes literal marks at the very end for spaces too.
+            mapped = pc.utf8_rtrim(mapped, " " + SPACE_MARK)
+        elif model.character_map and model.dummy_prefix:
+            # A text that only the map has emptied keeps its prefix.
+            emptied = pc.and_(pc.not_equal(texts, ""), pc.equal(mapped, ""))
+            start = pc.if_else(emptied, SPACE_MARK.encode(), TEXT_START)
+        return pc.binary_join_element_wise(start, mapped.cast(pa.binary()), b"")
+
     def _n_added_spaces(self, pieces: np.ndarray) -> int:
         """How many of the spaces that the pieces spell first cannot have come from the text."""
         model, n_spaces = self._model, 0

@@ -2,7 +2,7 @@
 
 Three machines are composed with the input, on the fly:
 
-- the *normaliser* marks spaces and adds the dummy prefix;
+- the *normaliser* marks spaces and adds the dummy prefix, after any ``CharacterMap`` of the model;
 - the *lexicon* is a trie of the pieces. Where one ends, an arc returns to the root, writes its id
   and weighs minus its score. A character that is no piece takes a fallback arc that writes bytes;
 - for BPE models, the *merge filter* remembers the last piece and gives infinite weight to a piece

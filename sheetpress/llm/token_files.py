@@ -29,6 +29,7 @@ from sheetpress import storage
 from sheetpress.filesystems import Files
 from sheetpress.llm.batches import binary_rows, map_texts, offsets_of, ragged_bytes, slices
 from sheetpress.llm.huffman import HuffmanCode, code_lengths
+from sheetpress.llm.word_cache import WordCache
 from sheetpress.llm.words import ENCODING_SLICE_BYTES, encode_by_words
 from sheetpress.session import shuffle_partitions
 from sheetpress.tasks import Batches
@@ -64,7 +65,11 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     encoder = TextEncoder(tokenizer_path, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    encoded = map_texts(texts, encoder, "ids binary", ["doc_id"], limit=ENCODING_SLICE_BYTES)
+    # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+    shared = spark.sparkContext.broadcast(encoder)
+    encoded = map_texts(
+        texts, lambda some: shared.value(some), "ids binary", ["doc_id"], limit=ENCODING_SLICE_BYTES
+    )
     encoded = storage.staged(encoded, compression="zstd")
     counts = _id_counts(encoded, encoder.id_type, encoder.n_ids)
     code, id_type = HuffmanCode(code_lengths(counts, max_bits)), encoder.id_type
@@ -192,9 +197,10 @@ class TextEncoder:
         self._token_bytes = np.zeros(self.n_ids, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._tokenizer: Tokenizer | None = None
+        self._cache = WordCache(self._encode_words)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        ids, offsets = encode_by_words(texts, _between_words, self._encode_words)
+        ids, offsets = encode_by_words(texts, _between_words, self._cache)
         ended = np.insert(ids, offsets[1:], self._end_id)
         return [binary_rows(ended, offsets + np.arange(len(offsets)))]
 

@@ -30,7 +30,7 @@ def test_floats_have_the_shortest_digits_at_every_magnitude(spark):
 
 def test_small_floats_are_right_beside_powers_of_two_and_of_ten(spark):
     random = np.random.default_rng(2)
-    marks = np.concatenate([2.0 ** np.arange(-1022, -10), [float(f"1e-{n}") for n in range(4, 308)]])
+    marks = np.append(2.0 ** np.arange(-1022, -10), [float(f"1e-{n}") for n in range(4, 308)])
     few_bits = np.ldexp(random.integers(1, 2**12, 20_000), random.integers(-1000, -26, 20_000))
     values = np.concatenate(
         [

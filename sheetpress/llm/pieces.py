@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sheetpress.llm.batches import carried, map_texts, named, offsets_of, take_rows
 from sheetpress.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from sheetpress.llm.transducer import TEXT_START, Transducer
+from sheetpress.llm.word_cache import WordCache
 from sheetpress.llm.words import ENCODING_SLICE_BYTES, encode_by_words
 
 _UNKNOWN_SURFACE = " ⁇ "
@@ -32,9 +33,11 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_
     changed it, as it does a literal ``▁``. Null and empty texts have no ids, and long ones are
     encoded whole. Equal merge scores go to the left. Repeated rows are each encoded.
     """
-    codec = PieceCodec(PieceModel.load(model_path))
+    # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast(PieceCodec(PieceModel.load(model_path)))
 
     def describe(texts: pa.Array) -> list:
+        codec = shared.value
         ids = codec.encode(texts)
         same = [codec.decode(own.values) == text.as_py() for own, text in zip(ids, texts)]
         return [ids, pc.list_value_length(ids), same]
@@ -60,11 +63,12 @@ def decode_pieces(rows: DataFrame, model_path: str, keep: Sequence[str] = ("doc_
 
 
 class PieceCodec:
-    """Both directions for one model. A task compiles the transducer when it first encodes."""
+    """Both directions for one model. A worker compiles the transducer when it first encodes."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._transducer: Transducer | None = None
+        self._cache = WordCache(self._encode_words)
         fixed = {CONTROL: "", UNKNOWN: _UNKNOWN_SURFACE}
         surfaces = [
             fixed.get(kind, spelling.replace(SPACE_MARK, " ")).encode()
@@ -78,7 +82,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        ids, offsets = encode_by_words(self._announced(texts), self._may_cut, self._encode_words)
+        ids, offsets = encode_by_words(self._announced(texts), self._may_cut, self._cache)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, ids: pa.Array) -> str:

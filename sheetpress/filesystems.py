@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 
 _LOCATION = re.compile(r"(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?)?/*(.*)", re.DOTALL)
 
@@ -25,6 +25,14 @@ class Files:
         self._stores: dict[tuple, tuple[fs.FileSystem, str]] = {}
         self._last_parent: str | None = None
 
+    def can_connect(self) -> bool:
+        """Whether Arrow knows the folder's file system and has the libraries for it."""
+        try:
+            self._locate("")
+        except (ArrowException, ImportError, OSError, ValueError):
+            return False
+        return True
+
     def read(self, name: str) -> bytes | None:
         """The bytes of a file; None if it is not there."""
         filesystem, source = self._locate(name)
@@ -64,14 +72,17 @@ class Files:
     def entries(self, name: str) -> Iterator[fs.FileInfo]:
         """The files and folders directly in a folder; none if it is not there.
 
-        A local or mounted folder is read entry by entry. Arrow lists any other one whole.
+        A local or mounted folder is read entry by entry. Arrow lists any other one whole. Names
+        that are not UTF-8 are passed over, as they are by Spark's own listing.
         """
         filesystem, folder = self._locate(name)
         if filesystem.type_name != "local":
             yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
             return
         with suppress(FileNotFoundError), os.scandir(folder) as found:
-            yield from (filesystem.get_file_info(entry.path) for entry in found)
+            for entry in found:
+                with suppress(UnicodeEncodeError):
+                    yield filesystem.get_file_info(entry.path)
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         if self._folder:

@@ -26,7 +26,7 @@ def new_edition(location: str) -> str:
     return f"{location}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
 
-def commit_once(rows: DataFrame, location: str, commit: str) -> bool:
+def commit_once(rows: DataFrame, location: str, commit: str, **options: int | str) -> bool:
     """Add ``rows`` to a table as the subfolder ``commit``, unless it is there; tell if it was new.
 
     The rows are written to a hidden folder that is then renamed. Readers see all of them or none,
@@ -36,6 +36,6 @@ def commit_once(rows: DataFrame, location: str, commit: str) -> bool:
     if storage.exists(spark, target):
         return False
     pending = f"{location}/_pending-{uuid.uuid4().hex}"
-    rows.write.parquet(pending)
+    rows.write.options(**options).parquet(pending)
     storage.rename(spark, pending, target)
     return True

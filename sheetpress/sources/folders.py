@@ -1,11 +1,12 @@
-"""A folder tree as rows of files, in a batch or as a stream, through Spark's own file source.
+"""A folder tree as rows of files, in a batch or as a stream.
 
-That source keeps the names of all files on one machine. For trees of more than some millions of
-files, see ``sheetpress.sources.trees``.
+Spark's own file source looks up and keeps the names of all files on one machine. So where they can,
+the executors list and fetch the files instead; see ``sheetpress.sources.trees``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sheetpress import storage
+from sheetpress.filesystems import Files
 from sheetpress.functions.paths import WORKBOOK_ENDINGS, is_hidden
 from sheetpress.functions.times import utc_time
+from sheetpress.sinks.tables import commit_once
 from sheetpress.sources.tables import ANY_AGE
+from sheetpress.sources.trees import fetch_files, walk_files
 
 WORKBOOK_PATTERN = "*{" + ",".join(WORKBOOK_ENDINGS) + "}"
 
@@ -25,6 +29,7 @@ _WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_PATHS_PER_PART = 10_000
 
 
 def scan_files(spark: SparkSession, folder: str, root: str = "", pattern: str = "*") -> DataFrame:
@@ -43,8 +48,18 @@ def stream_files(
     root: str = "",
     pattern: str = "*",
     files_per_batch: int | None = None,
+    checkpoint: str = "",
 ) -> DataFrame:
-    """As ``scan_files``, but as a stream that names each path once, existing files included."""
+    """As ``scan_files``, but as a stream that names each path once, existing files included.
+
+    Given the ``checkpoint`` that the stream will run under, each call has the executors list the
+    folder and add its new paths to a table there. The stream follows that table, so no machine
+    holds all paths. Spark's file source, which lists for every batch, serves without a checkpoint,
+    for a checkpoint that it has begun, and on file systems that Arrow cannot reach.
+    """
+    if checkpoint and _can_queue(spark, root + folder, checkpoint):
+        paths = _listed(spark, folder, root, pattern).select("path")
+        return fetch_files(_queued(paths, f"{checkpoint}/paths", files_per_batch), root)
     # A file that has vanished since it was listed would otherwise fail its batch for good.
     reader = spark.readStream.options(maxFileAge=ANY_AGE, ignoreMissingFiles=True)
     if files_per_batch:
@@ -65,6 +80,69 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def _can_queue(spark: SparkSession, folder: str, checkpoint: str) -> bool:
+    if storage.visible_names(spark, f"{checkpoint}/sources/0"):
+        return storage.exists(spark, f"{checkpoint}/paths")
+    return Files(storage.qualified(spark, folder)).can_connect()
+
+
+def _queued(paths: DataFrame, queue: str, paths_per_batch: int | None) -> DataFrame:
+    """Append the ``paths`` that the table at ``queue`` lacks, and follow that table as a stream."""
+    spark = paths.sparkSession
+    queue = storage.qualified(spark, queue)
+    storage.make_folder(spark, queue)
+    appends = storage.visible_names(spark, queue)
+    # The stream knows the table's parts by their location, and would take moved ones for new.
+    place = hashlib.sha256(queue.encode()).hexdigest()[:16]
+    if not all(name.startswith(place) for name in appends):
+        raise ValueError(f"{queue} was moved; start a new checkpoint and skip the logged paths")
+
+    def read(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(paths.schema).parquet(_escaped(queue), recursiveFileLookup=True)
+
+    reader, part_size = spark.readStream.option("maxFileAge", ANY_AGE), _PATHS_PER_PART
+    if paths_per_batch:
+        n_parts = -(-paths_per_batch // _PATHS_PER_PART)
+        reader, part_size = reader.option("maxFilesPerTrigger", n_parts), paths_per_batch // n_parts
+    new = paths
+    if appends:
+        # Paths compress so well that Spark would take a million of them for a table to broadcast.
+        new = storage.staged(paths.join(read(spark.read).hint("merge"), "path", "left_anti"))
+    if not new.isEmpty():
+        commit = f"{place}-{len(appends):08d}"
+        commit_once(new.hint("rebalance"), queue, commit, maxRecordsPerFile=part_size)
+    return read(reader)
+
+
+def _listed(spark: SparkSession, folder: str, root: str, pattern: str) -> DataFrame:
+    """The matching files, empty ones too, under the paths that Spark's file source gives them."""
+    if root:
+        mount = storage.qualified(spark, root).rstrip("/")
+        folder = storage.qualified(spark, root + folder)[len(mount) :] or "/"
+    files = walk_files(spark, folder, root.rstrip("/"), keep_empty=True)
+    name = F.substring_index("path", "/", -1)
+    return files.where(name.rlike(rf"(?s)\A{_regex(pattern)}\z") & ~name.endswith("._COPYING_"))
+
+
+def _regex(pattern: str) -> str:
+    """A pattern for file names, with ``*``, ``?``, ``[...]`` and ``{a,b}``, as a regex."""
+    wildcards, parts, depth = {"*": ".*", "?": ".", "{": "(?:", "}": ")"}, [], 0
+    for token in re.findall(r"(?s)\[.+?\]|\\?.", pattern):
+        depth += (token == "{") - (token == "}")
+        if token.startswith("["):
+            parts.append(re.sub(r"^\[!", "[^", token))
+        elif token == "," and depth:
+            parts.append("|")
+        else:
+            parts.append(wildcards.get(token, re.escape(token[-1])))
+    return "".join(parts)
+
+
+def _escaped(location: str) -> str:
+    """A location that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
 def _load(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
@@ -73,9 +151,8 @@ def _load(
     pattern: str,
 ) -> DataFrame:
     location = storage.qualified(spark, root + folder)
-    not_a_pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
     files = reader.options(**_WITHOUT_CHECKSUMS).load(
-        not_a_pattern, "binaryFile", _SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
+        _escaped(location), "binaryFile", _SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )
     path = "path"
     if root:

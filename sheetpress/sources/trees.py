@@ -21,7 +21,9 @@ _ENTRIES_PER_WALK = 10_000
 _ENTRY = "name string, is_folder boolean, millis bigint, length bigint"
 
 
-def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
+def walk_files(
+    spark: SparkSession, folder: str, root: str = "", keep_empty: bool = False
+) -> DataFrame:
     """``path``, ``modification_time`` and ``length`` of the files that ``scan_files`` would find.
 
     A task walks down from a folder until it has seen some thousands of entries. The subfolders
@@ -40,7 +42,7 @@ def walk_files(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
     top = f"file:{folder}" if root else location
     return (
         reduce(DataFrame.union, passes)
-        .where("NOT is_folder AND length > 0")
+        .where("NOT is_folder" if keep_empty else "NOT is_folder AND length > 0")
         .select(
             F.concat(F.lit(top.rstrip("/")), "name").alias("path"),
             utc_time("timestamp_millis(millis)").alias("modification_time"),
@@ -62,6 +64,23 @@ def fetch_contents(
     return run_steps(listing.repartition(shuffle_partitions(spark), *listing.columns), fetch, *then)
 
 
+def fetch_files(listing: DataFrame, root: str = "") -> DataFrame:
+    """Each ``path`` with the ``modification_time``, ``length`` and ``content`` that it has now.
+
+    A file that is gone or empty gives no row.
+    """
+    spark = listing.sparkSession
+    fetch = Step(
+        partial(_fetch_file, Files(root and storage.qualified(spark, root))),
+        ["_name"],
+        "millis bigint, length bigint, content binary",
+        computed={"_name": local_path()},
+    )
+    paths = listing.select("path").repartition(shuffle_partitions(spark), "path")
+    modified = utc_time("timestamp_millis(millis)").alias("modification_time")
+    return run_steps(paths, fetch).select("path", modified, "length", "content")
+
+
 def fetch_versions(listing: DataFrame, root: str = "") -> DataFrame:
     """Add the ``content`` of each ``path`` that still has the row's ``modification_time``.
 
@@ -92,6 +111,12 @@ def _fetch_version(files: Files, name: str, micros: int) -> list[tuple]:
     return [(None if after else content, after)]
 
 
+def _fetch_file(files: Files, name: str) -> list[tuple]:
+    found = files.info(name)
+    content = files.read(name) if found.is_file else None
+    return [(found.mtime_ns // 1_000_000, len(content), content)] if content else []
+
+
 def _fetch(files: Files, name: str | None) -> list[tuple]:
     return [(files.read(name) if name else None,)]
 

@@ -112,7 +112,14 @@ def run_folder_job(spark: SparkSession, job: FolderJob) -> Ledger:
     ledger = Ledger(spark, job.ledger_folder, job.ledger_table)
     with session_defaults(spark, small_file_settings(spark)):
         root = job.source_root or job.conversion.root
-        files = stream_files(spark, job.source_folder, root, WORKBOOK_PATTERN, job.files_per_batch)
+        files = stream_files(
+            spark,
+            job.source_folder,
+            root,
+            WORKBOOK_PATTERN,
+            job.files_per_batch,
+            job.checkpoint_folder,
+        )
         convert_stream(
             files, job.conversion, ledger, job.checkpoint_folder, job.log_columns, job.skip_logged
         )
@@ -120,7 +127,7 @@ def run_folder_job(spark: SparkSession, job: FolderJob) -> Ledger:
 
 
 def run_tree_job(spark: SparkSession, job: FolderJob, listing: DataFrame | None = None) -> Ledger:
-    """As ``run_folder_job``, for a tree of any size: the executors list it as well.
+    """As ``run_folder_job``, for every version that the executors find on a walk of the tree.
 
     A ``listing`` with ``path``, ``modification_time`` and ``length``, such as the inventory of an
     object store, replaces that walk. Then not even one huge folder is any one task's work.

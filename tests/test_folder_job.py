@@ -1,5 +1,7 @@
 """The folder job from end to end, over real folders."""
 
+import os
+import shutil
 from dataclasses import replace
 from datetime import datetime
 from unittest import mock
@@ -13,13 +15,14 @@ from sheetpress.plans.ledger import ledger_status
 from sheetpress.plans.streams import stream_ledger_state
 from sheetpress.sinks.ledger import Ledger
 from sheetpress.sources import trees
-from sheetpress.sources.folders import scan_files
+from sheetpress.sources.folders import WORKBOOK_PATTERN, scan_files, stream_files
 from sheetpress.sources.pdfs import check_pdfs
 from sheetpress.sources.tables import read_table, stream_table
 from sheetpress.streaming.conversion import (
     FolderJob,
     convert_listed,
     convert_notices,
+    convert_stream,
     run_folder_job,
     run_tree_job,
 )
@@ -95,6 +98,63 @@ def test_a_rerun_takes_new_paths_however_old_and_nothing_else(spark, job, tmp_pa
     assert write_times(tmp_path / "out") | write_times(tmp_path / "ledger") == after_second
 
 
+def test_handled_paths_are_kept_in_a_table_and_not_in_the_log_of_the_stream(spark, job, tmp_path):
+    first, later = {f"{n}.xlsx": GOOD for n in range(40)}, {"sub/late.xlsx": GOOD}
+    for contents in (first, later, {}):
+        put_files(tmp_path / "in", contents)
+        ledger = run_folder_job(spark, job)
+
+    logs = (tmp_path / "checkpoint/sources/0").glob("[0-9]*")
+    assert [log.read_text().count('"path"') for log in logs] == [1, 1]
+    paths = spark.read.parquet(f"{job.checkpoint_folder}/paths", recursiveFileLookup=True)
+    assert_rows(paths, [(f"file:/in/{name}",) for name in first | later])
+    assert_rows(ledger.read(), logged(first | later))
+
+
+def test_a_path_that_was_empty_when_it_was_met_is_not_taken_again(spark, job, tmp_path):
+    job = replace(job, source_folder="/in/./", checkpoint_folder=f"{tmp_path}/_state [1] 5%")
+    for content in (b"", GOOD):
+        put_files(tmp_path / "in", {"a.xlsx": content, "b.xlsx": GOOD})
+        ledger = run_folder_job(spark, job)
+
+    assert_rows(ledger.read(), logged({"b.xlsx": GOOD}))
+
+
+def test_a_name_that_is_no_text_stops_no_other_file(spark, job, tmp_path):
+    # The broken name is made up for the test.
+    put_files(tmp_path / "in", {os.fsdecode(b"\xff.txt"): b"x", "a.xlsx": GOOD})
+
+    assert_rows(run_folder_job(spark, job).read(), logged({"a.xlsx": GOOD}))
+
+
+def test_a_checkpoint_of_the_file_source_carries_on(spark, job, tmp_path):
+    put_files(tmp_path / "in", {"a.xlsx": GOOD})
+    files = stream_files(spark, "/in", str(tmp_path), WORKBOOK_PATTERN)
+    convert_stream(files, job.conversion, Ledger(spark, job.ledger_folder), job.checkpoint_folder)
+    put_files(tmp_path / "in", {"b.xlsx": GOOD})
+
+    assert_rows(run_folder_job(spark, job).read(), logged({"a.xlsx": GOOD, "b.xlsx": GOOD}))
+
+
+def test_a_moved_checkpoint_is_refused_rather_than_logging_all_again(spark, job, tmp_path):
+    put_files(tmp_path / "in", {"a.xlsx": GOOD})
+    run_folder_job(spark, job)
+    elsewhere = shutil.copytree(job.checkpoint_folder, f"{tmp_path}/elsewhere")
+
+    with pytest.raises(ValueError, match="was moved"):
+        run_folder_job(spark, replace(job, checkpoint_folder=elsewhere))
+
+
+def test_a_repaired_file_is_logged_as_it_was_converted(spark, job, tmp_path):
+    put_files(tmp_path / "in", {"a.xlsx": WITHOUT_SHEET})
+    job = replace(job, conversion=replace(job.conversion, strict=True))
+    with pytest.raises(ConversionError):
+        run_folder_job(spark, job)
+    put_files(tmp_path / "in", {"a.xlsx": GOOD}, IN_GAP)
+
+    assert_rows(run_folder_job(spark, job).read(), logged({"a.xlsx": GOOD}, IN_GAP))
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_crash_around_the_ledger_commit_loses_and_doubles_nothing(
     spark, job, tmp_path, monkeypatch, committed

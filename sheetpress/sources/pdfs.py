@@ -34,7 +34,9 @@ def with_pdf_text(ledger: DataFrame, root: str = "") -> DataFrame:
     """
     own = ledger.groupBy("dest_path").count().where("count = 1").drop("count")
     texts = fetch_pages(own, root).select("dest_path", letters_and_digits().alias("pdf_text"))
-    return salted_join(ledger, texts, ["dest_path"], "id", "left")[[*ledger.columns, "pdf_text"]]
+    # Spark takes the texts to be as small as the names they were fetched by, and would broadcast.
+    joined = salted_join(ledger.hint("merge"), texts.hint("merge"), ["dest_path"], "id", "left")
+    return joined[[*ledger.columns, "pdf_text"]]
 
 
 def letters_and_digits(pages: str = "pages") -> Column:

@@ -18,10 +18,11 @@ from sheetpress.plans.catalog import JOBS
 from sheetpress.session import session_defaults
 from sheetpress.sources import tables
 from sheetpress.sources.folders import scan_files
+from sheetpress.sources.pdfs import with_pdf_text
 from sheetpress.sources.tables import read_table
 from sheetpress.sources.workbooks import read_cells
 from tests.support.tables import add_rows, assert_rows, tuples
-from tests.support.workbooks import put_files
+from tests.support.workbooks import SAVED_AT, put_files
 
 
 @pytest.fixture
@@ -115,6 +116,13 @@ def test_a_dry_run_reads_no_file_contents(spark, sample_dir, plan_of, tmp_path):
         assert not re.search("ReadSchema:.*content", plan_of(rows))
 
 
+def test_the_texts_of_all_pdfs_are_not_broadcast(spark, plan_of, tmp_path):
+    add_rows(tmp_path, "conversion_ledger", [("1", "file:/a.xlsx", SAVED_AT, "/out/a.pdf", 9)])
+    ledger = read_table(spark, str(tmp_path), "conversion_ledger")
+
+    assert "Broadcast" not in plan_of(with_pdf_text(ledger, str(tmp_path)))
+
+
 def test_sheet_and_range_reach_the_scan(spark, sample_dir, plan_of):
     pushed = re.search("PushedFilters:.*", plan_of(JOBS["info_fields"](spark, sample_dir)))[0]
 

@@ -8,7 +8,8 @@ from sheetpress import storage
 from sheetpress.filesystems import Files
 from sheetpress.functions.paths import local_path
 from sheetpress.functions.times import epoch_micros
-from sheetpress.tasks import Step, run_steps
+from sheetpress.session import session_defaults
+from sheetpress.tasks import DOCUMENT_BATCHES, Step, run_steps
 
 
 def file_writer(
@@ -46,4 +47,5 @@ def restore_files(files: DataFrame, root: str) -> None:
     """Write a table of files out below ``root``, each with its own path and modification time."""
     storage.make_folder(files.sparkSession, root)
     writer = file_writer(files.sparkSession, root, local_path(), "content", "modification_time")
-    run_steps(files, writer).write.format("noop").mode("append").save()
+    with session_defaults(files.sparkSession, DOCUMENT_BATCHES):
+        run_steps(files, writer).write.format("noop").mode("append").save()

@@ -32,6 +32,7 @@ from sheetpress.sources.folders import WORKBOOK_PATTERN, small_file_settings, st
 from sheetpress.sources.tables import ANY_AGE
 from sheetpress.sources.trees import fetch_contents, fetch_versions, walk_files
 from sheetpress.streaming.runner import drain_batches
+from sheetpress.tasks import DOCUMENT_BATCHES
 
 # What a ledger can hold about a conversion beyond its five columns.
 LOG_COLUMNS = {"outcome": "string", "error": "string", "n_pages": "int", "undrawn_chars": "bigint"}
@@ -240,7 +241,8 @@ def _convert_batches(
         with conversion_errors():
             ledger.append(ledger_rows(converted, *log_columns), commit)
 
-    drain_batches(stream, checkpoint, convert_batch)
+    with session_defaults(stream.sparkSession, DOCUMENT_BATCHES):
+        drain_batches(stream, checkpoint, convert_batch)
 
 
 def _versions(listed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from sheetpress.operators.conversion import Conversion, ConversionError
 from sheetpress.operators.settings import REQUIRED_SETTINGS, resolve_jobs
 from sheetpress.plans.ledger import ledger_status
 from sheetpress.plans.streams import stream_ledger_state
+from sheetpress.sinks.files import restore_files
 from sheetpress.sinks.ledger import Ledger
 from sheetpress.sources import trees
 from sheetpress.sources.folders import WORKBOOK_PATTERN, scan_files, stream_files
@@ -34,6 +35,7 @@ from tests.support.workbooks import (
     SAVED_AT,
     file_row,
     files_below,
+    files_frame,
     main_sheet,
     put_files,
     sheet_data,
@@ -300,6 +302,26 @@ def test_the_tree_job_works_in_batches_and_takes_rewritten_files(spark, job, tmp
     assert "saved again" in pdf_text((tmp_path / "out/0.pdf").read_bytes())
 
 
+def test_a_worker_is_handed_few_files_at_once_however_many_its_task_has(
+    spark, job, tmp_path, monkeypatch
+):
+    def map_small_batches(rows, function, schema):
+        def small(batch):
+            if batch.nbytes > 2 * 1024**2:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    contents = {f"{n}.xlsx": b"x" * 200_000 for n in range(80)} | {"good.xlsx": GOOD}
+    files = files_frame(spark, {f"file:/in/{name}": data for name, data in contents.items()})
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", map_small_batches)
+    restore_files(files, str(tmp_path))
+
+    assert_rows(run_tree_job(spark, job).read(), logged(contents))
+
+
 def test_listings_convert_each_version_once(spark, job, tmp_path):
     def announce(*versions):
         rows = [(f"file:/in/{name}", "lab", time, 9, IN_GAP) for name, time in versions]

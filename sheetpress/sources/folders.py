@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sheetpress import storage
 from sheetpress.filesystems import Files
-from sheetpress.functions.paths import WORKBOOK_ENDINGS, is_hidden
+from sheetpress.functions.paths import WORKBOOK_ENDINGS, is_hidden, local_path
 from sheetpress.functions.times import utc_time
+from sheetpress.session import shuffle_partitions
 from sheetpress.sinks.tables import commit_once
 from sheetpress.sources.tables import ANY_AGE
 from sheetpress.sources.trees import fetch_files, walk_files
@@ -39,7 +40,13 @@ def scan_files(spark: SparkSession, folder: str, root: str = "", pattern: str =
     opened only if ``content`` is used. ``root`` is where the tree that holds ``folder`` is mounted;
     paths are reported without it, so they and the ids made from them survive a move.
     """
-    return _load(spark, spark.read, folder, root, pattern)
+    if not Files(storage.qualified(spark, root + folder)).can_connect():
+        return _load(spark, spark.read, folder, root, pattern)
+    # Unlike a step, a function of one column is left out of the plan when that column is unused.
+    read = F.udf(Files(root and storage.qualified(spark, root)).read, "binary", useArrow=False)
+    listed = _listed(spark, folder, root, pattern).where("length > 0")
+    dealt_out = listed.repartition(shuffle_partitions(spark), "path")
+    return dealt_out.withColumn("content", read(local_path()))
 
 
 def stream_files(

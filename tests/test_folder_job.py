@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 
 from sheetpress import storage
+from sheetpress.filesystems import Files
 from sheetpress.operators.conversion import Conversion, ConversionError
 from sheetpress.operators.settings import REQUIRED_SETTINGS, resolve_jobs
 from sheetpress.plans.ledger import ledger_status
@@ -291,6 +292,27 @@ def test_executors_walk_a_tree_as_spark_lists_it(spark, tmp_path, monkeypatch):
     assert_rows(walked, tuples(scan_files(spark, str(tmp_path))))
 
 
+@pytest.mark.parametrize("pattern", ["*", WORKBOOK_PATTERN, "[!a-b]?*.{txt,c{s,z}v}", r"a,\*+.*"])
+def test_a_scan_finds_what_the_file_source_finds_without_planning_each_file(
+    spark, tmp_path, monkeypatch, pattern
+):
+    names = ["a.xlsx", "b.XLS", "é %20/c\nd.xls", "x/y/cd.csv", "bd.txt", "a,*+.z", "a,b.z", "axls"]
+    names += [".git/a.xls", "x/_b.xls", "_k=1/e.xls", "f.xls._COPYING_"]
+    put_files(tmp_path, {name: name.encode() for name in names} | {"x/empty.xls": b""}, IN_GAP)
+    scanned = scan_files(spark, str(tmp_path), pattern=pattern)
+    monkeypatch.setattr(Files, "can_connect", lambda _: False)
+    expected = tuples(scan_files(spark, str(tmp_path), pattern=pattern))
+
+    assert expected
+    assert_rows(scanned, expected)
+    assert all(name.endswith(".parquet") for name in scanned.inputFiles())
+
+
+def test_a_file_system_that_arrow_lacks_is_recognised(tmp_path):
+    assert Files(f"file:{tmp_path}").can_connect()
+    assert not Files("madeup://bucket/in").can_connect()
+
+
 def test_the_tree_job_works_in_batches_and_takes_rewritten_files(spark, job, tmp_path):
     first, again = {f"{n}.xlsx": GOOD for n in range(3)}, {"0.xlsx": main_sheet(A1="saved again")}
     job = replace(job, files_per_batch=2)

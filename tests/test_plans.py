@@ -114,6 +114,7 @@ def test_a_dry_run_reads_no_file_contents(spark, sample_dir, plan_of, tmp_path):
 
     for rows in (listing, JOBS["plan_conversions"](spark, sample_dir)):
         assert not re.search("ReadSchema:.*content", plan_of(rows))
+    assert "EvalPython" not in plan_of(listing)
 
 
 def test_the_texts_of_all_pdfs_are_not_broadcast(spark, plan_of, tmp_path):

@@ -80,6 +80,16 @@ def map_texts(
     return narrow.mapInArrow(run, StructType([docs.schema[name] for name in kept] + added.fields))
 
 
+def release_freed_memory() -> None:
+    """Hand the room of freed arrays back to the system.
+
+    Arrow and NumPy have separate allocators. Each holds on to its own peak, which the other cannot
+    use, and a worker lives on to serve later jobs.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ragged_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries as a ragged array. They are not copied."""
     if not len(texts):

@@ -12,14 +12,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.llm.batches import carried, map_texts, named, offsets_of, take_rows
+from sheetpress.llm.batches import (
+    carried,
+    map_texts,
+    named,
+    offsets_of,
+    release_freed_memory,
+    take_rows,
+)
 from sheetpress.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from sheetpress.llm.transducer import TEXT_START, Transducer
 from sheetpress.llm.word_cache import WordCache
-from sheetpress.llm.words import ENCODING_SLICE_BYTES, encode_by_words
+from sheetpress.llm.words import encode_by_words
 
 _UNKNOWN_SURFACE = " ⁇ "
 _WORDS_AT_ONCE = 50_000
+# The cache carries words from slice to slice, so larger slices would only take more memory.
+_SLICE_BYTES = 2**22
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 # Each byte that is no part of a UTF-8 character decodes to one replacement character.
@@ -39,11 +48,12 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_
     def describe(texts: pa.Array) -> list:
         codec = shared.value
         ids = codec.encode(texts)
+        release_freed_memory()
         same = [codec.decode(own.values) == text.as_py() for own, text in zip(ids, texts)]
         return [ids, pc.list_value_length(ids), same]
 
     adds = "ids array<int>, n_tokens bigint, round_trip boolean"
-    return map_texts(docs, describe, adds, keep, limit=ENCODING_SLICE_BYTES // 2)
+    return map_texts(docs, describe, adds, keep, limit=_SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -67,8 +77,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._transducer: Transducer | None = None
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(_WordEncoder(model))
         fixed = {CONTROL: "", UNKNOWN: _UNKNOWN_SURFACE}
         surfaces = [
             fixed.get(kind, spelling.replace(SPACE_MARK, " ")).encode()
@@ -120,7 +129,18 @@ class PieceCodec:
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+class _WordEncoder:
+    """The ids of distinct words.
+
+    It does not refer to its codec, so one that a worker drops is freed at once, cache and all.
+    """
+
+    def __init__(self, model: PieceModel) -> None:
+        self._model = model
+        self._transducer: Transducer | None = None
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         self._transducer = self._transducer or Transducer(self._model)
         order = pc.sort_indices(words).to_numpy()
         ids, lengths = array("i"), array("i")

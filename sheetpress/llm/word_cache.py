@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sheetpress.llm.batches import take_rows
+from sheetpress.llm.batches import offsets_of, take_rows
 
 # With each slice, the uses that a word had before count this much less.
 _FADING = 0.9
@@ -30,7 +30,7 @@ class WordCache:
         self._encoded = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        entries = self._entries(words)
         is_new = entries < 0
         new_words = words.filter(is_new)
         entries[is_new] = len(self._words) + np.arange(len(new_words))
@@ -42,12 +42,22 @@ class WordCache:
         self._keep_most_used(pa.concat_arrays([self._words, new_words]), uses, encoded)
         return take_rows(*encoded, entries)
 
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` is kept; -1 if nowhere."""
+        # Arrow hashes the second array. Of all kept words, that table would outweigh the cache.
+        places = pc.index_in(self._words, words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        return entries
+
     def _keep_most_used(self, words: pa.Array, uses: np.ndarray, encoded: tuple) -> None:
         ids, offsets = encoded
         sizes = pc.binary_length(words).to_numpy() + np.diff(offsets) * ids.itemsize
         sizes += _BYTES_PER_ENTRY
         if sizes.sum() > self._max_bytes:
             order = np.argsort(-uses / sizes)
-            kept = np.sort(order[np.cumsum(sizes[order]) <= self._max_bytes])
-            words, uses, encoded = words.take(kept), uses[kept], take_rows(ids, offsets, kept)
+            kept, lengths = np.empty(len(words), bool), np.diff(offsets)
+            kept[order] = np.cumsum(sizes[order]) <= self._max_bytes
+            words, uses = words.filter(kept), uses[kept]
+            encoded = ids[np.repeat(kept, lengths)], offsets_of(lengths[kept])
         self._words, self._uses, self._encoded = words, uses, encoded

@@ -9,7 +9,14 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from sheetpress.llm.batches import binary_rows, offsets_of, ragged_bytes, slices, take_rows
+from sheetpress.llm.batches import (
+    binary_rows,
+    offsets_of,
+    ragged_bytes,
+    release_freed_memory,
+    slices,
+    take_rows,
+)
 
 # Two sets of bytes that separate words.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -88,6 +95,22 @@ def encode_by_words(
     independently; it may look two bytes ahead. ``encode`` turns the words between such gaps into a
     ragged array of ids.
     """
+    chunks, first_words = _cut_into_words(texts, may_cut)
+    release_freed_memory()
+    encoded = encode(chunks[0].dictionary)
+    release_freed_memory()
+    ids, lengths = [], []
+    for chunk, firsts in zip(chunks, first_words, strict=True):
+        values, offsets = take_rows(*encoded, chunk.indices.to_numpy())
+        ids.append(values)
+        lengths.append(np.diff(offsets[firsts]))
+    return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+
+def _cut_into_words(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]
+) -> tuple[list[pa.DictionaryArray], list[np.ndarray]]:
+    """Per run of texts: its words, in one dictionary for all runs, and where each text begins."""
     chunks, first_words = [], []
     for rows in slices([pa.record_batch({"text": texts})], "text"):
         data, bounds = ragged_bytes(rows["text"])
@@ -99,12 +122,4 @@ def encode_by_words(
         cuts = np.flatnonzero(is_cut)
         chunks.append(binary_rows(data, cuts).dictionary_encode())
         first_words.append(np.searchsorted(cuts, bounds))
-
-    chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
-    encoded = encode(chunks[0].dictionary)
-    ids, lengths = [], []
-    for chunk, firsts in zip(chunks, first_words, strict=True):
-        values, offsets = take_rows(*encoded, chunk.indices.to_numpy())
-        ids.append(values)
-        lengths.append(np.diff(offsets[firsts]))
-    return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+    return pa.chunked_array(chunks).unify_dictionaries().chunks, first_words

@@ -1,5 +1,6 @@
 """Remembering words saves work and never changes a result."""
 
+import tracemalloc
 from itertools import pairwise
 
 import pyarrow as pa
@@ -33,3 +34,25 @@ def test_common_words_stay_while_rare_ones_make_room():
     for number in [*range(50), 0]:
         cache(pa.array([b"rare %d" % number, b"common"]))
     assert (encoded.count(b"common"), encoded.count(b"rare 0")) == (1, 2)
+
+
+def test_a_lookup_builds_no_table_of_all_kept_words():
+    cache, words = WordCache(ragged_bytes), pa.array([b"%d" % n for n in range(200_000)])
+    cache(words)
+    before = pa.default_memory_pool().total_bytes_allocated()
+    ids, _ = cache(pa.array([b"199999", b"new", b"7"]))
+
+    assert ids.tobytes() == b"199999new7"
+    assert pa.default_memory_pool().total_bytes_allocated() - before < 2 * words.nbytes
+
+
+def test_making_room_takes_a_few_times_the_capacity_at_most():
+    capacity = 2**22
+    cache = WordCache(ragged_bytes, capacity)
+    cache(pa.array([b"%0100d" % n for n in range(30_000)]))
+    tracemalloc.start()
+    try:
+        cache(pa.array([b"%0100d" % n for n in range(30_000, 30_010)]))
+        assert tracemalloc.get_traced_memory()[1] < 3 * capacity
+    finally:
+        tracemalloc.stop()

@@ -86,6 +86,7 @@ class PieceCodec:
         for value, piece in model.byte_ids().items():
             surfaces[piece] = bytes([value])
         self._surfaces = np.array(surfaces, object)
+        self._is_control = np.array(model.kinds) == CONTROL
         self._cuts = _cut_table(model).ravel()
         self._unknown = model.kinds.index(UNKNOWN)
 
@@ -98,11 +99,10 @@ class PieceCodec:
         """The text of one list of ids."""
         pieces = ids.fill_null(self._unknown).to_numpy()
         pieces = np.where((pieces >= 0) & (pieces < len(self._surfaces)), pieces, self._unknown)
-        spelt = b"".join(self._surfaces[pieces].tolist())[self._n_added_spaces(pieces) :]
-        try:
-            return spelt.decode()
-        except UnicodeDecodeError:
-            return spelt.decode(errors="surrogateescape").translate(_STRAY_BYTES)
+        # A control id spells nothing, but the bytes on its two sides make no character together.
+        runs = np.split(self._surfaces[pieces], np.flatnonzero(self._is_control[pieces]))
+        text = "".join(_characters(b"".join(run.tolist())) for run in runs)
+        return text[self._n_added_spaces(pieces) :]
 
     def _announced(self, texts: pa.Array) -> pa.Array:
         """What the transducer reads: each text after the character map, behind ``TEXT_START``."""
@@ -152,6 +152,13 @@ class _WordEncoder:
         return take_rows(np.asarray(ids), offsets_of(lengths), np.argsort(order))
 
 
+def _characters(spelt: bytes) -> str:
+    try:
+        return spelt.decode()
+    except UnicodeDecodeError:
+        return spelt.decode(errors="surrogateescape").translate(_STRAY_BYTES)
+
+
 def _cut_table(model: PieceModel) -> np.ndarray:
     """For two adjacent bytes, whether every path passes the root between them.
 

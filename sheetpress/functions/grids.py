@@ -47,9 +47,11 @@ def starts_page_sql(section: str) -> str:
 
 def sections_sql(layout: str) -> str:
     """A layout's *cut sections*, in order: ``section_no``, ``title``, ``starts_page``, ``grid``."""
-    return f"""transform({layout}, section -> struct(
+    sections = f"""transform({layout}, section -> struct(
         section.section_no AS section_no, section.title AS title,
         {starts_page_sql("section")} AS starts_page, {grid_sql("section")} AS grid))"""
+    # Spark puts a column's formula in place of its only use, and would decode for each section.
+    return let_sql(sections, cells="cells")
 
 
 def _padded_sql(values: str, places: str, all_places: str) -> str:

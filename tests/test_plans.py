@@ -51,6 +51,13 @@ def test_files_are_decoded_once_and_never_shuffled(spark, sample_dir, plan_of, s
     assert plan.count("transform(stored_cells") == 1
 
 
+def test_cells_are_decoded_before_the_loop_over_the_sections(spark, sample_dir, plan_of):
+    files = read_table(spark, sample_dir, "landing_files")
+    plan = plan_of(convert_files(files, Conversion("/out")))
+
+    assert plan.rindex("transform(stored_cells") < plan.index("lambda section#")
+
+
 @pytest.mark.parametrize(("split_bytes", "n_shuffles"), [(2**40, 1), (1, 0)])
 def test_only_a_small_file_table_is_dealt_out_and_the_rows_are_the_same(
     spark, sample_dir, plan_of, monkeypatch, split_bytes, n_shuffles

@@ -16,9 +16,9 @@ def page_reader(column: str = "pdf", keep_bytes: bool = False) -> Step:
     return Step(_unpack_pages, [column], "pages array<string>", [column] if keep_bytes else [])
 
 
-def fetch_pages(logged: DataFrame, root: str = "") -> DataFrame:
-    """Add the ``pages`` of the PDF that now lies at each ``dest_path``, below ``root``."""
-    return fetch_contents(logged, root, "dest_path", then=[page_reader("content")])
+def fetch_pages(logged: DataFrame, root: str = "", path: str = "dest_path") -> DataFrame:
+    """Add the ``pages`` of the PDF that now lies where the column ``path`` says, below ``root``."""
+    return fetch_contents(logged, root, path, then=[page_reader("content")])
 
 
 def check_pdfs(ledger: DataFrame, root: str = "") -> DataFrame:
@@ -32,11 +32,13 @@ def with_pdf_text(ledger: DataFrame, root: str = "") -> DataFrame:
 
     It is null for a failure, and where several rows share a PDF, which then shows only one of them.
     """
-    own = ledger.groupBy("dest_path").count().where("count = 1").drop("count")
-    texts = fetch_pages(own, root).select("dest_path", letters_and_digits().alias("pdf_text"))
-    # Spark takes the texts to be as small as the names they were fetched by, and would broadcast.
-    joined = salted_join(ledger.hint("merge"), texts.hint("merge"), ["dest_path"], "id", "left")
-    return joined[[*ledger.columns, "pdf_text"]]
+    unshared = F.expr("IF(count(*) = 1, max(dest_path), NULL) AS _own_pdf")
+    own = ledger.groupBy("dest_path").agg(unshared)
+    # Paths compress so well that Spark would take a million of them for a table to broadcast.
+    joined = salted_join(ledger.hint("merge"), own.hint("merge"), ["dest_path"], "id", "left")
+    # The texts are far larger than the ledger. They are fetched last, so none is ever shuffled.
+    fetched = fetch_pages(joined, root, "_own_pdf")
+    return fetched.select(*ledger.columns, letters_and_digits().alias("pdf_text"))
 
 
 def letters_and_digits(pages: str = "pages") -> Column:
